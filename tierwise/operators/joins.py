@@ -1,0 +1,62 @@
+"""Joins that give each fact at most one partner, however many facts share a key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierwise.operators.changes import END, START
+from tierwise.operators.ordered import KeyOrder
+from tierwise.operators.skew import find_hot_keys
+
+_SALT, _AT, _IS_FACT, _VERSION = "__SALT", "__AT", "__IS_FACT", "__VERSION"
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a dimension with one row per key; ``how`` is left, inner, left_semi or left_anti.
+
+    The facts of a hot key are salted over several tasks, each of which gets a copy of the key's one
+    dimension row. Spark's adaptive skew handling cannot be relied on for this: it gives up when the
+    dimension comes straight from an aggregation.
+    """
+    hot = find_hot_keys(facts, keys)
+    if not hot:
+        return facts.join(dimension, list(keys), how)
+    # The partition parts exact copies. Unlike a random number it is the same when a task is rerun.
+    spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.pieces))
+    salted = facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0))
+    last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """The versions that ``rows`` can concern: of their keys, and not closed before their first ``at``.
+
+    For rows that arrive in order this is only the open version of each key, however long its past.
+    """
+    earliest = rows.groupBy(*keys).agg(F.min(at).alias(_AT))
+    reaching = lookup(history, earliest, keys, "inner").where(f"{END} IS NULL OR {END} > {_AT}")
+    return reaching.select(history.columns)
+
+
+def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:
+    """Add to each fact the columns of the version valid at its ``at``; nulls if there is none.
+
+    A version holds from its start, inclusive, to its end, exclusive. Facts and versions are sorted
+    together and each fact takes the last version before it, so a key's facts are never paired with
+    all of its versions. ``fact_id`` lets the facts of one instant be spread over tasks.
+    """
+    carried = [column for column in history.columns if column not in keys]
+    version = F.struct(START, *[column for column in carried if column != START])
+    versions = history.select(
+        *keys, F.col(START).alias(_AT), F.lit(False).alias(_IS_FACT), version.alias(_VERSION)
+    )
+    placed = facts.withColumns({_AT: F.col(at), _IS_FACT: F.lit(True)})
+    merged = placed.unionByName(versions, allowMissingColumns=True)
+    order = KeyOrder.measure(merged, keys, [_AT, _IS_FACT, fact_id])
+    matched = order.with_max_before(merged, _VERSION, F.col(_VERSION)).where(_IS_FACT)
+
+    last = F.col(_VERSION)
+    valid = F.when(last[END].isNull() | (last[END] > F.col(_AT)), last)
+    return matched.select(*facts.columns, *[valid[column].alias(column) for column in carried])

@@ -1,0 +1,120 @@
+"""What the retail tables hold, as functions from DataFrames to DataFrames.
+
+    orders_source -> orders_raw -> orders_clean ---------+
+                                                         +-> orders_curated
+    customers_cdf ~> (stream) ---> customers_history ----+
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tierwise.functions.money import from_cents, line_total, to_cents
+from tierwise.operators.changes import END, START, ChangeFeed, open_versions
+from tierwise.operators.joins import as_of
+from tierwise.operators.rules import Policy, Rule, having, passing
+
+ORDERS_SOURCE = "orders_source"
+CUSTOMERS_CDF = "customers_cdf"
+ORDERS_RAW = "orders_raw"
+ORDERS_CLEAN = "orders_clean"
+CUSTOMERS_HISTORY = "customers_history"
+ORDERS_CURATED = "orders_curated"
+
+SOURCE_TABLES = (ORDERS_SOURCE, CUSTOMERS_CDF)
+BUILT_TABLES = (ORDERS_RAW, ORDERS_CLEAN, CUSTOMERS_HISTORY, ORDERS_CURATED)
+
+# The declared columns of orders_clean, and the rules that its rows must satisfy.
+CLEAN_COLUMNS = ("order_id", "customer_id", "quantity", "unit_price", "line_total")
+ORDER_RULES = (
+    Rule("has_order_id", "order_id IS NOT NULL", Policy.DROP),
+    Rule("has_customer_id", "customer_id IS NOT NULL", Policy.DROP),
+    Rule("positive_quantity", "quantity > 0", Policy.FAIL),
+)
+DROP_RULES = having(ORDER_RULES, Policy.DROP)
+
+# Customers are numbered through their changes; shop accounts are ordered by time.
+CUSTOMER_FEED = ChangeFeed(
+    keys=("customer_id",),
+    sequence="sequence_num",
+    delete_when="operation = 'DELETE'",
+    leave_out=("operation", "sequence_num"),
+)
+ACCOUNT_FEED = ChangeFeed(
+    keys=("shop", "customer_id"),
+    sequence="changed_at",
+    delete_when="operation = 'DELETE'",
+    leave_out=("event_id", "operation", "changed_at", "arrived_at"),
+    tie_break=("event_id",),
+)
+# A resent or corrected order replaces the rows of that order which arrived before it.
+ORDER_FEED = ChangeFeed(
+    keys=("order_id",),
+    sequence="arrived_at",
+    leave_out=("ordered_at", "arrived_at"),
+    tie_break=("event_id",),
+)
+
+
+def priced_orders(orders: DataFrame) -> DataFrame:
+    """Type quantity and price, and add ``line_total``. No row is removed."""
+    quantity, unit_price = F.col("quantity").cast("int"), F.col("unit_price").cast("double")
+    return orders.withColumns(
+        {"quantity": quantity, "unit_price": unit_price, "line_total": line_total(quantity, unit_price)}
+    )
+
+
+def clean_orders(orders: DataFrame) -> DataFrame:
+    """Priced orders that pass the drop rules. The fail rule is the business of an update."""
+    return passing(priced_orders(orders), DROP_RULES)
+
+
+def countable(clean: DataFrame) -> DataFrame:
+    """Give each order the ``order_count`` and ``cents`` that ``totals`` adds up."""
+    return clean.withColumns({"order_count": F.lit(1).cast("bigint"), "cents": to_cents("line_total")})
+
+
+def customer_totals(clean: DataFrame, *more: Column) -> DataFrame:
+    """``order_count``, ``cents`` and any ``more`` aggregates per customer.
+
+    Joining these instead of the orders shuffles one row per customer, however large the customer.
+    """
+    return clean.groupBy("customer_id").agg(
+        F.count("order_id").alias("order_count"), F.sum(to_cents("line_total")).alias("cents"), *more
+    )
+
+
+def totals() -> tuple[Column, Column]:
+    """The aggregates ``order_count`` and ``revenue``; revenue is null if no order has a total."""
+    return F.sum("order_count").alias("order_count"), from_cents(F.sum("cents")).alias("revenue")
+
+
+def revenue_by_tier(buyers: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add up ``customer_totals`` by the tier in ``customers``; buyers absent there have the null tier."""
+    tiers = customers.select("customer_id", "tier")
+    return buyers.join(tiers, "customer_id", "left").groupBy("tier").agg(*totals())
+
+
+def revenue_by_current_tier(clean: DataFrame, history: DataFrame) -> DataFrame:
+    """The gold table: every clean order counted once, under the tier its customer holds now."""
+    return revenue_by_tier(customer_totals(clean), open_versions(history))
+
+
+def revenue_by_every_version(clean: DataFrame, history: DataFrame) -> DataFrame:
+    """The *wrong* gold table, in which an order counts once per version of its customer.
+
+    It is what a join gives that forgets to keep only open versions, and serves to size that mistake
+    and to prove that the checks catch it. The pairs are multiplied out, never built.
+    """
+    versions = history.groupBy("customer_id", "tier").agg(F.count("*").alias("versions"))
+    matches = F.coalesce("versions", F.lit(1))
+    repeated = customer_totals(clean).join(versions, "customer_id", "left").withColumns(
+        {"order_count": F.col("order_count") * matches, "cents": F.col("cents") * matches}
+    )
+    return repeated.groupBy("tier").agg(*totals())
+
+
+def with_version_at_order_time(orders: DataFrame, account_history: DataFrame) -> DataFrame:
+    """Add ``tier_at_order``, ``city_at_order`` and ``version_start``, as valid at ``ordered_at``."""
+    matched = as_of(orders, account_history, ACCOUNT_FEED.keys, "ordered_at", "event_id")
+    names = {"tier": "tier_at_order", "city": "city_at_order", START: "version_start"}
+    return matched.drop(END).withColumnsRenamed(names)
