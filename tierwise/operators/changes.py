@@ -164,4 +164,4 @@ def _link(steps: DataFrame, feed: ChangeFeed, rank: list[str]) -> DataFrame:
     order = KeyOrder.measure(steps, feed.keys, rank)
     if order.has_heap_of_copies:
         steps = steps.distinct()
-    return order.with_next(steps, END, F.col(START)).where(f"NOT ({END} <=> {START})")
+    return order.with_next(steps, END).where(f"NOT ({END} <=> {START})")

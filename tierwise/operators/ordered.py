@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from tierwise.operators import skew
 from tierwise.session import cut_lineage
 
-_SLICE, _GROUP, _SEAM = "__SLICE", "__GROUP", "__SEAM"
+_POSITION, _SLICE, _GROUP, _SEAM = "__POSITION", "__SLICE", "__GROUP", "__SEAM"
 _BEFORE, _NO_SEAM, _AFTER = -1, 0, 1
 
 _MAX_SAMPLED_ROWS = 2 * skew.MAX_GROUPS * skew.SAMPLED_ROWS_PER_GROUP
@@ -59,9 +59,9 @@ class KeyOrder:
         """Whether more rows than fit a slice share one position, where no cut can part them."""
         return len(set(self.cuts)) < len(self.cuts)
 
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add ``value`` as the key's next row has it; null on its last row."""
-        return self._look(rows.withColumn(name, value), name, F.min_by(name, self._position), _next, _AFTER)
+    def with_next(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the first order column, which must not be null, of the key's next row; null on its last row."""
+        return self._look(rows.withColumn(name, F.col(self.order[0])), name, F.min(name), _next, _AFTER)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as the key's previous row has it; null on its first row."""
@@ -85,7 +85,7 @@ class KeyOrder:
         # Sorting starts at the group, a number, which is far cheaper than keys with a common prefix.
         group, order = self.hot.key_hash, list(self.order)
         if self.cuts:
-            rows = rows.withColumn(_SLICE, self._slice_number(rows))
+            rows = self._with_slice_number(rows)
             slices = rows.where(self.hot.contains_row).groupBy(_SLICE, *keys).agg(slice_summary.alias(name))
             across = Window.partitionBy(*keys).orderBy(_SLICE)
             seams = slices.withColumns({name: look(name, across), _SEAM: F.lit(seam_side)})
@@ -99,17 +99,20 @@ class KeyOrder:
     def _position(self) -> Column:
         return F.struct(self.hot.key_hash.alias(_GROUP), *self.order)
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie at or before a hot key's row, by binary search; 0 for other keys."""
-        position = self._position
-        cuts_type = ArrayType(rows.select(position).schema[0].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cuts_type, _FULL_PRECISION)
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
+    def _with_slice_number(self, rows: DataFrame) -> DataFrame:
+        """Add how many cuts lie at or before a hot key's row; 0 for other keys.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
-
-        return F.when(self.hot.contains_row, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        This is a binary search that finds one bit per projection, so it stays in generated code.
+        """
+        position = F.when(self.hot.contains_row, self._position)
+        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+        cuts_type = ArrayType(rows.schema[_POSITION].dataType)
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, _FULL_PRECISION), _SLICE)
+            is_past = (midpoint <= F.col(_POSITION)).eqNullSafe(True)
+            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past.cast("int"))
+        return rows.drop(_POSITION)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tierwise.operators.rules import Policy, Rule, all_hold, having, violating
 from tierwise.plans import retail
 from tierwise.plans.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW
 from tierwise.plans.update import Update, UpdateError, UpdateStatus, run_update
+from tierwise.session import side_by_side
 from tierwise.sources import schemas
 from tierwise.sources.tables import Source, TableSource, conform
 from tierwise.storage.namespace import Namespace
@@ -56,10 +57,11 @@ def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) ->
 
     A history of the replaced feed cannot be continued, so the next refresh builds it anew.
     """
-    staged = [
-        namespace.stage(retail.ORDERS_SOURCE, conform(orders, schemas.ORDERS)),
-        namespace.stage(retail.CUSTOMERS_CDF, conform(changes, schemas.CUSTOMER_CHANGES)),
-    ]
+    staged = side_by_side(
+        namespace.spark,
+        lambda: namespace.stage(retail.ORDERS_SOURCE, conform(orders, schemas.ORDERS)),
+        lambda: namespace.stage(retail.CUSTOMERS_CDF, conform(changes, schemas.CUSTOMER_CHANGES)),
+    )
     namespace.start_over(CUSTOMERS_HISTORY)
     for edition in staged:
         namespace.publish(edition)
@@ -89,8 +91,7 @@ def refresh(
     sources = sources or Sources.in_namespace(namespace)
     selected = {table.lower().removeprefix(f"{namespace.name}.") for table in tables}
 
-    def work(update: Update) -> None:
-        _check_selection(namespace, selected)
+    def refresh_orders(update: Update) -> None:
         if ORDERS_RAW in selected:
             _check_columns(namespace, sources.orders)
             update.stage(ORDERS_RAW, sources.orders.read(namespace.spark))
@@ -99,11 +100,17 @@ def refresh(
         if ORDERS_CLEAN in selected:
             priced = definitions.price(update.read(ORDERS_RAW))
             update.stage(ORDERS_CLEAN, priced, definitions.rules, retail.CLEAN_COLUMNS)
+
+    def refresh_history(update: Update) -> None:
         if CUSTOMERS_HISTORY in selected:
             _check_columns(namespace, sources.changes)
             history = HistoryTable(namespace, CUSTOMERS_HISTORY, definitions.feed)
             history.follow(sources.changes.stream(namespace.spark))
             update.published.append(CUSTOMERS_HISTORY)
+
+    def work(update: Update) -> None:
+        _check_selection(namespace, selected)
+        side_by_side(namespace.spark, lambda: refresh_orders(update), lambda: refresh_history(update))
         if ORDERS_CURATED in selected:
             curated = definitions.curate(update.read(ORDERS_CLEAN), update.read(CUSTOMERS_HISTORY))
             update.stage(ORDERS_CURATED, curated)

@@ -106,7 +106,7 @@ def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateSt
         error_class, error_message = _error_class(error), str(error) or repr(error)
         is_unexpected = not isinstance(error, UpdateError)
         _log.warning("Update of %s failed: %s", namespace.name, error_message, exc_info=is_unexpected)
-    status = UpdateStatus(tuple(update.published), tuple(update.rule_results), error_class, error_message)
+    status = UpdateStatus(tuple(sorted(update.published)), tuple(update.rule_results), error_class, error_message)
     _record(namespace, status)
     return status
 

@@ -1,5 +1,6 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
+import math
 from dataclasses import replace
 from functools import reduce
 
@@ -74,8 +75,8 @@ def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions:
     rows = origin.read(spark)
     if len(rows.inputFiles()) < portions:
         origin = replace(origin, path=f"{namespace.folder}/inbox/{name}")
-        rows.write.option("maxRecordsPerFile", max(1, -(-rows.count() // portions))).parquet(origin.path)
-    files_per_portion = max(1, len(origin.read(spark).inputFiles()) // portions)
+        rows.write.option("maxRecordsPerFile", _share(rows.count(), portions)).parquet(origin.path)
+    files_per_portion = _share(len(origin.read(spark).inputFiles()), portions)
     return replace(origin, files_per_portion=files_per_portion).stream(spark)
 
 
@@ -97,3 +98,9 @@ def labelled(column: str, frames: dict[int | str, DataFrame]) -> DataFrame:
     """Stack frames, each with its label in a new first column."""
     stack = [rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()]
     return reduce(DataFrame.unionByName, stack)
+
+
+def _share(items: int, portions: int) -> int:
+    """An even share of the items, rounded down where rounding up would leave too few portions."""
+    share = math.ceil(items / portions)
+    return max(1, share if share * (portions - 1) < items else share - 1)

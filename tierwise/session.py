@@ -1,10 +1,15 @@
 """The Spark session and the shared folder that jobs keep their working data in."""
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -45,3 +50,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that one's stages fill the cores that another leaves idle.
+
+    All of them have ended before this returns their results, or raises the first one's error.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]

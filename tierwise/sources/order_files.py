@@ -8,7 +8,7 @@ which accepts misspelled numbers and judges a line by the columns a query happen
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
@@ -16,7 +16,7 @@ from tierwise.functions.numbers import number_fault, parse_number
 from tierwise.sources.schemas import ORDER_FILE_FIELDS
 from tierwise.sources.tables import file_stream_reader
 
-_PARTS_FOLDER = r"/file_name=([^/]+)/[^/]+$"
+_PARTS_PREFIX = "file_name="
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -84,9 +84,17 @@ def _split(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    parts_folder = F.regexp_extract("_metadata.file_path", _PARTS_FOLDER, 1)
-    # Encoded three times: by write_lines, by Spark's partition escaping, and as part of a URI.
-    folder_name = F.url_decode(F.url_decode(F.url_decode(parts_folder)))
-    own_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    file_name = F.when(parts_folder != "", folder_name).otherwise(own_name)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Both are part of a URI. The folder was also encoded by write_lines and by Spark's partitioning.
+    folder_name = _decoded(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1)), times=3)
+    own_name = _decoded(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")), times=1)
+    file_name = F.when(folder.startswith(_PARTS_PREFIX), folder_name).otherwise(own_name)
     return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+
+
+def _decoded(name: Column, times: int) -> Column:
+    """Undo URL encoding, which is too slow to run on every line of a file whose name has none."""
+    decoded = name
+    for _ in range(times):
+        decoded = F.url_decode(decoded)
+    return F.when(name.contains("%") | name.contains("+"), decoded).otherwise(name)

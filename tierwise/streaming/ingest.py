@@ -60,8 +60,7 @@ def follow_order_files(
     failing_lines = F.count_if(is_well_formed & ~quality.all_hold(fail_rules))
 
     def write(portion_lines: DataFrame, portion: int) -> None:
-        parsed = parse_lines(portion_lines)
-        entries = parsed.groupBy("file_name").agg(
+        entries = parse_lines(portion_lines).groupBy("file_name").agg(
             F.count_if("is_data").alias("data_lines"),
             F.count_if(F.col("is_data") & ~is_well_formed).alias("malformed_lines"),
             failing_lines.alias("failing_lines"),
@@ -72,9 +71,9 @@ def follow_order_files(
             entries = entries.join(namespace.read(manifest), "file_name", "left_anti")
         entries = cut_lineage(entries)
 
-        orders = parsed.where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names)
-        accepted = entries.where("accepted").select("file_name")
-        AppendTable(namespace, table).add(lookup(orders, accepted, ["file_name"], "left_semi"), portion)
+        accepted = lookup(portion_lines, entries.where("accepted").select("file_name"), ["file_name"], "left_semi")
+        orders = parse_lines(accepted).where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names)
+        AppendTable(namespace, table).add(orders, portion)
         AppendTable(namespace, manifest).add(entries, portion)
 
     return run_stream(namespace, manifest, lines, write)
