@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import refresh as jobs
 from tierwise.plans.assertions import check_tables
-from tierwise.plans.retail import BUILT_TABLES, CUSTOMERS_HISTORY
 from tierwise.plans.update import update_log
 from tierwise.queries.registry import QUERIES
+from tierwise.retail import BUILT_TABLES, CUSTOMERS_HISTORY
 from tierwise.session import build_session
 from tierwise.sources import schemas
 from tierwise.sources.tables import ParquetSource

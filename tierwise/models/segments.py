@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.money import from_cents
-from tierwise.plans.retail import customer_totals
+from tierwise.retail import customer_totals
 from tierwise.session import cut_lineage
 
 GRID_STEPS = 128

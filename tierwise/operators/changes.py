@@ -144,12 +144,12 @@ def merge_actions(stored: DataFrame, revised: DataFrame, feed: ChangeFeed) -> Da
 
 
 def superseding_steps(stored: DataFrame, events: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The latest step of each key in ``events``, where it outranks that key's ``stored`` step."""
+    """The latest step of each key in ``events``, where it outranks all ``stored`` steps of that key."""
     latest = latest_steps(events, feed)
-    rank = F.struct(*feed.rank(latest))
-    rivals = stored.select(*feed.keys, rank.alias("stored_rank"))
-    contested = latest.join(rivals, list(feed.keys), "left")
-    return contested.where(F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))).select(latest.columns)
+    rank = feed.rank(latest)
+    same_key = [F.col(f"stored.`{key}`") == F.col(f"latest.`{key}`") for key in feed.keys]
+    stored_rank, latest_rank = (F.struct([f"{side}.`{name}`" for name in rank]) for side in ("stored", "latest"))
+    return latest.alias("latest").join(stored.alias("stored"), [*same_key, stored_rank >= latest_rank], "left_anti")
 
 
 def _greatest(steps: DataFrame, feed: ChangeFeed, group: list[str]) -> DataFrame:

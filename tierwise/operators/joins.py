@@ -7,27 +7,38 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.changes import END, START
 from tierwise.operators.ordered import KeyOrder
+from tierwise.operators.sizing import MAX_BROADCAST_BYTES, is_small, measured
 from tierwise.operators.skew import find_hot_keys
 
 _SALT, _AT, _IS_FACT, _VERSION = "__SALT", "__AT", "__IS_FACT", "__VERSION"
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a dimension with one row per key; ``how`` is left, inner, left_semi or left_anti.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
+) -> DataFrame:
+    """Join facts to a dimension with one row per key, on equal ``keys`` and the SQL condition ``where``.
 
-    The facts of a hot key are salted over several tasks, each of which gets a copy of the key's one
-    dimension row. Spark's adaptive skew handling cannot be relied on for this: it gives up when the
-    dimension comes straight from an aggregation.
+    ``how`` is left, inner, left_semi or left_anti. The dimension is computed and measured first. If
+    it fits, it is broadcast and the facts stay where they are. Otherwise both are shuffled, and the
+    facts of a hot key are salted over several tasks, each with a copy of the key's dimension row.
     """
+    if is_small(facts):
+        return _join(facts, dimension, keys, how, where)
+    dimension, size = measured(dimension)
+    if size <= MAX_BROADCAST_BYTES.of(facts):
+        return _join(facts, F.broadcast(dimension), keys, how, where)
+
+    # Spark may take the dimension for small, since it goes by the compressed files behind it.
+    dimension = dimension.hint("merge")
     hot = find_hot_keys(facts, keys)
     if not hot:
-        return facts.join(dimension, list(keys), how)
+        return _join(facts, dimension, keys, how, where)
     # The partition parts exact copies. Unlike a random number it is the same when a task is rerun.
     spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.pieces))
     salted = facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0))
     last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return _join(salted, copies, [*keys, _SALT], how, where)
 
 
 def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
@@ -36,8 +47,7 @@ def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str],
     For rows that arrive in order this is only the open version of each key, however long its past.
     """
     earliest = rows.groupBy(*keys).agg(F.min(at).alias(_AT))
-    reaching = lookup(history, earliest, keys, "inner").where(f"{END} IS NULL OR {END} > {_AT}")
-    return reaching.select(history.columns)
+    return lookup(history, earliest, keys, "left_semi", where=f"{END} IS NULL OR {END} > {_AT}")
 
 
 def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:
@@ -60,3 +70,10 @@ def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fa
     last = F.col(_VERSION)
     valid = F.when(last[END].isNull() | (last[END] > F.col(_AT)), last)
     return matched.select(*facts.columns, *[valid[column].alias(column) for column in carried])
+
+
+def _join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+    partner_keys = {key: f"__PARTNER_{index}" for index, key in enumerate(keys)}
+    condition = " AND ".join([*(f"`{key}` = {partner}" for key, partner in partner_keys.items()), f"({where})"])
+    joined = facts.join(dimension.withColumnsRenamed(partner_keys), F.expr(condition), how)
+    return joined.drop(*partner_keys.values())

@@ -4,15 +4,19 @@ A row violates a rule when the predicate is false *or null*. Every rule sees eve
 that one rule drops can still stop the update through another.
 """
 
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import reduce
 from operator import and_
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+Result = TypeVar("Result")
+
 # Rules become expressions of one query, so a rule table beyond this size is refused as a mistake.
 MAX_CONFIGURED_RULES = 10_000
 
@@ -49,6 +53,9 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleResult:
+    """How the rows meant for ``table`` fared under one rule."""
+
+    table: str
     rule_name: str
     policy: Policy
     checked_rows: int
@@ -60,19 +67,27 @@ class RuleResult:
 
 
 class RuleMeter:
-    """Counts violations on the side while ``rows`` are written, so that checking costs no extra pass."""
+    """Counts the violations among the rows meant for ``table``."""
 
-    def __init__(self, rows: DataFrame, rules: Sequence[Rule]):
+    def __init__(self, table: str, rules: Sequence[Rule]):
+        self._table = table
         self._rules = rules
-        self._observation = Observation()
-        counts = [F.count_if(~rule.holds).alias(f"rule_{index}") for index, rule in enumerate(rules)]
-        self.rows = rows.observe(self._observation, F.count("*").alias("checked_rows"), *counts)
+        violations = [F.count_if(~rule.holds).alias(f"rule_{index}") for index, rule in enumerate(rules)]
+        self._counters = [F.count("*").alias("checked_rows"), *violations]
+
+    def count(self, rows: DataFrame) -> list[RuleResult]:
+        """Count in a pass of its own, over the columns that the rules name."""
+        return self._results(rows.agg(*self._counters).first().asDict())
+
+    def count_during(self, rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[Result, list[RuleResult]]:
+        """Count on the side while ``action`` reads the rows once, so that checking costs no extra pass."""
+        observation = Observation()
+        outcome = action(rows.observe(observation, *self._counters))
+        return outcome, self._results(observation.get)
 
-    def results(self) -> list[RuleResult]:
-        """The counts of the first action on ``rows``; waits for that action."""
-        counts = self._observation.get
+    def _results(self, counts: Mapping[str, int]) -> list[RuleResult]:
         return [
-            RuleResult(rule.name, rule.policy, counts["checked_rows"], counts[f"rule_{index}"])
+            RuleResult(self._table, rule.name, rule.policy, counts["checked_rows"], counts[f"rule_{index}"])
             for index, rule in enumerate(self._rules)
         ]
 
@@ -87,16 +102,15 @@ def with_policy(rules: Iterable[Rule], policy: Policy) -> tuple[Rule, ...]:
     return tuple(replace(rule, policy=policy) for rule in rules)
 
 
-def configured_rules(rule_table: DataFrame) -> dict[str, list[Rule]]:
+def configured_rules(rule_table: DataFrame) -> dict[str, tuple[Rule, ...]]:
     """The rules of a configuration table, by the data set they apply to."""
     entries = rule_table.orderBy("rule_name").limit(MAX_CONFIGURED_RULES + 1).collect()
     if len(entries) > MAX_CONFIGURED_RULES:
         raise ValueError(f"The rule table holds more than {MAX_CONFIGURED_RULES} rules.")
-    rules: dict[str, list[Rule]] = {}
+    rules = defaultdict(list)
     for entry in entries:
-        rule = Rule(entry.rule_name, entry.predicate_sql, entry.on_violation)
-        rules.setdefault(entry.applies_to, []).append(rule)
-    return rules
+        rules[entry.applies_to].append(Rule(entry.rule_name, entry.predicate_sql, entry.on_violation))
+    return {data_set: tuple(own_rules) for data_set, own_rules in rules.items()}
 
 
 def all_hold(rules: Iterable[Rule]) -> Column:

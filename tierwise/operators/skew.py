@@ -11,9 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this setting is never worth splitting.
-MIN_GROUP_ROWS_SETTING = "spark.tierwise.minGroupRows"
-DEFAULT_MIN_GROUP_ROWS = 50_000
+from tierwise.operators.sizing import MIN_GROUP_ROWS, is_small
 
 # A group should fill a quarter of a shuffle partition at most. MAX_GROUPS bounds everything that
 # is brought back from a sample: the number of hot keys, and the number of pieces they are cut in.
@@ -29,40 +27,52 @@ class HotKeys:
     """The hashes of the keys above ``group_rows`` rows; the largest needs ``pieces`` such groups."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    group_rows: float
-    pieces: int
+    hashes: tuple[int, ...] = ()
+    group_rows: float = math.inf
+    pieces: int = 1
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     @property
     def key_hash(self) -> Column:
-        return F.xxhash64(*self.keys)
+        return F.expr(self._hash_sql)
 
     @property
     def contains_row(self) -> Column:
-        return self.key_hash.isin(*self.hashes)
+        return F.expr(f"{self._hash_sql} IN ({', '.join(f'{key_hash}L' for key_hash in self.hashes)})")
+
+    @property
+    def _hash_sql(self) -> str:
+        return f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns once, and name at most ``MAX_GROUPS`` keys that need splitting."""
-    settings = rows.sparkSession.conf
-    min_group_rows = int(settings.get(MIN_GROUP_ROWS_SETTING, str(DEFAULT_MIN_GROUP_ROWS)))
-    groups = min(MAX_GROUPS, GROUPS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
+    none = HotKeys(tuple(keys))
+    if is_small(rows):
+        return none
+    min_group_rows = MIN_GROUP_ROWS.of(rows)
+    groups = min(MAX_GROUPS, GROUPS_PER_PARTITION * _shuffle_partitions(rows))
     fraction = sample_fraction(min_group_rows)
 
-    sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(F.xxhash64(*keys).alias("key_hash"))
+    sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(none.key_hash.alias("key_hash"))
     # The rollup's total row has a null hash, which no key has.
-    sizes = sample.rollup("key_hash").agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > min_group_rows).orderBy(F.desc("size"), "key_hash")
-    size_of = dict(largest.limit(groups + 1).collect())
+    counts = sample.rollup("key_hash").count().where(f"count > {min_group_rows * fraction}")
+    largest = counts.orderBy(F.desc("count"), "key_hash").limit(groups + 1).collect()
+    size_of = {key_hash: count / fraction for key_hash, count in largest}
 
     group_rows = max(min_group_rows, size_of.pop(None, 0) / groups)
     hashes = tuple(sorted(key_hash for key_hash, size in size_of.items() if size > group_rows))
-    return HotKeys(tuple(keys), hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
+    return HotKeys(none.keys, hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
 
 
 def sample_fraction(group_rows: float) -> float:
     """The share of rows to sample so that a group of this size shows up reliably."""
     return min(1.0, SAMPLED_ROWS_PER_GROUP / group_rows)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise import retail
 from tierwise.operators.changes import ChangeFeed, open_versions
-from tierwise.plans import retail
 from tierwise.plans.refresh import load_sources, refresh
 from tierwise.plans.update import UpdateStatus
 from tierwise.storage.namespace import Edition, Namespace, ScratchNamespace
@@ -68,9 +68,9 @@ class CrashingNamespace(ScratchNamespace):
         self.has_crashed = False
 
     def publish(self, edition: Edition) -> None:
-        if not self.has_crashed and (edition.table, edition.last_portion) == self._crash_point:
+        if not self.has_crashed and (edition.table, edition.portion) == self._crash_point:
             self.has_crashed = True
-            raise PlannedCrash(f"Planned crash in portion {edition.last_portion} of {edition.table}.")
+            raise PlannedCrash(f"Planned crash in portion {edition.portion} of {edition.table}.")
         super().publish(edition)
 
 

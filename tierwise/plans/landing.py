@@ -1,18 +1,22 @@
 """Batch loads of raw input that lose no row: what cannot be used is set aside or stops the load."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tierwise.operators.rules import Policy, Rule, passing, violating
-from tierwise.plans.retail import CUSTOMERS_CDF, ORDERS_RAW
-from tierwise.plans.update import Update, UpdateStatus, run_update, write_checked
+from tierwise.operators.rules import Policy, Rule, violating, with_policy
+from tierwise.plans.update import Update, UpdateStatus, run_update
+from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_RAW
+from tierwise.session import side_by_side
 from tierwise.sources import order_files
 from tierwise.sources.change_messages import REASONS, parse_messages
 from tierwise.sources.schemas import CUSTOMER_CHANGES, ORDER_FILE_FIELDS
+from tierwise.storage.incremental import StreamTable
 from tierwise.storage.namespace import Namespace
 
 MALFORMED_LINES = "malformed_order_lines"
+UNUSABLE_MESSAGES = "unusable_messages"
 
 _MESSAGE_RULES = tuple(Rule(reason, f"reason IS DISTINCT FROM '{reason}'", Policy.FAIL) for reason in REASONS)
 
@@ -22,18 +26,28 @@ def land_order_files(namespace: Namespace, folder: str) -> UpdateStatus:
 
     def work(update: Update) -> None:
         lines = order_files.parse_lines(order_files.read_lines(namespace.spark, folder))
-        update.stage(MALFORMED_LINES, lines.where("is_data AND NOT is_well_formed").select("file_name", "line_text"))
-        update.stage(ORDERS_RAW, lines.where("is_well_formed").select("file_name", *ORDER_FILE_FIELDS.names))
+        malformed = lines.where("is_data AND NOT is_well_formed").select("file_name", "line_text")
+        orders = lines.where("is_well_formed").select("file_name", *ORDER_FILE_FIELDS.names)
+        writes = partial(update.stage, MALFORMED_LINES, malformed), partial(update.stage, ORDERS_RAW, orders)
+        side_by_side(namespace.spark, *writes)
 
     return run_update(namespace, work)
 
 
-def land_change_messages(namespace: Namespace, messages: DataFrame, table: str = CUSTOMERS_CDF) -> UpdateStatus:
-    """Publish JSON messages as a typed change table, but only if all are usable.
+def land_change_messages(namespace: Namespace, messages: DataFrame) -> UpdateStatus:
+    """Replace the change feed by JSON messages, but only if all are usable.
 
-    The status counts the unusable messages per reason.
+    The unusable ones are listed in ``unusable_messages`` either way, and the status counts them per
+    reason. A history of the replaced feed is built anew by the next refresh.
     """
-    return write_checked(namespace, table, parse_messages(messages), _MESSAGE_RULES, CUSTOMER_CHANGES.names)
+
+    def work(update: Update) -> None:
+        parsed = parse_messages(messages)
+        update.screen(CUSTOMERS_CDF, parsed, _MESSAGE_RULES, UNUSABLE_MESSAGES, [*messages.columns, "reason"])
+        update.stage(CUSTOMERS_CDF, parsed.select(CUSTOMER_CHANGES.names))
+        StreamTable(namespace, CUSTOMERS_HISTORY).start_over()
+
+    return run_update(namespace, work)
 
 
 def split_by_rules(
@@ -42,7 +56,7 @@ def split_by_rules(
     """Replace ``table`` by the rows that pass all ``rules``, and ``quarantine`` by the others."""
 
     def work(update: Update) -> None:
-        update.stage(quarantine, violating(rows, rules))
-        update.stage(table, passing(rows, rules))
+        keep = partial(update.stage, table, rows, with_policy(rules, Policy.DROP))
+        side_by_side(namespace.spark, keep, partial(update.stage, quarantine, violating(rows, rules)))
 
     return run_update(namespace, work)

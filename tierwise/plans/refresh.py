@@ -2,18 +2,21 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise import retail
+from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
-from tierwise.operators.rules import Policy, Rule, all_hold, having, violating
-from tierwise.plans import retail
-from tierwise.plans.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW
-from tierwise.plans.update import Update, UpdateError, UpdateStatus, run_update
+from tierwise.operators.rules import Policy, Rule, all_hold, configured_rules, having, violating
+from tierwise.plans.update import Update, UpdateStatus, run_update
+from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
 from tierwise.session import side_by_side
 from tierwise.sources import schemas
 from tierwise.sources.tables import Source, TableSource, conform
+from tierwise.storage.incremental import StreamTable
 from tierwise.storage.namespace import Namespace
 from tierwise.streaming.changes import HistoryTable
 
@@ -33,23 +36,47 @@ class Sources:
     def in_namespace(cls, namespace: Namespace) -> "Sources":
         """The source tables that ``load_sources`` fills."""
         return cls(
-            TableSource(namespace.qualified(retail.ORDERS_SOURCE), schemas.ORDERS),
-            TableSource(namespace.qualified(retail.CUSTOMERS_CDF), schemas.CUSTOMER_CHANGES),
+            TableSource(namespace.qualified(ORDERS_SOURCE), schemas.ORDERS),
+            TableSource(namespace.qualified(CUSTOMERS_CDF), schemas.CUSTOMER_CHANGES),
         )
 
+    def read_orders(self, spark: SparkSession) -> DataFrame:
+        self.orders.require_columns(spark)
+        return self.orders.read(spark)
+
+    def change_view(self, spark: SparkSession) -> DataFrame:
+        """The streaming view over the change feed. It is part of the history's query, never listed or stored."""
+        self.changes.require_columns(spark)
+        return self.changes.stream(spark)
+
 
 @dataclass(frozen=True)
 class Definitions:
-    """The parts of the table definitions that a team may exchange."""
+    """The parts of the table definitions that a team may exchange.
+
+    Attributes:
+        price: Turns raw orders into the rows that ``order_rules`` judge.
+        order_rules: The rules of ``orders_clean``.
+        change_rules: The rules that events pass on their way into ``customers_history``.
+        feed: How those events are read.
+        curate: Turns clean orders and the history into ``orders_curated``.
+    """
 
-    rules: tuple[Rule, ...] = retail.ORDER_RULES
-    feed: ChangeFeed = retail.CUSTOMER_FEED
     price: Callable[[DataFrame], DataFrame] = retail.priced_orders
+    order_rules: tuple[Rule, ...] = retail.ORDER_RULES
+    change_rules: tuple[Rule, ...] = ()
+    feed: ChangeFeed = retail.CUSTOMER_FEED
     curate: Callable[[DataFrame, DataFrame], DataFrame] = retail.revenue_by_current_tier
 
+    @classmethod
+    def with_configured_rules(cls, rule_table: DataFrame) -> "Definitions":
+        """The standard definitions under the rules of a configuration table."""
+        rules = configured_rules(rule_table)
+        return cls(order_rules=rules.get("orders", ()), change_rules=rules.get("changes", ()))
+
 
 STANDARD = Definitions()
-WITHOUT_FAIL_RULE = Definitions(rules=retail.DROP_RULES)
+WITHOUT_FAIL_RULE = Definitions(order_rules=retail.DROP_RULES)
 
 
 def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) -> None:
@@ -57,22 +84,17 @@ def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) ->
 
     A history of the replaced feed cannot be continued, so the next refresh builds it anew.
     """
-    staged = side_by_side(
-        namespace.spark,
-        lambda: namespace.stage(retail.ORDERS_SOURCE, conform(orders, schemas.ORDERS)),
-        lambda: namespace.stage(retail.CUSTOMERS_CDF, conform(changes, schemas.CUSTOMER_CHANGES)),
-    )
-    namespace.start_over(CUSTOMERS_HISTORY)
+    writes = [partial(namespace.stage, table, rows) for table, rows in _as_sources(orders, changes).items()]
+    staged = side_by_side(namespace.spark, *writes)
+    StreamTable(namespace, CUSTOMERS_HISTORY).start_over()
     for edition in staged:
         namespace.publish(edition)
 
 
 def deliver(namespace: Namespace, orders: DataFrame | None = None, changes: DataFrame | None = None) -> None:
     """Append a delivery to the source tables of a namespace."""
-    if orders is not None:
-        namespace.append(retail.ORDERS_SOURCE, conform(orders, schemas.ORDERS))
-    if changes is not None:
-        namespace.append(retail.CUSTOMERS_CDF, conform(changes, schemas.CUSTOMER_CHANGES))
+    writes = [partial(namespace.append, table, rows) for table, rows in _as_sources(orders, changes).items()]
+    side_by_side(namespace.spark, *writes)
 
 
 def refresh(
@@ -80,40 +102,40 @@ def refresh(
     sources: Sources | None = None,
     tables: Collection[str] = retail.BUILT_TABLES,
     definitions: Definitions = STANDARD,
+    full: bool = False,
 ) -> UpdateStatus:
     """Refresh the listed ``tables`` in dependency order, and return a status instead of raising.
 
     Tables are named short or qualified. One that is not listed is read as stored and never built.
-    The history continues from its last run; the other tables are replaced. ``orders_clean`` and
-    ``orders_curated`` are published together at the very end, so any failure leaves both as they
-    were. By default the sources are the namespace's own source tables.
+    The history continues from its last run, unless the refresh is ``full``; the other tables are
+    replaced. ``orders_clean`` and ``orders_curated`` are published only after everything has been
+    written, so a failure before that leaves both as they were. By default the sources are the
+    namespace's own source tables.
     """
-    sources = sources or Sources.in_namespace(namespace)
+    spark, sources = namespace.spark, sources or Sources.in_namespace(namespace)
     selected = {table.lower().removeprefix(f"{namespace.name}.") for table in tables}
 
     def refresh_orders(update: Update) -> None:
         if ORDERS_RAW in selected:
-            _check_columns(namespace, sources.orders)
-            update.stage(ORDERS_RAW, sources.orders.read(namespace.spark))
+            update.stage(ORDERS_RAW, sources.read_orders(spark))
             # Published at once, so that the rows that stop an update can be looked at.
-            update.publish()
+            update.publish(ORDERS_RAW)
         if ORDERS_CLEAN in selected:
             priced = definitions.price(update.read(ORDERS_RAW))
-            update.stage(ORDERS_CLEAN, priced, definitions.rules, retail.CLEAN_COLUMNS)
+            update.stage(ORDERS_CLEAN, priced, definitions.order_rules, retail.CLEAN_COLUMNS)
 
     def refresh_history(update: Update) -> None:
         if CUSTOMERS_HISTORY in selected:
-            _check_columns(namespace, sources.changes)
             history = HistoryTable(namespace, CUSTOMERS_HISTORY, definitions.feed)
-            history.follow(sources.changes.stream(namespace.spark))
-            update.published.append(CUSTOMERS_HISTORY)
+            if full:
+                history.start_over()
+            update.follow(history, sources.change_view(spark), definitions.change_rules)
 
     def work(update: Update) -> None:
         _check_selection(namespace, selected)
-        side_by_side(namespace.spark, lambda: refresh_orders(update), lambda: refresh_history(update))
+        side_by_side(spark, partial(refresh_orders, update), partial(refresh_history, update))
         if ORDERS_CURATED in selected:
-            curated = definitions.curate(update.read(ORDERS_CLEAN), update.read(CUSTOMERS_HISTORY))
-            update.stage(ORDERS_CURATED, curated)
+            update.stage(ORDERS_CURATED, definitions.curate(update.read(ORDERS_CLEAN), update.read(CUSTOMERS_HISTORY)))
 
     return run_update(namespace, work)
 
@@ -124,17 +146,18 @@ def set_aside_failing_orders(namespace: Namespace, definitions: Definitions = ST
     They are saved before the source is replaced: an interrupted repair may list a row twice there,
     but never loses one.
     """
-    fail_rules = having(definitions.rules, Policy.FAIL)
-    source = namespace.read(retail.ORDERS_SOURCE)
+    fail_rules = having(definitions.order_rules, Policy.FAIL)
+    source = namespace.read(ORDERS_SOURCE)
     # Rules judge the priced row, but it is the untouched source row that is kept.
     judged = definitions.price(source.withColumn("source_row", F.struct(*source.columns)))
+    remaining = namespace.stage(ORDERS_SOURCE, judged.where(all_hold(fail_rules)).select("source_row.*"))
     namespace.append(ORDERS_SET_ASIDE, violating(judged, fail_rules).select("source_row.*", "violated_rules"))
-    namespace.replace(retail.ORDERS_SOURCE, judged.where(all_hold(fail_rules)).select("source_row.*"))
+    namespace.publish(remaining)
 
 
-def _check_columns(namespace: Namespace, source: Source) -> None:
-    if missing := source.missing_columns(namespace.spark):
-        raise UpdateError("SOURCE_COLUMN_MISSING", f"A source lacks its columns {', '.join(missing)}.")
+def _as_sources(orders: DataFrame | None, changes: DataFrame | None) -> dict[str, DataFrame]:
+    given = ((ORDERS_SOURCE, orders, schemas.ORDERS), (CUSTOMERS_CDF, changes, schemas.CUSTOMER_CHANGES))
+    return {table: conform(rows, schema) for table, rows, schema in given if rows is not None}
 
 
 def _check_selection(namespace: Namespace, selected: set[str]) -> None:

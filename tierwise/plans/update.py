@@ -3,6 +3,7 @@
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -10,33 +11,31 @@ from datetime import UTC, datetime
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tierwise.operators.rules import Policy, Rule, RuleMeter, RuleResult, having, passing
+from tierwise.errors import UpdateError
+from tierwise.operators.rules import Policy, Rule, RuleMeter, RuleResult, having, passing, violating
 from tierwise.sources.tables import literal_rows
 from tierwise.storage.namespace import Edition, Namespace
+from tierwise.streaming.changes import CurrentTable, HistoryTable
+from tierwise.streaming.runner import run_stream
 
 _log = logging.getLogger(__name__)
 
-_LOG_SCHEMA = (
-    "finished_at timestamp, is_success boolean, published array<string>, error_class string, "
-    "error_message string, "
-    "rule_results array<struct<rule_name string, policy string, checked_rows bigint, violations bigint>>"
-)
-
-
-class UpdateError(Exception):
-    """A reason to stop an update, with a short class that a scheduler can act on."""
-
-    def __init__(self, error_class: str, message: str):
-        super().__init__(message)
-        self.error_class = error_class
+_LOG_SCHEMA = """
+    update_id string, finished_at timestamp, is_success boolean, published array<string>,
+    error_class string, error_message string,
+    rule_results array<struct<table string, rule_name string, policy string, checked_rows bigint, violations bigint>>"""
 
 
 @dataclass(frozen=True)
 class UpdateStatus:
-    """How an update ended. The error fields are set exactly when it failed."""
+    """How an update ended. The error fields are set exactly when it failed.
 
-    published: tuple[str, ...] = ()
-    rule_results: tuple[RuleResult, ...] = ()
+    ``rule_results`` has one entry per rule of a replaced table, and one per rule and portion of a stream.
+    """
+
+    update_id: str
+    published: tuple[str, ...]
+    rule_results: tuple[RuleResult, ...]
     error_class: str | None = None
     error_message: str | None = None
 
@@ -47,7 +46,10 @@ class UpdateStatus:
     @property
     def violations(self) -> dict[str, int]:
         """The violating rows per rule name."""
-        return {result.rule_name: result.violations for result in self.rule_results}
+        totals: Counter[str] = Counter()
+        for result in self.rule_results:
+            totals[result.rule_name] += result.violations
+        return dict(totals)
 
     @property
     def failed_rules(self) -> list[str]:
@@ -57,65 +59,94 @@ class UpdateStatus:
         if not self.is_success:
             raise UpdateError(self.error_class, self.error_message)
 
+    def as_dict(self) -> dict:
+        return {"is_success": self.is_success, **asdict(self)}
+
 
 class Update:
-    """The tables that one update has written but not yet shown to readers."""
+    """One update under way: the tables it has staged or published, and what its rules have found."""
 
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
-        self.published: list[str] = []
-        self.rule_results: list[RuleResult] = []
+        self._id = uuid.uuid4().hex
         self._staged: dict[str, Edition] = {}
+        self._published: set[str] = set()
+        self._rule_results: list[RuleResult] = []
 
     def read(self, table: str) -> DataFrame:
         """A stored table as this update sees it: staged if it is, else as published."""
         edition = self._staged.get(table)
         return self.namespace.read_staged(edition) if edition else self.namespace.read(table)
 
-    def stage(
-        self, table: str, rows: DataFrame, rules: Sequence[Rule] = (), columns: Sequence[str] = ("*",)
-    ) -> None:
+    def stage(self, table: str, rows: DataFrame, rules: Sequence[Rule] = (), columns: Sequence[str] = ("*",)) -> None:
         """Write the ``columns`` of the rows that pass the drop rules; raise if a fail rule is violated."""
-        if not rules:
-            self._staged[table] = self.namespace.stage(table, rows.select(*columns))
-            return
-        meter = RuleMeter(rows, rules)
-        edition = self.namespace.stage(table, passing(meter.rows, having(rules, Policy.DROP)).select(*columns))
-        results = meter.results()
-        self.rule_results += results
-        if stopping := [result for result in results if result.stops_update]:
-            counts = ", ".join(f"{result.rule_name} by {result.violations} rows" for result in stopping)
-            raise UpdateError("RULE_VIOLATED", f"{table} is not published. Violated: {counts}.")
+
+        def write(judged: DataFrame) -> Edition:
+            return self.namespace.stage(table, passing(judged, having(rules, Policy.DROP)).select(*columns))
+
+        edition, results = RuleMeter(table, rules).count_during(rows, write) if rules else (write(rows), [])
+        self._judge(results)
         self._staged[table] = edition
 
-    def publish(self) -> None:
-        """Show everything staged so far to readers."""
-        for table in list(self._staged):
+    def screen(self, table: str, rows: DataFrame, rules: Sequence[Rule], rejects: str, columns: Sequence[str]) -> None:
+        """Publish as ``rejects`` the violating ones of the rows meant for ``table``; then raise as ``stage`` does."""
+
+        def write(judged: DataFrame) -> None:
+            self.stage(rejects, violating(judged, rules), columns=columns)
+
+        _, results = RuleMeter(table, rules).count_during(rows, write)
+        self.publish(rejects)
+        self._judge(results)
+
+    def follow(self, table: HistoryTable | CurrentTable, events: DataFrame, rules: Sequence[Rule] = ()) -> None:
+        """Merge and publish what is new in a stream, portion by portion.
+
+        A portion that violates a fail rule is not merged, and the next update meets it again.
+        """
+
+        def merge(portion_events: DataFrame, portion: int) -> None:
+            if rules:
+                self._judge(RuleMeter(table.name, rules).count(portion_events))
+            table.merge(passing(portion_events, having(rules, Policy.DROP)), portion)
+            self._published.add(table.name)
+
+        run_stream(table, events, merge)
+
+    def publish(self, *tables: str) -> None:
+        """Show these staged tables to readers; by default all that are staged."""
+        for table in tables or list(self._staged):
             self.namespace.publish(self._staged.pop(table))
-            self.published.append(table)
+            self._published.add(table)
+
+    def status(self, error: Exception | None = None) -> UpdateStatus:
+        failure = (_error_class(error), str(error) or repr(error)) if error else ()
+        return UpdateStatus(self._id, tuple(sorted(self._published)), tuple(self._rule_results), *failure)
+
+    def _judge(self, results: Sequence[RuleResult]) -> None:
+        self._rule_results.extend(results)
+        if stopping := [result for result in results if result.stops_update]:
+            counts = ", ".join(f"{result.rule_name} by {result.violations} rows" for result in stopping)
+            raise UpdateError("RULE_VIOLATED", f"{stopping[0].table} is not updated. Violated: {counts}.")
 
 
 def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateStatus:
     """Run ``work``, publish what it staged if it ends well, and log the outcome. A failure is returned."""
     update = Update(namespace)
-    error_class = error_message = None
     try:
         work(update)
         update.publish()
+        status = update.status()
     except Exception as error:
-        error_class, error_message = _error_class(error), str(error) or repr(error)
+        status = update.status(error)
         is_unexpected = not isinstance(error, UpdateError)
-        _log.warning("Update of %s failed: %s", namespace.name, error_message, exc_info=is_unexpected)
-    status = UpdateStatus(tuple(sorted(update.published)), tuple(update.rule_results), error_class, error_message)
+        _log.warning("Update of %s failed: %s", namespace.name, status.error_message, exc_info=is_unexpected)
     _record(namespace, status)
     return status
 
 
-def write_checked(
-    namespace: Namespace, table: str, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = ("*",)
-) -> UpdateStatus:
+def write_checked(namespace: Namespace, table: str, rows: DataFrame, rules: Sequence[Rule]) -> UpdateStatus:
     """Replace one table under ``rules``, leaving it as it was if a fail rule is violated."""
-    return run_update(namespace, lambda update: update.stage(table, rows, rules, columns))
+    return run_update(namespace, lambda update: update.stage(table, rows, rules))
 
 
 def update_log(namespace: Namespace) -> DataFrame:
@@ -127,8 +158,9 @@ def update_log(namespace: Namespace) -> DataFrame:
 
 
 def _error_class(error: Exception) -> str:
-    condition = error.getCondition() if isinstance(error, PySparkException) else None
-    return condition or getattr(error, "error_class", None) or type(error).__name__
+    if isinstance(error, UpdateError):
+        return error.error_class
+    return (error.getCondition() if isinstance(error, PySparkException) else None) or type(error).__name__
 
 
 def _log_folder(namespace: Namespace) -> str:
@@ -137,6 +169,5 @@ def _log_folder(namespace: Namespace) -> str:
 
 def _record(namespace: Namespace, status: UpdateStatus) -> None:
     now = datetime.now(UTC)
-    entry = {"finished_at": now.isoformat(), "is_success": status.is_success, **asdict(status)}
-    path = f"{_log_folder(namespace)}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex}.json"
-    namespace.files.create_text(path, json.dumps(entry))
+    path = f"{_log_folder(namespace)}/{now:%Y%m%dT%H%M%S}-{status.update_id}.json"
+    namespace.files.create_text(path, json.dumps({"finished_at": now.isoformat(), **status.as_dict()}))

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators import changes
 from tierwise.operators.changes import START
 from tierwise.plans.drills import rehearse_history_crash
-from tierwise.plans.retail import ACCOUNT_FEED, CUSTOMER_FEED, CUSTOMERS_CDF, CUSTOMERS_HISTORY
+from tierwise.plans.refresh import Definitions, deliver, refresh
 from tierwise.queries import inputs
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import read, stream_after_delivery, stream_in_portions
+from tierwise.queries.inputs import read, retail_sources, stream_in_portions, stream_so_far
+from tierwise.queries.results import published
 from tierwise.reports import history as reports
+from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED, CUSTOMERS_HISTORY
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable, HistoryTable
 
 PAST_INSTANT = datetime(2025, 4, 1)
 
 _DELIVERIES = ("customers_cdf", "customers_cdf_next")
+_HISTORY_COLUMNS = "customer_id string, tier string, city string, __START_AT bigint, __END_AT bigint"
 
 
 def customers_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +35,11 @@ CUSTOMERS_HISTORY_STREAM_SQL = f"SELECT * FROM {sql.history()}"
 
 def customers_history_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the stored history in a second run, whose events are new, late, repeated or rival."""
-    history = _new_history(spark)
+    namespace = ScratchNamespace(spark, "history")
     for delivery in _DELIVERIES:
-        history.follow(stream_after_delivery(history.namespace, CUSTOMERS_CDF, read(spark, data_dir, delivery)))
-    return history.read()
+        deliver(namespace, changes=read(spark, data_dir, delivery))
+        refresh(namespace, tables={CUSTOMERS_HISTORY}).raise_on_failure()
+    return namespace.read(CUSTOMERS_HISTORY)
 
 
 CUSTOMERS_HISTORY_RERUN_SQL = f"SELECT * FROM {sql.history(sql.ALL_CHANGES)}"
@@ -50,6 +54,14 @@ def customers_history_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMERS_HISTORY_RESTART_SQL = CUSTOMERS_HISTORY_STREAM_SQL
 
 
+def customers_history_under_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream into the history only the events that pass the configured rules; no rows if one stops it."""
+    namespace = ScratchNamespace(spark, "history")
+    definitions = Definitions.with_configured_rules(read(spark, data_dir, "quality_rules"))
+    status = refresh(namespace, retail_sources(data_dir), {CUSTOMERS_HISTORY}, definitions)
+    return published(namespace, status, CUSTOMERS_HISTORY, _HISTORY_COLUMNS)
+
+
 def customers_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of the complete change log in one batch."""
     history = _new_history(spark)
@@ -100,9 +112,8 @@ CUSTOMERS_CURRENT_SQL = f"SELECT customer_id, tier, city, __START_AT AS sequence
 def customers_current_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per live customer over two runs, by upserts and deletes that late events cannot undo."""
     customers = CurrentTable(ScratchNamespace(spark, "customers"), "customers_current", CUSTOMER_FEED)
-    for delivery in _DELIVERIES:
-        events = read(spark, data_dir, delivery)
-        customers.follow(stream_after_delivery(customers.namespace, CUSTOMERS_CDF, events))
+    customers.follow(stream_so_far(spark, data_dir, "customers_cdf"))
+    customers.follow(stream_so_far(spark, data_dir, *_DELIVERIES))
     return customers.read().withColumnRenamed(START, "sequence_num")
 
 

@@ -5,15 +5,13 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tierwise import retail
 from tierwise.operators import changes
-from tierwise.plans import retail
 from tierwise.plans.refresh import Sources
-from tierwise.plans.update import UpdateStatus
 from tierwise.session import cut_lineage
 from tierwise.sources import schemas
-from tierwise.sources.tables import ParquetSource, TableSource, literal_rows
+from tierwise.sources.tables import ParquetSource
 from tierwise.storage.namespace import Namespace
 
 SCHEMAS = {
@@ -80,24 +78,12 @@ def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions:
     return replace(origin, files_per_portion=files_per_portion).stream(spark)
 
 
-def stream_after_delivery(namespace: Namespace, table: str, delivery: DataFrame) -> DataFrame:
-    """Append a delivery to a working copy, and return the stream of that table."""
-    namespace.append(table, delivery)
-    return TableSource(namespace.qualified(table), delivery.schema).stream(namespace.spark)
+def stream_so_far(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The deliveries that have arrived so far, as one stream that is read where it lies.
 
-
-def published(namespace: Namespace, status: UpdateStatus, table: str, columns: str) -> DataFrame:
-    """What an update stored as ``table``: no rows if a rule stopped it. Any other failure is raised."""
-    if status.failed_rules:
-        return literal_rows(namespace.spark, [], columns)
-    status.raise_on_failure()
-    return namespace.read(table)
-
-
-def labelled(column: str, frames: dict[int | str, DataFrame]) -> DataFrame:
-    """Stack frames, each with its label in a new first column."""
-    stack = [rows.select(F.lit(label).alias(column), "*") for label, rows in frames.items()]
-    return reduce(DataFrame.unionByName, stack)
+    A file stream remembers its files by path, so a later run with more deliveries reads only those.
+    """
+    return ParquetSource(f"{data_dir}/{{{','.join(names)}}}.parquet", SCHEMAS[names[0]]).stream(spark)
 
 
 def _share(items: int, portions: int) -> int:

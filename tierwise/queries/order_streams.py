@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.plans import retail
-from tierwise.plans.retail import CUSTOMERS_CDF, ORDER_FEED, ORDER_RULES, ORDERS_CLEAN, ORDERS_SOURCE
+from tierwise import retail
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import account_history, read, stream_after_delivery, stream_in_portions
+from tierwise.queries.inputs import account_history, stream_in_portions, stream_so_far
+from tierwise.retail import ORDER_FEED, ORDER_RULES, ORDERS_CLEAN
+from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable
 from tierwise.streaming.ingest import follow_with_quarantine
-from tierwise.streaming.totals import LiveTierRevenue, follow_daily_tier_revenue, follow_rule_metrics
+from tierwise.streaming.totals import DailyTierRevenue, LiveTierRevenue, RuleMetrics
 
 
 def orders_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean three deliveries in two runs, appending each good row once and quarantining the rest."""
     namespace = ScratchNamespace(spark, "orders")
-    for deliveries in (["orders_source"], ["orders_source_next", "orders_source_bad"]):
-        orders = stream_after_delivery(namespace, ORDERS_SOURCE, read(spark, data_dir, *deliveries))
-        follow_with_quarantine(namespace, ORDERS_CLEAN, "orders_quarantine", retail.priced_orders(orders), ORDER_RULES)
-    return namespace.read(ORDERS_CLEAN)
+    clean, quarantine = AppendTable(namespace, ORDERS_CLEAN), AppendTable(namespace, "orders_quarantine")
+    for arrived in (["orders_source"], ["orders_source", "orders_source_next", "orders_source_bad"]):
+        orders = retail.priced_orders(stream_so_far(spark, data_dir, *arrived))
+        follow_with_quarantine(clean, quarantine, orders, ORDER_RULES)
+    return clean.read()
 
 
 ORDERS_CLEAN_STREAM_SQL = f"""
@@ -39,10 +41,9 @@ ORDERS_LATEST_UPSERT_STREAM_SQL = f"""
 
 def rule_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily violation counts per rule, kept while orders stream in, so that a bad day stands out."""
-    namespace = ScratchNamespace(spark, "metrics")
-    orders = stream_in_portions(namespace, data_dir, "order_events")
-    follow_rule_metrics(namespace, "rule_metrics", orders, ORDER_RULES)
-    return namespace.read("rule_metrics")
+    metrics = RuleMetrics(ScratchNamespace(spark, "metrics"), "rule_metrics")
+    metrics.follow(stream_in_portions(metrics.namespace, data_dir, "order_events"), ORDER_RULES)
+    return metrics.read()
 
 
 RULE_METRICS_STREAM_SQL = " UNION ALL ".join(
@@ -55,14 +56,11 @@ RULE_METRICS_STREAM_SQL = " UNION ALL ".join(
 
 def tier_revenue_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals per tier current while orders and customer changes both stream in."""
-    namespace = ScratchNamespace(spark, "live")
-    totals = LiveTierRevenue(namespace, "tier_revenue")
-    for orders, changes in (("orders_source", "customers_cdf"), ("orders_source_next", "customers_cdf_next")):
-        totals.follow(
-            stream_after_delivery(namespace, ORDERS_SOURCE, read(spark, data_dir, orders)),
-            stream_after_delivery(namespace, CUSTOMERS_CDF, read(spark, data_dir, changes)),
-        )
-    return totals.read()
+    totals = LiveTierRevenue(ScratchNamespace(spark, "live"), "tier_revenue")
+    orders, changes = ["orders_source", "orders_source_next"], ["customers_cdf", "customers_cdf_next"]
+    for arrived in (1, 2):
+        totals.follow(*[stream_so_far(spark, data_dir, *deliveries[:arrived]) for deliveries in (orders, changes)])
+    return totals.read().select("tier", "order_count", "revenue")
 
 
 TIER_REVENUE_LIVE_STREAM_SQL = f"SELECT * FROM {sql.curated(sql.ALL_ORDERS, sql.ALL_CHANGES)}"
@@ -70,10 +68,9 @@ TIER_REVENUE_LIVE_STREAM_SQL = f"SELECT * FROM {sql.curated(sql.ALL_ORDERS, sql.
 
 def daily_tier_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the tier held at order time, correcting past days when late orders arrive."""
-    namespace = ScratchNamespace(spark, "daily")
-    orders = stream_in_portions(namespace, data_dir, "order_events")
-    follow_daily_tier_revenue(namespace, "daily_tier_revenue", orders, account_history(spark, data_dir))
-    return namespace.read("daily_tier_revenue").drop("cents")
+    totals = DailyTierRevenue(ScratchNamespace(spark, "daily"), "daily_tier_revenue")
+    totals.follow(stream_in_portions(totals.namespace, data_dir, "order_events"), account_history(spark, data_dir))
+    return totals.read().drop("cents")
 
 
 DAILY_TIER_REVENUE_STREAM_SQL = f"""

@@ -7,11 +7,12 @@ from tierwise.operators import rules
 from tierwise.operators.rules import Policy, Rule
 from tierwise.operators.statistics import column_profile, heavy_hitters
 from tierwise.plans.landing import split_by_rules
-from tierwise.plans.retail import DROP_RULES, ORDER_RULES, ORDERS_CLEAN, priced_orders
 from tierwise.plans.update import write_checked
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import labelled, published, read
+from tierwise.queries.inputs import read
+from tierwise.queries.results import labelled, published
 from tierwise.reports import deliveries
+from tierwise.retail import DROP_RULES, ORDER_RULES, ORDERS_CLEAN, priced_orders
 from tierwise.storage.namespace import ScratchNamespace, column_ddl
 
 # With the sketch's error, every id above 0.5% of the rows is listed, and none below 0.4%.
@@ -90,7 +91,7 @@ def rule_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders": priced_orders(read(spark, data_dir, "orders_source_bad")),
         "changes": read(spark, data_dir, "customers_cdf"),
     }
-    reports = {name: rules.report(rows, configured.get(name, [])) for name, rows in data_sets.items()}
+    reports = {name: rules.report(rows, configured.get(name, ())) for name, rows in data_sets.items()}
     return labelled("applies_to", reports).select(
         "rule_name",
         "applies_to",
@@ -104,7 +105,7 @@ def rule_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_table_enforce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders under the configured warn, drop and fail rules, each with its number of warnings."""
-    configured = rules.configured_rules(read(spark, data_dir, "quality_rules")).get("orders", [])
+    configured = rules.configured_rules(read(spark, data_dir, "quality_rules")).get("orders", ())
     warnings = rules.violation_count(rules.having(configured, Policy.WARN))
     orders = priced_orders(read(spark, data_dir, "orders_source")).withColumn("warnings", warnings)
     namespace = ScratchNamespace(spark, "configured")

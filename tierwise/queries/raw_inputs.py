@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators.statistics import in_key_sample
-from tierwise.plans.landing import land_change_messages, land_order_files
-from tierwise.plans.retail import CUSTOMER_FEED, CUSTOMERS_HISTORY, ORDER_RULES, ORDERS_RAW
+from tierwise.plans.landing import UNUSABLE_MESSAGES, land_change_messages, land_order_files
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import read, stream_in_portions
+from tierwise.retail import CUSTOMER_FEED, CUSTOMERS_HISTORY, ORDER_RULES, ORDERS_RAW
 from tierwise.sources import order_files
-from tierwise.sources.change_messages import parse_messages
+from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import HistoryTable
 from tierwise.streaming.ingest import follow_messages, follow_order_files
@@ -57,12 +57,12 @@ def order_files_stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order files arriving in two waves, holding back those with a bad quantity; return the manifest."""
     namespace = ScratchNamespace(spark, "files")
     folder = f"{namespace.folder}/inbox"
+    loaded, manifest = AppendTable(namespace, "orders_loaded"), AppendTable(namespace, "load_manifest")
     arrives_first = in_key_sample("file_name", 1 / 2)
     for wave in (arrives_first, ~arrives_first):
         order_files.write_lines(read(spark, data_dir, "order_files").where(wave), folder)
-        lines = order_files.stream_lines(spark, folder)
-        follow_order_files(namespace, "orders_loaded", "load_manifest", lines, ORDER_RULES)
-    return namespace.read("load_manifest").withColumnRenamed("failing_lines", "bad_quantity_lines")
+        follow_order_files(loaded, manifest, order_files.stream_lines(spark, folder), ORDER_RULES)
+    return manifest.read().withColumnRenamed("failing_lines", "bad_quantity_lines")
 
 
 ORDER_FILES_STREAM_GATE_SQL = f"""
@@ -95,7 +95,7 @@ def change_messages_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer history from a stream of JSON messages, quarantining the unusable ones."""
     history = HistoryTable(ScratchNamespace(spark, "messages"), CUSTOMERS_HISTORY, CUSTOMER_FEED)
     messages = stream_in_portions(history.namespace, data_dir, "change_messages")
-    follow_messages(history, "messages_quarantine", messages)
+    follow_messages(history, AppendTable(history.namespace, "messages_quarantine"), messages)
     return history.read()
 
 
@@ -104,11 +104,11 @@ CHANGE_MESSAGES_HISTORY_SQL = "SELECT * FROM " + sql.history(f"(FROM {_PARSED_ME
 
 def change_messages_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the messages as a change table only if all are usable, and list those that are not."""
-    messages = read(spark, data_dir, "change_messages")
-    status = land_change_messages(ScratchNamespace(spark, "messages"), messages)
+    namespace = ScratchNamespace(spark, "messages")
+    status = land_change_messages(namespace, read(spark, data_dir, "change_messages"))
     if not status.failed_rules:
         status.raise_on_failure()
-    return parse_messages(messages).where("reason IS NOT NULL").select("message_id", "reason", "payload")
+    return namespace.read(UNUSABLE_MESSAGES).select("message_id", "reason", "payload")
 
 
 CHANGE_MESSAGES_GATE_SQL = f"SELECT message_id, reason, payload FROM {_PARSED_MESSAGES} WHERE reason IS NOT NULL"

@@ -1,28 +1,27 @@
 """Set up, refresh, test, repair and tear down the retail tables."""
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.plans import retail
+from tierwise import retail
 from tierwise.plans.assertions import check_tables
 from tierwise.plans.mocks import load_mock_sources
 from tierwise.plans.refresh import WITHOUT_FAIL_RULE, deliver, load_sources, refresh, set_aside_failing_orders
-from tierwise.plans.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW
-from tierwise.plans.update import UpdateStatus
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import labelled, published, read, retail_sources, source
+from tierwise.queries.inputs import read, retail_sources, source
+from tierwise.queries.results import gold_table, labelled, published
 from tierwise.reports.revenue import sorted_by_tier
-from tierwise.session import cut_lineage
+from tierwise.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW
+from tierwise.session import cut_lineage, side_by_side
 from tierwise.sources.tables import literal_rows
 from tierwise.storage.namespace import Namespace, ScratchNamespace
 
 MOCK_SHARE = 1 / 20
 
 _CLEAN_COLUMNS = "order_id bigint, customer_id string, quantity int, unit_price double, line_total double"
-_CURATED_COLUMNS = "tier string, order_count bigint, revenue double"
 
 
 def retail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +168,15 @@ def refresh_chain_status(spark: SparkSession, data_dir: str) -> DataFrame:
         "clean_alone": [ORDERS_CLEAN],
         "curated_alone": [ORDERS_CURATED],
     }
-    outcomes = []
-    for selection, tables in selections.items():
+
+    def run(selection: str, tables: list[str]) -> tuple:
         with ScratchNamespace(spark, selection) as namespace:
             _link_sources(namespace, data_dir)
             status = refresh(namespace, tables=tables)
             row_count = namespace.read(tables[-1]).count() if status.is_success else None
-        outcomes.append((selection, status.is_success, row_count, status.error_class, status.error_message))
+        return selection, status.is_success, row_count, status.error_class, status.error_message
+
+    outcomes = side_by_side(spark, *[partial(run, *selection) for selection in selections.items()])
     columns = "selection string, is_success boolean, row_count bigint, error_class string, error_message string"
     return literal_rows(spark, outcomes, columns)
 
@@ -260,11 +261,6 @@ def mock_source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_mock_sources(ScratchNamespace(spark, "mock"), orders, changes, MOCK_SHARE)
 
 
-def gold_table(namespace: Namespace, status: UpdateStatus) -> DataFrame:
-    """The ``orders_curated`` that a refresh published; no rows if a rule stopped it."""
-    return published(namespace, status, ORDERS_CURATED, _CURATED_COLUMNS)
-
-
 def _set_up(namespace: ScratchNamespace, data_dir: str) -> ScratchNamespace:
     namespace.create()
     load_sources(namespace, *[read(namespace.spark, data_dir, table) for table in retail.SOURCE_TABLES])

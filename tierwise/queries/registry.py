@@ -1,4 +1,4 @@
-"""Find the queries by name, for the command line and the tests."""
+"""The queries by name: every public function that one of the query modules defines."""
 
 import inspect
 import sys
@@ -23,10 +23,7 @@ QUERIES: dict[str, Query] = {
     name: function
     for module in (refreshes, histories, feed_health, quality, raw_inputs, revenue, order_streams, outlook)
     for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 

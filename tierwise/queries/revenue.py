@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise import retail
 from tierwise.operators import changes
-from tierwise.plans import retail
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import account_history, clean_orders, current_customers, current_tiers, read
 from tierwise.reports import revenue as reports

@@ -10,7 +10,7 @@ from tierwise.functions.money import from_cents, to_cents
 from tierwise.operators.joins import lookup
 from tierwise.operators.rules import Policy, Rule, passing
 from tierwise.operators.statistics import exact_quantiles
-from tierwise.plans.retail import DROP_RULES
+from tierwise.retail import DROP_RULES
 from tierwise.session import cut_lineage
 
 # This many order ids make a broadcast of some tens of megabytes.

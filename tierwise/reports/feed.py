@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.changes import DELETED, START, counted_steps
 from tierwise.operators.ordered import KeyOrder
-from tierwise.plans.retail import ACCOUNT_FEED, CUSTOMER_FEED
+from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED
 
 _STEP = ("customer_id", "sequence_num")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.changes import END, START, current_rows, latest_steps, without_deletes
 from tierwise.operators.ordered import KeyOrder
-from tierwise.plans.retail import ACCOUNT_FEED
+from tierwise.retail import ACCOUNT_FEED
 from tierwise.session import cut_lineage
 
 

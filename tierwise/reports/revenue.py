@@ -8,11 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise import retail
 from tierwise.functions.money import from_cents
 from tierwise.operators.changes import DELETED, open_versions
 from tierwise.operators.joins import lookup
 from tierwise.operators.ordered import number_rows
-from tierwise.plans import retail
 
 # 2**14 registers give a standard error of 0.8%; quantiles are off by 1/10,000 of the ranks at most.
 _DISTINCT_SKETCH_BITS = 14

@@ -57,6 +57,6 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     All of them have ended before this returns their results, or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tierwise.errors import UpdateError
 from tierwise.storage.files import Files
 
 # By default a file stream skips files a week older than the newest one; here nothing is too late.
@@ -31,14 +32,14 @@ class ParquetSource:
         reader = file_stream_reader(spark, self.files_per_portion)
         return reader.schema(self.schema).parquet(self.streamable_path(spark))
 
-    def missing_columns(self, spark: SparkSession) -> list[str]:
-        """The declared columns that the data lacks, and that reading would silently fill with nulls."""
+    def require_columns(self, spark: SparkSession) -> None:
+        """Raise if the data lacks declared columns, which reading would silently fill with nulls."""
         try:
-            return _absent(self.schema, spark.read.parquet(self.path))
+            _require_columns(self.path, self.schema, spark.read.parquet(self.path))
         except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
-            raise
+            is_empty_folder = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+            if not is_empty_folder:
+                raise
 
     def streamable_path(self, spark: SparkSession) -> str:
         """A file stream takes a folder or a pattern, so a lone file is spelled as a pattern."""
@@ -60,8 +61,8 @@ class TableSource:
     def stream(self, spark: SparkSession) -> DataFrame:
         return conform(file_stream_reader(spark, self.files_per_portion).table(self.name), self.schema)
 
-    def missing_columns(self, spark: SparkSession) -> list[str]:
-        return _absent(self.schema, spark.read.table(self.name))
+    def require_columns(self, spark: SparkSession) -> None:
+        _require_columns(self.name, self.schema, spark.read.table(self.name))
 
 
 Source = ParquetSource | TableSource
@@ -85,6 +86,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def _absent(schema: StructType, rows: DataFrame) -> list[str]:
+def _require_columns(source: str, schema: StructType, rows: DataFrame) -> None:
     present = {name.lower() for name in rows.columns}
-    return [name for name in schema.names if name.lower() not in present]
+    if missing := [name for name in schema.names if name.lower() not in present]:
+        raise UpdateError("SOURCE_COLUMN_MISSING", f"{source} lacks the columns {', '.join(missing)}.")

@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``root``. Nothing here deletes."""
+    """The Hadoop file system that holds ``root``. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -22,8 +22,8 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def size(self, path: str) -> int:
-        """The bytes held under ``path``, 0 if it is absent."""
-        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+        """The bytes held under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
@@ -41,6 +41,10 @@ class Files:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"Cannot create {path}.")
+
     def create_text(self, path: str, text: str) -> None:
         """Create a new file that readers see complete or not at all."""
         target = self._path(path)

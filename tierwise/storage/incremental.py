@@ -1,78 +1,130 @@
-"""Tables that a stream maintains, at a cost that follows the portion and not the table.
+"""Tables that a stream maintains, to which a portion writes only the rows that it changes.
 
-Each portion writes a partition of its own, which readers see only once it is published. A portion
-that is replayed either finds itself published and does nothing, or overwrites its unseen partition.
+A table is published together with the number of the portion that it reflects. A portion that Spark
+replays therefore either finds itself published and does nothing, or is written anew from the same
+published state as before.
 """
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.storage.namespace import PORTION, Edition, Namespace, column_ddl
+from tierwise.errors import UpdateError
+from tierwise.operators.joins import lookup
+from tierwise.storage.namespace import EDITION, Edition, Namespace, column_ddl
 
-# Every unfolded revision makes reading dearer, and every fold rewrites the table. Revisions are
-# folded after this many portions, or once they are both sizeable and half as large as the base.
+# Every further part makes reading dearer, and every fold rewrites the table. Revisions are folded
+# after this many portions, or once they are both sizeable and half as large as the base.
 MAX_UNFOLDED_PORTIONS = 16
 MIN_FOLD_BYTES = 128 * 2**20
 
 
-class AppendTable:
-    """A table to which each portion adds its rows exactly once."""
+class StreamTable:
+    """A table that knows which portions of its stream it holds, and where that stream's progress lies."""
 
     def __init__(self, namespace: Namespace, name: str):
         self.namespace = namespace
         self.name = name
 
-    def add(self, rows: DataFrame, portion: int) -> None:
-        """Store the rows of a portion, unless the table holds that portion already."""
-        edition = self.namespace.continued(self.name)
-        if edition is None:
-            self.overwrite(rows, portion)
-        elif edition.view is None or edition.columns != column_ddl(rows):
-            raise ValueError(f"{self.name} was written in another layout and cannot be continued.")
-        elif portion > edition.last_portion:
-            rows.write.mode("overwrite").parquet(self._partition_folder(edition, portion))
-            self._publish(replace(edition, last_portion=portion))
+    def read(self) -> DataFrame:
+        return self.namespace.read(self.name)
+
+    @property
+    def last_portion(self) -> int | None:
+        """The newest portion that the table reflects; None if the stream starts from nothing."""
+        editions = self.namespace.editions(self.name)
+        return editions[-1].portion if editions and editions[-1].generation == self._generation() else None
+
+    def holds(self, portion: int) -> bool:
+        last_portion = self.last_portion
+        return last_portion is not None and portion <= last_portion
+
+    @property
+    def progress_folder(self) -> str:
+        """The checkpoint of the stream."""
+        return self._progress_folder(self._generation())
+
+    def start_over(self) -> None:
+        """Have the stream rebuild the table from its beginning. Until then the table stays readable."""
+        self.namespace.files.create_folder(self._progress_folder(self._generation() + 1))
 
     def overwrite(self, rows: DataFrame, portion: int) -> None:
         """Replace all contents with ``rows``, which reflect the stream up to ``portion``."""
-        edition = replace(self.namespace.next_edition(self.name, rows, portion), first_portion=portion)
-        writer = rows.withColumn(PORTION, F.lit(portion)).write.partitionBy(PORTION).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.namespace.location(edition))
-        self._publish(edition)
+        self._publish(self.namespace.stage(self.name, rows), portion)
+
+    def _publish(self, edition: Edition, portion: int) -> None:
+        view, generation = self._view(edition), self._generation()
+        self.namespace.publish(replace(edition, view=view, portion=portion, generation=generation))
+
+    def _view(self, edition: Edition) -> str | None:
+        return None
+
+    def _generation(self) -> int:
+        editions = self.namespace.editions(self.name)
+        generation = (editions[-1].generation or 0) if editions else 0
+        while self.namespace.files.exists(self._progress_folder(generation + 1)):
+            generation += 1
+        return generation
+
+    def _progress_folder(self, generation: int) -> str:
+        return f"{self.namespace.folder}/progress/{self.name}/{generation}"
+
+
+class TotalsTable(StreamTable, ABC):
+    """A small table of sums, which each portion replaces."""
 
-    def _publish(self, edition: Edition) -> None:
-        self.namespace.publish(replace(edition, view=self._view(edition)))
+    @abstractmethod
+    def add_up(self, increments: DataFrame) -> DataFrame:
+        """The table's rows for these increments. Added up again with more, they must act as increments."""
+
+    def add(self, increments: DataFrame, portion: int) -> None:
+        """Count a portion in, unless the table holds that portion already."""
+        if self.holds(portion):
+            return
+        if self.last_portion is not None:
+            increments = increments.unionByName(self.read().select(increments.columns))
+        self.overwrite(self.add_up(increments), portion)
+
+
+class AppendTable(StreamTable):
+    """A table to which each portion adds its rows exactly once, as a further part."""
+
+    def add(self, rows: DataFrame, portion: int) -> None:
+        """Store the rows of a portion, unless the table holds that portion already."""
+        last_portion = self.last_portion
+        if last_portion is None:
+            self.overwrite(rows, portion)
+        elif portion > last_portion:
+            newest = self.namespace.editions(self.name)[-1]
+            if newest.columns != column_ddl(rows):
+                raise UpdateError("LAYOUT_CHANGED", f"{self.name} has other columns; its stream must start over.")
+            self._publish(replace(self.namespace.stage(self.name, rows), base=newest.base), portion)
 
     def _view(self, edition: Edition) -> str:
-        return f"SELECT * EXCEPT ({PORTION}) FROM {{rows}} WHERE {_published(edition)}"
+        return f"SELECT * EXCEPT ({EDITION}) FROM {self._parts(edition.base, edition.number)}"
 
-    def _partition_folder(self, edition: Edition, portion: int) -> str:
-        return f"{self.namespace.location(edition)}/{PORTION}={portion}"
+    def _parts(self, first: int, last: int) -> str:
+        return f"(SELECT * FROM {self.namespace.parts_table(self.name)} WHERE {EDITION} BETWEEN {first} AND {last})"
 
 
 class MergeTable(AppendTable):
     """A table with one row per ``keys``, to which each portion adds only the rows it changes.
 
-    The first partition is the base, and a row in a later one supersedes the earlier rows of its
-    key. Readers of the table get the rows that are not superseded and satisfy ``visible``, without
-    the ``hidden`` columns; that is how delete markers stay stored but unseen. Keys are never null.
+    The first part is the base, and a row in a later one supersedes the earlier rows of its key.
+    Readers of the table get the rows that are not superseded and satisfy ``visible``, without the
+    ``hidden`` columns; that is how delete markers stay stored but unseen. Keys are never null.
     """
 
     def __init__(
-        self,
-        namespace: Namespace,
-        name: str,
-        keys: Sequence[str],
-        visible: str = "true",
-        hidden: Sequence[str] = (),
+        self, namespace: Namespace, name: str, keys: Sequence[str], visible: str = "true", hidden: Sequence[str] = ()
     ):
         super().__init__(namespace, name)
-        self.keys = list(keys)
-        self.visible = visible
-        self.hidden = list(hidden)
+        self._keys = list(keys)
+        self._visible = visible
+        self._hidden = list(hidden)
 
     def add(self, rows: DataFrame, portion: int) -> None:
         """Insert or replace the given rows, at most one per key."""
@@ -80,54 +132,42 @@ class MergeTable(AppendTable):
         if self._is_due_for_fold():
             self.fold()
 
-    def stored(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The row of each key, unseen ones included.
-
-        ``narrow`` filters the rows before the superseded ones are sorted out, so that a merge pays
-        for that only where it has something to change.
-        """
-        edition = self.namespace.edition(self.name)
-        revisions = self.namespace.spark.table(self.namespace.backing_table(edition))
-        rows = narrow(revisions.where(_published(edition)))
-        if edition.last_portion > edition.first_portion:
-            newer = revisions.where(_after_base(edition)).alias("newer")
-            rows = rows.alias("stored").join(newer, F.expr(self._supersedes()), "left_anti")
-        return rows.drop(PORTION)
-
-    def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the keys that occur in ``rows``."""
-        keys = rows.select(self.keys).distinct()
-        return self.stored(lambda revisions: revisions.join(keys, self.keys, "left_semi"))
+    def revisions(self) -> DataFrame:
+        """All stored rows with their ``__EDITION``, superseded and unseen ones included."""
+        newest = self.namespace.editions(self.name)[-1]
+        return self.namespace.spark.sql(self._parts(newest.base, newest.number))
+
+    def revisions_for(self, rows: DataFrame) -> DataFrame:
+        """The revisions of the keys that occur in ``rows``."""
+        return lookup(self.revisions(), rows.select(self._keys).distinct(), self._keys, "left_semi")
+
+    def in_force(self, revisions: DataFrame) -> DataFrame:
+        """Those of some ``revisions`` that no later one supersedes."""
+        newest = self.namespace.editions(self.name)[-1]
+        if newest.number > newest.base:
+            newer = self.namespace.spark.sql(self._parts(newest.base + 1, newest.number))
+            revisions = revisions.alias("stored").join(newer.alias("newer"), F.expr(self._supersedes()), "left_anti")
+        return revisions.drop(EDITION)
 
     def fold(self) -> None:
         """Rewrite the table as one base without superseded rows."""
-        self.overwrite(self.stored(), self.namespace.edition(self.name).last_portion)
+        if (portion := self.last_portion) is not None:
+            self.overwrite(self.in_force(self.revisions()), portion)
 
     def _is_due_for_fold(self) -> bool:
-        edition = self.namespace.edition(self.name)
-        unfolded = edition.last_portion - edition.first_portion
-        if unfolded == 0:
-            return False
-        base = self.namespace.files.size(self._partition_folder(edition, edition.first_portion))
-        revised = self.namespace.files.size(self.namespace.location(edition)) - base
-        return unfolded >= MAX_UNFOLDED_PORTIONS or revised >= max(base / 2, MIN_FOLD_BYTES)
+        base, *later = map(self.namespace.location, self.namespace.editions(self.name))
+        if len(later) >= MAX_UNFOLDED_PORTIONS:
+            return True
+        revised_bytes = sum(map(self.namespace.files.size, later))
+        return revised_bytes >= MIN_FOLD_BYTES and revised_bytes >= self.namespace.files.size(base) / 2
 
     def _supersedes(self) -> str:
-        same_key = [f"stored.`{key}` = newer.`{key}`" for key in self.keys]
-        return " AND ".join([*same_key, f"stored.{PORTION} < newer.{PORTION}"])
+        same_key = [f"stored.`{key}` = newer.`{key}`" for key in self._keys]
+        return " AND ".join([*same_key, f"stored.{EDITION} < newer.{EDITION}"])
 
     def _view(self, edition: Edition) -> str:
-        rows = "{rows} stored"
-        if edition.last_portion > edition.first_portion:
-            newer = f"SELECT * FROM {{rows}} WHERE {_after_base(edition)}"
-            rows += f" LEFT ANTI JOIN ({newer}) newer ON {self._supersedes()}"
-        hidden = ", ".join(f"`{column}`" for column in [*self.hidden, PORTION])
-        return f"SELECT * EXCEPT ({hidden}) FROM {rows} WHERE {_published(edition)} AND ({self.visible})"
-
-
-def _published(edition: Edition) -> str:
-    return f"{PORTION} BETWEEN {edition.first_portion} AND {edition.last_portion}"
-
-
-def _after_base(edition: Edition) -> str:
-    return f"{PORTION} BETWEEN {edition.first_portion + 1} AND {edition.last_portion}"
+        rows = f"{self._parts(edition.base, edition.number)} stored"
+        if edition.number > edition.base:
+            rows += f" LEFT ANTI JOIN {self._parts(edition.base + 1, edition.number)} newer ON {self._supersedes()}"
+        hidden = ", ".join(f"`{column}`" for column in [*self._hidden, EDITION])
+        return f"SELECT * EXCEPT ({hidden}) FROM {rows} WHERE {self._visible}"

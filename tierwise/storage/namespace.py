@@ -1,52 +1,57 @@
 """A catalog database with a folder for its tables and for the progress of its streams.
 
-Overwriting Parquet in place loses the table if the job dies half way. So each table has a blue and
-a green folder: new contents go to the idle one, and publishing points the catalog at it. Readers
-never see a partial table, and a failed or rejected write changes nothing.
+Overwriting Parquet in place loses the table if the job dies half way. So every write goes to a new
+folder, and publishing points the catalog at it. Readers never see a partial table, a failed or
+rejected write changes nothing, and no stored file is overwritten.
 
-What is published is also noted in the folder, so a later process finds the tables again even if
-the catalog did not outlive the session. Each table must have one writer at a time.
+Each publication is also noted in the folder, so a later process finds the tables again even if the
+catalog did not outlive the session. Each table must have one writer at a time.
 """
 
 import json
 import re
 import uuid
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierwise.errors import UpdateError
 from tierwise.session import shared_folder
 from tierwise.storage.files import Files
 
-PORTION = "__PORTION"
+# The partition column of a table that is kept in parts: the number of the edition that wrote a row.
+EDITION = "__EDITION"
 
-_TABLE_NAME = re.compile(r"[A-Za-z]\w*", re.ASCII)
+_TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _NAMESPACE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One written state of a table.
-
-    ``last_portion`` is the newest stream portion it reflects. A table that keeps one partition per
-    portion also has ``first_portion``, and is read through ``view``, a query over ``{rows}``.
-    ``generation`` counts how often the table's stream was told to start over; until it has written
-    again, the edition ``is_obsolete``.
+    """One write to a table, in a folder of its own.
+
+    Attributes:
+        number: Counts the table's publications from 1.
+        base: The first edition that is still part of the table; ``number`` if this one replaces all.
+        view: For a table that is kept in parts, the query over them that its readers get.
+        portion: The newest portion of the table's stream that the table now reflects.
+        generation: How often that stream had been told to start over.
     """
 
     table: str
-    side: str
+    folder_name: str
     columns: str
-    last_portion: int | None = None
-    first_portion: int | None = None
+    number: int
+    base: int
     view: str | None = None
-    generation: int = 0
-    is_obsolete: bool = False
+    portion: int | None = None
+    generation: int | None = None
 
 
 class Namespace:
-    """The tables of one pipeline. Opening creates it if it is absent, and is safe to repeat.
+    """The tables that belong together. Opening creates it if it is absent, and is safe to repeat.
 
     ``name`` is a database, optionally with its catalog. The data lies under ``root``, by default
     the session's shared folder.
@@ -59,144 +64,138 @@ class Namespace:
         self.spark = spark
         self.name = name.lower()
         self.files = Files(spark, root)
-        self.folder = self.files.absolute(f"{root}/{self.name}.db")
+        self.folder = self.files.absolute(f"{root}/{self.name.removeprefix('spark_catalog.')}.db")
+        self._published: dict[str, list[Edition]] = {}
         self.create()
 
     def create(self) -> None:
         """Create the database if it is absent, and register the tables its folder holds."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
-        for table in self.files.names(f"{self.folder}/editions/*"):
-            if edition := self.edition(table):
-                self._register(edition)
+        for table in self.tables():
+            self.editions(table)
+
+    def tables(self) -> list[str]:
+        """The names of the tables that were published here."""
+        return self.files.names(f"{self.folder}/editions/*")
 
     def qualified(self, table: str) -> str:
         if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"A table needs a name of letters, digits and underscores, not {table!r}.")
+            raise ValueError(f"A table needs a name of small letters, digits and underscores, not {table!r}.")
         return f"{self.name}.{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
+        return bool(self.editions(table)) or self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        """The published table. The frame stays readable until the second replacement from now."""
+        """The table as it is published now. Later publications do not change the frame."""
+        self.editions(table)
         return self.spark.table(self.qualified(table))
 
-    def replace(self, table: str, rows: DataFrame, portion: int | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table. ``rows`` may be computed from the table itself."""
-        self.publish(self.stage(table, rows, portion))
+        self.publish(self.stage(table, rows))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add a delivery to a table, creating the table if it is absent."""
-        if self.edition(table):
+        """Add a delivery to a source table, creating the table if it is absent."""
+        if self.editions(table):
             rows.select(self.read(table).columns).write.insertInto(self.qualified(table))
         else:
             self.replace(table, rows)
 
     def link(self, table: str, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere a name here. It is not copied, and never written to."""
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {_quoted(Files(self.spark, path).absolute(path))}"
-        )
+        location = _quoted(Files(self.spark, path).absolute(path))
+        self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
-    def stage(self, table: str, rows: DataFrame, portion: int | None = None) -> Edition:
+    def stage(self, table: str, rows: DataFrame) -> Edition:
         """Write new contents for a table without showing them to its readers."""
-        edition = self.next_edition(table, rows, portion)
-        rows.write.mode("overwrite").parquet(self.location(edition))
+        published = self.editions(table)
+        if not published and self.spark.catalog.tableExists(self.qualified(table)):
+            raise UpdateError("FOREIGN_TABLE", f"{self.qualified(table)} was not written here and is left alone.")
+        number = published[-1].number + 1 if published else 1
+        edition = Edition(table, f"{number:010d}-{uuid.uuid4().hex}", column_ddl(rows), number, base=number)
+        rows.write.parquet(self.location(edition))
         return edition
 
     def read_staged(self, edition: Edition) -> DataFrame:
         return self.spark.read.schema(edition.columns).parquet(self.location(edition))
 
     def publish(self, edition: Edition) -> None:
-        """Make written contents the ones that readers see."""
-        self._write_note(edition)
-        self._register(edition)
-
-    def start_over(self, *tables: str) -> None:
-        """Have the stream of these tables rebuild them from its beginning. Until then they stay readable."""
-        for edition in filter(None, map(self.edition, tables)):
-            self._write_note(replace(edition, generation=edition.generation + 1, is_obsolete=True))
-
-    def edition(self, table: str) -> Edition | None:
-        """What is published as ``table`` now."""
-        count = self._edition_count(table)
-        return Edition(**json.loads(self.files.read_text(self._note(table, count)))) if count else None
-
-    def continued(self, table: str) -> Edition | None:
-        """The edition that a stream builds on; None if it starts from nothing."""
-        edition = self.edition(table)
-        return edition if edition and not edition.is_obsolete else None
-
-    def holds_portion(self, table: str, portion: int) -> bool:
-        """Whether the published table already reflects this portion of its stream."""
-        edition = self.continued(table)
-        return edition is not None and edition.last_portion is not None and portion <= edition.last_portion
-
-    def next_edition(self, table: str, rows: DataFrame, portion: int | None) -> Edition:
-        """An edition for ``rows``, on the side of ``table`` that no reader is sent to."""
-        live = self.edition(table)
-        if live is None and self.exists(table):
-            raise ValueError(f"{self.qualified(table)} belongs to someone else and is left alone.")
-        side = "green" if live and live.side == "blue" else "blue"
-        return Edition(table, side, column_ddl(rows), portion, generation=live.generation if live else 0)
+        """Show a staged edition to readers, unless another has been published since it was staged."""
+        published = self.editions(edition.table)
+        if published and published[-1].number >= edition.number:
+            raise UpdateError("CONCURRENT_UPDATE", f"Another writer has published {edition.table} meanwhile.")
+        if published and bool(published[-1].view) != bool(edition.view):
+            raise UpdateError("LAYOUT_CHANGED", f"{edition.table} cannot be both streamed into and replaced.")
+        self.files.create_text(self._note(edition.table, edition.number), json.dumps(asdict(edition)))
+        self._register([edition])
+        self._published[edition.table] = [*(part for part in published if part.number >= edition.base), edition]
+
+    def editions(self, table: str) -> list[Edition]:
+        """The editions that make up the published table, oldest first; none if there is no such table.
+
+        The catalog is brought up to date with anything that another process has published.
+        """
+        known = self._published.get(table, [])
+        if not self.files.exists(self._note(table, known[-1].number + 1 if known else 1)):
+            return known
+        last_note = self.files.last_name(f"{self.folder}/editions/{table}/*.json")
+        newest = self._read_note(table, int(last_note.removesuffix(".json")))
+        parts = [*(self._read_note(table, number) for number in range(newest.base, newest.number)), newest]
+        self._register(parts)
+        self._published[table] = parts
+        return parts
 
     def location(self, edition: Edition) -> str:
-        return f"{self.folder}/tables/{edition.table}/{edition.side}"
-
-    def progress_folder(self, table: str) -> str:
-        """The checkpoint of the stream that maintains ``table``."""
-        edition = self.edition(table)
-        return f"{self.folder}/progress/{table}/{edition.generation if edition else 0}"
-
-    def backing_table(self, edition: Edition) -> str:
-        """The partitioned table behind the view of an edition that is kept by portion."""
-        return self.qualified(f"{edition.table}__{edition.side}")
+        return f"{self.folder}/tables/{edition.table}/{edition.folder_name}"
+
+    def parts_table(self, table: str) -> str:
+        """The partitioned table behind the view of a table that is kept in parts."""
+        return self.qualified(f"{table}__parts")
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and rejected writes, for a retention job to remove once nobody reads them."""
+        unused = []
+        for parts in filter(None, map(self.editions, self.tables())):
+            folder, in_use = f"{self.folder}/tables/{parts[-1].table}", {part.folder_name for part in parts}
+            for name in self.files.names(f"{folder}/*-*"):
+                # A higher number may belong to an update that is still running.
+                if name not in in_use and int(name.partition("-")[0]) <= parts[-1].number:
+                    unused.append(f"{folder}/{name}")
+        return unused
 
     def _note(self, table: str, number: int) -> str:
         return f"{self.folder}/editions/{table}/{number:010d}.json"
 
-    def _write_note(self, edition: Edition) -> None:
-        note = self._note(edition.table, self._edition_count(edition.table) + 1)
-        self.files.create_text(note, json.dumps(asdict(edition)))
-
-    def _edition_count(self, table: str) -> int:
-        newest = self.files.last_name(f"{self.folder}/editions/{table}/*.json")
-        return int(newest.removesuffix(".json")) if newest else 0
-
-    def _register(self, edition: Edition) -> None:
-        if edition.view:
-            self._register_view(edition)
-        else:
-            self._register_table(edition)
-
-    def _register_table(self, edition: Edition) -> None:
-        name, location = self.qualified(edition.table), _quoted(self.location(edition))
-        if self.exists(edition.table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            if column_ddl(self.spark.table(name)) == edition.columns:
-                return
+    def _read_note(self, table: str, number: int) -> Edition:
+        return Edition(**json.loads(self.files.read_text(self._note(table, number))))
+
+    def _register(self, editions: list[Edition]) -> None:
+        """Tell the catalog of a table's newest editions. One statement, the last, switches its readers over."""
+        newest = editions[-1]
+        name = self.qualified(newest.table)
+        if newest.view is None:
+            location = f"LOCATION {_quoted(self.location(newest))}"
+            if not self._declare(name, newest.columns, location):
+                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+            return
+        parts, folder = self.parts_table(newest.table), _quoted(f"{self.folder}/tables/{newest.table}")
+        self._declare(parts, f"{newest.columns}, `{EDITION}` bigint", f"PARTITIONED BY ({EDITION}) LOCATION {folder}")
+        partitions = " ".join(
+            f"PARTITION ({EDITION} = {part.number}) LOCATION {_quoted(self.location(part))}" for part in editions
+        )
+        self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {partitions}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {newest.view}")
+
+    def _declare(self, name: str, columns: str, clauses: str) -> bool:
+        """Create an external table unless it exists with these columns, and say whether it was created."""
+        if self.spark.catalog.tableExists(name):
+            if column_ddl(self.spark.table(name)) == columns:
+                return False
             # The table is external, so this removes the catalog entry and no file.
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({edition.columns}) USING parquet LOCATION {location}")
-
-    def _register_view(self, edition: Edition) -> None:
-        rows, first, last = self.backing_table(edition), edition.first_portion, edition.last_portion
-        is_known = self.spark.catalog.tableExists(rows)
-        if is_known and first == last:
-            # The side was written anew; its external table still lists the partitions it had before.
-            self.spark.sql(f"DROP TABLE {rows}")
-            is_known = False
-        if not is_known:
-            self.spark.sql(
-                f"CREATE TABLE {rows} ({edition.columns}, {PORTION} BIGINT) USING parquet "
-                f"PARTITIONED BY ({PORTION}) LOCATION {_quoted(self.location(edition))}"
-            )
-        portions = [last] if is_known else range(first, last + 1)
-        partitions = " ".join(f"PARTITION ({PORTION} = {portion})" for portion in portions)
-        self.spark.sql(f"ALTER TABLE {rows} ADD IF NOT EXISTS {partitions}")
-        query = edition.view.format(rows=rows)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(edition.table)} AS {query}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clauses}")
+        return True
 
 
 class ScratchNamespace(Namespace):
@@ -206,14 +205,28 @@ class ScratchNamespace(Namespace):
     run. As a context manager it drops itself on exit.
     """
 
+    _standing: ClassVar[set["ScratchNamespace"]] = set()
+
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
         super().__init__(spark, f"{purpose}_{uuid.uuid4().hex}")
 
+    def create(self) -> None:
+        super().create()
+        self._standing.add(self)
+
     def drop(self) -> None:
         """Remove the database with its tables, their data and all stream progress. Safe to repeat."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
+        self._published.clear()
+        self._standing.discard(self)
+
+    @classmethod
+    def drop_all(cls, spark: SparkSession) -> None:
+        """Drop the scratch namespaces that this session has made, once their results have been read."""
+        for namespace in [namespace for namespace in cls._standing if namespace.spark is spark]:
+            namespace.drop()
 
-    def __enter__(self) -> "ScratchNamespace":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_exception) -> None:

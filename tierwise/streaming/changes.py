@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tierwise.operators import changes
 from tierwise.operators.changes import DELETED, START, ChangeFeed
 from tierwise.operators.joins import versions_reaching
+from tierwise.operators.sizing import reusable
 from tierwise.session import cut_lineage
 from tierwise.storage.incremental import MergeTable
 from tierwise.storage.namespace import Namespace
@@ -13,35 +14,35 @@ from tierwise.streaming.runner import BEFORE_STREAM, run_stream
 _IS_LIVE = f"NOT {DELETED}"
 
 
-class HistoryTable:
+class HistoryTable(MergeTable):
     """Every version of every key, with ``__START_AT`` and ``__END_AT``.
 
-    A portion reads only the stored versions that its events can reach, and writes only the rows
-    that they change. There is no watermark: an event is put in its place however late it comes.
+    A portion scans the table once, sorts only the stored versions that its events can reach, and
+    writes only the rows that they change. There is no watermark: an event is put in its place
+    however late it comes.
     """
 
     def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
-        self.namespace = namespace
-        self.name = name
+        super().__init__(namespace, name, [*feed.keys, START], _IS_LIVE, feed.hidden)
         self.feed = feed
-        self._timeline = MergeTable(namespace, name, [*feed.keys, START], _IS_LIVE, feed.hidden)
 
     def follow(self, events: DataFrame) -> list[int]:
         """Merge what is new in a stream of events, continuing where the last run stopped."""
-        return run_stream(self.namespace, self.name, events, self.merge)
+        return run_stream(self, events, self.merge)
 
     def merge(self, events: DataFrame, portion: int) -> None:
-        if self.namespace.continued(self.name) is None:
+        """Merge one portion of events, unless the table holds that portion already."""
+        if self.last_portion is None:
             revised = changes.timeline(events, self.feed)
         else:
             revised = changes.revised_steps(self._reached_by(events), events, self.feed)
-        self._timeline.add(revised, portion)
+        self.add(revised, portion)
 
     def merge_with_actions(self, events: DataFrame, portion: int) -> DataFrame:
         """Merge into the existing table, and return the inserts, updates and deletes that this made."""
         reached = self._reached_by(events)
         revised = cut_lineage(changes.revised_steps(reached, events, self.feed))
-        self._timeline.add(revised, portion)
+        self.add(revised, portion)
         return changes.merge_actions(reached, revised, self.feed)
 
     def backfill(self, events: DataFrame) -> None:
@@ -49,40 +50,31 @@ class HistoryTable:
 
         The stream keeps its progress; events that it brings again change nothing.
         """
-        edition = self.namespace.continued(self.name)
-        portion = edition.last_portion if edition else BEFORE_STREAM
-        self._timeline.overwrite(changes.timeline(events, self.feed), portion)
-
-    def read(self) -> DataFrame:
-        return self.namespace.read(self.name)
+        portion = self.last_portion
+        self.overwrite(changes.timeline(events, self.feed), BEFORE_STREAM if portion is None else portion)
 
     def _reached_by(self, events: DataFrame) -> DataFrame:
-        keys, sequence = self.feed.keys, self.feed.sequence
-        return cut_lineage(self._timeline.stored(lambda rows: versions_reaching(rows, events, keys, sequence)))
+        return reusable(self.in_force(versions_reaching(self.revisions(), events, self.feed.keys, self.feed.sequence)))
 
 
-class CurrentTable:
+class CurrentTable(MergeTable):
     """One row per live key, with the sequence value of its event as ``__START_AT``.
 
     A deleted key keeps an unseen marker, so that a late event cannot bring it back.
     """
 
     def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
-        self.namespace = namespace
-        self.name = name
+        super().__init__(namespace, name, feed.keys, _IS_LIVE, feed.hidden)
         self.feed = feed
-        self._steps = MergeTable(namespace, name, feed.keys, _IS_LIVE, feed.hidden)
 
     def follow(self, events: DataFrame) -> list[int]:
         """Upsert what is new in a stream of events, continuing where the last run stopped."""
-        return run_stream(self.namespace, self.name, events, self.merge)
+        return run_stream(self, events, self.merge)
 
     def merge(self, events: DataFrame, portion: int) -> None:
-        if self.namespace.continued(self.name) is None:
+        """Upsert one portion of events, unless the table holds that portion already."""
+        if self.last_portion is None:
             revised = changes.latest_steps(events, self.feed)
         else:
-            revised = changes.superseding_steps(self._steps.stored_for(events), events, self.feed)
-        self._steps.add(revised, portion)
-
-    def read(self) -> DataFrame:
-        return self.namespace.read(self.name)
+            revised = changes.superseding_steps(self.revisions_for(events), events, self.feed)
+        self.add(revised, portion)

@@ -2,78 +2,75 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators import rules as quality
 from tierwise.operators.joins import lookup
-from tierwise.operators.rules import Policy, Rule
+from tierwise.operators.rules import Policy, Rule, all_hold, having, passing, violating
 from tierwise.session import cut_lineage
 from tierwise.sources.change_messages import parse_messages
 from tierwise.sources.order_files import parse_lines
 from tierwise.sources.schemas import CUSTOMER_CHANGES, ORDER_FILE_FIELDS
 from tierwise.storage.incremental import AppendTable
-from tierwise.storage.namespace import Namespace
 from tierwise.streaming.changes import HistoryTable
 from tierwise.streaming.runner import run_stream
 
 
 def follow_with_quarantine(
-    namespace: Namespace, table: str, quarantine: str, rows: DataFrame, rules: Sequence[Rule]
+    table: AppendTable, quarantine: AppendTable, rows: DataFrame, rules: Sequence[Rule]
 ) -> list[int]:
     """Append each row once: to ``quarantine`` if it violates a drop or fail rule, else to ``table``."""
-    binding = quality.having(rules, Policy.DROP, Policy.FAIL)
+    binding = having(rules, Policy.DROP, Policy.FAIL)
 
     def write(portion_rows: DataFrame, portion: int) -> None:
-        AppendTable(namespace, quarantine).add(quality.violating(portion_rows, binding), portion)
-        AppendTable(namespace, table).add(quality.passing(portion_rows, binding), portion)
+        quarantine.add(violating(portion_rows, binding), portion)
+        table.add(passing(portion_rows, binding), portion)
 
-    return run_stream(namespace, table, rows, write)
+    return run_stream(table, rows, write)
 
 
-def follow_messages(history: HistoryTable, quarantine: str, messages: DataFrame) -> list[int]:
+def follow_messages(history: HistoryTable, quarantine: AppendTable, messages: DataFrame) -> list[int]:
     """Merge usable JSON messages into ``history``, and append the others to ``quarantine`` with a reason."""
 
     def write(portion_messages: DataFrame, portion: int) -> None:
         parsed = parse_messages(portion_messages)
         # Parsing is the dear part and the merge reads its input more than once; good payloads are let go.
         parsed = cut_lineage(parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
-        unusable = parsed.where("reason IS NOT NULL").select(*messages.columns, "reason")
-        AppendTable(history.namespace, quarantine).add(unusable, portion)
+        quarantine.add(parsed.where("reason IS NOT NULL").select(*messages.columns, "reason"), portion)
         history.merge(parsed.where("reason IS NULL").select(CUSTOMER_CHANGES.names), portion)
 
-    return run_stream(history.namespace, history.name, messages, write)
+    return run_stream(history, messages, write)
 
 
-def follow_order_files(
-    namespace: Namespace, table: str, manifest: str, lines: DataFrame, rules: Sequence[Rule]
-) -> list[int]:
+def follow_order_files(table: AppendTable, manifest: AppendTable, lines: DataFrame, rules: Sequence[Rule]) -> list[int]:
     """Load each arriving file whole or not at all, and note it in ``manifest``.
 
     A file with a well-formed line that violates a fail rule is held back. Of the other files, the
     well-formed lines that pass the drop rules are appended to ``table``. A name that the manifest
     already lists is never loaded again.
     """
-    drop_rules, fail_rules = quality.having(rules, Policy.DROP), quality.having(rules, Policy.FAIL)
-    is_well_formed = F.col("is_well_formed")
-    is_loadable = is_well_formed & quality.all_hold(drop_rules)
-    failing_lines = F.count_if(is_well_formed & ~quality.all_hold(fail_rules))
+    is_loadable = F.col("is_well_formed") & all_hold(having(rules, Policy.DROP))
+    is_failing = F.col("is_well_formed") & ~all_hold(having(rules, Policy.FAIL))
 
     def write(portion_lines: DataFrame, portion: int) -> None:
-        entries = parse_lines(portion_lines).groupBy("file_name").agg(
-            F.count_if("is_data").alias("data_lines"),
-            F.count_if(F.col("is_data") & ~is_well_formed).alias("malformed_lines"),
-            failing_lines.alias("failing_lines"),
-            (failing_lines == 0).alias("accepted"),
-            F.when(failing_lines == 0, F.count_if(is_loadable)).otherwise(0).alias("loaded_rows"),
-        )
-        if namespace.continued(manifest):
-            entries = entries.join(namespace.read(manifest), "file_name", "left_anti")
+        entries = _manifest_entries(parse_lines(portion_lines), is_loadable, is_failing)
+        if manifest.last_portion is not None:
+            entries = entries.join(manifest.read(), "file_name", "left_anti")
         entries = cut_lineage(entries)
 
         accepted = lookup(portion_lines, entries.where("accepted").select("file_name"), ["file_name"], "left_semi")
-        orders = parse_lines(accepted).where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names)
-        AppendTable(namespace, table).add(orders, portion)
-        AppendTable(namespace, manifest).add(entries, portion)
+        table.add(parse_lines(accepted).where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names), portion)
+        manifest.add(entries, portion)
+
+    return run_stream(manifest, lines, write)
+
 
-    return run_stream(namespace, manifest, lines, write)
+def _manifest_entries(parsed_lines: DataFrame, is_loadable: Column, is_failing: Column) -> DataFrame:
+    accepted = F.count_if(is_failing) == 0
+    return parsed_lines.groupBy("file_name").agg(
+        F.count_if("is_data").alias("data_lines"),
+        F.count_if(F.expr("is_data AND NOT is_well_formed")).alias("malformed_lines"),
+        F.count_if(is_failing).alias("failing_lines"),
+        accepted.alias("accepted"),
+        F.when(accepted, F.count_if(is_loadable)).otherwise(0).alias("loaded_rows"),
+    )

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tierwise.errors import UpdateError
 from tierwise.sources.tables import literal_rows
-from tierwise.storage.namespace import Namespace
+from tierwise.storage.incremental import StreamTable
 
 # The number given to contents that precede a stream's first portion, such as a backfill.
 BEFORE_STREAM = -1
@@ -13,30 +15,24 @@ BEFORE_STREAM = -1
 PortionWriter = Callable[[DataFrame, int], None]
 
 
-class ProgressLostError(RuntimeError):
-    """A table holds portions of a stream whose checkpoint is gone."""
+def run_stream(table: StreamTable, stream: DataFrame, write: PortionWriter) -> list[int]:
+    """Give each new portion (micro-batch) of ``stream`` to ``write``, and return the numbers of those portions.
 
-    error_class = "PROGRESS_LOST"
-
-
-def run_stream(namespace: Namespace, table: str, stream: DataFrame, write: PortionWriter) -> list[int]:
-    """Give each new portion of ``stream`` to ``write``, and return the numbers of those portions.
-
-    Progress is kept in the namespace under ``table``, which must be the table that ``write``
-    publishes last. Spark replays a portion that it had not recorded as done; the replay is passed
-    over if ``table`` already holds it. After the run the table exists even if nothing has arrived.
-    An error in ``write`` is raised as it is.
+    Progress is kept with ``table``, which must be the table that ``write`` publishes last. Spark
+    replays a portion that it had not recorded as done; the replay is passed over if ``table``
+    already holds it. After the run the table exists even if nothing has arrived. An error in
+    ``write`` is raised as it is.
     """
-    progress = namespace.progress_folder(table)
-    if namespace.holds_portion(table, 0) and not namespace.files.exists(progress):
-        raise ProgressLostError(f"{progress} is missing; starting over would skip or repeat rows of {table}.")
+    namespace, progress = table.namespace, table.progress_folder
+    if table.holds(0) and not namespace.files.exists(progress):
+        raise UpdateError("PROGRESS_LOST", f"{progress} is missing, so the stream of {table.name} must start over.")
 
     written: list[int] = []
     failures: list[Exception] = []
 
     def write_once(rows: DataFrame, portion: int) -> None:
         try:
-            if not namespace.holds_portion(table, portion):
+            if not table.holds(portion):
                 write(rows, portion)
                 written.append(portion)
         except Exception as failure:
@@ -44,16 +40,16 @@ def run_stream(namespace: Namespace, table: str, stream: DataFrame, write: Porti
             raise
 
     writer = stream.writeStream.foreachBatch(write_once).option("checkpointLocation", progress)
-    query = writer.queryName(namespace.qualified(table)).trigger(availableNow=True).start()
+    query = writer.queryName(namespace.qualified(table.name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
-    except Exception:
+    except StreamingQueryException:
         if failures:
             raise failures[0] from None
         raise
     finally:
         query.stop()
 
-    if namespace.continued(table) is None:
+    if table.last_portion is None:
         write(literal_rows(namespace.spark, [], stream.schema), BEFORE_STREAM)
     return written

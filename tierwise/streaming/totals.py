@@ -1,63 +1,60 @@
 """Stored totals that streams keep current without reading earlier deliveries again."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators import rules as quality
+from tierwise import retail
 from tierwise.operators.changes import DELETED, START
 from tierwise.operators.joins import versions_reaching
-from tierwise.operators.rules import Rule
-from tierwise.plans import retail
+from tierwise.operators.rules import Rule, violations_by
+from tierwise.operators.sizing import reusable
 from tierwise.session import cut_lineage
-from tierwise.storage.incremental import MergeTable
+from tierwise.storage.incremental import MergeTable, TotalsTable
 from tierwise.storage.namespace import Namespace
 from tierwise.streaming.runner import run_stream
 
 
-def follow_rule_metrics(namespace: Namespace, table: str, rows: DataFrame, rules: Sequence[Rule]) -> list[int]:
-    """Keep checked rows, violations and their rate per rule and day of ``arrived_at``."""
+class RuleMetrics(TotalsTable):
+    """Checked rows, violations and their rate, per rule and day of ``arrived_at``."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        checked, violations = F.sum("checked_rows"), F.sum("violations")
-        return counts.groupBy("arrival_day", "rule_name").agg(
-            checked.alias("checked_rows"),
-            violations.alias("violations"),
-            (violations / checked).alias("violation_rate"),
-        )
+    def follow(self, rows: DataFrame, rules: Sequence[Rule]) -> list[int]:
+        """Count what is new in a stream. Whatever their policy, the rules only record."""
+        dated = rows.withColumn("arrival_day", F.col("arrived_at").cast("date"))
 
-    def write(portion_rows: DataFrame, portion: int) -> None:
-        dated = portion_rows.withColumn("arrival_day", F.col("arrived_at").cast("date"))
-        _accumulate(namespace, table, quality.violations_by(dated, rules, "arrival_day"), add_up, portion)
+        def write(portion_rows: DataFrame, portion: int) -> None:
+            self.add(violations_by(portion_rows, rules, "arrival_day"), portion)
 
-    return run_stream(namespace, table, rows, write)
+        return run_stream(self, dated, write)
 
+    def add_up(self, increments: DataFrame) -> DataFrame:
+        return increments.groupBy("arrival_day", "rule_name").agg(
+            *_sums("checked_rows", "violations"), F.expr("sum(violations) / sum(checked_rows) AS violation_rate")
+        )
 
-def follow_daily_tier_revenue(
-    namespace: Namespace, table: str, orders: DataFrame, account_history: DataFrame
-) -> list[int]:
-    """Keep orders and revenue per order day and tier held at order time; late orders correct past days.
 
-    An order is attributed once, by ``account_history`` as it is when the order arrives.
-    """
-    keys = retail.ACCOUNT_FEED.keys
+class DailyTierRevenue(TotalsTable):
+    """Orders and revenue per order day and tier held at order time; late orders correct past days."""
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("order_day", "tier_at_order").agg(*retail.totals(), F.sum("cents").alias("cents"))
+    def follow(self, orders: DataFrame, account_history: DataFrame) -> list[int]:
+        """Count what is new in a stream. An order is attributed once, by the history as it is then."""
+        keys, tiers = retail.ACCOUNT_FEED.keys, account_history.drop("city")
 
-    def write(portion_orders: DataFrame, portion: int) -> None:
-        clean = retail.clean_orders(portion_orders)
-        versions = cut_lineage(versions_reaching(account_history.drop("city"), clean, keys, "ordered_at"))
-        lines = retail.with_version_at_order_time(retail.countable(clean), versions).select(
-            F.col("ordered_at").cast("date").alias("order_day"), "tier_at_order", "order_count", "cents"
-        )
-        _accumulate(namespace, table, lines, add_up, portion)
+        def write(lines: DataFrame, portion: int) -> None:
+            versions = reusable(versions_reaching(tiers, lines, keys, "ordered_at"))
+            attributed = retail.with_version_at_order_time(lines, versions)
+            order_day = F.col("ordered_at").cast("date").alias("order_day")
+            self.add(attributed.select(order_day, "tier_at_order", "order_count", "cents"), portion)
 
-    return run_stream(namespace, table, orders, write)
+        countable = retail.countable(retail.clean_orders(orders))
+        return run_stream(self, countable.select(*keys, "event_id", "ordered_at", "order_count", "cents"), write)
 
+    def add_up(self, increments: DataFrame) -> DataFrame:
+        return increments.groupBy("order_day", "tier_at_order").agg(*retail.totals(), *_sums("cents"))
 
-class LiveTierRevenue:
+
+class LiveTierRevenue(TotalsTable):
     """Orders and revenue per current tier, kept from a stream of orders and one of customer changes.
 
     A side table holds each customer's deciding event and order totals. A portion takes the touched
@@ -65,60 +62,53 @@ class LiveTierRevenue:
     orders follow a tier change without being read again.
     """
 
+    _STEP = (START, DELETED, "tier")
     _SUMS = ("order_count", "totalled_orders", "cents")
 
     def __init__(self, namespace: Namespace, name: str):
-        self.namespace = namespace
-        self.name = name
+        super().__init__(namespace, name)
         self._customers = MergeTable(namespace, f"{name}_customers", ["customer_id"])
 
     def follow(self, orders: DataFrame, events: DataFrame) -> list[int]:
         """Take in what is new in both streams. They share one query, and so one record of progress."""
-        lines = retail.countable(retail.clean_orders(orders)).select(
-            "customer_id", "order_count", F.isnotnull("cents").cast("bigint").alias("totalled_orders"), "cents"
+        lines = retail.countable(retail.clean_orders(orders)).selectExpr(
+            "customer_id", "order_count", "bigint(cents IS NOT NULL) AS totalled_orders", "cents"
         )
-        steps = retail.CUSTOMER_FEED.steps(events).select("customer_id", F.struct(START, DELETED, "tier").alias("step"))
-        both = lines.unionByName(steps, allowMissingColumns=True)
-        return run_stream(self.namespace, self._customers.name, both, self._write)
+        steps = retail.CUSTOMER_FEED.steps(events).select("customer_id", *self._STEP)
+        return run_stream(self._customers, lines.unionByName(steps, allowMissingColumns=True), self._write)
 
-    def read(self) -> DataFrame:
-        return self.namespace.read(self.name).select("tier", "order_count", "revenue")
+    def start_over(self) -> None:
+        super().start_over()
+        self._customers.start_over()
 
-    def _write(self, news: DataFrame, portion: int) -> None:
-        rows = news.withColumn("is_stored", F.lit(False))
-        if self.namespace.continued(self._customers.name):
-            rows = rows.unionByName(self._customers.stored_for(news).withColumn("is_stored", F.lit(True)))
-        before = F.first(F.when(F.col("is_stored"), F.struct("step", *self._SUMS)), ignorenulls=True)
-        after = F.struct(F.max("step").alias("step"), *[F.sum(name).alias(name) for name in self._SUMS])
-        touched = cut_lineage(rows.groupBy("customer_id").agg(before.alias("before"), after.alias("after")))
+    def add_up(self, increments: DataFrame) -> DataFrame:
+        tiers = increments.groupBy("tier").agg(*retail.totals(), *_sums("totalled_orders", "cents"))
+        # Once all priced orders have left a tier its cents add up to 0, but its revenue is unknown.
+        return tiers.where("order_count > 0").withColumn("revenue", F.expr("if(totalled_orders > 0, revenue, NULL)"))
 
+    def _write(self, news: DataFrame, portion: int) -> None:
+        touched = cut_lineage(self._before_and_after(news))
         # The totals go first: if the job dies between the writes, the replay needs the old customers.
-        moves = self._shares(touched, "before", -1).unionByName(self._shares(touched, "after", 1))
-        _accumulate(self.namespace, self.name, moves, self._add_up, portion)
+        self.add(self._shares(touched, "before", -1).unionByName(self._shares(touched, "after", 1)), portion)
         self._customers.add(touched.select("customer_id", "after.*"), portion)
 
+    def _before_and_after(self, news: DataFrame) -> DataFrame:
+        """The state of each customer in ``news``; ``before`` is null for one that was not stored."""
+        # Picking the latest step sorts its input, so each customer's orders are first added up by hash.
+        rows = news.groupBy("customer_id", *self._STEP).agg(*_sums(*self._SUMS))
+        step = F.struct(*self._STEP).alias("step")
+        rows = rows.select("customer_id", step, *self._SUMS, F.lit(False).alias("is_stored"))
+        if self._customers.last_portion is not None:
+            stored = self._customers.in_force(self._customers.revisions_for(news))
+            rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        before = F.first(F.when(F.col("is_stored"), F.struct("step", *self._SUMS)), ignorenulls=True)
+        after = F.struct(F.max("step").alias("step"), *_sums(*self._SUMS))
+        return rows.groupBy("customer_id").agg(before.alias("before"), after.alias("after"))
+
     def _shares(self, touched: DataFrame, state: str, sign: int) -> DataFrame:
-        tier = F.when(~F.col(f"step.{DELETED}"), F.col("step.tier"))
-        signed = [(F.col(name) * sign).alias(name) for name in self._SUMS]
-        return touched.select(f"{state}.*").select(tier.alias("tier"), *signed)
+        signed = [f"{name} * {sign} AS {name}" for name in self._SUMS]
+        return touched.select(f"{state}.*").selectExpr(f"if(step.{DELETED}, NULL, step.tier) AS tier", *signed)
 
-    def _add_up(self, shares: DataFrame) -> DataFrame:
-        tiers = shares.groupBy("tier").agg(*retail.totals(), *[F.sum(name).alias(name) for name in self._SUMS[1:]])
-        # Once all priced orders have left a tier its cents add up to 0, but its revenue is unknown.
-        revenue = F.when(F.col("totalled_orders") > 0, F.col("revenue"))
-        return tiers.where("order_count > 0").withColumn("revenue", revenue)
-
-
-def _accumulate(
-    namespace: Namespace,
-    table: str,
-    increments: DataFrame,
-    add_up: Callable[[DataFrame], DataFrame],
-    portion: int,
-) -> None:
-    """Replace a small table of totals by the sum of itself and a portion's increments, once."""
-    if namespace.holds_portion(table, portion):
-        return
-    if namespace.continued(table):
-        increments = increments.unionByName(namespace.read(table).select(increments.columns))
-    namespace.replace(table, add_up(increments), portion)
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
