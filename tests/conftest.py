@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tierwise.operators.skew import MIN_GROUP_ROWS_SETTING
+from tierwise.operators.sizing import MAX_BROADCAST_BYTES, MIN_GROUP_ROWS, SMALL_INPUT_BYTES
 from tierwise.session import SHARED_FOLDER_SETTING, build_session
 from tierwise.storage.namespace import ScratchNamespace
 
@@ -12,18 +12,21 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """One session for all tests, in which a failed task is tried a second time."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny plans, on which the optimising compiler only wastes time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("local[*, 2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(folder / "shared"))
     yield session
-    session.stop()
+    ScratchNamespace.drop_all(session)
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +59,16 @@ def configure(spark):
 
 
 @pytest.fixture
-def split_small_keys(configure):
-    """Treat keys of a few rows as hot, so that small inputs take the paths meant for huge ones."""
-    configure(MIN_GROUP_ROWS_SETTING, "4")
+def as_if_huge(configure):
+    """Split keys of a few rows and broadcast nothing, so that small inputs take the paths meant for huge ones."""
+    configure(SMALL_INPUT_BYTES.name, "0")
+    configure(MIN_GROUP_ROWS.name, "4")
+    configure(MAX_BROADCAST_BYTES.name, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test with the plans for small inputs, and again with those for huge ones."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")

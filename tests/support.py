@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierwise.queries.inputs import SCHEMAS
 from tierwise.sources import schemas
@@ -46,6 +47,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def orders_frame(spark, orders) -> DataFrame:
     """Orders whose prices are given as text."""
     return literal_rows(spark, [(*order[:3], order[3] and Decimal(order[3])) for order in orders], schemas.ORDERS)

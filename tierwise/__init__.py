@@ -1,5 +1,6 @@
 """Quality-checked order tables and a versioned customer history on Apache Spark."""
 
+from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
 from tierwise.operators.rules import Policy, Rule
 from tierwise.plans.assertions import check_tables
@@ -22,6 +23,7 @@ __all__ = [
     "ScratchNamespace",
     "Sources",
     "TableSource",
+    "UpdateError",
     "UpdateStatus",
     "build_session",
     "check_tables",

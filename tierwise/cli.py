@@ -5,20 +5,23 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tierwise.errors import UpdateError
+from tierwise.plans import landing
 from tierwise.plans import refresh as jobs
 from tierwise.plans.assertions import check_tables
-from tierwise.plans.update import update_log
+from tierwise.plans.update import UpdateStatus, update_log
 from tierwise.queries.registry import QUERIES
-from tierwise.retail import BUILT_TABLES, CUSTOMERS_HISTORY
+from tierwise.retail import BUILT_TABLES
 from tierwise.session import build_session
 from tierwise.sources import schemas
 from tierwise.sources.tables import ParquetSource
-from tierwise.storage.namespace import Namespace
+from tierwise.storage.namespace import Namespace, ScratchNamespace
 
 Options = argparse.Namespace
 
@@ -27,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return 0 if options.run(build_session(options.master), options) else 1
-    except (AnalysisException, ValueError) as error:
+    except (AnalysisException, UpdateError, ValueError) as error:
         print(f"tierwise: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
 
@@ -40,32 +43,41 @@ def setup(spark: SparkSession, options: Options) -> bool:
 
 def deliver(spark: SparkSession, options: Options) -> bool:
     """Append a delivery to the source tables."""
+    if not (options.orders or options.changes):
+        raise ValueError("A delivery needs --orders, --changes or both.")
     jobs.deliver(_namespace(spark, options), *_deliveries(spark, options))
     return True
 
 
+def land_files(spark: SparkSession, options: Options) -> bool:
+    """Replace orders_raw from a folder of comma-separated files, setting malformed lines aside."""
+    return _report(landing.land_order_files(_namespace(spark, options), options.path))
+
+
+def land_messages(spark: SparkSession, options: Options) -> bool:
+    """Replace the change feed from a Parquet table of JSON messages, if all of them are usable."""
+    messages = _read(spark, options.path, schemas.CHANGE_MESSAGES)
+    return _report(landing.land_change_messages(_namespace(spark, options), messages))
+
+
 def refresh(spark: SparkSession, options: Options) -> bool:
     """Refresh the tables, and print the status as JSON."""
     namespace = _namespace(spark, options)
     sources = _sources(namespace, options)
     sources = replace(sources, changes=replace(sources.changes, files_per_portion=options.files_per_portion))
-    if options.full:
-        namespace.start_over(CUSTOMERS_HISTORY)
-    status = jobs.refresh(namespace, sources, options.tables)
-    print(json.dumps({"is_success": status.is_success, **asdict(status)}))
-    return status.is_success
+    return _report(jobs.refresh(namespace, sources, options.tables, _definitions(spark, options), options.full))
 
 
 def repair(spark: SparkSession, options: Options) -> bool:
     """Set aside the source orders that stop an update."""
-    jobs.set_aside_failing_orders(_namespace(spark, options))
+    jobs.set_aside_failing_orders(_namespace(spark, options), _definitions(spark, options))
     return True
 
 
 def check(spark: SparkSession, options: Options) -> bool:
-    """Test the stored tables against their sources."""
+    """Test the stored tables against their sources, and print each check as JSON."""
     namespace = _namespace(spark, options)
-    results = check_tables(namespace, _sources(namespace, options)).collect()
+    results = check_tables(namespace, _sources(namespace, options), _definitions(spark, options)).collect()
     for result in results:
         print(json.dumps(result.asDict()))
     return all(result.passed for result in results)
@@ -85,53 +97,80 @@ def log(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def unused(spark: SparkSession, options: Options) -> bool:
+    """Print the folders that no published table uses any more, for a retention job."""
+    for folder in _namespace(spark, options).unused_folders():
+        print(folder)
+    return True
+
+
 def query(spark: SparkSession, options: Options) -> bool:
     """Run a ready-made query over a folder of Parquet inputs."""
-    result = QUERIES[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    try:
+        result = QUERIES[options.name](spark, options.data_dir)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=False)
+    finally:
+        ScratchNamespace.drop_all(spark)
     return True
 
 
+def _report(status: UpdateStatus) -> bool:
+    print(json.dumps(status.as_dict()))
+    return status.is_success
+
+
 def _namespace(spark: SparkSession, options: Options) -> Namespace:
     return Namespace(spark, options.namespace, options.root)
 
 
-def _given_sources(options: Options) -> list[ParquetSource | None]:
-    given = ((options.orders, schemas.ORDERS), (options.changes, schemas.CUSTOMER_CHANGES))
-    return [ParquetSource(path, schema) if path else None for path, schema in given]
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    source = ParquetSource(path, schema)
+    source.require_columns(spark)
+    return source.read(spark)
 
 
 def _deliveries(spark: SparkSession, options: Options) -> list[DataFrame | None]:
-    sources = _given_sources(options)
-    for source in filter(None, sources):
-        if missing := source.missing_columns(spark):
-            raise ValueError(f"{source.path} lacks the columns {', '.join(missing)}.")
-    return [source and source.read(spark) for source in sources]
+    given = ((options.orders, schemas.ORDERS), (options.changes, schemas.CUSTOMER_CHANGES))
+    return [_read(spark, path, schema) if path else None for path, schema in given]
 
 
 def _sources(namespace: Namespace, options: Options) -> jobs.Sources:
-    own, (orders, changes) = jobs.Sources.in_namespace(namespace), _given_sources(options)
-    return jobs.Sources(orders or own.orders, changes or own.changes)
+    own = jobs.Sources.in_namespace(namespace)
+    return jobs.Sources(
+        ParquetSource(options.orders, schemas.ORDERS) if options.orders else own.orders,
+        ParquetSource(options.changes, schemas.CUSTOMER_CHANGES) if options.changes else own.changes,
+    )
+
+
+def _definitions(spark: SparkSession, options: Options) -> jobs.Definitions:
+    if options.rules:
+        return jobs.Definitions.with_configured_rules(_read(spark, options.rules, schemas.QUALITY_RULES))
+    return jobs.STANDARD
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierwise", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
+    in_namespace = (setup, deliver, land_files, land_messages, refresh, repair, check, show, log, unused)
     commands: dict[Callable, argparse.ArgumentParser] = {}
-    for run in (setup, deliver, refresh, repair, check, show, log, query):
-        commands[run] = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+    for run in (*in_namespace, query):
+        commands[run] = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         commands[run].set_defaults(run=run)
 
-    for run in (setup, deliver, refresh, repair, check, show, log):
+    for run in in_namespace:
         commands[run].add_argument("namespace", help="the database that holds the tables")
         commands[run].add_argument("--root", help="the folder of all namespaces; default: spark.checkpoint.dir")
     for run in (setup, deliver, refresh, check):
         commands[run].add_argument("--orders", required=run is setup, help="Parquet path of orders")
         commands[run].add_argument("--changes", required=run is setup, help="Parquet path of customer changes")
+    for run in (land_files, land_messages):
+        commands[run].add_argument("path", help="where the raw input lies")
+    for run in (refresh, repair, check):
+        commands[run].add_argument("--rules", help="Parquet path of a rule table, in place of the standard rules")
     for run in (show, log, query):
         commands[run].add_argument("--rows", type=int, default=20, help="how many rows to print")
 

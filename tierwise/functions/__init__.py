@@ -1 +1 @@
-"""Column expressions: money and strictly spelled numbers."""
+"""Column expressions: money, strictly spelled numbers and SQL literals."""

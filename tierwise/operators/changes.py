@@ -10,6 +10,7 @@ A stored timeline keeps its deletes, because a late event must end at them and m
 Every result depends only on the set of events, not on their order, repeats or grouping in portions.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -73,12 +74,14 @@ class ChangeFeed:
 
 def latest_steps(events: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The deciding step of each key, a delete included. Combined before the shuffle, so skew is harmless."""
-    return _greatest(feed.steps(events), feed, list(feed.keys))
+    steps = feed.steps(events)
+    return _greatest(steps, feed.keys, feed.rank(steps))
 
 
 def counted_steps(events: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The step that counts for each key and sequence value."""
-    return _greatest(feed.steps(events), feed, [*feed.keys, START])
+    steps = feed.steps(events)
+    return _greatest(steps, [*feed.keys, START], feed.rank(steps))
 
 
 def current_rows(events: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -152,16 +155,17 @@ def superseding_steps(stored: DataFrame, events: DataFrame, feed: ChangeFeed) ->
     return latest.alias("latest").join(stored.alias("stored"), [*same_key, stored_rank >= latest_rank], "left_anti")
 
 
-def _greatest(steps: DataFrame, feed: ChangeFeed, group: list[str]) -> DataFrame:
-    rank = F.struct(*[name for name in feed.rank(steps) if name not in group])
+def _greatest(steps: DataFrame, group: Sequence[str], rank: Sequence[str]) -> DataFrame:
+    """The step of the highest ``rank`` in each group. Columns outside the rank come along with it."""
+    carried = [name for name in dict.fromkeys([*rank, *steps.columns]) if name not in group]
     # This aggregate sorts, and a leading hash spares it from comparing keys with a common prefix.
-    winners = steps.groupBy(F.xxhash64(*group), *group).agg(F.max(rank).alias("winner"))
+    winners = steps.groupBy(F.xxhash64(*group), *group).agg(F.max(F.struct(*carried)).alias("winner"))
     return winners.select(*group, "winner.*").select(steps.columns)
 
 
-def _link(steps: DataFrame, feed: ChangeFeed, rank: list[str]) -> DataFrame:
+def _link(steps: DataFrame, feed: ChangeFeed, rank: Sequence[str]) -> DataFrame:
     """Settle ties and set ends in one sort: a step followed by one with the same start has lost."""
-    order = KeyOrder.measure(steps, feed.keys, rank)
-    if order.has_heap_of_copies:
-        steps = steps.distinct()
+    order = KeyOrder.measure(steps, feed.keys, [START], ties=rank[1:])
+    if order.has_heap:
+        steps = _greatest(steps, [*feed.keys, START], rank)
     return order.with_next(steps, END).where(f"NOT ({END} <=> {START})")

@@ -10,7 +10,7 @@ from tierwise.operators.ordered import KeyOrder
 from tierwise.operators.sizing import MAX_BROADCAST_BYTES, is_small, measured
 from tierwise.operators.skew import find_hot_keys
 
-_SALT, _AT, _IS_FACT, _VERSION = "__SALT", "__AT", "__IS_FACT", "__VERSION"
+_SALT, _ROWS, _AT, _IS_FACT, _VERSION = "__SALT", "__ROWS", "__AT", "__IS_FACT", "__VERSION"
 
 
 def lookup(
@@ -38,7 +38,13 @@ def lookup(
     salted = facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0))
     last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
     copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return _join(salted, copies, [*keys, _SALT], how, where)
+    return _join(salted, copies, [*keys, _SALT], how, where).drop(_SALT)
+
+
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their key with another row. They are found from the key columns alone."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS)).where(f"{_ROWS} > 1").drop(_ROWS)
+    return lookup(rows, repeated, keys, "left_semi")
 
 
 def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:

@@ -7,13 +7,13 @@ consecutive rows, which are sorted by different tasks. What a slice needs from t
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from tierwise.functions.text import sql_literal
 from tierwise.operators import skew
 from tierwise.session import cut_lineage
 
@@ -21,79 +21,81 @@ _POSITION, _SLICE, _GROUP, _SEAM = "__POSITION", "__SLICE", "__GROUP", "__SEAM"
 _BEFORE, _NO_SEAM, _AFTER = -1, 0, 1
 
 _MAX_SAMPLED_ROWS = 2 * skew.MAX_GROUPS * skew.SAMPLED_ROWS_PER_GROUP
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+_FULL_PRECISION = """map(
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """The rows of each key, ascending by the ``order`` columns with nulls first.
+    """The rows of each key, ascending by the ``order`` columns and then by ``ties``, with nulls first.
 
-    ``cuts`` are the positions, as JSON, at which the slices of the hot keys begin.
+    ``cuts`` are the positions, as JSON, at which the slices of the hot keys begin. Rows that are
+    equal in the ``order`` columns share a slice, so either end the order with a column that tells
+    them apart, or see ``has_heap``.
     """
 
     hot: skew.HotKeys
     order: tuple[str, ...]
+    ties: tuple[str, ...] = ()
     cuts: tuple[str, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "KeyOrder":
-        """Choose slices from a sample of ``rows``, or of cheaper rows that are spread like them.
-
-        Rows that are equal in all ``order`` columns share a slice, so end the order with a column
-        that tells them apart, or see ``has_heap_of_copies``.
-        """
-        unsliced = cls(skew.find_hot_keys(rows, keys), tuple(order))
-        hot, position = unsliced.hot, unsliced._position
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
+    ) -> "KeyOrder":
+        """Choose slices from a sample of ``rows``, or of cheaper rows that are spread like them."""
+        hot = skew.find_hot_keys(rows, keys)
+        unsliced = cls(hot, tuple(order), tuple(ties))
         if not hot:
             return unsliced
-        sample = rows.sample(skew.sample_fraction(hot.group_rows), skew.SAMPLE_SEED).where(hot.contains_row)
-        ordered = sample.select(position.alias("position")).orderBy("position").limit(_MAX_SAMPLED_ROWS)
-        positions = [row[0] for row in ordered.select(F.to_json("position", _FULL_PRECISION)).collect()]
-        return cls(hot, tuple(order), tuple(positions[:: skew.SAMPLED_ROWS_PER_GROUP]))
+        sample = rows.select(*keys, *order).sample(skew.sample_fraction(hot.group_rows), skew.SAMPLE_SEED)
+        positions = sample.where(hot.contains_row).select(unsliced._position.alias(_POSITION))
+        ordered = positions.orderBy(_POSITION).limit(_MAX_SAMPLED_ROWS)
+        texts = [text for (text,) in ordered.selectExpr(f"to_json({_POSITION}, {_FULL_PRECISION})").collect()]
+        return replace(unsliced, cuts=tuple(texts[:: skew.SAMPLED_ROWS_PER_GROUP]))
 
     @property
-    def has_heap_of_copies(self) -> bool:
+    def has_heap(self) -> bool:
         """Whether more rows than fit a slice share one position, where no cut can part them."""
         return len(set(self.cuts)) < len(self.cuts)
 
     def with_next(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the first order column, which must not be null, of the key's next row; null on its last row."""
-        return self._look(rows.withColumn(name, F.col(self.order[0])), name, F.min(name), _next, _AFTER)
+        return self._look(rows.withColumn(name, F.col(self.order[0])), name, F.min, _next, _AFTER)
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as the key's previous row has it; null on its first row."""
-        last = F.max_by(name, self._position)
-        return self._look(rows.withColumn(name, value), name, last, _previous, _BEFORE)
+        return self._look(rows.withColumn(name, value), name, self._last, _previous, _BEFORE)
 
     def with_max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null ``value`` among the key's earlier rows."""
-        return self._look(rows.withColumn(name, value), name, F.max(name), _max_before, _BEFORE)
+        return self._look(rows.withColumn(name, value), name, F.max, _max_before, _BEFORE)
 
     def _look(
         self,
         rows: DataFrame,
         name: str,
-        slice_summary: Column,
+        summarise: Callable[[str], Column],
         look: Callable[[str, WindowSpec], Column],
         seam_side: int,
     ) -> DataFrame:
         """Apply ``look`` first from slice to slice, giving the seams, and then from row to row."""
         keys = self.hot.keys
         # Sorting starts at the group, a number, which is far cheaper than keys with a common prefix.
-        group, order = self.hot.key_hash, list(self.order)
+        group, order = self.hot.key_hash, [*self.order, *self.ties]
         if self.cuts:
             rows = self._with_slice_number(rows)
-            slices = rows.where(self.hot.contains_row).groupBy(_SLICE, *keys).agg(slice_summary.alias(name))
+            slices = rows.where(self.hot.contains_row).groupBy(_SLICE, *keys).agg(summarise(name).alias(name))
             across = Window.partitionBy(*keys).orderBy(_SLICE)
             seams = slices.withColumns({name: look(name, across), _SEAM: F.lit(seam_side)})
             rows = rows.withColumn(_SEAM, F.lit(_NO_SEAM)).unionByName(seams, allowMissingColumns=True)
             group, order = group.bitwiseXOR(F.col(_SLICE)), [_SEAM, *order]
         within = Window.partitionBy(_GROUP, *keys).orderBy(*order)
         rows = rows.withColumn(_GROUP, group).withColumn(name, look(name, within))
-        return (rows.where(F.col(_SEAM) == _NO_SEAM) if self.cuts else rows).drop(_GROUP, _SLICE, _SEAM)
+        return (rows.where(f"{_SEAM} = {_NO_SEAM}") if self.cuts else rows).drop(_GROUP, _SLICE, _SEAM)
+
+    def _last(self, name: str) -> Column:
+        return F.max_by(name, F.struct(*self.order, *self.ties))
 
     @property
     def _position(self) -> Column:
@@ -104,14 +106,13 @@ class KeyOrder:
 
         This is a binary search that finds one bit per projection, so it stays in generated code.
         """
-        position = F.when(self.hot.contains_row, self._position)
-        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
-        cuts_type = ArrayType(rows.schema[_POSITION].dataType)
+        rows = rows.withColumns({_POSITION: F.when(self.hot.contains_row, self._position), _SLICE: F.lit(0)})
+        fields = rows.schema[_POSITION].dataType.toNullable().toDDL()
+        cuts_type = sql_literal(f"array<struct<{fields}>>")
         for bit in reversed(range(len(self.cuts).bit_length())):
-            midpoints = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            midpoint = F.get(F.from_json(F.lit(f"[{midpoints}]"), cuts_type, _FULL_PRECISION), _SLICE)
-            is_past = (midpoint <= F.col(_POSITION)).eqNullSafe(True)
-            rows = rows.withColumn(_SLICE, F.col(_SLICE) * 2 + is_past.cast("int"))
+            texts = sql_literal(f"[{','.join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
+            midpoint = f"get(from_json({texts}, {cuts_type}, {_FULL_PRECISION}), {_SLICE})"
+            rows = rows.withColumn(_SLICE, F.expr(f"{_SLICE} * 2 + if({_POSITION} >= {midpoint}, 1, 0)"))
         return rows.drop(_POSITION)
 
 
@@ -120,7 +121,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     ranged = cut_lineage(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     size_of = dict(ranged.groupBy(_SLICE).count().collect())
     sizes = [size_of.get(partition, 0) for partition in range(max(size_of, default=0))]
-    rows_before = F.get(F.lit(list(accumulate(sizes, initial=0))).cast("array<bigint>"), _SLICE)
+    rows_before = F.expr(f"get(array({', '.join(f'{count}L' for count in accumulate(sizes, initial=0))}), {_SLICE})")
     within = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
     return ranged.withColumn(name, rows_before + within).drop(_SLICE)
 

@@ -12,6 +12,7 @@ from functools import reduce
 from operator import and_
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -83,7 +84,11 @@ class RuleMeter:
         """Count on the side while ``action`` reads the rows once, so that checking costs no extra pass."""
         observation = Observation()
         outcome = action(rows.observe(observation, *self._counters))
-        return outcome, self._results(observation.get)
+        try:
+            return outcome, self._results(observation.get)
+        except (KeyError, Py4JJavaError):
+            # Spark observes nothing if it can tell without reading that the action keeps no row.
+            return outcome, self.count(rows)
 
     def _results(self, counts: Mapping[str, int]) -> list[RuleResult]:
         return [

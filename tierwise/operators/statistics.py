@@ -13,6 +13,8 @@ _MAX_DIGITS = 18
 
 # A frequent-items sketch with this many counters is off by less than 0.04% of the rows.
 _SKETCH_COUNTERS = 10_000
+# Sketches are merged in two steps, so that no task receives one from every partition.
+_SKETCHES_PER_MERGE = 512
 
 _HASH_RANGE = 2**64
 
@@ -72,9 +74,13 @@ def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) ->
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values estimated to hold ``min_share`` of the non-null rows, from one pass with a sketch."""
-    most_possible = math.ceil(1 / min_share)
-    sketch = F.expr(f"approx_top_k(`{column}`, {most_possible}, {_SKETCH_COUNTERS})")
-    summary = rows.where(F.isnotnull(column)).agg(sketch.alias("items"), F.count("*").alias("table_rows"))
+    present = rows.where(F.isnotnull(column))
+    sketches = present.groupBy(F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).agg(
+        F.expr(f"approx_top_k_accumulate(`{column}`, {_SKETCH_COUNTERS}) AS sketch"), F.count("*").alias("rows")
+    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_SKETCH_COUNTERS}), {math.ceil(1 / min_share)})"
+    # Grouping by a constant gives no row, where a global aggregate would fail to combine no sketches.
+    summary = sketches.groupBy(F.lit(True)).agg(F.expr(top).alias("items"), F.sum("rows").alias("table_rows"))
     items = summary.select(F.inline("items").alias(column, "estimated_rows"), "table_rows")
     return items.where(F.col("estimated_rows") >= F.col("table_rows") * min_share)
 

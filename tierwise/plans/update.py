@@ -20,6 +20,8 @@ from tierwise.streaming.runner import run_stream
 
 _log = logging.getLogger(__name__)
 
+RULE_VIOLATED = "RULE_VIOLATED"
+
 _LOG_SCHEMA = """
     update_id string, finished_at timestamp, is_success boolean, published array<string>,
     error_class string, error_message string,
@@ -59,6 +61,11 @@ class UpdateStatus:
         if not self.is_success:
             raise UpdateError(self.error_class, self.error_message)
 
+    def raise_unless_stopped_by_rule(self) -> None:
+        """Raise on any failure but that of a fail rule, which is the data's fault and not the job's."""
+        if self.error_class != RULE_VIOLATED:
+            self.raise_on_failure()
+
     def as_dict(self) -> dict:
         return {"is_success": self.is_success, **asdict(self)}
 
@@ -126,7 +133,7 @@ class Update:
         self._rule_results.extend(results)
         if stopping := [result for result in results if result.stops_update]:
             counts = ", ".join(f"{result.rule_name} by {result.violations} rows" for result in stopping)
-            raise UpdateError("RULE_VIOLATED", f"{stopping[0].table} is not updated. Violated: {counts}.")
+            raise UpdateError(RULE_VIOLATED, f"{stopping[0].table} is not updated. Violated: {counts}.")
 
 
 def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateStatus:

@@ -153,7 +153,7 @@ HISTORY_INTERVAL_AUDIT_SQL = f"""
 
 def stale_tier_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tier in the history, with a flag on those that nobody holds now."""
-    return reports.stale_tiers(changes.history(read(spark, data_dir, "customers_cdf"), CUSTOMER_FEED))
+    return reports.stale_tiers(changes.history(read(spark, data_dir, "customers_cdf").drop("city"), CUSTOMER_FEED))
 
 
 STALE_TIER_CHECK_SQL = f"""
@@ -165,7 +165,7 @@ STALE_TIER_CHECK_SQL = f"""
 
 def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of tiers alone, in which versions that keep the tier are folded together."""
-    return reports.tier_spells(inputs.customer_history(spark, data_dir))
+    return reports.tier_spells(inputs.customer_history(spark, data_dir, without=["city"]))
 
 
 TIER_SPELLS_SQL = f"""

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -27,6 +28,9 @@ SCHEMAS = {
     "quality_rules": schemas.QUALITY_RULES,
 }
 
+# A large portion is cut into several files, so that several tasks read it.
+_MAX_ROWS_PER_FILE = 50_000
+
 
 def source(data_dir: str, name: str) -> ParquetSource:
     return ParquetSource(f"{data_dir}/{name}.parquet", SCHEMAS[name])
@@ -49,19 +53,20 @@ def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.current_rows(read(spark, data_dir, "customers_cdf"), retail.CUSTOMER_FEED)
 
 
-def current_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_tiers(spark: SparkSession, data_dir: str, *later_deliveries: str) -> DataFrame:
     """The current rows without the city, which settles ties only after the tier and so need not be read."""
-    return changes.current_rows(read(spark, data_dir, "customers_cdf").drop("city"), retail.CUSTOMER_FEED)
+    events = read(spark, data_dir, "customers_cdf", *later_deliveries)
+    return changes.current_rows(events.drop("city"), retail.CUSTOMER_FEED)
 
 
-def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_history(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
     """The history, computed once, for reports that pass over it several times."""
-    return cut_lineage(changes.history(read(spark, data_dir, "customers_cdf"), retail.CUSTOMER_FEED))
+    return cut_lineage(changes.history(read(spark, data_dir, "customers_cdf").drop(*without), retail.CUSTOMER_FEED))
 
 
-def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
     """The history of the shop accounts, likewise computed once."""
-    return cut_lineage(changes.history(read(spark, data_dir, "customer_events"), retail.ACCOUNT_FEED))
+    return cut_lineage(changes.history(read(spark, data_dir, "customer_events").drop(*without), retail.ACCOUNT_FEED))
 
 
 def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions: int = 2) -> DataFrame:
@@ -73,7 +78,8 @@ def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions:
     rows = origin.read(spark)
     if len(rows.inputFiles()) < portions:
         origin = replace(origin, path=f"{namespace.folder}/inbox/{name}")
-        rows.write.option("maxRecordsPerFile", _share(rows.count(), portions)).parquet(origin.path)
+        rows_per_file = min(_share(rows.count(), portions), _MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(origin.path)
     files_per_portion = _share(len(origin.read(spark).inputFiles()), portions)
     return replace(origin, files_per_portion=files_per_portion).stream(spark)
 

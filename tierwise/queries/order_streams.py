@@ -69,7 +69,8 @@ TIER_REVENUE_LIVE_STREAM_SQL = f"SELECT * FROM {sql.curated(sql.ALL_ORDERS, sql.
 def daily_tier_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the tier held at order time, correcting past days when late orders arrive."""
     totals = DailyTierRevenue(ScratchNamespace(spark, "daily"), "daily_tier_revenue")
-    totals.follow(stream_in_portions(totals.namespace, data_dir, "order_events"), account_history(spark, data_dir))
+    orders = stream_in_portions(totals.namespace, data_dir, "order_events")
+    totals.follow(orders, account_history(spark, data_dir, without=["city"]))
     return totals.read().drop("cents")
 
 

@@ -105,9 +105,7 @@ CHANGE_MESSAGES_HISTORY_SQL = "SELECT * FROM " + sql.history(f"(FROM {_PARSED_ME
 def change_messages_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the messages as a change table only if all are usable, and list those that are not."""
     namespace = ScratchNamespace(spark, "messages")
-    status = land_change_messages(namespace, read(spark, data_dir, "change_messages"))
-    if not status.failed_rules:
-        status.raise_on_failure()
+    land_change_messages(namespace, read(spark, data_dir, "change_messages")).raise_unless_stopped_by_rule()
     return namespace.read(UNUSABLE_MESSAGES).select("message_id", "reason", "payload")
 
 

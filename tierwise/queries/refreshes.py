@@ -10,6 +10,7 @@ from tierwise import retail
 from tierwise.plans.assertions import check_tables
 from tierwise.plans.mocks import load_mock_sources
 from tierwise.plans.refresh import WITHOUT_FAIL_RULE, deliver, load_sources, refresh, set_aside_failing_orders
+from tierwise.plans.update import update_log
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import read, retail_sources, source
 from tierwise.queries.results import gold_table, labelled, published
@@ -22,6 +23,8 @@ from tierwise.storage.namespace import Namespace, ScratchNamespace
 MOCK_SHARE = 1 / 20
 
 _CLEAN_COLUMNS = "order_id bigint, customer_id string, quantity int, unit_price double, line_total double"
+_ORDER_DELIVERIES = ("orders_source", "orders_source_bad", "orders_source_next")
+_DOUBLE_COUNTING = replace(WITHOUT_FAIL_RULE, curate=retail.revenue_by_every_version)
 
 
 def retail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +202,7 @@ REFRESH_SUBSTITUTED_SOURCES_SQL = f"""
 def curated_fanout_fix_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table under a definition that matches every customer version, and after its correction."""
     namespace, sources = ScratchNamespace(spark, "fanout"), retail_sources(data_dir)
-    mistaken = replace(WITHOUT_FAIL_RULE, curate=retail.revenue_by_every_version)
-    wrong = gold_table(namespace, refresh(namespace, sources, definitions=mistaken))
+    wrong = gold_table(namespace, refresh(namespace, sources, definitions=_DOUBLE_COUNTING))
     right = gold_table(namespace, refresh(namespace, sources, {ORDERS_CURATED}))
     return labelled("run_no", {1: wrong, 2: right})
 
@@ -230,6 +232,50 @@ TABLE_ASSERTIONS_SQL = f"""
         UNION ALL SELECT 'current_tier', count(*) FROM clean)"""
 
 
+def table_assertions_catch_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine checks after a refresh that succeeds with a double-counting gold table, and after its fix."""
+    namespace, sources = ScratchNamespace(spark, "fanout"), retail_sources(data_dir)
+    refresh(namespace, sources, definitions=_DOUBLE_COUNTING).raise_on_failure()
+    before = check_tables(namespace, sources)
+    refresh(namespace, sources, {ORDERS_CURATED}).raise_on_failure()
+    return labelled("run_no", {1: before, 2: check_tables(namespace, sources)})
+
+
+TABLE_ASSERTIONS_CATCH_FANOUT_SQL = f"""
+    WITH checks AS ({TABLE_ASSERTIONS_SQL}),
+    tiers AS (
+        SELECT sum(if(run_no = 1, order_count, -order_count)) AS surplus
+        FROM ({CURATED_FANOUT_FIX_RERUN_SQL}) GROUP BY tier),
+    misplaced AS (SELECT greatest(sum(greatest(surplus, 0)), sum(greatest(-surplus, 0)), 0) FROM tiers)
+    SELECT *, violations = 0 AS passed FROM (
+        SELECT 1 AS run_no, check_name, checked,
+               CAST(if(check_name = 'current_tier', (FROM misplaced), 0) AS BIGINT) AS violations
+        FROM checks)
+    UNION ALL SELECT 2, * FROM checks"""
+
+
+def rule_results_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the clean orders from each delivery in turn, and read the rule counts back from the update log."""
+    namespace = ScratchNamespace(spark, "deliveries")
+    updates = []
+    for delivery in _ORDER_DELIVERIES:
+        sources = replace(retail_sources(data_dir), orders=source(data_dir, delivery))
+        status = refresh(namespace, sources, {ORDERS_RAW, ORDERS_CLEAN})
+        status.raise_unless_stopped_by_rule()
+        updates.append((status.update_id, delivery))
+    entries = update_log(namespace).join(literal_rows(spark, updates, "update_id string, delivery string"), "update_id")
+    return entries.select("delivery", "is_success", F.inline("rule_results")).drop("table")
+
+
+RULE_RESULTS_BY_DELIVERY_SQL = " UNION ALL ".join(
+    f"""SELECT '{delivery}' AS delivery, {sql.passes_fail_rule(delivery)} AS is_success, '{name}' AS rule_name,
+               '{policy}' AS policy, count(*) AS checked_rows, count(*) FILTER (WHERE {violated}) AS violations
+        FROM {delivery}"""
+    for delivery in _ORDER_DELIVERIES
+    for name, policy, violated in sql.ORDER_RULES
+)
+
+
 def teardown_and_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop a filled namespace and build it again under its name; no table or progress may survive."""
     namespace = _set_up(ScratchNamespace(spark, "teardown"), data_dir)

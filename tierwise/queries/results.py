@@ -14,10 +14,8 @@ from tierwise.storage.namespace import Namespace
 
 def published(namespace: Namespace, status: UpdateStatus, table: str, columns: str) -> DataFrame:
     """What an update stored as ``table``: no rows if a rule stopped it. Any other failure is raised."""
-    if status.failed_rules:
-        return literal_rows(namespace.spark, [], columns)
-    status.raise_on_failure()
-    return namespace.read(table)
+    status.raise_unless_stopped_by_rule()
+    return namespace.read(table) if status.is_success else literal_rows(namespace.spark, [], columns)
 
 
 def gold_table(namespace: Namespace, status: UpdateStatus) -> DataFrame:

@@ -115,6 +115,28 @@ FANOUT_TOP_CUSTOMERS_SQL = f"""
     WHERE versions > 1 QUALIFY fanout_rank <= {TOP_FANOUTS}"""
 
 
+def tier_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split what the next deliveries do to each tier's totals into new orders and old orders that move."""
+    return reports.revenue_bridge(
+        old_orders=clean_orders(spark, data_dir),
+        new_orders=clean_orders(spark, data_dir, "orders_source_next"),
+        customers_before=current_tiers(spark, data_dir),
+        customers_after=current_tiers(spark, data_dir, "customers_cdf_next"),
+    )
+
+
+TIER_REVENUE_BRIDGE_SQL = f"""
+    WITH moved AS (
+        SELECT line_total, old.tier AS tier_before, new.tier AS tier_after
+        FROM {sql.attributed()} old LEFT JOIN {sql.current(sql.ALL_CHANGES)} new USING (customer_id)
+        WHERE old.tier IS DISTINCT FROM new.tier)
+    SELECT tier, 'opening' AS component, order_count, revenue FROM {sql.curated()}
+    UNION ALL SELECT tier_before, 'moved_out', -count(*), -{sql.REVENUE} FROM moved GROUP BY 1
+    UNION ALL SELECT tier_after, 'moved_in', {sql.TOTALS} FROM moved GROUP BY 1
+    UNION ALL SELECT tier, 'new_orders', order_count, revenue FROM {sql.curated("orders_source_next", sql.ALL_CHANGES)}
+    UNION ALL SELECT tier, 'closing', order_count, revenue FROM {sql.curated(sql.ALL_ORDERS, sql.ALL_CHANGES)}"""
+
+
 def orders_with_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop order with the account version that was valid when it was placed."""
     orders = clean_orders(spark, data_dir, "order_events")
@@ -130,7 +152,8 @@ ORDERS_WITH_TIER_AT_ORDER_TIME_SQL = f"""
 
 def tier_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that moves between tiers when orders go by today's tier instead of the one held then."""
-    return reports.tier_restatement(clean_orders(spark, data_dir, "order_events"), account_history(spark, data_dir))
+    history = account_history(spark, data_dir, without=["city"])
+    return reports.tier_restatement(clean_orders(spark, data_dir, "order_events"), history)
 
 
 TIER_RESTATEMENT_SQL = f"""

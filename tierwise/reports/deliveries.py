@@ -7,28 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.money import from_cents, to_cents
-from tierwise.operators.joins import lookup
+from tierwise.operators.joins import with_repeated_key
 from tierwise.operators.rules import Policy, Rule, passing
 from tierwise.operators.statistics import exact_quantiles
 from tierwise.retail import DROP_RULES
-from tierwise.session import cut_lineage
 
-# This many order ids make a broadcast of some tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
 
-
-def repeated_order_ids(
-    earlier: DataFrame, later: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
-) -> DataFrame:
+def repeated_order_ids(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The order ids on several clean orders of two deliveries, and how their rows differ."""
     both = earlier.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
-    orders = passing(both, DROP_RULES)
-    # Few ids repeat, so they are found from the id column alone before whole rows are compared.
-    repeated = cut_lineage(orders.groupBy("order_id").count().where("count > 1").select("order_id"))
-    if repeated.count() <= max_broadcast_ids:
-        repeats = orders.join(F.broadcast(repeated), "order_id", "left_semi")
-    else:
-        repeats = lookup(orders, repeated, ["order_id"], "left_semi")
+    repeats = with_repeated_key(passing(both, DROP_RULES), ["order_id"])
     variants = repeats.groupBy("order_id", "customer_id", "quantity", "unit_price").agg(
         F.count("*").alias("copies"), F.count_if("is_later").alias("later_copies")
     )

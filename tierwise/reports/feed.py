@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.changes import DELETED, START, counted_steps
+from tierwise.operators.joins import with_repeated_key
 from tierwise.operators.ordered import KeyOrder
 from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED
 
@@ -33,7 +34,7 @@ def sequence_gaps(events: DataFrame, later_events: DataFrame) -> DataFrame:
 
 def sequence_conflicts(events: DataFrame) -> DataFrame:
     """The sequence numbers that a customer has different events for, each with the event that counts."""
-    variants = events.groupBy(*_STEP, "tier", "city", "operation").count()
+    variants = with_repeated_key(events, _STEP).groupBy(*_STEP, "tier", "city", "operation").count()
     winner = F.max(F.struct(CUSTOMER_FEED.is_delete.alias("is_delete"), "tier", "city"))
     steps = variants.groupBy(*_STEP).agg(
         F.sum("count").alias("event_rows"), F.count("*").alias("variants"), winner.alias("winner")
@@ -54,8 +55,8 @@ def operation_anomalies(events: DataFrame) -> DataFrame:
         .when(F.col("inserts"), F.when(is_live, "insert_while_live"))
         .when(~is_live, "update_while_absent")
     )
-    labelled = linked.select(*_STEP, anomaly.alias("anomaly"), F.col("previous.sequence_num").alias("previous_sequence"))
-    return labelled.where("anomaly IS NOT NULL")
+    previous_sequence = F.col("previous.sequence_num").alias("previous_sequence")
+    return linked.select(*_STEP, anomaly.alias("anomaly"), previous_sequence).where("anomaly IS NOT NULL")
 
 
 def late_changes(account_events: DataFrame) -> DataFrame:

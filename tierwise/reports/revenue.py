@@ -9,16 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise import retail
+from tierwise.functions.counts import as_bigint, pair_count
 from tierwise.functions.money import from_cents
 from tierwise.operators.changes import DELETED, open_versions
 from tierwise.operators.joins import lookup
 from tierwise.operators.ordered import number_rows
 
-# 2**14 registers give a standard error of 0.8%; quantiles are off by 1/10,000 of the ranks at most.
+# 2**14 registers give a standard error of 0.8%; quantiles are off by 1/2,500 of the ranks at most.
 _DISTINCT_SKETCH_BITS = 14
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_500
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_BRIDGE_ENTRIES = """stack(5,
+    'opening',    tier_before,  1, NOT is_new,
+    'moved_out',  tier_before, -1, has_moved,
+    'moved_in',   tier_after,   1, has_moved,
+    'new_orders', tier_after,   1, is_new,
+    'closing',    tier_after,   1, true
+) AS (component, tier, sign, applies)"""
+
 
 def sorted_by_tier(curated: DataFrame) -> DataFrame:
     """The gold table by tier, null first, with each row's ``sort_position``."""
@@ -92,28 +101,28 @@ def attribution_audit(
 
     Beside what ``curated`` attributes, it shows what a join to all of a customer's ``versions`` would.
     """
-    matches = F.greatest("versions", F.lit(1))
+    pairs, paired_revenue = retail.totals_per_version()
     parts = [
         source.agg(F.count("*").alias("source_orders")),
         curated.agg(F.sum("order_count").alias("attributed_current")),
         buyers.join(version_counts, "customer_id", "left").agg(
             F.sum("order_count").alias("clean_orders"),
-            F.sum(F.col("order_count") * matches).alias("attributed_all_versions"),
+            pairs.alias("pairs"),
             from_cents(F.sum("cents")).alias("clean_revenue"),
-            from_cents(F.sum(F.col("cents") * matches)).alias("all_versions_revenue"),
+            paired_revenue.alias("all_versions_revenue"),
         ),
     ]
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
     figures = stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
-    return figures.fillna(0, ["clean_orders", "attributed_current", "attributed_all_versions"]).selectExpr(
+    return figures.fillna(0, ["clean_orders", "attributed_current", "pairs"]).select(
         "source_orders",
-        "source_orders - clean_orders AS dropped_orders",
+        F.expr("source_orders - clean_orders AS dropped_orders"),
         "clean_orders",
         "attributed_current",
-        "attributed_all_versions",
+        as_bigint(F.col("pairs")).alias("attributed_all_versions"),
         "clean_revenue",
         "all_versions_revenue",
-        "attributed_all_versions > clean_orders AS has_fanout",
+        F.expr("pairs > clean_orders AS has_fanout"),
     )
 
 
@@ -121,10 +130,37 @@ def worst_fanouts(clean: DataFrame, version_counts: DataFrame, places: int) -> D
     """The customers whose orders a join to all of their ``versions`` would repeat most."""
     versioned = version_counts.where("versions > 1").select("customer_id", "versions")
     buyers = retail.customer_totals(clean).join(versioned, "customer_id")
-    order = [F.desc("excess_rows"), "customer_id"]
-    worst = buyers.withColumn("excess_rows", F.expr("order_count * (versions - 1)")).orderBy(order).limit(places)
-    rank = F.row_number().over(Window.orderBy(*order))
-    return worst.select("customer_id", rank.alias("fanout_rank"), "order_count", "versions", "excess_rows")
+    order = [F.desc("excess"), "customer_id"]
+    worst = buyers.withColumn("excess", pair_count("order_count", F.col("versions") - 1)).orderBy(order).limit(places)
+    return worst.select(
+        "customer_id",
+        F.row_number().over(Window.orderBy(*order)).alias("fanout_rank"),
+        "order_count",
+        "versions",
+        as_bigint(F.col("excess")).alias("excess_rows"),
+    )
+
+
+def revenue_bridge(
+    old_orders: DataFrame, new_orders: DataFrame, customers_before: DataFrame, customers_after: DataFrame
+) -> DataFrame:
+    """Explain per tier how a delivery changes the gold table, with one row per ``component`` that has orders.
+
+    'closing' is the sum of 'opening', 'moved_out' (negative), 'moved_in' and 'new_orders'. The moves
+    are old orders that follow their customer to another tier.
+    """
+    old, new = retail.customer_totals(old_orders), retail.customer_totals(new_orders)
+    buyers = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    flows = (
+        buyers.join(customers_before.selectExpr("customer_id", "tier AS tier_before"), "customer_id", "left")
+        .join(customers_after.selectExpr("customer_id", "tier AS tier_after"), "customer_id", "left")
+        .groupBy("is_new", "tier_before", "tier_after")
+        .agg(F.sum("order_count").alias("order_count"), F.sum("cents").alias("cents"))
+        .withColumn("has_moved", F.expr("NOT is_new AND NOT tier_before <=> tier_after"))
+    )
+    entries = flows.selectExpr("order_count", "cents", _BRIDGE_ENTRIES).where("applies")
+    signed = entries.withColumns({name: F.col(name) * F.col("sign") for name in ("order_count", "cents")})
+    return signed.groupBy("tier", "component").agg(*retail.totals())
 
 
 def estimate_tier_reach(clean: DataFrame, customers: DataFrame) -> DataFrame:

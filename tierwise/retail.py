@@ -8,6 +8,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.functions.counts import as_bigint, pair_count
 from tierwise.functions.money import from_cents, line_total, to_cents
 from tierwise.operators.changes import END, START, ChangeFeed, open_versions
 from tierwise.operators.joins import as_of
@@ -106,11 +107,15 @@ def revenue_by_every_version(clean: DataFrame, history: DataFrame) -> DataFrame:
     and to prove that the checks catch it. The pairs are multiplied out, never built.
     """
     versions = history.groupBy("customer_id", "tier").agg(F.count("*").alias("versions"))
-    matches = F.coalesce("versions", F.lit(1))
-    repeated = customer_totals(clean).join(versions, "customer_id", "left").withColumns(
-        {"order_count": F.col("order_count") * matches, "cents": F.col("cents") * matches}
-    )
-    return repeated.groupBy("tier").agg(*totals())
+    buyers = customer_totals(clean).join(versions, "customer_id", "left")
+    pairs, revenue = totals_per_version()
+    return buyers.groupBy("tier").agg(as_bigint(pairs).alias("order_count"), revenue.alias("revenue"))
+
+
+def totals_per_version() -> tuple[Column, Column]:
+    """Like ``totals``, but each buyer counts as often as they have ``versions``, and at least once."""
+    matches = F.greatest("versions", F.lit(1))
+    return F.sum(pair_count("order_count", matches)), from_cents(F.sum(F.col("cents") * matches))
 
 
 def with_version_at_order_time(orders: DataFrame, account_history: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     # Readers strip a byte order mark at the start of a part; an empty line before it protects it.
     protected = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
     parts = lines.select(F.url_encode("file_name").alias("file_name"), protected.alias("value"))
-    parts.write.mode("append").partitionBy("file_name").text(folder)
+    # Rebalancing gives a small file one part, however its lines were scattered, and splits a large one.
+    parts.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
 
 
 def parse_lines(lines: DataFrame, schema: StructType = ORDER_FILE_FIELDS) -> DataFrame:

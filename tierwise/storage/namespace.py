@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierwise.errors import UpdateError
+from tierwise.functions.text import sql_literal
 from tierwise.session import shared_folder
 from tierwise.storage.files import Files
 
@@ -70,7 +71,7 @@ class Namespace:
 
     def create(self) -> None:
         """Create the database if it is absent, and register the tables its folder holds."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {sql_literal(self.folder)}")
         for table in self.tables():
             self.editions(table)
 
@@ -104,7 +105,7 @@ class Namespace:
 
     def link(self, table: str, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere a name here. It is not copied, and never written to."""
-        location = _quoted(Files(self.spark, path).absolute(path))
+        location = sql_literal(Files(self.spark, path).absolute(path))
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
     def stage(self, table: str, rows: DataFrame) -> Edition:
@@ -175,14 +176,14 @@ class Namespace:
         newest = editions[-1]
         name = self.qualified(newest.table)
         if newest.view is None:
-            location = f"LOCATION {_quoted(self.location(newest))}"
+            location = f"LOCATION {sql_literal(self.location(newest))}"
             if not self._declare(name, newest.columns, location):
                 self.spark.sql(f"ALTER TABLE {name} SET {location}")
             return
-        parts, folder = self.parts_table(newest.table), _quoted(f"{self.folder}/tables/{newest.table}")
+        parts, folder = self.parts_table(newest.table), sql_literal(f"{self.folder}/tables/{newest.table}")
         self._declare(parts, f"{newest.columns}, `{EDITION}` bigint", f"PARTITIONED BY ({EDITION}) LOCATION {folder}")
         partitions = " ".join(
-            f"PARTITION ({EDITION} = {part.number}) LOCATION {_quoted(self.location(part))}" for part in editions
+            f"PARTITION ({EDITION} = {part.number}) LOCATION {sql_literal(self.location(part))}" for part in editions
         )
         self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {partitions}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {newest.view}")
@@ -236,8 +237,3 @@ class ScratchNamespace(Namespace):
 def column_ddl(rows: DataFrame) -> str:
     """The columns as Parquet gives them back: by name and type, all nullable."""
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

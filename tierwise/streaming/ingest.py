@@ -26,7 +26,7 @@ def follow_with_quarantine(
         quarantine.add(violating(portion_rows, binding), portion)
         table.add(passing(portion_rows, binding), portion)
 
-    return run_stream(table, rows, write)
+    return run_stream(table, rows, write, companions=[quarantine])
 
 
 def follow_messages(history: HistoryTable, quarantine: AppendTable, messages: DataFrame) -> list[int]:
@@ -39,7 +39,7 @@ def follow_messages(history: HistoryTable, quarantine: AppendTable, messages: Da
         quarantine.add(parsed.where("reason IS NOT NULL").select(*messages.columns, "reason"), portion)
         history.merge(parsed.where("reason IS NULL").select(CUSTOMER_CHANGES.names), portion)
 
-    return run_stream(history, messages, write)
+    return run_stream(history, messages, write, companions=[quarantine])
 
 
 def follow_order_files(table: AppendTable, manifest: AppendTable, lines: DataFrame, rules: Sequence[Rule]) -> list[int]:
@@ -62,7 +62,7 @@ def follow_order_files(table: AppendTable, manifest: AppendTable, lines: DataFra
         table.add(parse_lines(accepted).where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names), portion)
         manifest.add(entries, portion)
 
-    return run_stream(manifest, lines, write)
+    return run_stream(manifest, lines, write, companions=[table])
 
 
 def _manifest_entries(parsed_lines: DataFrame, is_loadable: Column, is_failing: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Run a stream over the data that is available, then stop."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -15,18 +15,17 @@ BEFORE_STREAM = -1
 PortionWriter = Callable[[DataFrame, int], None]
 
 
-def run_stream(table: StreamTable, stream: DataFrame, write: PortionWriter) -> list[int]:
+def run_stream(
+    table: StreamTable, stream: DataFrame, write: PortionWriter, companions: Sequence[StreamTable] = ()
+) -> list[int]:
     """Give each new portion (micro-batch) of ``stream`` to ``write``, and return the numbers of those portions.
 
-    Progress is kept with ``table``, which must be the table that ``write`` publishes last. Spark
+    Progress is kept with ``table``, which ``write`` must publish after any ``companions``. Spark
     replays a portion that it had not recorded as done; the replay is passed over if ``table``
-    already holds it. After the run the table exists even if nothing has arrived. An error in
+    already holds it. After the run the tables exist even if nothing has arrived. An error in
     ``write`` is raised as it is.
     """
-    namespace, progress = table.namespace, table.progress_folder
-    if table.holds(0) and not namespace.files.exists(progress):
-        raise UpdateError("PROGRESS_LOST", f"{progress} is missing, so the stream of {table.name} must start over.")
-
+    namespace, progress = table.namespace, _progress_folder(table, companions)
     written: list[int] = []
     failures: list[Exception] = []
 
@@ -53,3 +52,16 @@ def run_stream(table: StreamTable, stream: DataFrame, write: PortionWriter) -> l
     if table.last_portion is None:
         write(literal_rows(namespace.spark, [], stream.schema), BEFORE_STREAM)
     return written
+
+
+def _progress_folder(table: StreamTable, companions: Sequence[StreamTable]) -> str:
+    """The checkpoint to run from. The tables of one stream continue together or start over together."""
+    if table.last_portion is not None and any(companion.last_portion is None for companion in companions):
+        table.start_over()
+    folder = table.progress_folder
+    if not table.namespace.files.exists(f"{folder}/offsets"):
+        if table.holds(0):
+            raise UpdateError("PROGRESS_LOST", f"{folder} is missing, so the stream of {table.name} must start over.")
+        for companion in companions:
+            companion.start_over()
+    return folder

@@ -75,11 +75,8 @@ class LiveTierRevenue(TotalsTable):
             "customer_id", "order_count", "bigint(cents IS NOT NULL) AS totalled_orders", "cents"
         )
         steps = retail.CUSTOMER_FEED.steps(events).select("customer_id", *self._STEP)
-        return run_stream(self._customers, lines.unionByName(steps, allowMissingColumns=True), self._write)
-
-    def start_over(self) -> None:
-        super().start_over()
-        self._customers.start_over()
+        both = lines.unionByName(steps, allowMissingColumns=True)
+        return run_stream(self._customers, both, self._write, companions=[self])
 
     def add_up(self, increments: DataFrame) -> DataFrame:
         tiers = increments.groupBy("tier").agg(*retail.totals(), *_sums("totalled_orders", "cents"))
