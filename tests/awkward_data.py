@@ -58,6 +58,7 @@ RULES = [
     ("priced", "orders", "unit_price > 0", "warn"),
     ("modest", "orders", "line_total < 100", "warn"),
     ("keyed", "changes", "customer_id <> ''", "fail"),
+    ("known_operation", "changes", "operation <> 'UPSERT'", "drop"),
     ("known_tier", "changes", "tier IN ('Gold', 'Silver')", "warn"),
 ]
 
@@ -83,10 +84,13 @@ def write_awkward_tables(folder: Path) -> None:
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> None:
-    """Write every input table; those not given are empty."""
+    """Write every input table as a folder of three files; those not given are empty."""
     for name, schema in SCHEMAS.items():
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in range(3):
+            table = pa.Table.from_pylist(rows[part::3], to_arrow_schema(schema))
+            pq.write_table(table, folder / f"{name}.parquet" / f"part-{part}.parquet")
 
 
 def _customer(draw: random.Random) -> str:

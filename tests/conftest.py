@@ -1,14 +1,13 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tierwise.operators.sizing import MAX_BROADCAST_BYTES, MIN_GROUP_ROWS, SMALL_INPUT_BYTES
+from tests.support import AS_IF_HUGE, configured
 from tierwise.session import SHARED_FOLDER_SETTING, build_session
 from tierwise.storage.namespace import ScratchNamespace
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,27 +43,14 @@ def namespace(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def change(name: str, value: str) -> None:
-        previous.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(configured(spark, {name: value}))
 
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Split keys of a few rows and broadcast nothing, so that small inputs take the paths meant for huge ones."""
-    configure(SMALL_INPUT_BYTES.name, "0")
-    configure(MIN_GROUP_ROWS.name, "4")
-    configure(MAX_BROADCAST_BYTES.name, "-1")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_HUGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -1,16 +1,42 @@
 """Comparisons, small frames and brute-force answers that the tests share."""
 
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.operators.sizing import MAX_BROADCAST_BYTES, MIN_GROUP_ROWS, SMALL_INPUT_BYTES
 from tierwise.queries.inputs import SCHEMAS
 from tierwise.sources import schemas
 from tierwise.sources.tables import TableSource, literal_rows
 
+# Split keys of a few rows and broadcast nothing, so that small inputs take the paths meant for huge ones.
+AS_IF_HUGE = {
+    SMALL_INPUT_BYTES.name: "0",
+    MIN_GROUP_ROWS.name: "4",
+    MAX_BROADCAST_BYTES.name: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
 
 def bag(rows) -> Counter:
     """Rows as a multiset, with doubles cut to twelve significant digits."""
@@ -21,14 +47,16 @@ def bag(rows) -> Counter:
 def assert_rows(actual, expected) -> None:
     actual, expected = bag(actual), bag(expected)
     unexpected, missing = list((actual - expected).elements()), list((expected - actual).elements())
-    assert (unexpected[:5], missing[:5]) == ([], [])
+    assert not unexpected and not missing, f"Unexpected rows: {unexpected[:5]}. Missing rows: {missing[:5]}."
 
 
 def run_sql(data_dir, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the inputs of a data folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -39,7 +67,7 @@ def sql_rows(data_dir, statement: str) -> list[tuple]:
 
 def assert_matches_sql(actual: DataFrame, data_dir, statement: str) -> None:
     columns, rows = run_sql(data_dir, statement)
-    assert actual.columns == columns
+    assert actual.columns == columns, f"The columns are {actual.columns}, not {columns}."
     assert_rows(actual, rows)
 
 

@@ -104,6 +104,13 @@ def test_crash_drill_really_crashes(feed):
     assert len(history.namespace.unused_folders()) == 1
 
 
+def test_listed_merge_actions_are_applied(spark, history):
+    history.merge(changes_frame(spark, EVENTS[:150]), 0)
+    assert history.merge_with_actions(changes_frame(spark, EVENTS[100:]), 1).count() > 0
+    assert_rows(history.read(), brute_force_history(EVENTS))
+    assert_rows(history.merge_with_actions(changes_frame(spark, EVENTS), 2), [])
+
+
 def test_stream_continues_a_backfill(spark, history, feed):
     history.backfill(changes_frame(spark, EVENTS[:150]))
     assert history.follow(feed(EVENTS[100:])) == [0]
@@ -131,12 +138,13 @@ def test_each_order_ends_once_in_the_table_or_the_quarantine(spark, namespace, w
     assert_rows(quarantine.read(), [(*nameless, "has_customer_id"), (*empty, "positive_quantity")])
 
 
-def test_starting_over_rebuilds_the_quarantine_too(spark, namespace):
+@pytest.mark.parametrize("restarted", ["clean", "quarantine"])
+def test_tables_of_one_stream_start_over_together(spark, namespace, restarted):
     nameless, empty = (2, None, 1, None), (3, "k", 0, None)
     orders = stream_of(namespace, "orders", orders_frame(spark, [nameless, empty]))
     clean, quarantine = AppendTable(namespace, "clean"), AppendTable(namespace, "quarantine")
     follow_with_quarantine(clean, quarantine, orders, ORDER_RULES[:2])
-    clean.start_over()
+    AppendTable(namespace, restarted).start_over()
     follow_with_quarantine(clean, quarantine, orders, ORDER_RULES[2:])
     assert_rows(clean.read(), [nameless])
     assert_rows(quarantine.read(), [(*empty, "positive_quantity")])

@@ -37,9 +37,9 @@ def is_small(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES.of(rows)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for an operator that reads a large input several times and a small one once."""
-    return rows if is_small(rows) else cut_lineage(rows)
+def reusable(rows: DataFrame, beside: DataFrame) -> DataFrame:
+    """``rows`` for an operator that reads them several times, unless they and those ``beside`` them are small."""
+    return rows if is_small(beside) and is_small(rows) else cut_lineage(rows)
 
 
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -143,6 +143,7 @@ def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateSt
         work(update)
         update.publish()
         status = update.status()
+        _log.info("Update of %s published %s. Violations: %s", namespace.name, status.published, status.violations)
     except Exception as error:
         status = update.status(error)
         is_unexpected = not isinstance(error, UpdateError)

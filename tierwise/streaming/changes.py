@@ -54,7 +54,8 @@ class HistoryTable(MergeTable):
         self.overwrite(changes.timeline(events, self.feed), BEFORE_STREAM if portion is None else portion)
 
     def _reached_by(self, events: DataFrame) -> DataFrame:
-        return reusable(self.in_force(versions_reaching(self.revisions(), events, self.feed.keys, self.feed.sequence)))
+        reached = versions_reaching(self.revisions(), events, self.feed.keys, self.feed.sequence)
+        return reusable(self.in_force(reached), beside=events)
 
 
 class CurrentTable(MergeTable):

@@ -42,7 +42,7 @@ class DailyTierRevenue(TotalsTable):
         keys, tiers = retail.ACCOUNT_FEED.keys, account_history.drop("city")
 
         def write(lines: DataFrame, portion: int) -> None:
-            versions = reusable(versions_reaching(tiers, lines, keys, "ordered_at"))
+            versions = reusable(versions_reaching(tiers, lines, keys, "ordered_at"), beside=lines)
             attributed = retail.with_version_at_order_time(lines, versions)
             order_day = F.col("ordered_at").cast("date").alias("order_day")
             self.add(attributed.select(order_day, "tier_at_order", "order_count", "cents"), portion)
