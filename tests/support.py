@@ -1,8 +1,9 @@
 """Comparisons, small frames and brute-force answers that the tests share."""
 
 from collections import Counter, defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -71,8 +72,10 @@ def assert_matches_sql(actual: DataFrame, data_dir, statement: str) -> None:
     assert_rows(actual, rows)
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
 
 
 def largest_partition_share(rows: DataFrame) -> float:

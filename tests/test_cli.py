@@ -64,7 +64,13 @@ def test_raw_inputs_are_landed(run, data, tmp_path):
     assert stopped["published"] == ["unusable_messages"]
 
 
+def test_looking_at_an_absent_namespace_does_not_create_it(spark, shop, run):
+    run("log", exit_code=1)
+    assert not spark.catalog.databaseExists(shop)
+
+
 def test_mistaken_inputs_end_with_an_exit_code(run, data):
+    run("setup", "--orders", data("customers_cdf"), "--changes", data("orders_source"), exit_code=1)
     run("deliver", exit_code=1)
     run("deliver", "--orders", data("customers_cdf"), exit_code=1)
     run("deliver", "--orders", data("nowhere"), exit_code=1)

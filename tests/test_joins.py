@@ -1,6 +1,7 @@
 """Lookups and as-of joins, under each plan that the size of their inputs can call for."""
 
 import random
+import re
 
 import pytest
 
@@ -25,7 +26,7 @@ def dimension(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000000"])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "20000", "1000000"], ids=["salted", "thinned", "broadcast"])
 def test_lookup_equals_a_plain_join(facts, dimension, as_if_huge, configure, how, broadcast_bytes):
     configure(MAX_BROADCAST_BYTES.name, broadcast_bytes)
     joined = lookup(facts, dimension, ["key"], how)
@@ -48,11 +49,25 @@ def test_few_but_wide_rows_are_not_broadcast(facts, dimension, configure):
     assert "Broadcast" not in plan_of(lookup(facts, wide, ["key"]))
 
 
+def test_facts_without_a_partner_are_thinned_out_before_the_shuffle(spark, dimension, as_if_huge, configure):
+    configure(MAX_BROADCAST_BYTES.name, "20000")
+    matched = lookup(spark.range(100_000).selectExpr("id AS key"), dimension, ["key"], "left_semi")
+    assert len(matched.collect()) == 1000
+    plan = plan_of(matched, "formatted")
+    shuffled_rows = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)", plan)
+    assert 2000 <= sum(map(float, shuffled_rows)) < 10_000
+
+
 def test_hot_and_null_keys_are_salted(facts, dimension, as_if_huge, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert largest_partition_share(lookup(facts, dimension, ["key"])) < 0.3
 
 
+def test_keys_of_different_types_are_refused(facts, dimension):
+    with pytest.raises(ValueError, match="one type on both sides"):
+        lookup(facts, dimension.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_sizes(spark):
     assert is_small(spark.range(1000))
     assert not is_small(spark.range(10**9))

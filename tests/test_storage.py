@@ -83,6 +83,15 @@ def test_tables_are_found_again_without_the_catalog(spark, reopen, frame):
     assert_rows(spark.table(f"{second.name}.merged"), [("a", 3), ("b", 2)])
 
 
+def test_table_that_someone_put_in_its_place_is_left_alone(spark, namespace, frame):
+    namespace.replace("items", frame())
+    spark.sql(f"DROP TABLE {namespace.name}.items")
+    spark.range(1).write.saveAsTable(f"{namespace.name}.items")
+    with pytest.raises(UpdateError, match="left alone"):
+        Namespace(spark, namespace.name)
+    assert_rows(spark.table(f"{namespace.name}.items"), [(0,)])
+
+
 def test_name_may_include_the_catalog(spark, namespace, frame):
     namespace.replace("items", frame(("a", 1)))
     Namespace(spark, f"spark_catalog.{namespace.name}").replace("items", frame(("b", 2)))

@@ -5,7 +5,7 @@ from tierwise.operators.changes import ChangeFeed
 from tierwise.operators.rules import Policy, Rule
 from tierwise.plans.assertions import check_tables
 from tierwise.plans.refresh import Definitions, Sources, deliver, load_sources, refresh
-from tierwise.plans.update import UpdateStatus, update_log, write_checked
+from tierwise.plans.update import Update, UpdateStatus, run_update, update_log, write_checked
 from tierwise.session import build_session
 from tierwise.sources.tables import ParquetSource, TableSource
 from tierwise.storage.namespace import Namespace, ScratchNamespace
@@ -23,6 +23,7 @@ __all__ = [
     "ScratchNamespace",
     "Sources",
     "TableSource",
+    "Update",
     "UpdateError",
     "UpdateStatus",
     "build_session",
@@ -30,6 +31,7 @@ __all__ = [
     "deliver",
     "load_sources",
     "refresh",
+    "run_update",
     "update_log",
     "write_checked",
 ]

@@ -123,7 +123,8 @@ def _report(status: UpdateStatus) -> bool:
 
 
 def _namespace(spark: SparkSession, options: Options) -> Namespace:
-    return Namespace(spark, options.namespace, options.root)
+    may_create = options.run in (setup, land_files, land_messages, refresh)
+    return Namespace(spark, options.namespace, options.root, must_exist=not may_create)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -18,6 +18,8 @@ from tierwise.session import cut_lineage
 FOLDS = 10
 MIN_VOTES = 12
 
+_UNLABELLED_FOLD = FOLDS
+
 # The finest cell widths. Price tells most about a tier and is cut finest. Each level doubles them.
 _ORDERS_WIDTH, _QUANTITY_WIDTH, _PRICE_WIDTH = 0.6, 0.25, 0.12
 _LEVELS = 5
@@ -27,12 +29,12 @@ _CELL = ("orders_cell", "quantity_cell", "price_cell")
 def predict_tiers(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Each buyer with their current ``tier`` and a ``predicted_tier``, null only if nothing was labelled."""
     tiers = customers.select("customer_id", "tier")
-    buyers = cut_lineage(_behaviour(clean).join(tiers, "customer_id", "left"))
+    buyers = cut_lineage(_behaviour(clean).join(tiers, "customer_id", "left").withColumn("fold", _fold()))
     # From here on the data has the size of the grid, however many buyers there are.
     census = cut_lineage(buyers.groupBy("cell", "fold", "tier").count())
     surrounding = census.select("*", F.posexplode(_surrounding_cells()).alias("level", "area"))
 
-    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold")))
+    other_folds = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(_UNLABELLED_FOLD)), F.col("fold")))
     ballots = surrounding.where("tier IS NOT NULL").select("area", other_folds.alias("fold"), "tier", "count")
     votes = ballots.groupBy("area", "fold", "tier").agg(F.sum("count").alias("votes"))
     results = votes.groupBy("area", "fold").agg(
@@ -46,15 +48,19 @@ def predict_tiers(clean: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _behaviour(clean: DataFrame) -> DataFrame:
-    """Each buyer's finest ``cell`` and ``fold``."""
+    """Each buyer's finest ``cell``."""
     coordinates = (
         F.ln(F.count("*")) / _ORDERS_WIDTH,
         _mean_logarithm("quantity") / _QUANTITY_WIDTH,
         _mean_logarithm("unit_price") / _PRICE_WIDTH,
     )
     cell = F.struct([F.floor(coordinate).alias(name) for coordinate, name in zip(coordinates, _CELL)])
-    fold = F.pmod(F.xxhash64(F.lit("fold"), "customer_id"), F.lit(FOLDS)).cast("int")
-    return clean.groupBy("customer_id").agg(cell.alias("cell"), fold.alias("fold"))
+    return clean.groupBy("customer_id").agg(cell.alias("cell"))
+
+
+def _fold() -> Column:
+    """Buyers without a tier cast no votes, so in a fold of their own they hear everyone else."""
+    return F.expr(f"if(tier IS NULL, {_UNLABELLED_FOLD}, int(pmod(xxhash64('fold', customer_id), {FOLDS})))")
 
 
 def _mean_logarithm(column: str) -> Column:

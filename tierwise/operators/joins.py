@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.changes import END, START
 from tierwise.operators.ordered import KeyOrder
-from tierwise.operators.sizing import MAX_BROADCAST_BYTES, is_small, measured
-from tierwise.operators.skew import find_hot_keys
+from tierwise.operators.sizing import MAX_BROADCAST_BYTES, broadcast_row_bytes, is_small, measured
+from tierwise.operators.skew import HotKeys, find_hot_keys
 
-_SALT, _ROWS, _AT, _IS_FACT, _VERSION = "__SALT", "__ROWS", "__AT", "__IS_FACT", "__VERSION"
+_SALT, _WORD, _BITS, _ROWS = "__SALT", "__WORD", "__BITS", "__ROWS"
+_AT, _IS_FACT, _VERSION = "__AT", "__IS_FACT", "__VERSION"
+
+_BITS_PER_WORD = 64
 
 
 def lookup(
@@ -19,26 +22,27 @@ def lookup(
     """Join facts to a dimension with one row per key, on equal ``keys`` and the SQL condition ``where``.
 
     ``how`` is left, inner, left_semi or left_anti. The dimension is computed and measured first. If
-    it fits, it is broadcast and the facts stay where they are. Otherwise both are shuffled, and the
-    facts of a hot key are salted over several tasks, each with a copy of the key's dimension row.
+    it fits, it is broadcast and the facts stay where they are. Otherwise both are shuffled: without
+    most of the facts that the join would discard, and with hot keys salted over several tasks.
     """
+    if unequal := [key for key in keys if facts.schema[key].dataType != dimension.schema[key].dataType]:
+        raise ValueError(f"Keys must have one type on both sides, or their hashes differ: {', '.join(unequal)}.")
     if is_small(facts):
         return _join(facts, dimension, keys, how, where)
     dimension, size = measured(dimension)
-    if size <= MAX_BROADCAST_BYTES.of(facts):
+    max_bytes = MAX_BROADCAST_BYTES.of(facts)
+    if size <= max_bytes:
         return _join(facts, F.broadcast(dimension), keys, how, where)
 
-    # Spark may take the dimension for small, since it goes by the compressed files behind it.
-    dimension = dimension.hint("merge")
     hot = find_hot_keys(facts, keys)
-    if not hot:
-        return _join(facts, dimension, keys, how, where)
-    # The partition parts exact copies. Unlike a random number it is the same when a task is rerun.
-    spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.pieces))
-    salted = facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0))
-    last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-    return _join(salted, copies, [*keys, _SALT], how, where).drop(_SALT)
+    # A larger dimension would set most bits of the bitmap.
+    if how in ("inner", "left_semi") and size <= max_bytes * _BITS_PER_WORD:
+        facts = _thinned(facts, dimension, hot.key_hash, words=max(1, max_bytes // broadcast_row_bytes(columns=2)))
+    if hot:
+        facts, dimension = _salted(facts, dimension, hot)
+        keys = [*keys, _SALT]
+    # Spark may take the dimension for small, since it goes by the compressed files behind it.
+    return _join(facts, dimension.hint("merge"), keys, how, where).drop(_SALT)
 
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,6 +82,25 @@ def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fa
     return matched.select(*facts.columns, *[valid[column].alias(column) for column in carried])
 
 
+def _thinned(facts: DataFrame, dimension: DataFrame, key_hash: Column, words: int) -> DataFrame:
+    """All facts that have a partner and few that do not, by a broadcast bitmap of at most ``words`` rows."""
+    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(words)), F.pmod(key_hash, F.lit(_BITS_PER_WORD)).cast("int")
+    places = dimension.select(word.alias(_WORD), bit.alias("bit"))
+    bitmap = places.groupBy(_WORD).agg(F.expr("bit_or(shiftleft(1L, bit))").alias(_BITS))
+    return facts.join(F.broadcast(bitmap), (word == F.col(_WORD)) & (F.getbit(_BITS, bit) == 1), "left_semi")
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Spread the facts of a hot key over several salts, and copy its one dimension row for each."""
+    # The partition parts exact copies. Unlike a random number it is the same when a task is rerun.
+    spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.pieces))
+    last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
+    return (
+        facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0)),
+        dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+    )
+
+
 def _join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
     partner_keys = {key: f"__PARTNER_{index}" for index, key in enumerate(keys)}
     condition = " AND ".join([*(f"`{key}` = {partner}" for key, partner in partner_keys.items()), f"({where})"])

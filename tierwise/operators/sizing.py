@@ -11,9 +11,6 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tierwise.session import cut_lineage
 
-# What a row takes in a broadcast hash table, besides the contents of its texts.
-_BYTES_PER_ROW, _BYTES_PER_COLUMN = 48, 8
-
 
 @dataclass(frozen=True)
 class Setting:
@@ -42,9 +39,14 @@ def reusable(rows: DataFrame, beside: DataFrame) -> DataFrame:
     return rows if is_small(beside) and is_small(rows) else cut_lineage(rows)
 
 
+def broadcast_row_bytes(columns: int) -> int:
+    """What a row takes in a broadcast hash table, besides the contents of its texts."""
+    return 48 + 8 * columns
+
+
 def measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute ``rows`` once, and count on the way how many bytes a broadcast of them would take."""
-    sizes = [str(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.schema))]
+    sizes = [str(broadcast_row_bytes(len(rows.schema)))]
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
             sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")

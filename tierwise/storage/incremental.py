@@ -16,10 +16,11 @@ from tierwise.errors import UpdateError
 from tierwise.operators.joins import lookup
 from tierwise.storage.namespace import EDITION, Edition, Namespace, column_ddl
 
-# Every further part makes reading dearer, and every fold rewrites the table. Revisions are folded
-# after this many portions, or once they are both sizeable and half as large as the base.
-MAX_UNFOLDED_PORTIONS = 16
+# Revisions make reading dearer, but a fold rewrites the table. So it waits until they are sizeable
+# and a quarter of the base, or too many. Even a tiny part has to be listed and opened, and counts.
 MIN_FOLD_BYTES = 128 * 2**20
+MIN_PART_BYTES = 8 * 2**20
+MAX_UNFOLDED_PORTIONS = 256
 
 
 class StreamTable:
@@ -155,11 +156,9 @@ class MergeTable(AppendTable):
             self.overwrite(self.in_force(self.revisions()), portion)
 
     def _is_due_for_fold(self) -> bool:
-        base, *later = map(self.namespace.location, self.namespace.editions(self.name))
-        if len(later) >= MAX_UNFOLDED_PORTIONS:
-            return True
-        revised_bytes = sum(map(self.namespace.files.size, later))
-        return revised_bytes >= MIN_FOLD_BYTES and revised_bytes >= self.namespace.files.size(base) / 2
+        base, *later = self.namespace.editions(self.name)
+        revised_bytes = sum(max(part.size, MIN_PART_BYTES) for part in later)
+        return revised_bytes >= max(MIN_FOLD_BYTES, base.size / 4) or len(later) >= MAX_UNFOLDED_PORTIONS
 
     def _supersedes(self) -> str:
         same_key = [f"stored.`{key}` = newer.`{key}`" for key in self._keys]

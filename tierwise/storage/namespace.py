@@ -34,6 +34,7 @@ class Edition:
     """One write to a table, in a folder of its own.
 
     Attributes:
+        size: The bytes that were written.
         number: Counts the table's publications from 1.
         base: The first edition that is still part of the table; ``number`` if this one replaces all.
         view: For a table that is kept in parts, the query over them that its readers get.
@@ -44,6 +45,7 @@ class Edition:
     table: str
     folder_name: str
     columns: str
+    size: int
     number: int
     base: int
     view: str | None = None
@@ -55,10 +57,10 @@ class Namespace:
     """The tables that belong together. Opening creates it if it is absent, and is safe to repeat.
 
     ``name`` is a database, optionally with its catalog. The data lies under ``root``, by default
-    the session's shared folder.
+    the session's shared folder. With ``must_exist``, an absent namespace is an error instead.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, root: str | None = None, must_exist: bool = False):
         if not _NAMESPACE_NAME.fullmatch(name):
             raise ValueError(f"A namespace needs a name of letters, digits and underscores, not {name!r}.")
         root = root or shared_folder(spark)
@@ -67,6 +69,8 @@ class Namespace:
         self.files = Files(spark, root)
         self.folder = self.files.absolute(f"{root}/{self.name.removeprefix('spark_catalog.')}.db")
         self._published: dict[str, list[Edition]] = {}
+        if must_exist and not self.files.exists(self.folder):
+            raise ValueError(f"There is no namespace {name} under {root}.")
         self.create()
 
     def create(self) -> None:
@@ -112,11 +116,12 @@ class Namespace:
         """Write new contents for a table without showing them to its readers."""
         published = self.editions(table)
         if not published and self.spark.catalog.tableExists(self.qualified(table)):
-            raise UpdateError("FOREIGN_TABLE", f"{self.qualified(table)} was not written here and is left alone.")
+            raise _foreign_table(self.qualified(table))
         number = published[-1].number + 1 if published else 1
-        edition = Edition(table, f"{number:010d}-{uuid.uuid4().hex}", column_ddl(rows), number, base=number)
-        rows.write.parquet(self.location(edition))
-        return edition
+        folder_name = f"{number:010d}-{uuid.uuid4().hex}"
+        location = f"{self._table_folder(table)}/{folder_name}"
+        rows.write.parquet(location)
+        return Edition(table, folder_name, column_ddl(rows), self.files.size(location), number, base=number)
 
     def read_staged(self, edition: Edition) -> DataFrame:
         return self.spark.read.schema(edition.columns).parquet(self.location(edition))
@@ -148,7 +153,7 @@ class Namespace:
         return parts
 
     def location(self, edition: Edition) -> str:
-        return f"{self.folder}/tables/{edition.table}/{edition.folder_name}"
+        return f"{self._table_folder(edition.table)}/{edition.folder_name}"
 
     def parts_table(self, table: str) -> str:
         """The partitioned table behind the view of a table that is kept in parts."""
@@ -158,13 +163,16 @@ class Namespace:
         """The folders of replaced and rejected writes, for a retention job to remove once nobody reads them."""
         unused = []
         for parts in filter(None, map(self.editions, self.tables())):
-            folder, in_use = f"{self.folder}/tables/{parts[-1].table}", {part.folder_name for part in parts}
+            folder, in_use = self._table_folder(parts[-1].table), {part.folder_name for part in parts}
             for name in self.files.names(f"{folder}/*-*"):
                 # A higher number may belong to an update that is still running.
                 if name not in in_use and int(name.partition("-")[0]) <= parts[-1].number:
                     unused.append(f"{folder}/{name}")
         return unused
 
+    def _table_folder(self, table: str) -> str:
+        return f"{self.folder}/tables/{table}"
+
     def _note(self, table: str, number: int) -> str:
         return f"{self.folder}/editions/{table}/{number:010d}.json"
 
@@ -180,7 +188,7 @@ class Namespace:
             if not self._declare(name, newest.columns, location):
                 self.spark.sql(f"ALTER TABLE {name} SET {location}")
             return
-        parts, folder = self.parts_table(newest.table), sql_literal(f"{self.folder}/tables/{newest.table}")
+        parts, folder = self.parts_table(newest.table), sql_literal(self._table_folder(newest.table))
         self._declare(parts, f"{newest.columns}, `{EDITION}` bigint", f"PARTITIONED BY ({EDITION}) LOCATION {folder}")
         partitions = " ".join(
             f"PARTITION ({EDITION} = {part.number}) LOCATION {sql_literal(self.location(part))}" for part in editions
@@ -191,6 +199,8 @@ class Namespace:
     def _declare(self, name: str, columns: str, clauses: str) -> bool:
         """Create an external table unless it exists with these columns, and say whether it was created."""
         if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise _foreign_table(name)
             if column_ddl(self.spark.table(name)) == columns:
                 return False
             # The table is external, so this removes the catalog entry and no file.
@@ -237,3 +247,7 @@ class ScratchNamespace(Namespace):
 def column_ddl(rows: DataFrame) -> str:
     """The columns as Parquet gives them back: by name and type, all nullable."""
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
+
+
+def _foreign_table(name: str) -> UpdateError:
+    return UpdateError("FOREIGN_TABLE", f"{name} was not written here and is left alone.")
