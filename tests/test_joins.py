@@ -6,8 +6,10 @@ import re
 import pytest
 
 from tests.support import assert_rows, brute_force_history, largest_partition_share, plan_of, random_events
-from tierwise.operators.joins import as_of, lookup, versions_reaching, with_repeated_key
+from tierwise.operators.lookup import lookup, with_repeated_key
 from tierwise.operators.sizing import MAX_BROADCAST_BYTES, SMALL_INPUT_BYTES, is_small, measured
+from tierwise.operators.skew import HotKeys
+from tierwise.operators.temporal import as_of, versions_reaching
 from tierwise.sources.tables import literal_rows
 
 HISTORY_COLUMNS = "customer_id string, tier string, city string, __START_AT bigint, __END_AT bigint"
@@ -63,6 +65,11 @@ def test_hot_and_null_keys_are_salted(facts, dimension, as_if_huge, configure):
     assert largest_partition_share(lookup(facts, dimension, ["key"])) < 0.3
 
 
+def test_keys_whose_hashes_collide_stay_apart(facts, dimension, as_if_huge, monkeypatch):
+    monkeypatch.setattr(HotKeys, "_hash_sql", "pmod(xxhash64(key), 3)")
+    assert_rows(lookup(facts, dimension, ["key"]), facts.join(dimension, "key", "left").select("id", "key", "name"))
+
+
 def test_keys_of_different_types_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="one type on both sides"):
         lookup(facts, dimension.selectExpr("int(key) AS key"), ["key"])

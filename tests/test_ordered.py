@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, largest_partition_share, plan_of
 from tierwise.operators.ordered import KeyOrder, number_rows
 from tierwise.operators.sizing import MIN_GROUP_ROWS, SMALL_INPUT_BYTES
-from tierwise.operators.skew import find_hot_keys
+from tierwise.operators.skew import HotKeys, find_hot_keys
 from tierwise.sources.tables import literal_rows
 
 WHOLE_KEY = "PARTITION BY key ORDER BY step"
@@ -43,6 +43,13 @@ def test_next_equals_a_plain_window(spark, as_if_huge, step_type):
     assert_rows(order.with_next(rows, "next"), rows.selectExpr("*", f"lead(step) OVER ({WHOLE_KEY})"))
 
 
+def test_keys_whose_hashes_collide_stay_apart(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(HotKeys, "_hash_sql", "pmod(xxhash64(key), 3)")
+    rows = skewed_rows(spark)
+    linked = KeyOrder.measure(rows, ["key"], ["step"]).with_next(rows, "next")
+    assert_rows(linked, rows.selectExpr("*", f"lead(step) OVER ({WHOLE_KEY})"))
+
+
 def test_previous_equals_a_plain_window(spark, any_size):
     rows = skewed_rows(spark)
     linked = KeyOrder.measure(rows, ["key"], ["step"]).with_previous(rows, "previous", F.col("value"))

@@ -24,7 +24,7 @@ from tierwise.plans.refresh import (
 from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
 from tierwise.sources import schemas
 from tierwise.sources.tables import ParquetSource
-from tierwise.storage.namespace import ScratchNamespace
+from tierwise.storage.namespace import Namespace, ScratchNamespace
 
 
 @pytest.fixture(scope="module")
@@ -88,6 +88,13 @@ def test_earlier_orders_follow_their_customer_to_a_new_tier(spark, shop):
     assert_rows(shop.read(ORDERS_CURATED), [("Plus", 5, 8.7), (None, 2, 39.0)])
 
 
+def test_delivery_by_another_session_is_seen(spark, shop):
+    other = spark.newSession()
+    deliver(Namespace(other, shop.name), orders_frame(other, [(7, "dan", 1, "1.00")]))
+    assert refresh(shop, tables={ORDERS_RAW}).is_success
+    assert shop.read(ORDERS_RAW).count() == len(ORDERS) + 1
+
+
 def test_refresh_without_new_events_leaves_the_history_alone(shop):
     assert refresh(shop).published == (ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW)
     assert_rows(shop.read(ORDERS_CURATED), GOLD)

@@ -92,6 +92,11 @@ def test_table_that_someone_put_in_its_place_is_left_alone(spark, namespace, fra
     assert_rows(spark.table(f"{namespace.name}.items"), [(0,)])
 
 
+def test_namespace_cannot_be_opened_under_a_second_root(spark, namespace, tmp_path):
+    with pytest.raises(ValueError, match="already lies at"):
+        Namespace(spark, namespace.name, str(tmp_path))
+
+
 def test_name_may_include_the_catalog(spark, namespace, frame):
     namespace.replace("items", frame(("a", 1)))
     Namespace(spark, f"spark_catalog.{namespace.name}").replace("items", frame(("b", 2)))

@@ -1,6 +1,7 @@
 """Streams give the rows of one batch over all their input, however it is cut and wherever they crash."""
 
 import random
+import shutil
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
@@ -117,15 +118,20 @@ def test_stream_continues_a_backfill(spark, history, feed):
     assert_rows(history.read(), brute_force_history(EVENTS))
 
 
-def test_lost_progress_stops_the_stream_until_it_starts_over(history, feed):
-    history.follow(feed(EVENTS[:100]))
+@pytest.mark.parametrize("is_restored", [False, True], ids=["missing", "restored from an old copy"])
+def test_lost_progress_stops_the_stream_until_it_starts_over(history, feed, is_restored):
     progress = Path(urlparse(history.progress_folder).path)
+    history.follow(feed(EVENTS[:60]))
+    old_copy = shutil.copytree(progress, progress.with_name("old_copy"))
+    history.follow(feed(EVENTS[60:120]))
     progress.rename(progress.with_name("misplaced"))
+    if is_restored:
+        old_copy.rename(progress)
     with pytest.raises(UpdateError, match="must start over"):
-        history.follow(feed(EVENTS[100:]))
+        history.follow(feed(EVENTS[120:]))
 
     history.start_over()
-    assert history.follow(feed()) == [0, 1]
+    assert history.follow(feed()) == [0, 1, 2]
     assert_rows(history.read(), brute_force_history(EVENTS))
 
 
@@ -162,6 +168,7 @@ def test_unusable_messages_are_quarantined_once(spark, namespace, history, with_
 
 def test_files_are_loaded_whole_and_once_or_not_at_all(spark, namespace, tmp_path, with_crashes):
     loaded, manifest = AppendTable(namespace, "loaded"), AppendTable(namespace, "manifest")
+    # Made-up files, with a deliberately broken line.
     waves = [
         {"good.csv": "1,k,1,1\n,k,1,1\nbroken\n", "bad.csv": "2,k,1,1\n,k,0,1\n"},
         {"good.csv": "1,k,1,1\n", "new.csv": "3,k,1,1\n"},

@@ -12,7 +12,7 @@ prediction has seen its own answer, and accuracy on the labelled buyers is held-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.joins import lookup
+from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
 FOLDS = 10

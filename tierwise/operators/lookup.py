@@ -1,20 +1,21 @@
-"""Joins that give each fact at most one partner, however many facts share a key."""
+"""Join facts to a dimension, by a plan that suits its measured size and bears any skew in the facts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.changes import END, START
-from tierwise.operators.ordered import KeyOrder
 from tierwise.operators.sizing import MAX_BROADCAST_BYTES, broadcast_row_bytes, is_small, measured
 from tierwise.operators.skew import HotKeys, find_hot_keys
 
-_SALT, _WORD, _BITS, _ROWS = "__SALT", "__WORD", "__BITS", "__ROWS"
-_AT, _IS_FACT, _VERSION = "__AT", "__IS_FACT", "__VERSION"
+_ROWS, _WORD, _BITS = "__ROWS", "__WORD", "__BITS"
+_SALT, _FACT_HASH, _PARTNER_HASH = "__SALT", "__FACT_HASH", "__PARTNER_HASH"
 
 _BITS_PER_WORD = 64
 
+# The second spelling of equality is checked on each match, but Spark neither shuffles nor sorts by it.
+_JOIN_KEY, _CHECKED_KEY = "{0} = {1}", "{0} >= {1} AND {0} <= {1}"
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", where: str = "true"
@@ -38,11 +39,7 @@ def lookup(
     # A larger dimension would set most bits of the bitmap.
     if how in ("inner", "left_semi") and size <= max_bytes * _BITS_PER_WORD:
         facts = _thinned(facts, dimension, hot.key_hash, words=max(1, max_bytes // broadcast_row_bytes(columns=2)))
-    if hot:
-        facts, dimension = _salted(facts, dimension, hot)
-        keys = [*keys, _SALT]
-    # Spark may take the dimension for small, since it goes by the compressed files behind it.
-    return _join(facts, dimension.hint("merge"), keys, how, where).drop(_SALT)
+    return _salted_join(facts, dimension, hot, how, where)
 
 
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,37 +48,6 @@ def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, repeated, keys, "left_semi")
 
 
-def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
-    """The versions that ``rows`` can concern: of their keys, and not closed before their first ``at``.
-
-    For rows that arrive in order this is only the open version of each key, however long its past.
-    """
-    earliest = rows.groupBy(*keys).agg(F.min(at).alias(_AT))
-    return lookup(history, earliest, keys, "left_semi", where=f"{END} IS NULL OR {END} > {_AT}")
-
-
-def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:
-    """Add to each fact the columns of the version valid at its ``at``; nulls if there is none.
-
-    A version holds from its start, inclusive, to its end, exclusive. Facts and versions are sorted
-    together and each fact takes the last version before it, so a key's facts are never paired with
-    all of its versions. ``fact_id`` lets the facts of one instant be spread over tasks.
-    """
-    carried = [column for column in history.columns if column not in keys]
-    version = F.struct(START, *[column for column in carried if column != START])
-    versions = history.select(
-        *keys, F.col(START).alias(_AT), F.lit(False).alias(_IS_FACT), version.alias(_VERSION)
-    )
-    placed = facts.withColumns({_AT: F.col(at), _IS_FACT: F.lit(True)})
-    merged = placed.unionByName(versions, allowMissingColumns=True)
-    order = KeyOrder.measure(merged, keys, [_AT, _IS_FACT, fact_id])
-    matched = order.with_max_before(merged, _VERSION, F.col(_VERSION)).where(_IS_FACT)
-
-    last = F.col(_VERSION)
-    valid = F.when(last[END].isNull() | (last[END] > F.col(_AT)), last)
-    return matched.select(*facts.columns, *[valid[column].alias(column) for column in carried])
-
-
 def _thinned(facts: DataFrame, dimension: DataFrame, key_hash: Column, words: int) -> DataFrame:
     """All facts that have a partner and few that do not, by a broadcast bitmap of at most ``words`` rows."""
     word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(words)), F.pmod(key_hash, F.lit(_BITS_PER_WORD)).cast("int")
@@ -90,19 +56,26 @@ def _thinned(facts: DataFrame, dimension: DataFrame, key_hash: Column, words: in
     return facts.join(F.broadcast(bitmap), (word == F.col(_WORD)) & (F.getbit(_BITS, bit) == 1), "left_semi")
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
-    """Spread the facts of a hot key over several salts, and copy its one dimension row for each."""
+def _salted_join(facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str, where: str) -> DataFrame:
+    """Spread the facts of a hot key over several salts, and copy its one dimension row for each.
+
+    The join is on key hash and salt in one number, which sorts far faster than text.
+    """
     # The partition parts exact copies. Unlike a random number it is the same when a task is rerun.
     spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(hot.pieces))
-    last_salt = F.when(hot.contains_row, hot.pieces - 1).otherwise(0)
-    return (
-        facts.withColumn(_SALT, F.when(hot.contains_row, spread).otherwise(0)),
-        dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    salted = facts.withColumn(_FACT_HASH, hot.key_hash.bitwiseXOR(F.when(hot.contains_row, spread).otherwise(0)))
+    salts = F.explode(F.sequence(F.lit(0), F.when(hot.contains_row, hot.pieces - 1).otherwise(0)))
+    copies = dimension.withColumn(_SALT, salts).withColumn(_PARTNER_HASH, hot.key_hash.bitwiseXOR(F.col(_SALT)))
+    condition = f"{_FACT_HASH} = {_PARTNER_HASH} AND ({where})"
+    # Without the hint Spark may broadcast after all, since it goes by the size of compressed files.
+    joined = _join(salted, copies.hint("merge"), hot.keys, how, condition, _CHECKED_KEY)
+    return joined.drop(_SALT, _FACT_HASH, _PARTNER_HASH)
 
 
-def _join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, where: str) -> DataFrame:
+def _join(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, where: str, equality: str = _JOIN_KEY
+) -> DataFrame:
     partner_keys = {key: f"__PARTNER_{index}" for index, key in enumerate(keys)}
-    condition = " AND ".join([*(f"`{key}` = {partner}" for key, partner in partner_keys.items()), f"({where})"])
-    joined = facts.join(dimension.withColumnsRenamed(partner_keys), F.expr(condition), how)
+    same_key = " AND ".join(equality.format(f"`{key}`", partner) for key, partner in partner_keys.items())
+    joined = facts.join(dimension.withColumnsRenamed(partner_keys), F.expr(f"{same_key} AND ({where})"), how)
     return joined.drop(*partner_keys.values())

@@ -106,9 +106,10 @@ class KeyOrder:
 
         This is a binary search that finds one bit per projection, so it stays in generated code.
         """
-        rows = rows.withColumns({_POSITION: F.when(self.hot.contains_row, self._position), _SLICE: F.lit(0)})
-        fields = rows.schema[_POSITION].dataType.toNullable().toDDL()
-        cuts_type = sql_literal(f"array<struct<{fields}>>")
+        position_type = rows.select(self._position).schema[0].dataType.toNullable()
+        position = F.when(self.hot.contains_row, self._position.cast(position_type))
+        rows = rows.withColumns({_POSITION: position, _SLICE: F.lit(0)})
+        cuts_type = sql_literal(f"array<struct<{position_type.toDDL()}>>")
         for bit in reversed(range(len(self.cuts).bit_length())):
             texts = sql_literal(f"[{','.join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])}]")
             midpoint = f"get(from_json({texts}, {cuts_type}, {_FULL_PRECISION}), {_SLICE})"

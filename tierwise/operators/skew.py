@@ -40,7 +40,8 @@ class HotKeys:
 
     @property
     def contains_row(self) -> Column:
-        return F.expr(f"{self._hash_sql} IN ({', '.join(f'{key_hash}L' for key_hash in self.hashes)})")
+        listed = ", ".join(f"{key_hash}L" for key_hash in self.hashes)
+        return F.expr(f"{self._hash_sql} IN ({listed})" if listed else "false")
 
     @property
     def _hash_sql(self) -> str:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,25 +23,20 @@ _HASH_RANGE = 2**64
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: rows, nulls, distinct values, and the rows of the commonest value.
 
-    One scan counts the values of all columns, each in its own type.
+    Each column is read and counted by itself, in its own type.
     """
-    columns = rows.columns
-    own_column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns])
-    values = rows.groupingSets([[name] for name in columns], *columns).agg(
-        own_column.alias("__COLUMN"), F.count("*").alias("__ROWS")
-    )
 
-    def entry(name: str) -> Column:
-        own_rows = F.when(F.col("__COLUMN") == name, F.col("__ROWS"))
-        return F.struct(
+    def profile(name: str) -> DataFrame:
+        values = rows.groupBy(F.col(name).alias("value")).count()
+        return values.agg(
             F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(own_rows)).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(F.isnull(name), own_rows))).alias("null_count"),
-            F.count(name).alias("distinct_count"),
-            F.zeroifnull(F.max(F.when(F.isnotnull(name), own_rows))).alias("top_count"),
+            F.expr("zeroifnull(sum(count)) AS row_count"),
+            F.expr("zeroifnull(sum(count) FILTER (WHERE value IS NULL)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("zeroifnull(max(count) FILTER (WHERE value IS NOT NULL)) AS top_count"),
         )
 
-    return values.agg(F.array([entry(name) for name in columns]).alias("entries")).select(F.inline("entries"))
+    return reduce(DataFrame.unionByName, map(profile, rows.columns))
 
 
 def exact_quantiles(rows: DataFrame, column: str, shares: Sequence[Fraction]) -> list[Decimal] | None:

@@ -28,7 +28,8 @@ SCHEMAS = {
     "quality_rules": schemas.QUALITY_RULES,
 }
 
-# A large portion is cut into several files, so that several tasks read it.
+# A portion is cut into several files, so that several tasks read it and a stray file adds no portion.
+_MIN_FILES_PER_PORTION = 2
 _MAX_ROWS_PER_FILE = 50_000
 
 
@@ -78,7 +79,7 @@ def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions:
     rows = origin.read(spark)
     if len(rows.inputFiles()) < portions:
         origin = replace(origin, path=f"{namespace.folder}/inbox/{name}")
-        rows_per_file = min(_share(rows.count(), portions), _MAX_ROWS_PER_FILE)
+        rows_per_file = min(_share(rows.count(), _MIN_FILES_PER_PORTION * portions), _MAX_ROWS_PER_FILE)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(origin.path)
     files_per_portion = _share(len(origin.read(spark).inputFiles()), portions)
     return replace(origin, files_per_portion=files_per_portion).stream(spark)

@@ -58,8 +58,8 @@ def tier_revenue_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals per tier current while orders and customer changes both stream in."""
     totals = LiveTierRevenue(ScratchNamespace(spark, "live"), "tier_revenue")
     orders, changes = ["orders_source", "orders_source_next"], ["customers_cdf", "customers_cdf_next"]
-    for arrived in (1, 2):
-        totals.follow(*[stream_so_far(spark, data_dir, *deliveries[:arrived]) for deliveries in (orders, changes)])
+    for arrived_orders, arrived_changes in ((orders[:1], changes[:1]), (orders, changes[:1]), (orders, changes)):
+        totals.follow(stream_so_far(spark, data_dir, *arrived_orders), stream_so_far(spark, data_dir, *arrived_changes))
     return totals.read().select("tier", "order_count", "revenue")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.money import from_cents, to_cents
-from tierwise.operators.joins import with_repeated_key
+from tierwise.operators.lookup import with_repeated_key
 from tierwise.operators.rules import Policy, Rule, passing
 from tierwise.operators.statistics import exact_quantiles
 from tierwise.retail import DROP_RULES

@@ -1,14 +1,15 @@
 """The health of a customer change feed: what is missing, contradictory, out of place or late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.changes import DELETED, START, counted_steps
-from tierwise.operators.joins import with_repeated_key
+from tierwise.operators.lookup import lookup, with_repeated_key
 from tierwise.operators.ordered import KeyOrder
 from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED
 
 _STEP = ("customer_id", "sequence_num")
+_UPDATE, _INSERT, _DELETE = range(3)
 
 
 def sequence_gaps(events: DataFrame, later_events: DataFrame) -> DataFrame:
@@ -17,17 +18,14 @@ def sequence_gaps(events: DataFrame, later_events: DataFrame) -> DataFrame:
     Every number is filed under the last number before it that ``events`` hold. A run is then a group,
     so it is never expanded to its numbers nor joined to the later events by range.
     """
-    known = events.select(*_STEP, F.lit(True).alias("is_known"))
-    both = known.unionByName(later_events.select(*_STEP, F.lit(False).alias("is_known"))).where("sequence_num >= 1")
-    numbers = both.groupBy(*_STEP).agg(F.max("is_known").alias("is_known"))
-
-    known_number = F.when(F.col("is_known"), F.col("sequence_num"))
-    filed = _by_sequence(both).with_max_before(numbers, "last_known", known_number)
-    in_or_after_gap = filed.withColumn("missing_from", F.zeroifnull("last_known") + 1).where(
-        "NOT is_known OR sequence_num > missing_from"
-    )
-    gaps = in_or_after_gap.groupBy("customer_id", "missing_from").agg(
-        (F.min(known_number) - 1).alias("missing_to"), F.count_if(~F.col("is_known")).alias("arrived_later")
+    known, later = events.selectExpr(*_STEP, "false AS is_later"), later_events.selectExpr(*_STEP, "true AS is_later")
+    numbers = known.unionByName(later).where("sequence_num >= 1")
+    known_number = F.expr("if(is_later, NULL, sequence_num)")
+    filed = _with_max_before(numbers, "last_known", known_number, tie="is_later").fillna(0, "last_known")
+    in_or_after_gap = filed.where("sequence_num - last_known > if(is_later, 0, 1)")
+    gaps = in_or_after_gap.groupBy("customer_id", F.expr("last_known + 1 AS missing_from")).agg(
+        (F.min(known_number) - 1).alias("missing_to"),
+        F.expr("count(DISTINCT if(is_later, sequence_num, NULL)) AS arrived_later"),
     )
     return gaps.where("missing_to IS NOT NULL")
 
@@ -44,19 +42,20 @@ def sequence_conflicts(events: DataFrame) -> DataFrame:
 
 def operation_anomalies(events: DataFrame) -> DataFrame:
     """The steps that insert a live customer, or update or delete an absent one."""
-    steps = events.groupBy(*_STEP).agg(
-        F.max(CUSTOMER_FEED.is_delete).alias("deletes"),
-        F.max(F.col("operation").eqNullSafe("INSERT")).alias("inserts"),
-    )
-    linked = _by_sequence(events).with_previous(steps, "previous", F.struct("sequence_num", "deletes"))
-    is_live = F.col("previous.deletes").eqNullSafe(False)
+    kind = F.when(CUSTOMER_FEED.is_delete, _DELETE).when(F.col("operation") == "INSERT", _INSERT).otherwise(_UPDATE)
+    # Rivals are sorted strongest first, so the event that counts is the first one of its number.
+    ranked = events.select(*_STEP, kind.alias("kind"), (-kind).alias("weakness"))
+    linked = _with_max_before(ranked, "previous", F.struct("sequence_num", "kind"), tie="weakness")
+    steps = linked.where("NOT previous.sequence_num <=> sequence_num")
+
+    is_live = (F.col("previous.kind") != _DELETE).eqNullSafe(True)
     anomaly = (
-        F.when(F.col("deletes"), F.when(~is_live, "delete_while_absent"))
-        .when(F.col("inserts"), F.when(is_live, "insert_while_live"))
-        .when(~is_live, "update_while_absent")
+        F.when(is_live & (F.col("kind") == _INSERT), "insert_while_live")
+        .when(~is_live & (F.col("kind") == _UPDATE), "update_while_absent")
+        .when(~is_live & (F.col("kind") == _DELETE), "delete_while_absent")
     )
     previous_sequence = F.col("previous.sequence_num").alias("previous_sequence")
-    return linked.select(*_STEP, anomaly.alias("anomaly"), previous_sequence).where("anomaly IS NOT NULL")
+    return steps.select(*_STEP, anomaly.alias("anomaly"), previous_sequence).where("anomaly IS NOT NULL")
 
 
 def late_changes(account_events: DataFrame) -> DataFrame:
@@ -86,14 +85,19 @@ def event_accounting(events: DataFrame) -> DataFrame:
 
 def deleted_customers(events: DataFrame) -> DataFrame:
     """The customers whose last step is a delete, with their last version if they had one."""
+    last_delete = F.max(F.when(CUSTOMER_FEED.is_delete, F.col("sequence_num")))
+    ends = events.groupBy("customer_id").agg((last_delete == F.max("sequence_num")).alias("is_deleted"))
+    # Ties are settled by sorting, so only for the few customers who are deleted.
+    own_events = lookup(events, ends.where("is_deleted").select("customer_id"), ["customer_id"], "left_semi")
+    steps = counted_steps(own_events, CUSTOMER_FEED)
     version = F.when(~F.col(DELETED), F.struct(START, "tier", "city"))
-    customers = counted_steps(events, CUSTOMER_FEED).groupBy("customer_id").agg(
-        F.max(START).alias("deleted_at"), F.max(version).alias("last")
-    )
-    return customers.where(f"NOT deleted_at <=> last.{START}").selectExpr(
+    customers = steps.groupBy("customer_id").agg(F.max(START).alias("deleted_at"), F.max(version).alias("last"))
+    return customers.selectExpr(
         "customer_id", "deleted_at", "last.tier AS last_tier", "last.city AS last_city", f"last.{START} AS last_start"
     )
 
 
-def _by_sequence(events: DataFrame) -> KeyOrder:
-    return KeyOrder.measure(events, CUSTOMER_FEED.keys, [CUSTOMER_FEED.sequence])
+def _with_max_before(events: DataFrame, name: str, value: Column, tie: str) -> DataFrame:
+    """Add the greatest ``value`` of a customer's earlier events. Exact copies may be merged on the way."""
+    order = KeyOrder.measure(events, CUSTOMER_FEED.keys, [CUSTOMER_FEED.sequence], ties=[tie])
+    return order.with_max_before(events.distinct() if order.has_heap else events, name, value)

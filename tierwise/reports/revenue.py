@@ -12,7 +12,7 @@ from tierwise import retail
 from tierwise.functions.counts import as_bigint, pair_count
 from tierwise.functions.money import from_cents
 from tierwise.operators.changes import DELETED, open_versions
-from tierwise.operators.joins import lookup
+from tierwise.operators.lookup import lookup
 from tierwise.operators.ordered import number_rows
 
 # 2**14 registers give a standard error of 0.8%; quantiles are off by 1/2,500 of the ranks at most.

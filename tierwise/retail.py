@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tierwise.functions.counts import as_bigint, pair_count
 from tierwise.functions.money import from_cents, line_total, to_cents
 from tierwise.operators.changes import END, START, ChangeFeed, open_versions
-from tierwise.operators.joins import as_of
 from tierwise.operators.rules import Policy, Rule, having, passing
+from tierwise.operators.temporal import as_of
 
 ORDERS_SOURCE = "orders_source"
 CUSTOMERS_CDF = "customers_cdf"

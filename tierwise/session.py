@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder that jobs keep their working data in."""
+"""The Spark session, the shared folder that jobs keep their working data in, and helpers on both."""
 
 import tempfile
 from collections.abc import Callable, Mapping
@@ -52,6 +52,12 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table with the files it has now. Spark would go on using the list it first saw."""
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at once, so that one's stages fill the cores that another leaves idle.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierwise.errors import UpdateError
+from tierwise.session import fresh_table
 from tierwise.storage.files import Files
 
 # By default a file stream skips files a week older than the newest one; here nothing is too late.
@@ -56,7 +57,7 @@ class TableSource:
     files_per_portion: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return conform(spark.read.table(self.name), self.schema)
+        return conform(fresh_table(spark, self.name), self.schema)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return conform(file_stream_reader(spark, self.files_per_portion).table(self.name), self.schema)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.errors import UpdateError
-from tierwise.operators.joins import lookup
+from tierwise.operators.lookup import lookup
 from tierwise.storage.namespace import EDITION, Edition, Namespace, column_ddl
 
 # Revisions make reading dearer, but a fold rewrites the table. So it waits until they are sizeable

@@ -13,13 +13,14 @@ import re
 import uuid
 from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierwise.errors import UpdateError
 from tierwise.functions.text import sql_literal
-from tierwise.session import shared_folder
+from tierwise.session import fresh_table, shared_folder
 from tierwise.storage.files import Files
 
 # The partition column of a table that is kept in parts: the number of the edition that wrote a row.
@@ -76,6 +77,9 @@ class Namespace:
     def create(self) -> None:
         """Create the database if it is absent, and register the tables its folder holds."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {sql_literal(self.folder)}")
+        location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if self.files.absolute(location) != self.folder:
+            raise ValueError(f"The database {self.name} already lies at {location}, not at {self.folder}.")
         for table in self.tables():
             self.editions(table)
 
@@ -94,7 +98,7 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         """The table as it is published now. Later publications do not change the frame."""
         self.editions(table)
-        return self.spark.table(self.qualified(table))
+        return fresh_table(self.spark, self.qualified(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Create or replace a table. ``rows`` may be computed from the table itself."""

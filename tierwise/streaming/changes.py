@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from tierwise.operators import changes
 from tierwise.operators.changes import DELETED, START, ChangeFeed
-from tierwise.operators.joins import versions_reaching
 from tierwise.operators.sizing import reusable
+from tierwise.operators.temporal import versions_reaching
 from tierwise.session import cut_lineage
 from tierwise.storage.incremental import MergeTable
 from tierwise.storage.namespace import Namespace

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.joins import lookup
+from tierwise.operators.lookup import lookup
 from tierwise.operators.rules import Policy, Rule, all_hold, having, passing, violating
 from tierwise.session import cut_lineage
 from tierwise.sources.change_messages import parse_messages

@@ -58,10 +58,11 @@ def _progress_folder(table: StreamTable, companions: Sequence[StreamTable]) -> s
     """The checkpoint to run from. The tables of one stream continue together or start over together."""
     if table.last_portion is not None and any(companion.last_portion is None for companion in companions):
         table.start_over()
-    folder = table.progress_folder
-    if not table.namespace.files.exists(f"{folder}/offsets"):
-        if table.holds(0):
-            raise UpdateError("PROGRESS_LOST", f"{folder} is missing, so the stream of {table.name} must start over.")
+    folder, files = table.progress_folder, table.namespace.files
+    # Spark notes under "offsets" which input each portion has, before that portion is written.
+    if table.holds(0) and not files.exists(f"{folder}/offsets/{table.last_portion}"):
+        raise UpdateError("PROGRESS_LOST", f"{folder} is gone or outdated; the stream of {table.name} must start over.")
+    if not files.exists(f"{folder}/offsets"):
         for companion in companions:
             companion.start_over()
     return folder

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tierwise import retail
 from tierwise.operators.changes import DELETED, START
-from tierwise.operators.joins import versions_reaching
 from tierwise.operators.rules import Rule, violations_by
 from tierwise.operators.sizing import reusable
+from tierwise.operators.temporal import versions_reaching
 from tierwise.session import cut_lineage
 from tierwise.storage.incremental import MergeTable, TotalsTable
 from tierwise.storage.namespace import Namespace
