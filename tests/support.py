@@ -20,7 +20,7 @@ AS_IF_HUGE = {
     SMALL_INPUT_BYTES.name: "0",
     MIN_GROUP_ROWS.name: "4",
     MAX_BROADCAST_BYTES.name: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "0",
 }
 
 

@@ -38,12 +38,18 @@ def test_lookup_equals_a_plain_join(facts, dimension, as_if_huge, configure, how
 
 def test_dimension_that_fits_spares_the_facts_a_shuffle(facts, dimension, configure):
     configure(SMALL_INPUT_BYTES.name, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "0")
     plan = plan_of(lookup(facts, dimension, ["key"]))
     assert "BroadcastHashJoin" in plan
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_nothing_is_broadcast_where_broadcasts_are_turned_off(facts, dimension, configure):
+    configure(SMALL_INPUT_BYTES.name, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "Broadcast" not in plan_of(lookup(facts, dimension, ["key"], "left_semi"))
+
+
 def test_few_but_wide_rows_are_not_broadcast(facts, dimension, configure):
     configure(SMALL_INPUT_BYTES.name, "0")
     configure(MAX_BROADCAST_BYTES.name, "100000")

@@ -25,7 +25,7 @@ _IS_STORED, _STORED_END = "__IS_STORED", "__STORED_END"
 
 @dataclass(frozen=True)
 class ChangeFeed:
-    """How to read a feed in which each event holds the whole row.
+    """How to read a feed in which each event holds the whole row, in columns that can be sorted.
 
     Attributes:
         keys: The columns that identify an entity.
@@ -112,7 +112,7 @@ def open_versions(versions: DataFrame) -> DataFrame:
 def revised_steps(stored: DataFrame, events: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The timeline rows that new events add or alter, and no others.
 
-    ``stored`` needs only the rows that the events can reach (see ``joins.versions_reaching``).
+    ``stored`` needs only the rows that the events can reach (see ``temporal.versions_reaching``).
     """
     steps = feed.steps(events)
     old = stored.withColumnRenamed(END, _STORED_END).withColumn(_IS_STORED, F.lit(True))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.sizing import MAX_BROADCAST_BYTES, broadcast_row_bytes, is_small, measured
+from tierwise.operators.sizing import broadcast_limit, broadcast_row_bytes, is_small, measured
 from tierwise.operators.skew import HotKeys, find_hot_keys
 
 _ROWS, _WORD, _BITS = "__ROWS", "__WORD", "__BITS"
@@ -31,7 +31,7 @@ def lookup(
     if is_small(facts):
         return _join(facts, dimension, keys, how, where)
     dimension, size = measured(dimension)
-    max_bytes = MAX_BROADCAST_BYTES.of(facts)
+    max_bytes = broadcast_limit(facts)
     if size <= max_bytes:
         return _join(facts, F.broadcast(dimension), keys, how, where)
 

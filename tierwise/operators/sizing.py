@@ -31,12 +31,20 @@ MAX_BROADCAST_BYTES = Setting("spark.tierwise.maxBroadcastBytes", 64 * 2**20)
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small for skew to matter. Runs no job."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_INPUT_BYTES.of(rows)
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return size < SMALL_INPUT_BYTES.of(rows)
 
 
-def reusable(rows: DataFrame, beside: DataFrame) -> DataFrame:
-    """``rows`` for an operator that reads them several times, unless they and those ``beside`` them are small."""
-    return rows if is_small(beside) and is_small(rows) else cut_lineage(rows)
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for an operator that reads a large input several times and a small one once."""
+    return rows if is_small(rows) else cut_lineage(rows)
+
+
+def broadcast_limit(rows: DataFrame) -> int:
+    """The bytes that may be broadcast; negative in a session that has turned broadcast joins off."""
+    is_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return -1 if is_off else MAX_BROADCAST_BYTES.of(rows)
 
 
 def broadcast_row_bytes(columns: int) -> int:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tierwise.operators.sizing import MIN_GROUP_ROWS, is_small
 
-# A group should fill a quarter of a shuffle partition at most. MAX_GROUPS bounds everything that
-# is brought back from a sample: the number of hot keys, and the number of pieces they are cut in.
+# A key is hot if it would fill a shuffle partition alone, and is then cut into groups a quarter as
+# large. MAX_GROUPS bounds all that is brought back from a sample: the hot keys and their cuts.
 GROUPS_PER_PARTITION = 4
 MAX_GROUPS = 8192
 
@@ -24,7 +24,7 @@ SAMPLE_SEED = 17
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys above ``group_rows`` rows; the largest needs ``pieces`` such groups."""
+    """The hashes of the keys to cut into groups of ``group_rows`` rows; the largest needs ``pieces`` of them."""
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
@@ -63,8 +63,9 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     largest = counts.orderBy(F.desc("count"), "key_hash").limit(groups + 1).collect()
     size_of = {key_hash: count / fraction for key_hash, count in largest}
 
-    group_rows = max(min_group_rows, size_of.pop(None, 0) / groups)
-    hashes = tuple(sorted(key_hash for key_hash, size in size_of.items() if size > group_rows))
+    even_share = size_of.pop(None, 0) / groups
+    hashes = tuple(sorted(key_hash for key_hash, size in size_of.items() if size > even_share * GROUPS_PER_PARTITION))
+    group_rows = max(min_group_rows, even_share)
     return HotKeys(none.keys, hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
 
 

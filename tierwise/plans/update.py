@@ -96,7 +96,7 @@ class Update:
         self._staged[table] = edition
 
     def screen(self, table: str, rows: DataFrame, rules: Sequence[Rule], rejects: str, columns: Sequence[str]) -> None:
-        """Publish as ``rejects`` the violating ones of the rows meant for ``table``; then raise as ``stage`` does."""
+        """Publish the rows that violate a rule of ``table`` as ``rejects``; raise if it is a fail rule."""
 
         def write(judged: DataFrame) -> None:
             self.stage(rejects, violating(judged, rules), columns=columns)

@@ -1,6 +1,7 @@
 """Ready-made runs of the jobs over one folder of Parquet inputs.
 
 Each query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store tables
-do so in a scratch namespace of their own. Where SQL can state a result, a ``*_SQL`` constant beside
-the query does, in DuckDB's dialect, and the tests hold the two against each other.
+do so in a scratch namespace of their own; ``ScratchNamespace.drop_all`` removes it once the result
+has been read. Where SQL can state a result, a ``*_SQL`` constant beside the query does, in DuckDB's
+dialect, and the tests hold the two against each other.
 """

@@ -55,7 +55,7 @@ class HistoryTable(MergeTable):
 
     def _reached_by(self, events: DataFrame) -> DataFrame:
         reached = versions_reaching(self.revisions(), events, self.feed.keys, self.feed.sequence)
-        return reusable(self.in_force(reached), beside=events)
+        return reusable(self.in_force(reached))
 
 
 class CurrentTable(MergeTable):
