@@ -1 +1 @@
-"""Column expressions: money, strictly spelled numbers and SQL literals."""
+"""Column expressions: money, counts of pairs, strictly spelled numbers and SQL literals."""

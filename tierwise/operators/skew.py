@@ -50,14 +50,14 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Scan the key columns once, and name at most ``MAX_GROUPS`` keys that need splitting."""
-    none = HotKeys(tuple(keys))
+    unsplit = HotKeys(tuple(keys))
     if is_small(rows):
-        return none
+        return unsplit
     min_group_rows = MIN_GROUP_ROWS.of(rows)
     groups = min(MAX_GROUPS, GROUPS_PER_PARTITION * _shuffle_partitions(rows))
     fraction = sample_fraction(min_group_rows)
 
-    sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(none.key_hash.alias("key_hash"))
+    sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(unsplit.key_hash.alias("key_hash"))
     # The rollup's total row has a null hash, which no key has.
     counts = sample.rollup("key_hash").count().where(f"count > {min_group_rows * fraction}")
     largest = counts.orderBy(F.desc("count"), "key_hash").limit(groups + 1).collect()
@@ -66,7 +66,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     even_share = size_of.pop(None, 0) / groups
     hashes = tuple(sorted(key_hash for key_hash, size in size_of.items() if size > even_share * GROUPS_PER_PARTITION))
     group_rows = max(min_group_rows, even_share)
-    return HotKeys(none.keys, hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
+    return HotKeys(unsplit.keys, hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
 
 
 def sample_fraction(group_rows: float) -> float:

@@ -29,10 +29,9 @@ def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fa
     instant be spread over tasks.
     """
     carried = [column for column in history.columns if column not in keys]
+    # With its start first, the greatest version is the last one.
     version = F.struct(START, *[column for column in carried if column != START])
-    versions = history.select(
-        *keys, F.col(START).alias(_AT), F.lit(False).alias(_IS_FACT), version.alias(_VERSION)
-    )
+    versions = history.select(*keys, F.col(START).alias(_AT), F.lit(False).alias(_IS_FACT), version.alias(_VERSION))
     placed = facts.withColumns({_AT: F.col(at), _IS_FACT: F.lit(True)})
     merged = placed.unionByName(versions, allowMissingColumns=True)
     order = KeyOrder.measure(merged, keys, [_AT, _IS_FACT, fact_id])

@@ -1 +1 @@
-"""The retail tables, and the jobs that refresh, test and repair them."""
+"""The jobs that load, refresh, test and repair the retail tables."""

@@ -29,8 +29,8 @@ SCHEMAS = {
 }
 
 # A portion is cut into several files, so that several tasks read it and a stray file adds no portion.
-_MIN_FILES_PER_PORTION = 2
-_MAX_ROWS_PER_FILE = 50_000
+_MIN_FILES_PER_PORTION, _MAX_FILES_PER_PORTION = 2, 64
+_ROWS_PER_FILE = 50_000
 
 
 def source(data_dir: str, name: str) -> ParquetSource:
@@ -77,12 +77,13 @@ def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions:
     """
     spark, origin = namespace.spark, source(data_dir, name)
     rows = origin.read(spark)
-    if len(rows.inputFiles()) < portions:
-        origin = replace(origin, path=f"{namespace.folder}/inbox/{name}")
-        rows_per_file = min(_share(rows.count(), _MIN_FILES_PER_PORTION * portions), _MAX_ROWS_PER_FILE)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(origin.path)
-    files_per_portion = _share(len(origin.read(spark).inputFiles()), portions)
-    return replace(origin, files_per_portion=files_per_portion).stream(spark)
+    files = len(rows.inputFiles())
+    if files < portions:
+        origin, row_count = replace(origin, path=f"{namespace.folder}/inbox/{name}"), rows.count()
+        per_portion = min(max(row_count // (portions * _ROWS_PER_FILE), _MIN_FILES_PER_PORTION), _MAX_FILES_PER_PORTION)
+        rows.write.option("maxRecordsPerFile", _share(row_count, portions * per_portion)).parquet(origin.path)
+        files = len(origin.read(spark).inputFiles())
+    return replace(origin, files_per_portion=_share(files, portions)).stream(spark)
 
 
 def stream_so_far(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
