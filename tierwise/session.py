@@ -1,6 +1,7 @@
 """The Spark session, the shared folder that jobs keep their working data in, and helpers on both."""
 
 import tempfile
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -52,6 +53,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, so that each later pass reads only the columns and rows it needs."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/scratch/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges them."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table with the files it has now. Spark would go on using the list it first saw."""
     spark.catalog.refreshTable(name)

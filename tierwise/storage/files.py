@@ -46,12 +46,15 @@ class Files:
             raise OSError(f"Cannot create {path}.")
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, contents: bytes) -> None:
         """Create a new file that readers see complete or not at all."""
         target = self._path(path)
         draft = self._path(target.getParent(), f"_{uuid.uuid4().hex}")
         stream = self._system.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
