@@ -42,17 +42,17 @@ def remove_repeated_spans(docs: DataFrame, k: int = 20, mark_bits: int = 40) ->
     named = rows.where("doc_id IS NOT NULL")
     spans = cut_lineage(_unitig_spans(repeated_walks(named.select("doc_id", "text"), k, mark_bits), k))
 
-    # The other columns are passed along unread, so that this join and the next share one shuffle of the texts.
+    # Both passes over the texts take all columns, so that their joins are alike and share one shuffle.
     located = named.join(_by_document(spans), "doc_id")
     read_back = map_texts(located, _read_spans, "digest binary, doc_id long, start long, words long")
     earliest = read_back.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "words")).alias("span"))
     repeats = spans.where("is_passage").join(earliest.select("span.*"), ["doc_id", "start", "words"], "left_anti")
 
-    cut_out = F.arrow_udf(_cut_out, "text string, n_words long, n_removed long")
-    cut = named.join(_by_document(repeats), "doc_id", "left").select("row", cut_out("text", "spans").alias("cut"))
-    unnamed = rows.where("doc_id IS NULL").select("row", "text", word_count("text"), F.lit(0))
-    result = cut.select("row", "cut.*").union(unnamed)
-    return restored(result.withColumn("row", F.col("row").withField("text", F.col("text"))), "n_words", "n_removed")
+    unnamed = rows.where("doc_id IS NULL").select(
+        "row", "text", word_count("text").alias("n_words"), F.lit(0).cast("long").alias("n_removed")
+    )
+    cut = map_texts(named.join(_by_document(repeats), "doc_id", "left"), _cut_out, unnamed.schema).union(unnamed)
+    return restored(cut.withColumn("row", F.col("row").withField("text", F.col("text"))), "n_words", "n_removed")
 
 
 def _unitig_spans(walks: DataFrame, k: int) -> DataFrame:
@@ -102,15 +102,18 @@ def _read_spans(batches: Batches) -> Batches:
         yield pa.record_batch({"digest": digests, "doc_id": doc_ids, "start": starts, "words": lengths})
 
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_chunk(texts[chunk], spans[chunk]) for chunk in text_chunks(texts)])
-
-
-def _cut_chunk(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    words = Words.of(texts)
-    owners, starts, lengths = _flat_spans(spans)
-    firsts, size = words.bounds[owners] + starts, len(words.starts) + 1
-    is_removed = np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size))[:-1] > 0
-    kept = pc.if_else(texts.is_valid(), words.texts_without(is_removed).view(pa.string()), None)
-    n_removed = np.diff(bounds_of(is_removed)[words.bounds])
-    return pa.StructArray.from_arrays([kept, words.counts, n_removed], ["text", "n_words", "n_removed"])
+def _cut_out(batches: Batches) -> Batches:
+    for batch in batches:
+        words = Words.of(batch["text"])
+        owners, starts, lengths = _flat_spans(batch["spans"])
+        firsts, size = words.bounds[owners] + starts, len(words.starts) + 1
+        open_spans = np.cumsum(np.bincount(firsts, minlength=size) - np.bincount(firsts + lengths, minlength=size))
+        is_removed = open_spans[:-1] > 0
+        yield pa.record_batch(
+            {
+                "row": batch["row"],
+                "text": pc.if_else(batch["text"].is_valid(), words.texts_without(is_removed).view(pa.string()), None),
+                "n_words": words.counts,
+                "n_removed": np.diff(bounds_of(is_removed)[words.bounds]),
+            }
+        )

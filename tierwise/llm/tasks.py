@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tierwise.session import scratch_folder
 from tierwise.storage.files import Files
@@ -42,7 +43,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_texts(
-    rows: DataFrame, task: Callable[[Batches], Batches], schema: str, chunk_bytes: int = CHUNK_BYTES
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType | str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """``mapInArrow`` with batches cut to about ``chunk_bytes`` of ``text``; a longer text stays whole."""
     ship_library(rows.sparkSession)
