@@ -80,8 +80,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     # A set so small that a single further shingle breaks the threshold is linked to its copies only.
     originals = documents.where(f"doc_id = original AND size / (size + 1) >= {forest.threshold!r}D").drop("original")
     nodes = _shared_nodes(sketches.join(originals, "doc_id", "left_semi"), forest)
-    homes = nodes.groupBy("doc_id").agg(F.min("first_in_node").alias("home"))
-    members = _with_cells(cut_lineage(texts.join(homes.join(originals, "doc_id"), "doc_id")), forest)
+    members = _with_cells(cut_lineage(texts.join(_homes(nodes).join(originals, "doc_id"), "doc_id")), forest)
     links = cut_lineage(_verified_links(members, nodes, forest).unionByName(_links_within_cores(members)))
 
     counts = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links"))
@@ -125,6 +124,16 @@ def _shared_nodes(sketches: DataFrame, forest: Forest) -> DataFrame:
     return cut_lineage(leaves.join(nodes.where("leaves > 1").drop("leaves").hint("merge"), "node"))
 
 
+def _homes(nodes: DataFrame) -> DataFrame:
+    """Each original's ``home``: the smallest id within two shared nodes of it.
+
+    Two steps unite even a loose group of near copies, but do not chain strangers into one huge home.
+    """
+    nearest = nodes.groupBy("doc_id").agg(F.min("first_in_node").alias("home"))
+    by_node = cut_lineage(nodes.join(nearest, "doc_id").groupBy("node").agg(F.min("home").alias("home")))
+    return nodes.join(by_node, "node").groupBy("doc_id").agg(F.min("home").alias("home"))
+
+
 def _parts_needed(forest: Forest) -> Column:
     """Into how many parts a group of originals is dealt, so that each fits one side of a tile."""
     return F.ceil(F.greatest(F.count("*") / forest.tile_rows, F.sum("size") / forest.tile_shingles)).alias("parts")
