@@ -7,6 +7,7 @@ the shuffle and split by Spark in the join. The number of steps grows with the l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.frames import join_back
 from tierwise.session import cut_lineage
 
 
@@ -22,12 +23,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the smallest among it and its neighbours."""
     smallest = edges.groupBy("node").agg(F.min("other").alias("smallest")).withColumnRenamed("node", "other")
-    return edges.join(smallest, "other", "left").selectExpr("node", "coalesce(smallest, other) AS other").distinct()
+    joined = join_back(edges, smallest, "other", "left")
+    return joined.selectExpr("node", "coalesce(smallest, other) AS other").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("other").alias("smallest")), "node")
+    joined = join_back(edges, edges.groupBy("node").agg(F.min("other").alias("smallest")), "node")
     return joined.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other").distinct()
 
 

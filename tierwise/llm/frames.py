@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.session import shuffle_partitions
+from tierwise.session import cut_lineage, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -50,6 +50,14 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
     return restored(rivals.withColumn("place", place).where("place = 1")).union(docs.where(~has_id))
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to what was computed per key from them, so that a hot key does not end up in one task.
+
+    Spark splits a hot key only if it shuffles both sides for that very join, hence the stored side.
+    """
+    return rows.join(cut_lineage(per_key).hint("merge"), keys, how)
+
+
 def slice_of(rows: DataFrame, fraction: str) -> Column:
     """Cut an evenly spread column in [0, 1] into enough slices to fill all shuffle partitions."""
     return F.floor(F.col(fraction) * (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm import shingles
 from tierwise.llm.components import component_roots
-from tierwise.llm.frames import carried, one_row_per_document, restored
+from tierwise.llm.frames import carried, join_back, one_row_per_document, restored
 from tierwise.llm.tasks import Batches, binary_array, map_texts
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
@@ -75,7 +75,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     sketches = map_texts(texts, partial(_sketch, forest), "doc_id long, fingerprint binary, size long, labels binary")
     sketches = cut_lineage(sketches)
     firsts = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    documents = cut_lineage(sketches.join(firsts, "fingerprint").select("doc_id", "original", "copies", "size"))
+    documents = cut_lineage(join_back(sketches, firsts, "fingerprint").select("doc_id", "original", "copies", "size"))
 
     # A set so small that a single further shingle breaks the threshold is linked to its copies only.
     originals = documents.where(f"doc_id = original AND size / (size + 1) >= {forest.threshold!r}D").drop("original")
@@ -121,7 +121,7 @@ def _shared_nodes(sketches: DataFrame, forest: Forest) -> DataFrame:
     ]
     leaves = sketches.select("doc_id", F.explode(F.array(*prefixes)).alias("node"))
     nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("first_in_node"), F.count("*").alias("leaves"))
-    return cut_lineage(leaves.join(nodes.where("leaves > 1").drop("leaves").hint("merge"), "node"))
+    return cut_lineage(join_back(leaves, nodes.where("leaves > 1").drop("leaves"), "node"))
 
 
 def _homes(nodes: DataFrame) -> DataFrame:
@@ -130,8 +130,8 @@ def _homes(nodes: DataFrame) -> DataFrame:
     Two steps unite even a loose group of near copies, but do not chain strangers into one huge home.
     """
     nearest = nodes.groupBy("doc_id").agg(F.min("first_in_node").alias("home"))
-    by_node = cut_lineage(nodes.join(nearest, "doc_id").groupBy("node").agg(F.min("home").alias("home")))
-    return nodes.join(by_node, "node").groupBy("doc_id").agg(F.min("home").alias("home"))
+    by_node = nodes.join(nearest, "doc_id").groupBy("node").agg(F.min("home").alias("home"))
+    return join_back(nodes, by_node, "node").groupBy("doc_id").agg(F.min("home").alias("home"))
 
 
 def _parts_needed(forest: Forest) -> Column:
@@ -152,7 +152,7 @@ def _with_cells(members: DataFrame, forest: Forest) -> DataFrame:
         is_core = [shingles.is_within_core(hashes, centre, forest.threshold) for hashes in sets]
         return part.select(["doc_id"]).filter(pa.array(is_core, pa.bool_()))
 
-    crowded = members.join(members.groupBy("home").agg(_parts_needed(forest)).where("parts > 1"), "home")
+    crowded = join_back(members, members.groupBy("home").agg(_parts_needed(forest)).where("parts > 1"), "home")
     crowded = cut_lineage(crowded.select("doc_id", "text", "home", "parts", _part().alias("part")))
     place = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("doc_id")))
     samples = crowded.withColumn("place", place).where(F.col("place") <= _CENTRE_SAMPLE)
@@ -174,7 +174,7 @@ def _verified_links(members: DataFrame, nodes: DataFrame, forest: Forest) -> Dat
     neighbours = touched.join(touched.withColumnRenamed("cell", "other_cell"), "node").drop("node").distinct()
     neighbours = neighbours.where("cell != other_cell OR NOT cell.is_core")
     others = cells.selectExpr("cell AS other_cell", "explode(sequence(0L, parts - 1)) AS other_part")
-    visits = members.join(neighbours.join(others, "other_cell").join(cells, "cell"), "cell")
+    visits = join_back(members, neighbours.join(others, "other_cell").join(cells, "cell"), "cell")
 
     own = F.struct("cell", _part().alias("part"))
     other = F.struct(F.col("other_cell").alias("cell"), F.col("other_part").alias("part"))
@@ -209,4 +209,4 @@ def _first_reached(is_link: np.ndarray) -> np.ndarray:
 def _links_within_cores(members: DataFrame) -> DataFrame:
     core = members.where("cell.is_core").select("cell", "doc_id", "copies")
     totals = core.groupBy("cell").agg(F.sum("copies").alias("documents"), F.min("doc_id").alias("connected_to"))
-    return core.join(totals, "cell").selectExpr("doc_id", "documents - copies AS links", "connected_to")
+    return join_back(core, totals, "cell").selectExpr("doc_id", "documents - copies AS links", "connected_to")

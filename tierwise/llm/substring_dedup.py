@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import carried, one_row_per_document, restored, word_count
+from tierwise.llm.frames import carried, join_back, one_row_per_document, restored, word_count
 from tierwise.llm.kmer_walks import repeated_walks
 from tierwise.llm.tasks import Batches, bounds_of, map_texts
 from tierwise.llm.words import Words
@@ -71,8 +71,7 @@ def _unitig_spans(walks: DataFrame, k: int) -> DataFrame:
 
     junctions = walks.select(*place, F.explode(F.array("joins_at", "leaves_at")).alias("head")).distinct()
     paths = junctions.withColumn("tail", F.lead("head").over(Window.partitionBy(*place).orderBy("head")))
-    # Spark splits the walks along a hot source only if it shuffles both sides for this join, so the paths are stored.
-    passages = walks.join(cut_lineage(paths).hint("merge"), place).where("joins_at <= head AND tail <= leaves_at")
+    passages = join_back(walks, paths, place).where("joins_at <= head AND tail <= leaves_at")
 
     words = f"tail - head + {k - 1} AS words"
     unitigs = passages.selectExpr("source_id AS doc_id", "head AS start", words, "false AS is_passage").distinct()
