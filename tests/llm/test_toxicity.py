@@ -12,9 +12,12 @@ INSULTS = ["grumblewort", "Snarkface!", "soggy biscuit"]
 
 
 def made_up_text(random: Random, is_toxic: bool) -> str:
-    parts = [prose(random, 12, 300), "biscuit", prose(random, 9, 300), "soggy", prose(random, 9, 300)]
-    parts.insert(random.choice([0, 5]), random.choice(INSULTS) if is_toxic else "")
-    return " ".join(parts)
+    words = prose(random, random.choice([0, 3, 10, 30, 30]), 300).split()
+    places = sorted(random.choices(range(len(words) + 1), k=2), reverse=True)
+    for place, word in zip(places, ["soggy", "biscuit"]):
+        words.insert(place, word if random.random() < 0.7 else "")
+    words.insert(random.randrange(len(words) + 1), random.choice(INSULTS) if is_toxic else "")
+    return " ".join(words)
 
 
 def labels(spark, rows):

@@ -14,10 +14,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tierwise.llm.descent import Adam, sigmoid
 from tierwise.llm.tasks import bounds_of, ranges, text_chunks
-from tierwise.llm.words import Words, is_letter_or_digit
+from tierwise.llm.words import Words, is_letter_or_digit, window_hashes
 
 _TABLE_BITS = 20
 _DIMENSIONS = 8
@@ -33,6 +34,12 @@ _WINDOWS_AT_ONCE = 8192
 _STEP_TEXTS = 32
 _EPOCHS, _MIN_STEPS = 3, 300
 _RATE, _TABLE_RATE = 0.02, 0.5
+# Training hides some words each time, so that not only the most telling word of a text is learned.
+_HIDDEN_SHARE = 0.1
+# Among a million table rows, many go with a label by chance. So many standard errors are not believed.
+_DOUBT = 4.0
+# Rarer rows start at zero. With a random vector, a rare word would let the network memorise its text.
+_COMMON_ROW_TEXTS = 100
 
 
 @dataclass(frozen=True)
@@ -56,15 +63,12 @@ class TextCNN:
         model = cls(
             table=np.zeros((_PADDING + 1, _DIMENSIONS), np.float32),
             filters=random.normal(0, 0.1, _WITHIN_WIDTH.shape).astype(np.float32) * _WITHIN_WIDTH,
-            filter_biases=-random.random(len(_FILTER_WIDTHS), np.float32) / 2,
+            filter_biases=np.zeros(len(_FILTER_WIDTHS), np.float32),
             weights=np.zeros(len(_FILTER_WIDTHS), np.float32),
             bias=np.zeros(1, np.float32),
         )
         if 0 < labels.sum() < len(labels):
-            # Max pooling passes gradients to one window per filter. From a random start it would find
-            # the telling words only by chance, so one dimension starts out as their association with label 1.
-            model.table[:, 0] = _association(examples, labels)
-            model.filters[:, 0] += 1
+            model._seed(examples, labels, random)
             model.weights[:] = 1 / len(_FILTER_WIDTHS)
             model.bias[:] = _log_odds(labels.mean())
             model._descend(examples, labels.astype(np.float32), random)
@@ -91,6 +95,26 @@ class TextCNN:
         windows[rows[:count, 0] == _PADDING] = 0
         return windows
 
+    def _seed(self, examples: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
+        """Aim the filters at the words and phrases that go with label 1 (after Li et al. 2017).
+
+        Max pooling passes gradients to one window per filter, so from a random start they would be
+        found only by chance.
+        """
+        texts_with = _texts_with(examples, labels)
+        is_common = texts_with.sum(axis=0) >= _COMMON_ROW_TEXTS
+        self.table[is_common] = random.normal(0, 0.3, (is_common.sum(), _DIMENSIONS))
+        self.table[:, 0] = _association(texts_with, labels)
+        self.filters[_FILTER_WIDTHS == 1, 0] += 2
+        for width in range(2, _SPAN + 1):
+            phrases = _telling_phrases(examples, labels, self.table[:, 0], width)
+            for number, rows in zip(np.flatnonzero(_FILTER_WIDTHS == width), phrases):
+                pattern = random.choice([-0.4, 0.4], (width, _DIMENSIONS)) * (np.arange(_DIMENSIONS) > 0)
+                self.table[rows] += pattern[:, None]
+                self.filters[number, : pattern.size] = pattern.ravel()
+                # Only the whole phrase gets past the bias.
+                self.filter_biases[number] = -rows.shape[1] * np.sum(pattern[1:] ** 2)
+
     def _descend(self, examples: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
         optimisers = [Adam(part) for part in (self.filters, self.filter_biases, self.weights, self.bias)]
         epochs = max(_EPOCHS, _MIN_STEPS * _STEP_TEXTS // len(examples))
@@ -99,6 +123,7 @@ class TextCNN:
             chosen, share_left = order[done : done + _STEP_TEXTS], 1 - done / len(order)
             rows = np.concatenate([examples[text] for text in chosen])
             bounds = bounds_of([len(examples[text]) for text in chosen])
+            rows[random.random(len(rows)) < _HIDDEN_SHARE] = _PADDING
             windows = self._windows(rows)
             responses = self.filters @ windows.T
             peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
@@ -130,16 +155,35 @@ def _table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, bounds
 
 
-def _association(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per table row, by how much its texts are surely more often labelled 1 than all texts (Wilson's bound)."""
-    texts_with = np.zeros((2, _PADDING + 1), np.float32)
+def _texts_with(examples: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """For each label and table row, the number of texts that use the row."""
+    counts = np.zeros((2, _PADDING + 1), np.float32)
     for rows, label in zip(examples, labels):
-        texts_with[label, rows.ravel()] += 1
-    positive, total, z = texts_with[1], texts_with.sum(axis=0), 3.0
-    spread = z * np.sqrt(positive * texts_with[0] / np.maximum(total, 1) + z * z / 4)
-    association = np.maximum((positive + z * z / 2 - spread) / (total + z * z) - labels.mean(), 0)
-    association[_PADDING] = 0
-    return association
+        counts[label, rows.ravel()] += 1
+    counts[:, _PADDING] = 0
+    return counts
+
+
+def _association(texts_with: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per table row, by how much its texts are surely more often labelled 1 than all texts (Wilson's bound)."""
+    (negative, positive), total = texts_with, texts_with.sum(axis=0)
+    spread = _DOUBT * np.sqrt(positive * negative / np.maximum(total, 1) + _DOUBT**2 / 4)
+    return np.maximum((positive + _DOUBT**2 / 2 - spread) / (total + _DOUBT**2) - labels.mean(), 0)
+
+
+def _telling_phrases(
+    examples: Sequence[np.ndarray], labels: np.ndarray, of_words: np.ndarray, width: int
+) -> list[np.ndarray]:
+    """The table rows of the phrases that have twice the association of any of their words, the strongest first."""
+    hashed = [window_hashes(rows[:, 0].astype(np.uint64), width) % _PADDING for rows in examples]
+    of_phrases, best = _association(_texts_with(hashed, labels), labels), {}
+    for text in np.flatnonzero(labels):
+        rows, phrases = examples[text], hashed[text]
+        gains = of_phrases[phrases] - 2 * sliding_window_view(of_words[rows].max(axis=1), width).max(axis=1)
+        gains[rows[width - 1 :, 0] == _PADDING] = 0
+        if gains[start := gains.argmax()] > 0:
+            best[gains[start], phrases[start]] = rows[start : start + width]
+    return [best[key] for key in sorted(best, reverse=True)]
 
 
 def _log_odds(probability: float) -> float:
