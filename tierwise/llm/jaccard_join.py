@@ -2,7 +2,7 @@
 
 1. Documents with the same shingles become one *original* with a number of copies.
 2. In each tree of the forest, an original's label is a string of MinHash digits. The tree is the
-   trie of those labels; sorted, each of its nodes is one run of rows.
+   trie of those labels, kept as their sorted order, in which every node is one run of leaves.
 3. Matching starts at whole labels. Prefixes are shortened, one tree at a time, until a pair at the
    threshold shares a node with the wanted probability. More similar pairs do so more surely.
 4. Originals that share nodes are gathered into *cells*, and cells that share a node are compared
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tierwise.llm import shingles
 from tierwise.llm.components import component_roots
 from tierwise.llm.frames import carried, join_back, one_row_per_document, restored
-from tierwise.llm.tasks import Batches, binary_array, map_texts
+from tierwise.llm.tasks import Batches, binary_array, bytes_and_bounds, map_texts
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
@@ -79,7 +79,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 
     # A set so small that a single further shingle breaks the threshold is linked to its copies only.
     originals = documents.where(f"doc_id = original AND size / (size + 1) >= {forest.threshold!r}D").drop("original")
-    nodes = _shared_nodes(sketches.join(originals, "doc_id", "left_semi"), forest)
+    nodes = _shared_nodes(_sorted_tries(sketches.join(originals, "doc_id", "left_semi"), forest), forest)
     members = _with_cells(cut_lineage(texts.join(_homes(nodes).join(originals, "doc_id"), "doc_id")), forest)
     links = cut_lineage(_verified_links(members, nodes, forest).unionByName(_links_within_cores(members)))
 
@@ -113,13 +113,34 @@ def _sketch(forest: Forest, batches: Batches) -> Batches:
         )
 
 
-def _shared_nodes(sketches: DataFrame, forest: Forest) -> DataFrame:
-    """Rows (node, doc_id, first_in_node) for the trie nodes that hold more than one original."""
-    prefixes = [
-        F.xxhash64(F.lit(tree), F.substring("labels", tree * forest.depth + 1, length))
-        for tree, length in enumerate(forest.prefix_lengths())
-    ]
-    leaves = sketches.select("doc_id", F.explode(F.array(*prefixes)).alias("node"))
+def _sorted_tries(sketches: DataFrame, forest: Forest) -> DataFrame:
+    """The leaves (tree, label, doc_id) in order, each with the longest prefix that it ``matches`` with another.
+
+    Ranges of the order, not nodes, go to the tasks, so even a node with most of the leaves is split.
+    """
+    trees = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree")
+    label = F.expr(f"substring(labels, tree * {forest.depth} + 1, {forest.depth}) AS label")
+    leaves = sketches.select("*", trees).select("tree", label, "doc_id")
+    # As one short string, tree and label are mostly sorted by the eight bytes that Spark compares first.
+    order = F.concat(F.unhex(F.lpad(F.hex("tree"), 4, "0")), "label"), "doc_id"
+    leaves = leaves.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = "tree int, label binary, doc_id long, matches long"
+    return leaves.mapInArrow(partial(_match_neighbours, forest.depth), schema)
+
+
+def _match_neighbours(depth: int, batches: Batches) -> Batches:
+    """A leaf matches no other for longer than one of its neighbours. An unseen neighbour may match it wholly."""
+    for batch in batches:
+        trees, digits = batch["tree"].to_numpy(), bytes_and_bounds(batch["label"])[0].reshape(-1, depth)
+        shared = np.logical_and.accumulate(digits[1:] == digits[:-1], axis=1).sum(axis=1) * (trees[1:] == trees[:-1])
+        yield batch.append_column("matches", pa.array(np.maximum(np.append(depth, shared), np.append(shared, depth))))
+
+
+def _shared_nodes(tries: DataFrame, forest: Forest) -> DataFrame:
+    """Rows (node, doc_id, first_in_node) for the nodes, at the shortened prefixes, that hold several originals."""
+    length = F.get(F.lit(forest.prefix_lengths()), "tree")
+    node = F.xxhash64("tree", F.substring("label", F.lit(1), length)).alias("node")
+    leaves = cut_lineage(tries.where(F.col("matches") >= length).select(node, "doc_id"))
     nodes = leaves.groupBy("node").agg(F.min("doc_id").alias("first_in_node"), F.count("*").alias("leaves"))
     return cut_lineage(join_back(leaves, nodes.where("leaves > 1").drop("leaves"), "node"))
 
