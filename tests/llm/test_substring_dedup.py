@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import assert_rows, plan_of
+from tierwise.llm import kmer_walks
 from tierwise.llm.substring_dedup import remove_repeated_spans
 
 
@@ -24,8 +25,9 @@ def assert_matches_brute_force(spark, texts: dict[int, str], k: int, **options)
         assert row.n_removed or row.text == texts[row.doc_id]
 
 
-@pytest.mark.parametrize("k", [1, 4, 9])
-def test_a_graph_that_branches_everywhere(spark, k):
+@pytest.mark.parametrize("k, max_fan_out", [(1, 100), (4, 100), (9, 100), (4, 2), (9, 3)])
+def test_a_graph_that_branches_everywhere(spark, monkeypatch, k, max_fan_out):
+    monkeypatch.setattr(kmer_walks, "MAX_FAN_OUT", max_fan_out)
     random = Random(k)
     texts = {doc_id: prose(random, random.randrange(60), 3) for doc_id in random.sample(range(-(2**61), 2**61), 120)}
     assert_matches_brute_force(spark, texts, k)

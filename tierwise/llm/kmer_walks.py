@@ -4,7 +4,7 @@ Every k-mer, a window of k words, is an edge from its first k - 1 words to its l
 named by the coordinates (document, word position) of an earlier occurrence, its *source*. A *walk*
 is a run of edges that follow each other both in the document and at their source.
 
-There is an edge per word, so edges travel in compressed bundles of about seven bytes each instead
+There is an edge per word, so edges travel in compressed bundles of a few bytes each instead
 of as rows. A chunk of texts first settles its own repeats and sends each k-mer once. However often
 a passage occurs, the task that receives it therefore gets it once per chunk.
 """
@@ -14,16 +14,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.bundles import BUNDLES, Router, received
 from tierwise.llm.tasks import Batches, changes, equal_runs, map_texts, ranges
 from tierwise.llm.words import Words, scrambled, window_hashes
 from tierwise.session import shuffle_partitions
 
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_BUNDLES = "bucket long, edges binary, walks binary"
+_TEXT_BYTES_PER_BUCKET = 4 * 2**20
+# With more buckets than this, which takes 64 GiB of text, the bundles make a second hop.
+MAX_FAN_OUT = 2**14
+
+_WALK = ["doc_id", "start", "source_id", "source_start", "edges"]
 
 
 def repeated_walks(texts: DataFrame, k: int, mark_bits: int) -> DataFrame:
@@ -34,40 +37,41 @@ def repeated_walks(texts: DataFrame, k: int, mark_bits: int) -> DataFrame:
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    router = Router.for_at_least(buckets, MAX_FAN_OUT)
 
     def match_bucket(bundles: pa.Table) -> pa.Table:
-        marks, doc_ids, starts = _unbundled(bundles["edges"], 3)
-        walks = np.hstack([_repeats(marks, doc_ids, starts)[1], _unbundled(bundles["walks"], 5)])
-        bundle_of = _bundled(walks, scrambled(walks[0].view(np.uint64)) % buckets)
-        columns = [pa.array(bundle_of, pa.int64()), pa.array(bundle_of.values(), pa.binary())]
-        return pa.table(columns, ["bucket", "walks"])
+        walks = np.hstack([_repeats(*received(bundles, 3))[1], received(bundles, len(_WALK))])
+        return router.send(walks, _document_hashes(walks), bundles["place"][0].as_py())
 
     def glue_bucket(bundles: pa.Table) -> pa.Table:
-        walks = _glued(_unbundled(bundles["walks"], 5))
-        return pa.table(list(walks), ["doc_id", "start", "source_id", "source_start", "edges"])
+        return pa.table(list(_glued(received(bundles, len(_WALK)))), _WALK)
 
-    by_kmer = map_texts(texts, partial(_bundle_edges, k, mark_bits, buckets), _BUNDLES)
-    by_document = by_kmer.groupBy("bucket").applyInArrow(match_bucket, "bucket long, walks binary")
-    return by_document.groupBy("bucket").applyInArrow(
-        glue_bucket, "doc_id long, start long, source_id long, source_start long, edges long"
-    )
+    by_kmer = router.deliver(map_texts(texts, partial(_send_edges, k, mark_bits, router), BUNDLES))
+    by_document = router.deliver(by_kmer.applyInArrow(match_bucket, BUNDLES))
+    return by_document.applyInArrow(glue_bucket, ", ".join(f"{name} long" for name in _WALK))
 
 
-def _bundle_edges(k: int, mark_bits: int, buckets: int, batches: Batches) -> Batches:
+def _send_edges(k: int, mark_bits: int, router: Router, batches: Batches) -> Batches:
     for batch in batches:
-        words = Words.of(batch["text"])
-        counts = np.maximum(words.counts - k + 1, 0)
-        kmers = window_hashes(words.hashes(), k)[ranges(words.bounds[:-1], counts)]
-        doc_ids, starts = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(np.zeros_like(counts), counts)
+        kmers, doc_ids, starts = _edges(batch, k)
         repeats, walks = _repeats(kmers, doc_ids, starts)
         kmers, doc_ids, starts = (np.delete(column, repeats) for column in (kmers, doc_ids, starts))
-        marks = (kmers >> 64 - mark_bits).view(np.int64)
-        edges_of = _bundled(np.stack([marks, doc_ids, starts]), kmers % buckets)
-        walks = _glued(walks)
-        walks_of = _bundled(walks, scrambled(walks[0].view(np.uint64)) % buckets)
-        used = sorted({*edges_of, *walks_of})
-        columns = [pa.array(map(bundle_of.get, used), pa.binary()) for bundle_of in (edges_of, walks_of)]
-        yield pa.record_batch([pa.array(used, pa.int64()), *columns], ["bucket", "edges", "walks"])
+        marks, walks = (kmers >> 64 - mark_bits).view(np.int64), _glued(walks)
+        sender = int(scrambled(batch["doc_id"].to_numpy().view(np.uint64))[0])
+        yield from router.send(np.stack([marks, doc_ids, starts]), kmers, sender).to_batches()
+        yield from router.send(walks, _document_hashes(walks), sender).to_batches()
+
+
+def _edges(batch: pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the coordinates of every k-mer."""
+    words = Words.of(batch["text"])
+    counts = np.maximum(words.counts - k + 1, 0)
+    kmers = window_hashes(words.hashes(), k)[ranges(words.bounds[:-1], counts)]
+    return kmers, np.repeat(batch["doc_id"].to_numpy(), counts), ranges(np.zeros_like(counts), counts)
+
+
+def _document_hashes(walks: np.ndarray) -> np.ndarray:
+    return scrambled(walks[0].view(np.uint64))
 
 
 def _repeats(kmers: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,19 +93,3 @@ def _glued(walks: np.ndarray) -> np.ndarray:
     edges_before = np.cumsum(edges) - edges
     heads = np.flatnonzero(changes(doc_ids, source_ids, starts - edges_before, source_starts - edges_before))
     return np.vstack([walks[:4, heads], np.add.reduceat(edges, heads)])
-
-
-def _bundled(columns: np.ndarray, buckets: np.ndarray) -> dict[int, bytes]:
-    """The entries of some int64 columns by bucket. Bytes of like significance lie together and compress well."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets, compressor = buckets[order], zstandard.ZstdCompressor(level=1)
-    planes = columns.take(order, axis=1).view(np.uint8).reshape(len(columns), len(order), 8).transpose(0, 2, 1).copy()
-    return {int(buckets[run.start]): compressor.compress(planes[..., run].copy()) for run in equal_runs(buckets)}
-
-
-def _unbundled(bundles: pa.ChunkedArray, columns: int) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    planes = [np.empty((columns, 8, 0), np.uint8)]
-    for bundle in bundles.drop_null().to_pylist():
-        planes.append(np.frombuffer(decompressor.decompress(bundle), np.uint8).reshape(columns, 8, -1))
-    return np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
