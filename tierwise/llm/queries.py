@@ -16,7 +16,8 @@ from tierwise.llm.neighbours import nearest_neighbours
 from tierwise.llm.recipe import fold, read
 from tierwise.llm.sharding import assign_shards
 from tierwise.llm.substring_dedup import remove_repeated_spans
-from tierwise.llm.token_records import read_records, write_records
+from tierwise.llm.tasks import Batches
+from tierwise.llm.token_records import map_records, write_records
 from tierwise.llm.tokens import Encoding, ids_crc32, vocabulary_file
 from tierwise.llm.top_k import exact_top_k, quantised
 from tierwise.session import cut_lineage, scratch_folder
@@ -89,7 +90,12 @@ def token_record_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "token_records")
     encoding = Encoding(vocabulary_file("word_bpe_49k.json"), recipe.END_ID)
     write_records(read(spark, data_dir, "documents"), folder, encoding)
-    return read_records(spark, folder).withColumn("ids_crc32", ids_crc32("ids", "n_tokens")).drop("ids")
+    return map_records(spark, folder, _digest_ids, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def _digest_ids(records: Batches) -> Batches:
+    for batch in records:
+        yield batch.append_column("ids_crc32", ids_crc32(batch["ids"], batch["n_tokens"])).drop_columns("ids")
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

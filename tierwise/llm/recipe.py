@@ -44,5 +44,5 @@ def source_weights(docs: DataFrame) -> DataFrame:
 def packed(docs: DataFrame) -> DataFrame:
     """The pieces of the training sequences, each with its ids and their checksum."""
     pieces = pack_documents(docs, Encoding(vocabulary_file("byte_bpe_50k.json"), END_ID), SEQUENCE_TOKENS)
-    checksum = ids_crc32("ids", "length").alias("ids_crc32")
+    checksum = F.arrow_udf(ids_crc32, "long")("ids", "length").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

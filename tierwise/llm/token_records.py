@@ -16,7 +16,7 @@ appear in the manifest. A lost executor therefore leaves nothing that a reader w
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 from urllib.parse import quote
@@ -66,6 +66,13 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     With a ``shuffle_seed``, the files, and by their index the records of each, are read in random
     order. Every checksum is verified, and damage fails the job with ``CorruptRecord``.
     """
+    return map_records(spark, folder, iter, "doc_id long, start long, n_tokens long, ids binary", shuffle_seed)
+
+
+def map_records(
+    spark: SparkSession, folder: str, task: Callable[[Batches], Batches], schema: str, shuffle_seed: int | None = None
+) -> DataFrame:
+    """Like ``read_records(...).mapInArrow(task, schema)``, but in the worker that reads, which spares a second one."""
     ship_library(spark)
     folder = Files(spark, folder).absolute(folder)
     parts = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
@@ -73,9 +80,7 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     parts = with_total_before(parts, "start", F.col("tokens"), [], ["slice"], ["part"])
     order = F.col("part") if shuffle_seed is None else draw(shuffle_seed, "part")
     parts = parts.repartitionByRange(shuffle_partitions(spark), order).sortWithinPartitions(order)
-    return parts.mapInArrow(
-        partial(_read_parts, folder, shuffle_seed), "doc_id long, start long, n_tokens long, ids binary"
-    )
+    return parts.mapInArrow(lambda batches: task(_read_parts(folder, shuffle_seed, batches)), schema)
 
 
 def _masked_checksum(data: bytes) -> bytes:

@@ -14,8 +14,6 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierwise.llm.tasks import binary_array, bounds_of, bytes_and_bounds
@@ -47,16 +45,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def ids_crc32(ids: str, count: str) -> Column:
-    """The unsigned CRC-32 of ``count`` packed ids, taken as 32-bit numbers whatever their stored width."""
-
-    @F.arrow_udf("long")
-    def checksum(packed: pa.Array, counts: pa.Array) -> pa.Array:
-        data, bounds = bytes_and_bounds(packed)
-        rows = map(unpacked, np.split(data, bounds[1:-1]), counts.to_pylist())
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
-
-    return checksum(ids, count)
+def ids_crc32(packed: pa.Array, counts: pa.Array) -> pa.Array:
+    """The unsigned CRC-32 of each row's packed ids, taken as 32-bit numbers whatever their stored width."""
+    data, bounds = bytes_and_bounds(packed)
+    rows = map(unpacked, np.split(data, bounds[1:-1]), counts.to_pylist())
+    return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
 
 
 def unpacked(ids: bytes | np.ndarray, count: int) -> np.ndarray:
