@@ -1,3 +1,4 @@
+import math
 from random import Random
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows
 from tierwise.llm.text_cnn import TextCNN
-from tierwise.llm.toxicity import calibrated_thresholds, train_toxicity_model
+from tierwise.llm.toxicity import calibrated_line, calibrated_thresholds, train_toxicity_model
 
 # Insults made up for the test. The last one is harmless unless its words meet in this order.
 INSULTS = ["grumblewort", "Snarkface!", "soggy biscuit"]
@@ -53,6 +54,12 @@ def test_a_score_depends_on_its_own_text_alone(spark, model, any_size):
     assert_rows(model.accepted(docs), docs.where("NOT text <=> 'grumblewort'"))
 
 
+def test_calibration_gives_scores_the_rate_of_their_labels(spark):
+    rows = [(0.0, 0), (0.0, 1)] * 1000 + [(-1.0, 0)] * 1800 + [(-1.0, 1)] * 200
+    line = calibrated_line(spark.createDataFrame(rows, "log_odds double, toxic int"))
+    assert line == pytest.approx((math.log(9), 0), abs=0.02)
+
+
 def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
     rows = [("loud", 0.7, 0), ("loud", 0.9, 1), (None, 0.1, 0), (None, 0.3, 1), ("plain", 0.0, 0), ("plain", 1.0, 1)]
     scored = spark.createDataFrame(rows * 20 + [("rare", 0.05, 1)], "lang string, score double, toxic int")

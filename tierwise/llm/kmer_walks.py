@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.bundles import BUNDLES, Router, received
-from tierwise.llm.tasks import Batches, changes, equal_runs, map_texts, ranges
+from tierwise.llm.tasks import Batches, changes, map_texts, ranges
 from tierwise.llm.words import Words, scrambled, window_hashes
 from tierwise.session import shuffle_partitions
 

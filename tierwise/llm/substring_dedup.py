@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import carried, join_back, one_row_per_document, restored, word_count
+from tierwise.llm.frames import join_back, one_row_per_document, restored, word_count
 from tierwise.llm.kmer_walks import repeated_walks
 from tierwise.llm.tasks import Batches, bounds_of, map_texts
 from tierwise.llm.words import Words

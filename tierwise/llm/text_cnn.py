@@ -7,7 +7,7 @@ those. A text is thus judged by its worst passages, however long it is.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
@@ -21,9 +21,11 @@ from tierwise.llm.tasks import bounds_of, ranges, text_chunks
 from tierwise.llm.words import Words, is_letter_or_digit, window_hashes
 
 _TABLE_BITS = 20
-_DIMENSIONS = 8
+_DIMENSIONS = 12
+# So many dimensions start out from the labels, each with a filter of width 1. The others start at random.
+_SEEDED = 8
 _STEM_BYTES = 6
-_FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
+_FILTER_WIDTHS = np.repeat([1, 2, 3], _SEEDED)
 _SPAN = int(_FILTER_WIDTHS.max())
 # All filters are stored at the greatest width; this keeps the narrower ones zero beyond their own.
 _WITHIN_WIDTH = (np.arange(_SPAN * _DIMENSIONS) < _FILTER_WIDTHS[:, None] * _DIMENSIONS).astype(np.float32)
@@ -35,9 +37,9 @@ _STEP_TEXTS = 32
 _EPOCHS, _MIN_STEPS = 3, 300
 _RATE, _TABLE_RATE = 0.02, 0.5
 # Training hides some words each time, so that not only the most telling word of a text is learned.
-_HIDDEN_SHARE = 0.1
+_HIDDEN_SHARE = 0.2
 # Among a million table rows, many go with a label by chance. So many standard errors are not believed.
-_DOUBT = 4.0
+_DOUBT = 3.5
 # Rarer rows start at zero. With a random vector, a rare word would let the network memorise its text.
 _COMMON_ROW_TEXTS = 100
 
@@ -74,10 +76,10 @@ class TextCNN:
             model._descend(examples, labels.astype(np.float32), random)
             model.bias[:] -= _log_odds(labels.mean())
         model.bias[:] += _log_odds(prior)
-        return model
+        return replace(model, table=model.table.astype(np.float16))
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """How likely each whole text has label 1."""
+    def log_odds(self, texts: pa.Array) -> np.ndarray:
+        """For each whole text, those of label 1."""
         rows, bounds = _table_rows(texts)
         strongest = np.full((len(texts), len(self.filters)), -np.inf)
         for start in range(0, len(rows) - _SPAN + 1, _WINDOWS_AT_ONCE):
@@ -85,11 +87,11 @@ class TextCNN:
             first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right") - 1
             pooled = np.maximum.reduceat(responses, np.maximum(bounds[first : last + 1] - start, 0), axis=1)
             np.maximum(strongest[first : last + 1], pooled.T, out=strongest[first : last + 1])
-        return sigmoid(np.maximum(strongest + self.filter_biases, 0) @ self.weights + self.bias)
+        return np.maximum(strongest + self.filter_biases, 0) @ self.weights + self.bias
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """The vectors of ``_SPAN`` words side by side, from each position; zero from the padding."""
-        vectors = sum(self.table.take(column, axis=0) for column in rows.T)
+        vectors = sum(self.table.take(column, axis=0).astype(np.float32, copy=False) for column in rows.T)
         count = len(rows) - _SPAN + 1
         windows = np.concatenate([vectors[offset : offset + count] for offset in range(_SPAN)], axis=1)
         windows[rows[:count, 0] == _PADDING] = 0
@@ -103,13 +105,16 @@ class TextCNN:
         """
         texts_with = _texts_with(examples, labels)
         is_common = texts_with.sum(axis=0) >= _COMMON_ROW_TEXTS
-        self.table[is_common] = random.normal(0, 0.3, (is_common.sum(), _DIMENSIONS))
+        self.table[is_common, _SEEDED:] = random.normal(0, 0.3, (is_common.sum(), _DIMENSIONS - _SEEDED))
         self.table[:, 0] = _association(texts_with, labels)
-        self.filters[_FILTER_WIDTHS == 1, 0] += 2
+        # One maximum cannot tell one telling word from many. Dealt over several dimensions, they can be counted.
+        telling = np.flatnonzero(self.table[:, 0])
+        self.table[telling, 1 + telling % (_SEEDED - 1)] = np.tanh(5 * self.table[telling, 0])
+        self.filters[:_SEEDED] = self.filters[:_SEEDED] / 5 + 2 * np.eye(_SEEDED, self.filters.shape[1])
         for width in range(2, _SPAN + 1):
             phrases = _telling_phrases(examples, labels, self.table[:, 0], width)
             for number, rows in zip(np.flatnonzero(_FILTER_WIDTHS == width), phrases):
-                pattern = random.choice([-0.4, 0.4], (width, _DIMENSIONS)) * (np.arange(_DIMENSIONS) > 0)
+                pattern = random.choice([-0.5, 0.5], (width, _DIMENSIONS)) * (np.arange(_DIMENSIONS) >= _SEEDED)
                 self.table[rows] += pattern[:, None]
                 self.filters[number, : pattern.size] = pattern.ravel()
                 # Only the whole phrase gets past the bias.

@@ -1,7 +1,7 @@
 """Find toxic documents with a convolutional classifier and a threshold for each language.
 
 The classifier is fitted on a bounded sample of labelled texts. One in ``_CALIBRATION_FOLDS`` of the
-labelled texts is kept from it, and all of those decide the thresholds.
+labelled texts is kept from it, and all of those calibrate its scores and decide the thresholds.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.llm.descent import sigmoid
 from tierwise.llm.frames import carried, restored
 from tierwise.llm.tasks import ship_library, text_chunks
 from tierwise.llm.text_cnn import TextCNN
@@ -23,6 +24,7 @@ from tierwise.sources.tables import literal_rows
 DEFAULT_THRESHOLD = 0.5
 
 _CALIBRATION_FOLDS = 8
+_MAX_LOG_ODDS, _CALIBRATION_STEPS = 20, 2000
 _THRESHOLD_STEPS = 100
 # To move a threshold from the default to 0 or 1, it has to save so many errors; a few labels cannot.
 _ERRORS_PER_FULL_MOVE = 4
@@ -30,9 +32,10 @@ _ERRORS_PER_FULL_MOVE = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast classifier, whose size is fixed, and the rows (lang, threshold)."""
+    """The broadcast classifier, of fixed size; the line that corrects its log odds; and rows (lang, threshold)."""
 
     classifier: Broadcast
+    correction: tuple[float, float]
     thresholds: DataFrame
 
     def judge(self, docs: DataFrame) -> DataFrame:
@@ -41,7 +44,7 @@ class ToxicityModel:
         Every row is judged on its own, and an empty text like any other. Null is a language; one
         without labels has the default threshold.
         """
-        rows = carried(docs, language=_language(), score=_score(self.classifier))
+        rows = carried(docs, language=_language(), score=_score(_log_odds(self.classifier), self.correction))
         rows = lookup(rows, self.thresholds.select(_language().alias("language"), "threshold"), ["language"])
         rows = rows.fillna({"threshold": DEFAULT_THRESHOLD})
         return restored(rows.withColumn("rejected", F.expr("score >= threshold")), "score", "threshold", "rejected")
@@ -77,7 +80,26 @@ def train_toxicity_model(
 
     shared = spark.sparkContext.broadcast(classifier)
     kept_back = lookup(texts.where(is_kept_back), labels, ["doc_id"], "inner")
-    return ToxicityModel(shared, cut_lineage(calibrated_thresholds(kept_back.withColumn("score", _score(shared)))))
+    kept_back = cut_lineage(kept_back.select("lang", "toxic", _log_odds(shared).alias("log_odds")))
+    correction = calibrated_line(kept_back)
+    thresholds = calibrated_thresholds(kept_back.withColumn("score", _score(F.col("log_odds"), correction)))
+    return ToxicityModel(shared, correction, cut_lineage(thresholds))
+
+
+def calibrated_line(scored: DataFrame) -> tuple[float, float]:
+    """The slope and intercept under which ``log_odds`` fit the ``toxic`` labels best (Platt 1999).
+
+    A classifier is less sure of new texts than of those it has learned. The line is fitted to a
+    bounded histogram and drawn towards the identity, so that a few labels move it little.
+    """
+    rounded = F.round(F.greatest(F.least("log_odds", F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS)), 1)
+    log_odds, labels, counts = np.array(scored.groupBy(rounded, "toxic").count().collect()).reshape(-1, 3).T
+    inputs, identity = np.stack([log_odds, np.ones_like(log_odds)]), np.array([1.0, 0.0])
+    # Steps by a bound on the curvature are slower than Newton's, but cannot overshoot.
+    line, step = identity.copy(), np.linalg.inv(inputs * counts @ inputs.T / 4 + np.eye(2))
+    for _ in range(_CALIBRATION_STEPS):
+        line -= step @ (inputs @ (counts * (sigmoid(line @ inputs) - labels)) + line - identity)
+    return tuple((line if line[0] > 0 else identity).tolist())
 
 
 def calibrated_thresholds(scored: DataFrame) -> DataFrame:
@@ -108,10 +130,15 @@ def _sampled_texts(texts: DataFrame, offered: DataFrame, max_texts: int, max_byt
     return found.select("digest", _readable_text().alias("text"), "toxic").distinct().toArrow().sort_by("digest")
 
 
-def _score(classifier: Broadcast) -> Column:
+def _score(log_odds: Column, correction: tuple[float, float]) -> Column:
+    slope, intercept = correction
+    return 1 / (1 + F.exp(-(slope * log_odds + intercept)))
+
+
+def _log_odds(classifier: Broadcast) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        scores = [classifier.value.probabilities(texts[chunk]) for chunk in text_chunks(texts)]
+        scores = [classifier.value.log_odds(texts[chunk]) for chunk in text_chunks(texts)]
         return pa.array(np.concatenate([[], *scores]))
 
     return toxicity(_readable_text())
