@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests.support import assert_rows, orders_frame
 from tierwise import retail
@@ -62,8 +61,7 @@ def test_equal_buyers_share_one_segment(spark):
     assert_rows(segment_buyers(clean, 5).select("segment").distinct(), [(0,)])
 
 
-@pytest.mark.parametrize("max_local_transitions", [100, 0], ids=["in memory", "with joins"])
-def test_projection_follows_the_observed_moves(spark, max_local_transitions):
+def test_projection_follows_the_observed_moves(spark):
     """Half of the moves from 'Basic' lead to the null tier, which nobody leaves. A delete breaks a move."""
     versions = [
         ("a", "Basic", None, 1, 2),
@@ -74,5 +72,5 @@ def test_projection_follows_the_observed_moves(spark, max_local_transitions):
         ("c", "Gone", None, 3, 4),
     ]
     columns = "customer_id string, tier string, city string, __START_AT bigint, __END_AT bigint"
-    shares = project_tier_shares(literal_rows(spark, versions, columns), 2, max_local_transitions)
+    shares = project_tier_shares(literal_rows(spark, versions, columns), 2)
     assert_rows(shares, [("Basic", 0.5, 0.125), (None, 0.5, 0.875), ("Gone", 0.0, 0.0)])

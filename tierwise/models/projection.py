@@ -1,32 +1,20 @@
 """Project the mix of tiers with a Markov chain fitted to the customer history."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.changes import END
 from tierwise.reports.history import moves
 from tierwise.session import cut_lineage
-from tierwise.sources.tables import literal_rows
 
-# Tiers are normally a handful, and their chain is stepped through in memory. One with more
-# transitions than this stays distributed.
-MAX_LOCAL_TRANSITIONS = 100_000
 
-
-def project_tier_shares(
-    history: DataFrame, steps: int, max_local_transitions: int = MAX_LOCAL_TRANSITIONS
-) -> DataFrame:
+def project_tier_shares(history: DataFrame, steps: int) -> DataFrame:
     """Each tier's ``current_share`` of the open versions, and its ``projected_share`` after more changes.
 
     In one step a tier hands its share to other tiers in proportion to the moves seen in ``history``.
     A tier that nobody has moved on from keeps its share.
     """
-    chain = cut_lineage(_transitions(history))
-    if chain.count() <= max_local_transitions:
-        projected = _step_in_memory(chain, steps)
-    else:
-        projected = _step_with_joins(chain, steps)
+    projected = _stepped(cut_lineage(_transitions(history)), steps)
     everyone = projected.agg(F.sum("holders")).scalar()
     return projected.select(
         "tier",
@@ -37,7 +25,7 @@ def project_tier_shares(
 
 def _transitions(history: DataFrame) -> DataFrame:
     """``probability`` per pair of tiers. Each tier has a row to itself, which also has its ``holders``."""
-    seen = moves(history).selectExpr("from_tier", "to_tier", "1 AS moves", "0 AS holders")
+    seen = moves(history, "tier").selectExpr("from_tier", "to_tier", "1 AS moves", "0 AS holders")
     held = history.selectExpr("tier AS from_tier", "tier AS to_tier", "0 AS moves", f"int({END} IS NULL) AS holders")
     pairs = seen.unionByName(held).groupBy("from_tier", "to_tier").agg(
         F.sum("moves").alias("moves"), F.sum("holders").alias("holders")
@@ -50,22 +38,7 @@ def _transitions(history: DataFrame) -> DataFrame:
     )
 
 
-def _step_in_memory(chain: DataFrame, steps: int) -> DataFrame:
-    pairs = sorted(chain.collect(), key=repr)
-    holders = {pair.from_tier: pair.holders for pair in pairs if pair.from_tier == pair.to_tier}
-    index_of = {tier: index for index, tier in enumerate(holders)}
-    origins = np.array([index_of[pair.from_tier] for pair in pairs], dtype=int)
-    targets = np.array([index_of[pair.to_tier] for pair in pairs], dtype=int)
-    probabilities = np.array([pair.probability for pair in pairs])
-
-    projected = np.array(list(holders.values()), dtype=float)
-    for _ in range(steps):
-        projected = np.bincount(targets, projected[origins] * probabilities, len(holders))
-    rows = zip(holders, holders.values(), projected.tolist())
-    return literal_rows(chain.sparkSession, rows, "tier string, holders bigint, projected double")
-
-
-def _step_with_joins(chain: DataFrame, steps: int) -> DataFrame:
+def _stepped(chain: DataFrame, steps: int) -> DataFrame:
     tiers = chain.groupBy(F.col("to_tier").alias("tier")).agg(F.sum("holders").alias("holders"))
     tiers = tiers.withColumn("projected", F.col("holders").cast("double"))
     for _ in range(steps):

@@ -14,7 +14,7 @@ SEGMENTS = 5
 
 def tier_share_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of tiers now, and twelve changes ahead if customers keep moving as they have."""
-    return project_tier_shares(customer_history(spark, data_dir), CHANGES_AHEAD)
+    return project_tier_shares(customer_history(spark, data_dir, without=["city"]), CHANGES_AHEAD)
 
 
 TIER_SHARE_PROJECTION_SQL = f"""

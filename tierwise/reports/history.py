@@ -47,16 +47,16 @@ def stale_tiers(history: DataFrame) -> DataFrame:
     return tiers.withColumn("is_stale", F.expr("customers_now = 0 AND tier IS NOT NULL"))
 
 
-def moves(history: DataFrame) -> DataFrame:
+def moves(history: DataFrame, *tracked: str) -> DataFrame:
     """Each version with the one that starts where it ends. The join key is unique, so it has no skew."""
-    ending = history.selectExpr("customer_id", f"{END} AS moved_at", "tier AS from_tier", "city AS from_city")
-    starting = history.selectExpr("customer_id", f"{START} AS moved_at", "tier AS to_tier", "city AS to_city")
+    ending = history.selectExpr("customer_id", f"{END} AS moved_at", *[f"{name} AS from_{name}" for name in tracked])
+    starting = history.selectExpr("customer_id", f"{START} AS moved_at", *[f"{name} AS to_{name}" for name in tracked])
     return ending.join(starting, ["customer_id", "moved_at"])
 
 
 def tier_transitions(history: DataFrame) -> DataFrame:
     """Per pair of tiers: the moves, the customers who made them, and those that changed city as well."""
-    per_customer = moves(history).groupBy("from_tier", "to_tier", "customer_id").agg(
+    per_customer = moves(history, "tier", "city").groupBy("from_tier", "to_tier", "customer_id").agg(
         F.count("*").alias("transitions"), F.expr("count_if(NOT from_city <=> to_city) AS city_moves")
     )
     return per_customer.groupBy("from_tier", "to_tier").agg(
