@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, largest_partition_share, plan_of
 from tierwise.operators.ordered import KeyOrder, number_rows
-from tierwise.operators.sizing import MIN_GROUP_ROWS, SMALL_INPUT_BYTES
+from tierwise.operators.sizing import MAX_GROUP_ROWS, MIN_GROUP_ROWS, SMALL_INPUT_BYTES
 from tierwise.operators.skew import HotKeys, find_hot_keys
 from tierwise.sources.tables import literal_rows
 
@@ -83,6 +83,15 @@ def test_hot_key_is_spread_over_tasks(mostly_one_key):
     assert not order.has_heap
 
 
+@pytest.mark.parametrize("rows", [40_000, 400_000])
+def test_slices_do_not_grow_with_the_input(spark, configure, mostly_one_key, rows):
+    configure(MAX_GROUP_ROWS.name, "200")
+    slightly_skewed = spark.range(rows).selectExpr("if(id < 3000, -1, id) AS key", "id AS step")
+    order = KeyOrder.measure(slightly_skewed, ["key"], ["step"])
+    assert (len(order.hot.hashes), order.hot.group_rows) == (1, 200) and 12 <= len(order.cuts) <= 18
+    assert "Range" not in plan_of(order.hot.sample)
+
+
 def test_rows_that_no_cut_can_part_are_noticed(mostly_one_key):
     assert KeyOrder.measure(mostly_one_key.withColumn("step", F.lit(1)), ["key"], ["step"]).has_heap
 

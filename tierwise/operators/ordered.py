@@ -20,7 +20,6 @@ from tierwise.session import cut_lineage
 _POSITION, _SLICE, _GROUP, _SEAM = "__POSITION", "__SLICE", "__GROUP", "__SEAM"
 _BEFORE, _NO_SEAM, _AFTER = -1, 0, 1
 
-_MAX_SAMPLED_ROWS = 2 * skew.MAX_GROUPS * skew.SAMPLED_ROWS_PER_GROUP
 _FULL_PRECISION = """map(
     'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
@@ -44,13 +43,11 @@ class KeyOrder:
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ties: Sequence[str] = ()
     ) -> "KeyOrder":
         """Choose slices from a sample of ``rows``, or of cheaper rows that are spread like them."""
-        hot = skew.find_hot_keys(rows, keys)
+        hot = skew.find_hot_keys(rows, keys, order)
         unsliced = cls(hot, tuple(order), tuple(ties))
         if not hot:
             return unsliced
-        sample = rows.select(*keys, *order).sample(skew.sample_fraction(hot.group_rows), skew.SAMPLE_SEED)
-        positions = sample.where(hot.contains_row).select(unsliced._position.alias(_POSITION))
-        ordered = positions.orderBy(_POSITION).limit(_MAX_SAMPLED_ROWS)
+        ordered = hot.sample.where(hot.contains_row).select(unsliced._position.alias(_POSITION)).orderBy(_POSITION)
         texts = [text for (text,) in ordered.selectExpr(f"to_json({_POSITION}, {_FULL_PRECISION})").collect()]
         return replace(unsliced, cuts=tuple(texts[:: skew.SAMPLED_ROWS_PER_GROUP]))
 

@@ -25,6 +25,8 @@ class Setting:
 SMALL_INPUT_BYTES = Setting("spark.tierwise.smallInputBytes", 2 * 2**20)
 # A key with fewer rows is never split.
 MIN_GROUP_ROWS = Setting("spark.tierwise.minGroupRows", 50_000)
+# However large the input, a hot key is cut into groups of at most so many rows.
+MAX_GROUP_ROWS = Setting("spark.tierwise.maxGroupRows", 2_000_000)
 # A join side that is measured to take more memory is shuffled instead of broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.tierwise.maxBroadcastBytes", 64 * 2**20)
 

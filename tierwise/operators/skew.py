@@ -1,7 +1,7 @@
 """Find the keys that hold too many rows for one task.
 
 A sample decides only how work is divided. Operators that use it return the same rows whichever
-keys it names.
+keys it names. What comes back from it grows with the number of tasks, as for a range partitioning.
 """
 
 import math
@@ -11,25 +11,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.operators.sizing import MIN_GROUP_ROWS, is_small
+from tierwise.operators.sizing import MAX_GROUP_ROWS, MIN_GROUP_ROWS, is_small
+from tierwise.session import cut_lineage, shuffle_partitions
 
-# A key is hot if it would fill a shuffle partition alone, and is then cut into groups a quarter as
-# large. MAX_GROUPS bounds all that is brought back from a sample: the hot keys and their cuts.
-GROUPS_PER_PARTITION = 4
-MAX_GROUPS = 8192
+# A key is hot if it would fill a task alone, and is then cut into groups small enough to spread evenly by hash.
+GROUPS_PER_TASK = 8
 
 SAMPLED_ROWS_PER_GROUP = 16
-SAMPLE_SEED = 17
+_SAMPLE_SEED = 17
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys to cut into groups of ``group_rows`` rows; the largest needs ``pieces`` of them."""
+    """The hashes of the keys to cut into groups of ``group_rows`` rows; the largest needs ``pieces`` of them.
+
+    ``sample`` has about ``SAMPLED_ROWS_PER_GROUP`` of their rows for each group.
+    """
 
     keys: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     group_rows: float = math.inf
     pieces: int = 1
+    sample: DataFrame | None = None
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -48,33 +51,24 @@ class HotKeys:
         return f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Scan the key columns once, and name at most ``MAX_GROUPS`` keys that need splitting."""
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], also_sampled: Sequence[str] = ()) -> HotKeys:
+    """Scan the key columns, and those ``also_sampled``, once, and name the keys that need splitting."""
     unsplit = HotKeys(tuple(keys))
     if is_small(rows):
         return unsplit
     min_group_rows = MIN_GROUP_ROWS.of(rows)
-    groups = min(MAX_GROUPS, GROUPS_PER_PARTITION * _shuffle_partitions(rows))
-    fraction = sample_fraction(min_group_rows)
-
-    sample = rows.select(*keys).sample(fraction, SAMPLE_SEED).select(unsplit.key_hash.alias("key_hash"))
-    # The rollup's total row has a null hash, which no key has.
-    counts = sample.rollup("key_hash").count().where(f"count > {min_group_rows * fraction}")
-    largest = counts.orderBy(F.desc("count"), "key_hash").limit(groups + 1).collect()
-    size_of = {key_hash: count / fraction for key_hash, count in largest}
+    fraction = _sample_fraction(min_group_rows)
+    sample = cut_lineage(rows.select(*keys, *also_sampled).sample(fraction, _SAMPLE_SEED))
 
-    even_share = size_of.pop(None, 0) / groups
-    hashes = tuple(sorted(key_hash for key_hash, size in size_of.items() if size > even_share * GROUPS_PER_PARTITION))
-    group_rows = max(min_group_rows, even_share)
-    return HotKeys(unsplit.keys, hashes, group_rows, math.ceil(max(size_of.values(), default=1) / group_rows))
+    even_share = sample.count() / fraction / shuffle_partitions(rows.sparkSession)
+    task_rows = max(min_group_rows, min(even_share, GROUPS_PER_TASK * MAX_GROUP_ROWS.of(rows)))
+    counts = dict(sample.groupBy(unsplit.key_hash).count().where(F.col("count") > task_rows * fraction).collect())
+    group_rows = max(min_group_rows, task_rows / GROUPS_PER_TASK)
+    pieces = math.ceil(max(counts.values(), default=1) / fraction / group_rows)
+    thinned = sample.sample(_sample_fraction(group_rows) / fraction, _SAMPLE_SEED + 1)
+    return HotKeys(unsplit.keys, tuple(sorted(counts)), group_rows, pieces, thinned)
 
 
-def sample_fraction(group_rows: float) -> float:
+def _sample_fraction(group_rows: float) -> float:
     """The share of rows to sample so that a group of this size shows up reliably."""
     return min(1.0, SAMPLED_ROWS_PER_GROUP / group_rows)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
