@@ -63,18 +63,20 @@ RULES = [
 ]
 
 
-def write_awkward_tables(folder: Path) -> None:
+def write_awkward_tables(folder: Path, source_quantities=(1, 2, 3, 5000)) -> None:
     draw = random.Random(7)
     lines = _lines(draw)
     payloads = [json.dumps(dict(zip(SCHEMAS["customers_cdf"].names, event))) for event in _changes(draw, 200)]
     extremes = [("K3", "Gold", "Ash", "UPDATE", 2**62), ("K3", "Silver", "Ash", "UPDATE", -(2**62))]
+    unplaced = [(None, "Gold", "Ash", "UPDATE", 1), ("K1", None, None, "DELETE", None)]
     write_tables(
         folder,
-        orders_source=_orders(draw, 500, [1, 2, 3, 5000]),
+        orders_source=_orders(draw, 500, source_quantities),
         orders_source_next=_orders(draw, 150, [1, 2]),
         orders_source_bad=_orders(draw, 150, [1, 2, 0, -1, None]),
         customers_cdf=_changes(draw, 400) + extremes + [("K4", "Gold", "Ash", "UPDATE", 3)] * 120,
         customers_cdf_next=_changes(draw, 200),
+        customers_cdf_bad=_changes(random.Random(8), 80) + unplaced * 2,
         order_files=[(line_id, *line) for line_id, line in enumerate(lines)],
         change_messages=list(enumerate(payloads + ODD_PAYLOADS * 2)),
         order_events=_order_events(draw, 400),

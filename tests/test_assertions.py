@@ -12,31 +12,50 @@ from tierwise.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED
 from tierwise.sources.tables import literal_rows
 from tierwise.storage.namespace import ScratchNamespace
 
-# A table, the SQL that damages it, and the violations that the checks must then count.
+# SQL that damages some tables, and the violations that the checks must then count.
 DAMAGE = {
-    "none": (ORDERS_CLEAN, "FROM {t}", {}),
-    "lost copy": (ORDERS_CLEAN, "SELECT DISTINCT * FROM {t}", {"keeps_valid_rows": 1, "current_tier": 1}),
+    "none": ({}, {}),
+    "lost copy": ({ORDERS_CLEAN: "SELECT DISTINCT * FROM {t}"}, {"keeps_valid_rows": 1}),
     "order without ids": (
-        ORDERS_CLEAN,
-        "SELECT * FROM {t} UNION ALL SELECT NULL, NULL, 1, 1, 1",
-        {"drops_missing_order_id": 1, "drops_missing_customer_id": 1, "current_tier": 1},
+        {ORDERS_CLEAN: "SELECT * FROM {t} UNION ALL SELECT NULL, NULL, 1, 1, 1"},
+        {"drops_missing_order_id": 1, "drops_missing_customer_id": 1, "keeps_valid_rows": 1},
     ),
-    "price as total": (ORDERS_CLEAN, "FROM {t} |> SET line_total = unit_price", {"line_total": 2}),
-    "zero for null": (ORDERS_CLEAN, "FROM {t} |> SET line_total = coalesce(line_total, 0)", {"null_price": 1}),
-    "extra column": (ORDERS_CLEAN, "SELECT *, 1 AS flag FROM {t}", {"output_columns": 1}),
+    "orders doubled in clean and gold alike": (
+        {
+            ORDERS_CLEAN: "SELECT * FROM {t} UNION ALL SELECT * FROM {t}",
+            ORDERS_CURATED: "FROM {t} |> SET order_count = 2 * order_count, revenue = 2 * revenue",
+        },
+        {"keeps_valid_rows": 6, "current_tier": 6},
+    ),
+    "price as total": ({ORDERS_CLEAN: "FROM {t} |> SET line_total = unit_price"}, {"line_total": 2}),
+    "zero for null": ({ORDERS_CLEAN: "FROM {t} |> SET line_total = coalesce(line_total, 0)"}, {"null_price": 1}),
+    "extra column": ({ORDERS_CLEAN: "SELECT *, 1 AS flag FROM {t}"}, {"output_columns": 1}),
     "lost column": (
-        ORDERS_CLEAN,
-        "FROM {t} |> DROP line_total",
+        {ORDERS_CLEAN: "FROM {t} |> DROP line_total"},
         {"output_columns": 1, "line_total": None, "null_price": None},
     ),
     "late version open": (
-        CUSTOMERS_HISTORY,
-        "FROM {t} |> SET __END_AT = if(__START_AT = 5, NULL, __END_AT)",
+        {CUSTOMERS_HISTORY: "FROM {t} |> SET __END_AT = if(__START_AT = 5, NULL, __END_AT)"},
         {"current_is_latest": 1},
     ),
-    "closed versions lost": (CUSTOMERS_HISTORY, "FROM {t} |> WHERE __END_AT IS NULL", {"full_history": 2}),
-    "old tier": (ORDERS_CURATED, "FROM {t} |> SET tier = replace(tier, 'Top', 'Basic')", {"current_tier": 3}),
-    "double counting": (ORDERS_CURATED, "SELECT * FROM {t} UNION ALL SELECT 'Basic', 6, 15.4", {"current_tier": 6}),
+    "closed versions lost": ({CUSTOMERS_HISTORY: "FROM {t} |> WHERE __END_AT IS NULL"}, {"full_history": 2}),
+    "wrong current tier": (
+        {CUSTOMERS_HISTORY: "FROM {t} |> SET tier = replace(tier, 'Top', 'Basic')"},
+        {"current_is_latest": 1, "full_history": 1},
+    ),
+    "wrong current city": (
+        {CUSTOMERS_HISTORY: "FROM {t} |> SET city = nullif(city, 'Cedar')"},
+        {"current_is_latest": 1, "full_history": 1},
+    ),
+    "wrong past city": ({CUSTOMERS_HISTORY: "FROM {t} |> SET city = nullif(city, 'Birch')"}, {"full_history": 1}),
+    "unreadable history": (
+        {CUSTOMERS_HISTORY: "FROM {t} |> SET city = string(raise_error(city))"},
+        {"current_is_latest": None, "full_history": None},
+    ),
+    "old tier": ({ORDERS_CURATED: "FROM {t} |> SET tier = replace(tier, 'Top', 'Basic')"}, {"current_tier": 3}),
+    "double counting": ({ORDERS_CURATED: "SELECT * FROM {t} UNION ALL SELECT 'Basic', 6, 15.4"}, {"current_tier": 6}),
+    "no revenue": ({ORDERS_CURATED: "FROM {t} |> SET revenue = 0"}, {"current_tier": 6}),
+    "a cent off": ({ORDERS_CURATED: "FROM {t} |> SET revenue = if(tier = 'Top', 7.71, revenue)"}, {"current_tier": 3}),
 }
 
 
@@ -47,10 +66,10 @@ def sound(spark):
         yield namespace
 
 
-@pytest.mark.parametrize("damaged_table, statement, violations", DAMAGE.values(), ids=DAMAGE)
-def test_checks_count_the_damage(spark, sound, namespace, damaged_table, statement, violations):
+@pytest.mark.parametrize("damage, violations", DAMAGE.values(), ids=DAMAGE)
+def test_checks_count_the_damage(spark, sound, namespace, damage, violations):
     for table in retail.BUILT_TABLES:
-        query = statement if table == damaged_table else "FROM {t}"
+        query = damage.get(table, "FROM {t}")
         spark.sql(f"CREATE VIEW {namespace.qualified(table)} AS {query.format(t=sound.qualified(table))}")
     results = check_tables(namespace, Sources.in_namespace(sound)).collect()
     assert len(results) == 9

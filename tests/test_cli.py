@@ -35,7 +35,9 @@ def test_from_setup_through_a_bad_delivery_to_its_repair(spark, data_root, shop,
     run("setup", "--orders", data("orders_source"), "--changes", data("customers_cdf"))
     assert json.loads(run("refresh")[0])["is_success"]
 
-    run("deliver", "--orders", data("orders_source_bad"))
+    for published in (["orders_source"], []):
+        status = json.loads(run("deliver", "--orders", data("orders_source_bad"), "--id", "monday")[0])
+        assert status["published"] == published
     assert json.loads(run("refresh", exit_code=1)[0])["error_class"] == "RULE_VIOLATED"
     run("check", exit_code=1)
 
@@ -45,9 +47,15 @@ def test_from_setup_through_a_bad_delivery_to_its_repair(spark, data_root, shop,
     gold = spark.table(f"{shop}.orders_curated")
     assert_matches_sql(gold, data_root / "sf0.001", refreshes.REFRESH_AFTER_REPAIR_SQL)
     assert "order_count" in run("show", "orders_curated")[1]
-    assert sum("is_success" in line for line in run("log")) == 3
+    assert sum("is_success" in line for line in run("log")) == 5
     assert sum("/orders_clean/" in folder for folder in run("unused")) == 2
 
+    run("copy", f"{shop}_moved")
+    run("drop")
+    run("log", exit_code=1)
+    moved = spark.table(f"{shop}_moved.orders_curated")
+    assert_matches_sql(moved, data_root / "sf0.001", refreshes.REFRESH_AFTER_REPAIR_SQL)
+
 
 def test_refresh_from_paths_under_configured_rules(run, data):
     sources = "--orders", data("orders_source"), "--changes", data("customers_cdf")

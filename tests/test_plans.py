@@ -1,15 +1,21 @@
 """Properties that small results cannot show, but that decide whether a job works on large tables."""
 
 import re
+from itertools import pairwise
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, changes_frame, plan_of
 from tierwise import retail
+from tierwise.functions.counts import as_bigint
+from tierwise.operators.lookup import lookup
 from tierwise.plans.refresh import refresh
 from tierwise.queries import inputs, quality, revenue
 from tierwise.reports.revenue import attribution_audit
 from tierwise.sources.tables import literal_rows
+from tierwise.storage import incremental
+from tierwise.streaming.changes import HistoryTable
 
 
 @pytest.fixture
@@ -55,8 +61,46 @@ def test_top_buyers_are_trimmed_before_a_tier_meets_in_one_task(spark, data_dir)
     assert re.search(r"Exchange hashpartitioning\(tier.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_audit_outlives_more_pairs_than_a_bigint_can_count(spark):
+def test_audit_counts_more_pairs_than_a_bigint_holds(spark):
     buyers = literal_rows(spark, [("house", 10**12, 100.0)], "customer_id string, order_count bigint, cents double")
     versions = literal_rows(spark, [("house", 10**10)], "customer_id string, versions bigint")
     audit = attribution_audit(spark.range(0), buyers, versions, curated=buyers)
-    assert_rows(audit.select("attributed_current", "attributed_all_versions", "has_fanout"), [(10**12, None, True)])
+    assert_rows(audit.select("attributed_current", "attributed_all_versions", "has_fanout"), [(10**12, 10**22, True)])
+    with pytest.raises(PySparkException, match="too large for a bigint"):
+        audit.select(as_bigint("attributed_all_versions")).collect()
+
+
+@pytest.fixture
+def revised_history(spark, namespace, as_if_huge, data_dir) -> HistoryTable:
+    history = HistoryTable(namespace, "history", retail.CUSTOMER_FEED)
+    for portion, numbers in enumerate([(10, 20, 30), (15, 40)]):
+        events = [(key, "Top", "Ash", "UPDATE", number) for key in "abc" for number in numbers]
+        history.merge(changes_frame(spark, events), portion)
+    return history
+
+
+def test_reading_a_revised_table_shuffles_nothing(revised_history):
+    plan = plan_of(revised_history.read())
+    assert "LeftAnti" in plan and "Exchange" not in plan
+
+
+def test_only_a_late_event_has_closed_versions_read(spark, revised_history, monkeypatch):
+    filters = []
+
+    def noting_filters(revisions, *arguments):
+        filters.extend(re.findall(r"PushedFilters: \[(.*?)\]", plan_of(revisions)))
+        return lookup(revisions, *arguments)
+
+    monkeypatch.setattr(incremental, "lookup", noting_filters)
+    revised_history.merge(changes_frame(spark, [("b", "Top", "Ash", "UPDATE", 50)]), 2)
+    assert ["IsNull(__END_AT)" in pushed for pushed in filters] == [True]
+    revised_history.merge(changes_frame(spark, [("b", "Top", "Ash", "UPDATE", 17)]), 3)
+    assert ["IsNull(__END_AT)" in pushed for pushed in filters] == [True, True, False]
+    assert all("LessThanOrEqual(customer_id,b)" in pushed for pushed in filters)
+    versions = revised_history.read().where("customer_id = 'b'").select("__START_AT", "__END_AT")
+    assert_rows(versions, pairwise([10, 15, 17, 20, 30, 40, 50, None]))
+
+
+def test_reports_read_only_their_columns_of_a_stored_history(spark, data_dir):
+    plan = plan_of(inputs.account_history(spark, data_dir).where("shop = 'web'").select("tier"))
+    assert columns_read(plan) == [["shop", "tier"]] and "EqualTo(shop,web)" in plan

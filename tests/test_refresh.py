@@ -8,22 +8,30 @@ import pytest
 from tests.small_shop import CHANGES, GOLD, ORDERS, loaded
 from tests.support import assert_rows, changes_frame, orders_frame
 from tierwise import retail
+from tierwise.errors import UpdateError
 from tierwise.operators.changes import END, START
 from tierwise.operators.rules import Policy, Rule
-from tierwise.plans.drills import CanaryOutcome, refresh_with_canary
+from tierwise.plans import relocation
+from tierwise.plans.assertions import check_tables
+from tierwise.plans.drills import CanaryOutcome, TornDeliveryNamespace, refresh_with_canary
 from tierwise.plans.mocks import load_mock_sources
 from tierwise.plans.refresh import (
+    CHANGES_SET_ASIDE,
     ORDERS_SET_ASIDE,
     Definitions,
     Sources,
     deliver,
     load_sources,
     refresh,
+    set_aside_failing_events,
     set_aside_failing_orders,
 )
+from tierwise.plans.relocation import copy_tables
 from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
+from tierwise.session import shared_folder
 from tierwise.sources import schemas
-from tierwise.sources.tables import ParquetSource
+from tierwise.sources.tables import DeliverySource, ParquetSource
+from tierwise.storage.files import Files
 from tierwise.storage.namespace import Namespace, ScratchNamespace
 
 
@@ -90,7 +98,7 @@ def test_earlier_orders_follow_their_customer_to_a_new_tier(spark, shop):
 
 def test_delivery_by_another_session_is_seen(spark, shop):
     other = spark.newSession()
-    deliver(Namespace(other, shop.name), orders_frame(other, [(7, "dan", 1, "1.00")]))
+    deliver(Namespace(other, shop.name, shared_folder(spark)), orders_frame(other, [(7, "dan", 1, "1.00")]))
     assert refresh(shop, tables={ORDERS_RAW}).is_success
     assert shop.read(ORDERS_RAW).count() == len(ORDERS) + 1
 
@@ -189,6 +197,108 @@ def test_full_refresh_applies_a_changed_definition_to_old_events(shop):
     assert_rows(shop.read(ORDERS_CURATED), GOLD)
 
 
+def events_consumed(status) -> int:
+    return sum(result.checked_rows for result in status.rule_results if result.rule_name == "event_has_place")
+
+
+def test_failed_full_refresh_keeps_the_history_and_its_progress(spark, shop):
+    before = shop.read(CUSTOMERS_HISTORY).collect()
+    deliver(shop, changes=changes_frame(spark, [("dan", "Typo", None, "INSERT", 1)]))
+    own = Sources.in_namespace(shop)
+    in_portions = replace(own, changes=replace(own.changes, files_per_portion=3))
+    strict = Definitions(change_rules=(Rule("known_tier", "tier IS DISTINCT FROM 'Typo'", Policy.FAIL),))
+    failed = refresh(shop, in_portions, {CUSTOMERS_HISTORY}, strict, full=True)
+    assert (failed.failed_rules, failed.published) == (["known_tier"], ())
+    assert_rows(shop.read(CUSTOMERS_HISTORY), before)
+    assert events_consumed(refresh(shop, tables={CUSTOMERS_HISTORY})) == 1
+
+    assert events_consumed(refresh(shop, in_portions, {CUSTOMERS_HISTORY}, full=True)) == len(CHANGES) + 1
+    deliver(shop, changes=changes_frame(spark, [("dan", None, None, "DELETE", 2)]))
+    assert not refresh(shop, in_portions, {CUSTOMERS_HISTORY}, strict, full=True).is_success
+    assert events_consumed(refresh(shop, tables={CUSTOMERS_HISTORY})) == 1
+    assert_rows(shop.read(CUSTOMERS_HISTORY), [*before, ("dan", "Typo", None, 1, 2)])
+
+
+def test_unwritable_log_still_gives_the_status(namespace):
+    namespace.files.create_text(f"{namespace.folder}/updates", "a file where the folder of the log belongs")
+    landed, refused = refresh(loaded(namespace), tables={ORDERS_RAW}), refresh(namespace, tables={"orders_tidy"})
+    assert (landed.is_success, landed.is_logged, landed.published) == (True, False, (ORDERS_RAW,))
+    assert (refused.error_class, refused.is_logged) == ("UNKNOWN_TABLE", False)
+
+
+def source_sizes(namespace) -> list[int]:
+    return [namespace.read(table).count() for table in retail.SOURCE_TABLES]
+
+
+def test_retried_delivery_adds_its_rows_once(spark):
+    tables = orders_frame(spark, ORDERS), changes_frame(spark, CHANGES)
+    with loaded(TornDeliveryNamespace(spark)) as shop:
+        shop.is_armed = True
+        assert (deliver(shop, *tables, "monday").error_class, source_sizes(shop)) == ("PlannedCrash", [8, 6])
+        assert (deliver(shop, *tables, "monday").is_success, source_sizes(shop)) == (True, [16, 12])
+        reopened = Namespace(spark, shop.name, shared_folder(spark))
+        assert (deliver(reopened, *tables, "monday").published, source_sizes(shop)) == ((), [16, 12])
+        assert (deliver(reopened, *tables, "tuesday").is_success, source_sizes(shop)) == (True, [24, 18])
+
+
+def test_delivery_that_dies_while_it_is_shown_is_completed_by_the_next_update(spark, namespace, monkeypatch):
+    tables, rename = (orders_frame(spark, ORDERS), changes_frame(spark, CHANGES)), Files.rename
+
+    def rename_unless_changes(files, path, new_path):
+        if f"/{CUSTOMERS_CDF}/" in path:
+            raise OSError("The store is away.")
+        rename(files, path, new_path)
+
+    loaded(namespace)
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "rename", rename_unless_changes)
+        assert not deliver(namespace, *tables, "monday").is_success
+    assert refresh(namespace, tables={ORDERS_RAW}).is_success and source_sizes(namespace) == [16, 12]
+    assert deliver(namespace, *tables, "monday").is_success and source_sizes(namespace) == [16, 12]
+
+
+def test_finer_prices_and_new_columns_reach_the_raw_table(spark, shop):
+    wider = spark.sql("SELECT 'app' shop, 7 order_id, 'bob' customer_id, 1000 quantity, 0.00125 unit_price")
+    assert deliver(shop, wider).is_success and deliver(shop, orders_frame(spark, ORDERS[:1])).is_success
+    assert refresh(shop).is_success
+    raw = shop.read(ORDERS_RAW).where("order_id IN (1, 7)").select("unit_price", "shop")
+    assert_rows(raw, [(Decimal("2.5"), None), (Decimal("2.5"), None), (Decimal("0.00125"), "app")])
+    assert_rows(shop.read(ORDERS_CLEAN).where("order_id = 7"), [(7, "bob", 1000, 0.00125, 1.25)])
+    assert_rows(check_tables(shop).where("NOT passed"), [])
+
+
+def test_events_set_aside_are_passed_over_but_new_failures_stop(spark, namespace):
+    by_delivery = DeliverySource(loaded(namespace), CUSTOMERS_CDF, schemas.CUSTOMER_CHANGES)
+    sources = replace(Sources.in_namespace(namespace), changes=by_delivery)
+    good, nameless = ("dan", "Top", None, "INSERT", 1), (None, "Top", None, "INSERT", 1)
+    deliver(namespace, changes=changes_frame(spark, [good, nameless, nameless]))
+    assert refresh(namespace, sources, {CUSTOMERS_HISTORY}).failed_rules == ["event_has_place"]
+    assert namespace.read(CUSTOMERS_HISTORY).count() == 5
+
+    set_aside_failing_events(namespace)
+    assert_rows(namespace.read(CHANGES_SET_ASIDE), [nameless, nameless])
+    assert events_consumed(refresh(namespace, sources, {CUSTOMERS_HISTORY})) == 1
+    deliver(namespace, changes=changes_frame(spark, [("eve", "Top", None, "INSERT", None)]))
+    assert not refresh(namespace, sources, {CUSTOMERS_HISTORY}).is_success
+    assert namespace.read(CUSTOMERS_HISTORY).count() == 6
+
+
+def test_copied_namespace_carries_on_with_new_events_only(spark, shop, monkeypatch):
+    farewell, late = ([("bob", None, None, operation, number)] for operation, number in (("DELETE", 5), ("UPDATE", 3)))
+    deliver(shop, changes=changes_frame(spark, farewell), delivery_id="monday")
+    with ScratchNamespace(spark) as new:
+        copy_tables(shop, new)
+        deliver(new, changes=changes_frame(spark, farewell), delivery_id="monday")
+        deliver(new, changes=changes_frame(spark, late), delivery_id="tuesday")
+        assert events_consumed(refresh(new)) == 1
+        assert_rows(new.read(ORDERS_CURATED), [("Top", 3, 7.7), (None, 3, 39.0)])
+        with pytest.raises(UpdateError, match="already has tables"):
+            copy_tables(shop, new)
+    monkeypatch.setattr(relocation, "count_differences", lambda original, copy: 1)
+    with ScratchNamespace(spark) as damaged, pytest.raises(UpdateError, match="Not equal"):
+        copy_tables(shop, damaged)
+
+
 def test_canary_reports_what_it_found(spark, namespace):
     sources, found = (orders_frame(spark, ORDERS), changes_frame(spark, CHANGES)), CanaryOutcome("Top", 3, 3, 7.7)
     report = refresh_with_canary(namespace, *sources, "ann", expected=replace(found, revenue=7.71))

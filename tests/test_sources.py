@@ -52,6 +52,7 @@ def test_plain_files_are_landed_under_their_own_names(namespace, tmp_path):
 
 def test_archived_lines_come_back_from_their_files(spark, tmp_path):
     names = [".hidden", "_temporary", "a b+c%20d", "ü*?[1]{2}:.gz", "007", "__HIVE_DEFAULT_PARTITION__"]
+    names += ["я" * 127 + "a", "b._COPYING_", "Case.csv", "case.csv"]
     lines = [(name, text) for name in names for text in ("", " padded ", '"quoted",\\', '"quoted",\\')]
     order_files.write_lines(literal_rows(spark, lines, "file_name string, line_text string"), str(tmp_path))
     assert_rows(order_files.read_lines(spark, str(tmp_path)), lines)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows
 from tierwise.functions.money import from_cents, to_cents
 from tierwise.operators import statistics
-from tierwise.operators.compare import count_missing
+from tierwise.operators.compare import count_differences
 from tierwise.sources.tables import literal_rows
 
 
@@ -47,17 +47,17 @@ def test_key_sample_takes_its_share_and_grows_without_losing_keys(spark):
 
 
 @pytest.mark.parametrize(
-    "actual, missing",
+    "actual, differences",
     [
         ([(None, 1), (1, None), (1, None)], 0),
-        ([(None, 1), (1, None), (1, None), (5, 5)], 0),
-        ([(None, 1), (None, 1), (1, None)], 1),
+        ([(None, 1), (1, None), (1, None), (5, 5)], 1),
+        ([(None, 1), (None, 1), (1, None)], 2),
         ([], 3),
     ],
 )
-def test_missing_rows_are_counted_with_their_repeats(spark, actual, missing):
+def test_missing_and_surplus_rows_are_counted_with_their_repeats(spark, actual, differences):
     expected = literal_rows(spark, [(1, None), (1, None), (None, 1)], "a int, b int")
-    assert count_missing(expected, literal_rows(spark, actual, "a int, b int")) == (3, missing)
+    assert count_differences(expected, literal_rows(spark, actual, "a int, b int")) == differences
 
 
 def revenue(rows) -> float | None:

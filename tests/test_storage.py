@@ -11,8 +11,9 @@ from tierwise.errors import UpdateError
 from tierwise.session import SHARED_FOLDER_SETTING, shared_folder
 from tierwise.sources.tables import literal_rows
 from tierwise.storage import incremental
+from tierwise.storage import namespace as namespaces
 from tierwise.storage.incremental import AppendTable, MergeTable
-from tierwise.storage.namespace import Namespace, ScratchNamespace
+from tierwise.storage.namespace import Namespace, ScratchNamespace, drop_namespace
 
 
 @pytest.fixture
@@ -64,7 +65,7 @@ def test_replacement_may_have_other_columns(spark, namespace, frame):
 
 def test_slower_of_two_writers_is_refused(namespace, frame):
     slower = namespace.stage("items", frame(("a", 1)))
-    Namespace(namespace.spark, namespace.name).replace("items", frame(("b", 2)))
+    Namespace(namespace.spark, namespace.name, shared_folder(namespace.spark)).replace("items", frame(("b", 2)))
     with pytest.raises(UpdateError, match="Another writer"):
         namespace.publish(slower)
     assert_rows(namespace.read("items"), [("b", 2)])
@@ -88,7 +89,7 @@ def test_table_that_someone_put_in_its_place_is_left_alone(spark, namespace, fra
     spark.sql(f"DROP TABLE {namespace.name}.items")
     spark.range(1).write.saveAsTable(f"{namespace.name}.items")
     with pytest.raises(UpdateError, match="left alone"):
-        Namespace(spark, namespace.name)
+        Namespace(spark, namespace.name, shared_folder(spark))
     assert_rows(spark.table(f"{namespace.name}.items"), [(0,)])
 
 
@@ -99,7 +100,7 @@ def test_namespace_cannot_be_opened_under_a_second_root(spark, namespace, tmp_pa
 
 def test_name_may_include_the_catalog(spark, namespace, frame):
     namespace.replace("items", frame(("a", 1)))
-    Namespace(spark, f"spark_catalog.{namespace.name}").replace("items", frame(("b", 2)))
+    Namespace(spark, f"spark_catalog.{namespace.name}", shared_folder(spark)).replace("items", frame(("b", 2)))
     assert_rows(namespace.read("items"), [("b", 2)])
 
 
@@ -128,6 +129,38 @@ def test_linked_data_is_neither_written_nor_dropped(spark, frame, tmp_path):
     assert_rows(spark.read.parquet(path), [("a", 1)])
 
 
+@pytest.mark.parametrize("is_from_this_process", [True, False])
+def test_dropped_namespace_starts_clean_and_spares_its_neighbour(spark, frame, tmp_path, is_from_this_process):
+    name, root = f"shop_{uuid.uuid4().hex}", str(tmp_path)
+    shop, neighbour = Namespace(spark, name, root), Namespace(spark, f"{name}_2", root)
+    for namespace in (shop, neighbour):
+        AppendTable(namespace, "items").add(frame(("a", 1)), 0)
+    files = sorted(tmp_path.glob(f"{name}.db/tables/**/*.parquet"))
+    if not is_from_this_process:
+        namespaces._own_folders.remove(shop.folder)
+
+    assert drop_namespace(spark, name, root) == (None if is_from_this_process else shop.folder)
+    assert drop_namespace(spark, name, root) is None and not spark.catalog.databaseExists(name)
+    assert files and all(file.exists() != is_from_this_process for file in files)
+    assert AppendTable(Namespace(spark, name, root), "items").last_portion is None
+    assert_rows(neighbour.read("items"), [("a", 1)])
+
+
+def test_drop_refuses_an_empty_name_and_tables_of_others(spark, namespace):
+    with pytest.raises(ValueError, match="needs a name"):
+        drop_namespace(spark, "", shared_folder(spark))
+    spark.range(1).write.saveAsTable(f"{namespace.name}.theirs")
+    with pytest.raises(UpdateError, match="left alone"):
+        drop_namespace(spark, namespace.name, shared_folder(spark))
+
+
+def test_namespace_without_a_root_is_not_temporary(spark):
+    lasting_folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    shop = Namespace(spark, f"shop_{uuid.uuid4().hex}")
+    assert shop.folder.startswith(shop.files.absolute(lasting_folder))
+    drop_namespace(spark, shop.name)
+
+
 def test_each_portion_is_appended_once(namespace, frame):
     table = AppendTable(namespace, "items")
     for portion in (0, 0, 1, 1, 0):

@@ -3,6 +3,7 @@
 import random
 import shutil
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import count
 from pathlib import Path
 from urllib.parse import urlparse
@@ -26,8 +27,8 @@ from tierwise.sources.tables import literal_rows
 from tierwise.storage import incremental
 from tierwise.storage.incremental import AppendTable
 from tierwise.streaming.changes import CurrentTable, HistoryTable
-from tierwise.streaming.ingest import follow_messages, follow_order_files, follow_with_quarantine
-from tierwise.streaming.totals import DailyTierRevenue, LiveTierRevenue, RuleMetrics
+from tierwise.streaming.ingest import LoadManifest, follow_messages, follow_order_files, follow_with_quarantine
+from tierwise.streaming.totals import DailyTierRevenue, LiveTierRevenue, RestatedTierRevenue, RuleMetrics
 
 EVENTS = random_events(random.Random(5), 240)
 
@@ -166,22 +167,34 @@ def test_unusable_messages_are_quarantined_once(spark, namespace, history, with_
     assert_rows(quarantine.read(), [(1, payloads[1], "malformed")])
 
 
-def test_files_are_loaded_whole_and_once_or_not_at_all(spark, namespace, tmp_path, with_crashes):
-    loaded, manifest = AppendTable(namespace, "loaded"), AppendTable(namespace, "manifest")
+def test_files_are_loaded_whole_and_once_or_not_at_all(namespace, tmp_path, with_crashes):
+    loaded, manifest = AppendTable(namespace, "loaded"), LoadManifest(namespace, "manifest")
     # Made-up files, with a deliberately broken line.
+    good, bad = "1,k,1,1\n,k,1,1\nbroken\n", "2,k,1,1\n,k,0,1\n"
     waves = [
-        {"good.csv": "1,k,1,1\n,k,1,1\nbroken\n", "bad.csv": "2,k,1,1\n,k,0,1\n"},
-        {"good.csv": "1,k,1,1\n", "new.csv": "3,k,1,1\n"},
+        {"a/good.csv": good, "b/good.csv": good, "a/bad.csv": bad, "a/corrected.csv": bad},
+        {"c/good.csv": "1,k,1,1\n", "c/corrected.csv": "2,k,1,1\n", "c/new.csv": bad, "d/new.csv": "3,k,1,1\n"},
     ]
-    for number, files in enumerate(waves):
-        (tmp_path / f"wave{number}").mkdir()
+    for files in waves:
         for name, text in files.items():
-            (tmp_path / f"wave{number}" / name).write_text(text)
-        lines = order_files.stream_lines(spark, str(tmp_path))
-        with_crashes(lambda lines=lines: follow_order_files(loaded, manifest, lines, ORDER_RULES))
-    assert_rows(loaded.read().select("file_name", "order_id"), [("good.csv", 1), ("new.csv", 3)])
-    entries = [("good.csv", 3, 1, 0, True, 1), ("bad.csv", 2, 0, 1, False, 0), ("new.csv", 1, 0, 0, True, 1)]
-    assert_rows(manifest.read(), entries)
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_text(text)
+        with_crashes(lambda: follow_order_files(loaded, manifest, str(tmp_path), ORDER_RULES))
+    assert_rows(loaded.read().select("file_name", "order_id"), [("good.csv", 1), ("corrected.csv", 2), ("new.csv", 3)])
+    entries = [("good.csv", 3, 1, 0, True, 1), ("bad.csv", 2, 0, 1, False, 0)]
+    assert_rows(manifest.read(), entries + [(name, 1, 0, 0, True, 1) for name in ("corrected.csv", "new.csv")])
+
+
+def test_a_file_in_three_parts_is_loaded_whole(spark, namespace, tmp_path, configure):
+    configure("spark.sql.files.maxRecordsPerFile", "1")
+    loaded, manifest = AppendTable(namespace, "loaded"), LoadManifest(namespace, "manifest")
+    name = "я" * 127 + "a"
+    lines = literal_rows(spark, [(name, f"{n},k,1,1") for n in range(3)], "file_name string, line_text string")
+    for _ in range(2):
+        order_files.write_lines(lines, str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*.txt"))) == 6
+    follow_order_files(loaded, manifest, str(tmp_path), ORDER_RULES)
+    assert_rows(loaded.read().select("file_name", "order_id"), [(name, n) for n in range(3)])
 
 
 def test_live_totals_move_past_orders_between_tiers(spark, namespace, feed, with_crashes):
@@ -218,3 +231,24 @@ def test_late_orders_correct_past_days_and_count_once(spark, namespace, with_cra
     days = revenue.read().select("order_day", "tier_at_order", "order_count")
     assert_rows(days, [(date(2025, 1, 1), "Basic", 2), (date(2025, 1, 2), "Top", 1)])
     assert_rows(metrics.read().drop("rule_name"), [(date(2025, 1, 1), 1, 0, 0.0), (date(2025, 1, 2), 2, 1, 0.5)])
+
+
+def test_late_changes_restate_orders_that_were_counted(spark, namespace, with_crashes):
+    totals, (first, second, third) = RestatedTierRevenue(namespace, "totals"), [datetime(2025, 1, n) for n in (1, 2, 3)]
+
+    def totals_after(orders, events):
+        orders = [(n, "web", n, "k", 1, price, at, at) for n, (price, at) in enumerate(orders)]
+        events = [(event_id, "web", "k", tier, None, operation, at, at) for event_id, tier, operation, at in events]
+        streams = (
+            stream_of(namespace, "orders", literal_rows(spark, orders, schemas.ORDER_EVENTS)),
+            stream_of(namespace, "events", literal_rows(spark, events, schemas.CUSTOMER_EVENTS)),
+        )
+        with_crashes(lambda: totals.follow(*streams))
+        return totals.read().selectExpr("day(order_day)", "tier_at_order", "order_count", "revenue")
+
+    orders = [(Decimal(1), first), (Decimal(2), second), (None, third), (Decimal(8), None)]
+    counted = totals_after(orders, [(1, "Basic", "INSERT", first), (2, "Plus", "UPDATE", second)])
+    assert_rows(counted, [(1, "Basic", 1, 1.0), (2, "Plus", 1, 2.0), (3, "Plus", 1, None), (None, None, 1, 8.0)])
+    late = [(0, "Loser", "UPDATE", first), (3, "Top", "UPDATE", second), (4, None, "DELETE", third)]
+    restated = totals_after([], late)
+    assert_rows(restated, [(1, "Basic", 1, 1.0), (2, "Top", 1, 2.0), (3, None, 1, None), (None, None, 1, 8.0)])

@@ -3,18 +3,20 @@
 from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
 from tierwise.operators.rules import Policy, Rule
-from tierwise.plans.assertions import check_tables
+from tierwise.plans.assertions import check_tables, check_values
 from tierwise.plans.refresh import Definitions, Sources, deliver, load_sources, refresh
+from tierwise.plans.relocation import copy_tables
 from tierwise.plans.update import Update, UpdateStatus, run_update, update_log, write_checked
 from tierwise.session import build_session
-from tierwise.sources.tables import ParquetSource, TableSource
-from tierwise.storage.namespace import Namespace, ScratchNamespace
+from tierwise.sources.tables import DeliverySource, ParquetSource, TableSource
+from tierwise.storage.namespace import Namespace, ScratchNamespace, drop_namespace
 from tierwise.streaming.changes import CurrentTable, HistoryTable
 
 __all__ = [
     "ChangeFeed",
     "CurrentTable",
     "Definitions",
+    "DeliverySource",
     "HistoryTable",
     "Namespace",
     "ParquetSource",
@@ -28,7 +30,10 @@ __all__ = [
     "UpdateStatus",
     "build_session",
     "check_tables",
+    "check_values",
+    "copy_tables",
     "deliver",
+    "drop_namespace",
     "load_sources",
     "refresh",
     "run_update",

@@ -15,13 +15,14 @@ from tierwise.errors import UpdateError
 from tierwise.plans import landing
 from tierwise.plans import refresh as jobs
 from tierwise.plans.assertions import check_tables
+from tierwise.plans.relocation import copy_tables
 from tierwise.plans.update import UpdateStatus, update_log
 from tierwise.queries.registry import QUERIES
 from tierwise.retail import BUILT_TABLES
 from tierwise.session import build_session
 from tierwise.sources import schemas
 from tierwise.sources.tables import ParquetSource
-from tierwise.storage.namespace import Namespace, ScratchNamespace
+from tierwise.storage.namespace import Namespace, ScratchNamespace, drop_namespace
 
 Options = argparse.Namespace
 
@@ -42,11 +43,10 @@ def setup(spark: SparkSession, options: Options) -> bool:
 
 
 def deliver(spark: SparkSession, options: Options) -> bool:
-    """Append a delivery to the source tables."""
+    """Append a delivery to both source tables or to neither; with --id, only once."""
     if not (options.orders or options.changes):
         raise ValueError("A delivery needs --orders, --changes or both.")
-    jobs.deliver(_namespace(spark, options), *_deliveries(spark, options))
-    return True
+    return _report(jobs.deliver(_namespace(spark, options), *_deliveries(spark, options), options.id))
 
 
 def land_files(spark: SparkSession, options: Options) -> bool:
@@ -69,8 +69,24 @@ def refresh(spark: SparkSession, options: Options) -> bool:
 
 
 def repair(spark: SparkSession, options: Options) -> bool:
-    """Set aside the source orders that stop an update."""
-    jobs.set_aside_failing_orders(_namespace(spark, options), _definitions(spark, options))
+    """Set aside the source orders and change events that stop an update."""
+    namespace, definitions = _namespace(spark, options), _definitions(spark, options)
+    jobs.set_aside_failing_orders(namespace, definitions)
+    jobs.set_aside_failing_events(namespace, definitions)
+    return True
+
+
+def copy(spark: SparkSession, options: Options) -> bool:
+    """Copy all tables to a new namespace and verify them, so that refreshes can carry on there."""
+    old = _namespace(spark, options)
+    copy_tables(old, Namespace(spark, options.to, options.to_root or options.root), _definitions(spark, options))
+    return True
+
+
+def drop(spark: SparkSession, options: Options) -> bool:
+    """Remove the namespace with its tables and progress, and print the folder that is left to delete."""
+    if folder := drop_namespace(spark, options.namespace, options.root):
+        print(folder)
     return True
 
 
@@ -129,13 +145,13 @@ def _namespace(spark: SparkSession, options: Options) -> Namespace:
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     source = ParquetSource(path, schema)
-    source.require_columns(spark)
+    source.checked(spark)
     return source.read(spark)
 
 
 def _deliveries(spark: SparkSession, options: Options) -> list[DataFrame | None]:
     given = ((options.orders, schemas.ORDERS), (options.changes, schemas.CUSTOMER_CHANGES))
-    return [_read(spark, path, schema) if path else None for path, schema in given]
+    return [ParquetSource(path, schema).checked(spark) if path else None for path, schema in given]
 
 
 def _sources(namespace: Namespace, options: Options) -> jobs.Sources:
@@ -156,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierwise", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    in_namespace = (setup, deliver, land_files, land_messages, refresh, repair, check, show, log, unused)
+    in_namespace = (setup, deliver, land_files, land_messages, refresh, repair, check, show, log, unused, copy, drop)
     commands: dict[Callable, argparse.ArgumentParser] = {}
     for run in (*in_namespace, query):
         commands[run] = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -164,19 +180,22 @@ def _parser() -> argparse.ArgumentParser:
 
     for run in in_namespace:
         commands[run].add_argument("namespace", help="the database that holds the tables")
-        commands[run].add_argument("--root", help="the folder of all namespaces; default: spark.checkpoint.dir")
+        commands[run].add_argument("--root", help="the folder of all namespaces")
     for run in (setup, deliver, refresh, check):
         commands[run].add_argument("--orders", required=run is setup, help="Parquet path of orders")
         commands[run].add_argument("--changes", required=run is setup, help="Parquet path of customer changes")
     for run in (land_files, land_messages):
         commands[run].add_argument("path", help="where the raw input lies")
-    for run in (refresh, repair, check):
+    for run in (refresh, repair, check, copy):
         commands[run].add_argument("--rules", help="Parquet path of a rule table, in place of the standard rules")
     for run in (show, log, query):
         commands[run].add_argument("--rows", type=int, default=20, help="how many rows to print")
 
+    commands[deliver].add_argument("--id", help="names the delivery, so that a retry cannot load it twice")
+    commands[copy].add_argument("to", help="the new namespace")
+    commands[copy].add_argument("--to-root", help="its folder of all namespaces; default: the same")
     commands[refresh].add_argument("--tables", nargs="+", default=BUILT_TABLES, help="refresh only these")
-    commands[refresh].add_argument("--files-per-portion", type=int, help="change files per merge; default: all")
+    commands[refresh].add_argument("--files-per-portion", type=int, help="change files per merge; default: by size")
     commands[refresh].add_argument("--full", action="store_true", help="rebuild the history from the start")
     commands[show].add_argument("table")
     commands[query].add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of those below")

@@ -52,6 +52,11 @@ class ChangeFeed:
     def is_delete(self) -> Column:
         return F.expr(self.delete_when).eqNullSafe(True)
 
+    @property
+    def has_place(self) -> str:
+        """The SQL condition that an event has a key and a sequence value."""
+        return " AND ".join(f"`{name}` IS NOT NULL" for name in (*self.keys, self.sequence))
+
     @property
     def hidden(self) -> list[str]:
         """The columns that steps carry only to settle later events."""
@@ -60,10 +65,8 @@ class ChangeFeed:
     def steps(self, events: DataFrame) -> DataFrame:
         """One step per event. An event without key or sequence has no place, and stops the job."""
         kept = [name for name in events.columns if name not in self.leave_out or name in self.tie_break]
-        required = [*self.keys, self.sequence]
-        has_place = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in required))
-        refusal = F.raise_error(f"A change event lacks one of: {', '.join(required)}.")
-        start = F.when(has_place, F.col(self.sequence)).otherwise(refusal)
+        refusal = F.raise_error(f"A change event lacks one of: {', '.join([*self.keys, self.sequence])}.")
+        start = F.when(F.expr(self.has_place), F.col(self.sequence)).otherwise(refusal)
         return events.select(*kept, start.alias(START), self.is_delete.alias(DELETED))
 
     def rank(self, steps: DataFrame) -> list[str]:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from tierwise.operators.sizing import broadcast_limit, broadcast_row_bytes, is_small, measured
 from tierwise.operators.skew import HotKeys, find_hot_keys
@@ -42,6 +43,20 @@ def lookup(
     return _salted_join(facts, dimension, hot, how, where)
 
 
+def within_key_range(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least the facts that have a partner, by a filter with which a scan of sorted files skips the rest."""
+    if is_small(facts):
+        return facts
+    # Times would pass through the local zone on their way to Python and back.
+    usable = [key for key in keys if isinstance(facts.schema[key].dataType, StringType | IntegralType)]
+    limits = dimension.agg(*[F.array(F.min(key), F.max(key)) for key in usable]).first() if usable else ()
+    for key, (least, greatest) in zip(usable, limits):
+        # A text with invalid bytes comes back altered, and would sort elsewhere.
+        if "\N{REPLACEMENT CHARACTER}" not in f"{least}{greatest}":
+            facts = facts.where(F.col(key).between(least, greatest))
+    return facts
+
+
 def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that share their key with another row. They are found from the key columns alone."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias(_ROWS)).where(f"{_ROWS} > 1").drop(_ROWS)

@@ -1,4 +1,4 @@
-"""Rehearsals on full-size data: a canary with a known outcome, and a crash in mid-update."""
+"""Rehearsals on full-size data: a canary with a known outcome, and crashes in mid-update."""
 
 from dataclasses import dataclass
 
@@ -83,3 +83,15 @@ def rehearse_history_crash(events: DataFrame, feed: ChangeFeed, crash_in_portion
     except PlannedCrash:
         history.follow(events)
     return history
+
+
+class TornDeliveryNamespace(ScratchNamespace):
+    """Once ``is_armed``, dies in the next delivery when its orders are written and its changes are not."""
+
+    is_armed = False
+
+    def stage_addition(self, table: str, rows: DataFrame) -> Edition:
+        if self.is_armed and table == retail.CUSTOMERS_CDF:
+            self.is_armed = False
+            raise PlannedCrash(f"Planned crash before {table} is written.")
+        return super().stage_addition(table, rows)

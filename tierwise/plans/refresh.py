@@ -1,10 +1,11 @@
 """The entry point: one triggered update of the retail tables, or of a selection of them."""
 
+import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise import retail
@@ -15,12 +16,14 @@ from tierwise.plans.update import Update, UpdateStatus, run_update
 from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
 from tierwise.session import side_by_side
 from tierwise.sources import schemas
-from tierwise.sources.tables import Source, TableSource, conform
+from tierwise.sources.tables import Source, TableSource, conform, require_columns
+from tierwise.storage.deliveries import complete_last_delivery
 from tierwise.storage.incremental import StreamTable
 from tierwise.storage.namespace import Namespace
 from tierwise.streaming.changes import HistoryTable
 
 ORDERS_SET_ASIDE = "orders_set_aside"
+CHANGES_SET_ASIDE = "changes_set_aside"
 
 _UPSTREAM = {ORDERS_CLEAN: (ORDERS_RAW,), ORDERS_CURATED: (ORDERS_CLEAN, CUSTOMERS_HISTORY)}
 
@@ -41,12 +44,12 @@ class Sources:
         )
 
     def read_orders(self, spark: SparkSession) -> DataFrame:
-        self.orders.require_columns(spark)
-        return self.orders.read(spark)
+        """The orders with whatever further columns and finer types the source has now."""
+        return self.orders.checked(spark)
 
     def change_view(self, spark: SparkSession) -> DataFrame:
         """The streaming view over the change feed. It is part of the history's query, never listed or stored."""
-        self.changes.require_columns(spark)
+        self.changes.checked(spark)
         return self.changes.stream(spark)
 
 
@@ -57,6 +60,7 @@ class Definitions:
     Attributes:
         price: Turns raw orders into the rows that ``order_rules`` judge.
         order_rules: The rules of ``orders_clean``.
+        prepare_events: Turns a portion of the change feed into the events that ``change_rules`` judge.
         change_rules: The rules that events pass on their way into ``customers_history``.
         feed: How those events are read.
         curate: Turns clean orders and the history into ``orders_curated``.
@@ -64,6 +68,7 @@ class Definitions:
 
     price: Callable[[DataFrame], DataFrame] = retail.priced_orders
     order_rules: tuple[Rule, ...] = retail.ORDER_RULES
+    prepare_events: Callable[[DataFrame], DataFrame] = lambda events: events
     change_rules: tuple[Rule, ...] = ()
     feed: ChangeFeed = retail.CUSTOMER_FEED
     curate: Callable[[DataFrame, DataFrame], DataFrame] = retail.revenue_by_current_tier
@@ -74,16 +79,22 @@ class Definitions:
         rules = configured_rules(rule_table)
         return cls(order_rules=rules.get("orders", ()), change_rules=rules.get("changes", ()))
 
+    @property
+    def event_rules(self) -> tuple[Rule, ...]:
+        """The change rules, and the one that always holds: an event needs a key and a sequence value."""
+        return *self.change_rules, Rule("event_has_place", self.feed.has_place, Policy.FAIL)
+
 
 STANDARD = Definitions()
 WITHOUT_FAIL_RULE = Definitions(order_rules=retail.DROP_RULES)
 
 
 def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) -> None:
-    """Create or replace both source tables of a namespace, with their declared schemas.
+    """Create or replace both source tables of a namespace. Orders keep all their columns and types.
 
     A history of the replaced feed cannot be continued, so the next refresh builds it anew.
     """
+    complete_last_delivery(namespace)
     writes = [partial(namespace.stage, table, rows) for table, rows in _as_sources(orders, changes).items()]
     staged = side_by_side(namespace.spark, *writes)
     StreamTable(namespace, CUSTOMERS_HISTORY).start_over()
@@ -91,10 +102,19 @@ def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) ->
         namespace.publish(edition)
 
 
-def deliver(namespace: Namespace, orders: DataFrame | None = None, changes: DataFrame | None = None) -> None:
-    """Append a delivery to the source tables of a namespace."""
-    writes = [partial(namespace.append, table, rows) for table, rows in _as_sources(orders, changes).items()]
-    side_by_side(namespace.spark, *writes)
+def deliver(
+    namespace: Namespace,
+    orders: DataFrame | None = None,
+    changes: DataFrame | None = None,
+    delivery_id: str | None = None,
+) -> UpdateStatus:
+    """Append a delivery to both source tables or to neither, and return a status instead of raising.
+
+    With a ``delivery_id`` it is safe to retry: once loaded, that id succeeds and publishes nothing.
+    Orders may bring new columns or finer types, and the order source widens to hold them.
+    """
+    delivery_id = uuid.uuid4().hex if delivery_id is None else delivery_id
+    return run_update(namespace, lambda update: update.append_once(delivery_id, _as_sources(orders, changes)))
 
 
 def refresh(
@@ -107,10 +127,10 @@ def refresh(
     """Refresh the listed ``tables`` in dependency order, and return a status instead of raising.
 
     Tables are named short or qualified. One that is not listed is read as stored and never built.
-    The history continues from its last run, unless the refresh is ``full``; the other tables are
-    replaced. ``orders_clean`` and ``orders_curated`` are published only after everything has been
-    written, so a failure before that leaves both as they were. By default the sources are the
-    namespace's own source tables.
+    The history continues from its last run. A ``full`` refresh rebuilds it out of sight, and keeps the
+    old one if that fails. The other tables are replaced. ``orders_clean`` and ``orders_curated`` are
+    published only after everything has been written, so a failure before that leaves both as they
+    were. By default the sources are the namespace's own source tables.
     """
     spark, sources = namespace.spark, sources or Sources.in_namespace(namespace)
     selected = {table.lower().removeprefix(f"{namespace.name}.") for table in tables}
@@ -124,12 +144,14 @@ def refresh(
             priced = definitions.price(update.read(ORDERS_RAW))
             update.stage(ORDERS_CLEAN, priced, definitions.order_rules, retail.CLEAN_COLUMNS)
 
+    def events_of(portion: DataFrame) -> DataFrame:
+        events = without_events_set_aside(namespace, sources.changes.rows_of(portion), definitions)
+        return definitions.prepare_events(events)
+
     def refresh_history(update: Update) -> None:
         if CUSTOMERS_HISTORY in selected:
             history = HistoryTable(namespace, CUSTOMERS_HISTORY, definitions.feed)
-            if full:
-                history.start_over()
-            update.follow(history, sources.change_view(spark), definitions.change_rules)
+            update.follow(history, sources.change_view(spark), definitions.event_rules, events_of, from_start=full)
 
     def work(update: Update) -> None:
         _check_selection(namespace, selected)
@@ -146,6 +168,7 @@ def set_aside_failing_orders(namespace: Namespace, definitions: Definitions = ST
     They are saved before the source is replaced: an interrupted repair may list a row twice there,
     but never loses one.
     """
+    complete_last_delivery(namespace)
     fail_rules = having(definitions.order_rules, Policy.FAIL)
     source = namespace.read(ORDERS_SOURCE)
     # Rules judge the priced row, but it is the untouched source row that is kept.
@@ -155,9 +178,37 @@ def set_aside_failing_orders(namespace: Namespace, definitions: Definitions = ST
     namespace.publish(remaining)
 
 
+def set_aside_failing_events(namespace: Namespace, definitions: Definitions = STANDARD) -> None:
+    """List the events of the feed that violate a fail rule in ``changes_set_aside``, unchanged and with repeats.
+
+    The feed stays as it is, so the stream keeps its progress. It passes over the listed events,
+    and is still stopped by any other that fails.
+    """
+    complete_last_delivery(namespace)
+    namespace.replace(CHANGES_SET_ASIDE, namespace.read(CUSTOMERS_CDF).where(_event_fails(definitions)))
+
+
+def without_events_set_aside(namespace: Namespace, events: DataFrame, definitions: Definitions) -> DataFrame:
+    """Only the few failing events are looked up; the others pass without a join."""
+    if not namespace.editions(CHANGES_SET_ASIDE):
+        return events
+    listed = namespace.read(CHANGES_SET_ASIDE).select(F.struct(*events.columns).alias("listed")).distinct()
+    failing = events.where(_event_fails(definitions))
+    unlisted = failing.join(listed, F.struct(*events.columns) == F.col("listed"), "left_anti")
+    return events.where(~_event_fails(definitions)).unionByName(unlisted)
+
+
+def _event_fails(definitions: Definitions) -> Column:
+    return ~all_hold(having(definitions.event_rules, Policy.FAIL))
+
+
 def _as_sources(orders: DataFrame | None, changes: DataFrame | None) -> dict[str, DataFrame]:
-    given = ((ORDERS_SOURCE, orders, schemas.ORDERS), (CUSTOMERS_CDF, changes, schemas.CUSTOMER_CHANGES))
-    return {table: conform(rows, schema) for table, rows, schema in given if rows is not None}
+    tables = {}
+    if orders is not None:
+        tables[ORDERS_SOURCE] = require_columns(orders, schemas.ORDERS)
+    if changes is not None:
+        tables[CUSTOMERS_CDF] = conform(require_columns(changes, schemas.CUSTOMER_CHANGES), schemas.CUSTOMER_CHANGES)
+    return tables
 
 
 def _check_selection(namespace: Namespace, selected: set[str]) -> None:

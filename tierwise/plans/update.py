@@ -4,9 +4,10 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame
 from tierwise.errors import UpdateError
 from tierwise.operators.rules import Policy, Rule, RuleMeter, RuleResult, having, passing, violating
 from tierwise.sources.tables import literal_rows
+from tierwise.storage.deliveries import complete_last_delivery, load_once
 from tierwise.storage.namespace import Edition, Namespace
-from tierwise.streaming.changes import CurrentTable, HistoryTable
+from tierwise.streaming.changes import FeedTable
 from tierwise.streaming.runner import run_stream
 
 _log = logging.getLogger(__name__)
@@ -33,6 +35,7 @@ class UpdateStatus:
     """How an update ended. The error fields are set exactly when it failed.
 
     ``rule_results`` has one entry per rule of a replaced table, and one per rule and portion of a stream.
+    ``is_logged`` is false if the update log could not be written, which changes nothing else.
     """
 
     update_id: str
@@ -40,6 +43,7 @@ class UpdateStatus:
     rule_results: tuple[RuleResult, ...]
     error_class: str | None = None
     error_message: str | None = None
+    is_logged: bool = True
 
     @property
     def is_success(self) -> bool:
@@ -105,19 +109,37 @@ class Update:
         self.publish(rejects)
         self._judge(results)
 
-    def follow(self, table: HistoryTable | CurrentTable, events: DataFrame, rules: Sequence[Rule] = ()) -> None:
-        """Merge and publish what is new in a stream, portion by portion.
-
-        A portion that violates a fail rule is not merged, and the next update meets it again.
+    def follow(
+        self,
+        table: FeedTable,
+        stream: DataFrame,
+        rules: Sequence[Rule] = (),
+        events_of: Callable[[DataFrame], DataFrame] = lambda portion: portion,
+        from_start: bool = False,
+    ) -> None:
+        """Merge and publish what is new in a stream, portion by portion; or rebuild the table ``from_start``.
+
+        A portion that violates a fail rule is not merged, and the next update meets it again. A
+        rebuild is published only once it is complete.
         """
 
-        def merge(portion_events: DataFrame, portion: int) -> None:
+        def merge(target: FeedTable, portion_rows: DataFrame, portion: int) -> None:
+            events = events_of(portion_rows)
             if rules:
-                self._judge(RuleMeter(table.name, rules).count(portion_events))
-            table.merge(passing(portion_events, having(rules, Policy.DROP)), portion)
+                self._judge(RuleMeter(table.name, rules).count(events))
+            target.merge(passing(events, having(rules, Policy.DROP)), portion)
+            if target is table:
+                self._published.add(table.name)
+
+        with table.catching_up(from_start) as target:
+            run_stream(target, stream, partial(merge, target))
+        if target is not table:
             self._published.add(table.name)
 
-        run_stream(table, events, merge)
+    def append_once(self, delivery_id: str, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to all of these tables or to none; to none also if this delivery has been loaded before."""
+        if load_once(self.namespace, delivery_id, tables):
+            self._published.update(tables)
 
     def publish(self, *tables: str) -> None:
         """Show these staged tables to readers; by default all that are staged."""
@@ -140,6 +162,7 @@ def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateSt
     """Run ``work``, publish what it staged if it ends well, and log the outcome. A failure is returned."""
     update = Update(namespace)
     try:
+        complete_last_delivery(namespace)
         work(update)
         update.publish()
         status = update.status()
@@ -148,7 +171,11 @@ def run_update(namespace: Namespace, work: Callable[[Update], None]) -> UpdateSt
         status = update.status(error)
         is_unexpected = not isinstance(error, UpdateError)
         _log.warning("Update of %s failed: %s", namespace.name, status.error_message, exc_info=is_unexpected)
-    _record(namespace, status)
+    try:
+        _record(namespace, status)
+    except Exception as error:
+        _log.warning("The outcome of the update of %s cannot be logged: %s", namespace.name, error)
+        status = replace(status, is_logged=False)
     return status
 
 

@@ -1,5 +1,6 @@
 """Build the customer history and the current rows, in batch and from streams, and report on them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,20 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.operators import changes
 from tierwise.operators.changes import START
 from tierwise.plans.drills import rehearse_history_crash
-from tierwise.plans.refresh import Definitions, deliver, refresh
+from tierwise.plans.refresh import Definitions, deliver, refresh, set_aside_failing_events
 from tierwise.queries import inputs
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import read, retail_sources, stream_in_portions, stream_so_far
-from tierwise.queries.results import published
+from tierwise.queries.inputs import arrive, in_portions, read, retail_sources, stream_in_portions
+from tierwise.queries.results import labelled, published, stored_table
 from tierwise.reports import history as reports
-from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED, CUSTOMERS_HISTORY
+from tierwise.retail import ACCOUNT_FEED, CUSTOMER_FEED, CUSTOMERS_CDF, CUSTOMERS_HISTORY
+from tierwise.sources.schemas import CUSTOMER_CHANGES
+from tierwise.sources.tables import DeliverySource
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable, HistoryTable
 
 PAST_INSTANT = datetime(2025, 4, 1)
 
 _DELIVERIES = ("customers_cdf", "customers_cdf_next")
-_HISTORY_COLUMNS = "customer_id string, tier string, city string, __START_AT bigint, __END_AT bigint"
 
 
 def customers_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def customers_history_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue the stored history in a second run, whose events are new, late, repeated or rival."""
     namespace = ScratchNamespace(spark, "history")
     for delivery in _DELIVERIES:
-        deliver(namespace, changes=read(spark, data_dir, delivery))
+        deliver(namespace, changes=read(spark, data_dir, delivery)).raise_on_failure()
         refresh(namespace, tables={CUSTOMERS_HISTORY}).raise_on_failure()
     return namespace.read(CUSTOMERS_HISTORY)
 
@@ -59,7 +61,47 @@ def customers_history_under_rules(spark: SparkSession, data_dir: str) -> DataFra
     namespace = ScratchNamespace(spark, "history")
     definitions = Definitions.with_configured_rules(read(spark, data_dir, "quality_rules"))
     status = refresh(namespace, retail_sources(data_dir), {CUSTOMERS_HISTORY}, definitions)
-    return published(namespace, status, CUSTOMERS_HISTORY, _HISTORY_COLUMNS)
+    return published(namespace, status, CUSTOMERS_HISTORY)
+
+
+def change_feed_stop_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history when a bad delivery in mid-feed has stopped it, and after its failing events are set aside."""
+    namespace = ScratchNamespace(spark, "repair")
+    for delivery in ("customers_cdf", "customers_cdf_bad", "customers_cdf_next"):
+        deliver(namespace, changes=read(spark, data_dir, delivery), delivery_id=delivery).raise_on_failure()
+    sources = replace(retail_sources(data_dir), changes=DeliverySource(namespace, CUSTOMERS_CDF, CUSTOMER_CHANGES))
+    definitions = Definitions.with_configured_rules(read(spark, data_dir, "quality_rules"))
+
+    def history_after_run() -> DataFrame:
+        refresh(namespace, sources, {CUSTOMERS_HISTORY}, definitions).raise_unless_stopped_by_rule()
+        return stored_table(namespace, CUSTOMERS_HISTORY)
+
+    stopped = history_after_run()
+    set_aside_failing_events(namespace, definitions)
+    return labelled("run_no", {1: stopped, 2: history_after_run()})
+
+
+def history_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after a full refresh that a bad feed stops, which keeps the old one, and after one that ends well."""
+    namespace, sources = ScratchNamespace(spark, "rebuild"), retail_sources(data_dir)
+    refresh(namespace, sources, {CUSTOMERS_HISTORY}).raise_on_failure()
+
+    def history_after_rebuild(*feed: str) -> DataFrame:
+        replaced = replace(sources, changes=in_portions(namespace, data_dir, feed))
+        refresh(namespace, replaced, {CUSTOMERS_HISTORY}, full=True).raise_unless_stopped_by_rule()
+        return namespace.read(CUSTOMERS_HISTORY)
+
+    stopped = history_after_rebuild("customers_cdf_next", "customers_cdf_bad")
+    return labelled("run_no", {2: stopped, 3: history_after_rebuild("customers_cdf_next")})
+
+
+HISTORY_FULL_REFRESH_SQL = f"""
+    WITH replaced AS (FROM customers_cdf_next UNION ALL FROM customers_cdf_bad),
+    unplaced AS (FROM replaced WHERE customer_id IS NULL OR sequence_num IS NULL),
+    applied AS (
+        FROM customers_cdf WHERE EXISTS (FROM unplaced) UNION ALL FROM replaced WHERE NOT EXISTS (FROM unplaced))
+    SELECT 2 AS run_no, * FROM {sql.history("applied")}
+    UNION ALL SELECT 3, * FROM {sql.history("customers_cdf_next")}"""
 
 
 def customers_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +154,8 @@ CUSTOMERS_CURRENT_SQL = f"SELECT customer_id, tier, city, __START_AT AS sequence
 def customers_current_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per live customer over two runs, by upserts and deletes that late events cannot undo."""
     customers = CurrentTable(ScratchNamespace(spark, "customers"), "customers_current", CUSTOMER_FEED)
-    customers.follow(stream_so_far(spark, data_dir, "customers_cdf"))
-    customers.follow(stream_so_far(spark, data_dir, *_DELIVERIES))
+    for delivery in _DELIVERIES:
+        customers.follow(arrive(customers.namespace, "inbox", read(spark, data_dir, delivery)))
     return customers.read().withColumnRenamed(START, "sequence_num")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise import retail
 from tierwise.operators import changes
 from tierwise.plans.refresh import Sources
-from tierwise.session import cut_lineage
+from tierwise.session import stored
 from tierwise.sources import schemas
-from tierwise.sources.tables import ParquetSource
+from tierwise.sources.tables import ParquetSource, TableSource
 from tierwise.storage.namespace import Namespace
 
 SCHEMAS = {
@@ -21,6 +21,7 @@ SCHEMAS = {
     "orders_source_bad": schemas.ORDERS,
     "customers_cdf": schemas.CUSTOMER_CHANGES,
     "customers_cdf_next": schemas.CUSTOMER_CHANGES,
+    "customers_cdf_bad": schemas.CUSTOMER_CHANGES,
     "order_files": schemas.ORDER_FILE_LINES,
     "change_messages": schemas.CHANGE_MESSAGES,
     "order_events": schemas.ORDER_EVENTS,
@@ -61,37 +62,40 @@ def current_tiers(spark: SparkSession, data_dir: str, *later_deliveries: str) ->
 
 
 def customer_history(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
-    """The history, computed once, for reports that pass over it several times."""
-    return cut_lineage(changes.history(read(spark, data_dir, "customers_cdf").drop(*without), retail.CUSTOMER_FEED))
+    """The history, stored once as Parquet, for reports that pass over it several times."""
+    return stored(changes.history(read(spark, data_dir, "customers_cdf").drop(*without), retail.CUSTOMER_FEED))
 
 
 def account_history(spark: SparkSession, data_dir: str, without: Sequence[str] = ()) -> DataFrame:
-    """The history of the shop accounts, likewise computed once."""
-    return cut_lineage(changes.history(read(spark, data_dir, "customer_events").drop(*without), retail.ACCOUNT_FEED))
+    """The history of the shop accounts, likewise stored once."""
+    return stored(changes.history(read(spark, data_dir, "customer_events").drop(*without), retail.ACCOUNT_FEED))
 
 
 def stream_in_portions(namespace: Namespace, data_dir: str, name: str, portions: int = 2) -> DataFrame:
-    """An input as a stream of at least ``portions`` portions, if it has that many rows.
+    return in_portions(namespace, data_dir, [name], portions).stream(namespace.spark)
 
-    It is read where it lies unless it has too few files, in which case a copy is cut up.
+
+def in_portions(namespace: Namespace, data_dir: str, names: Sequence[str], portions: int = 2) -> ParquetSource:
+    """Inputs, one after the other, as a source that streams in at least ``portions``, if it has that many rows.
+
+    A single input is read where it lies unless it has too few files. Otherwise a copy is cut up.
     """
-    spark, origin = namespace.spark, source(data_dir, name)
-    rows = origin.read(spark)
-    files = len(rows.inputFiles())
-    if files < portions:
-        origin, row_count = replace(origin, path=f"{namespace.folder}/inbox/{name}"), rows.count()
-        per_portion = min(max(row_count // (portions * _ROWS_PER_FILE), _MIN_FILES_PER_PORTION), _MAX_FILES_PER_PORTION)
-        rows.write.option("maxRecordsPerFile", _share(row_count, portions * per_portion)).parquet(origin.path)
+    spark, origin = namespace.spark, source(data_dir, names[0])
+    files = len(origin.read(spark).inputFiles())
+    if len(names) > 1 or files < portions:
+        origin = replace(origin, path=f"{namespace.folder}/inbox/{'-'.join(names)}")
+        for rows in (read(spark, data_dir, name) for name in names):
+            count = rows.count()
+            per_portion = min(max(count // (portions * _ROWS_PER_FILE), _MIN_FILES_PER_PORTION), _MAX_FILES_PER_PORTION)
+            rows.write.option("maxRecordsPerFile", _share(count, portions * per_portion)).parquet(origin.path, "append")
         files = len(origin.read(spark).inputFiles())
-    return replace(origin, files_per_portion=_share(files, portions)).stream(spark)
+    return replace(origin, files_per_portion=_share(files, portions))
 
 
-def stream_so_far(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    """The deliveries that have arrived so far, as one stream that is read where it lies.
-
-    A file stream remembers its files by path, so a later run with more deliveries reads only those.
-    """
-    return ParquetSource(f"{data_dir}/{{{','.join(names)}}}.parquet", SCHEMAS[names[0]]).stream(spark)
+def arrive(namespace: Namespace, inbox: str, rows: DataFrame) -> DataFrame:
+    """Add rows to an inbox table, and return the stream of all that has arrived there."""
+    namespace.append(inbox, rows)
+    return TableSource(namespace.qualified(inbox), rows.schema).stream(namespace.spark)
 
 
 def _share(items: int, portions: int) -> int:

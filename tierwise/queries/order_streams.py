@@ -1,24 +1,25 @@
 """Keep order tables and totals up to date while orders stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise import retail
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import account_history, stream_in_portions, stream_so_far
+from tierwise.queries.inputs import account_history, arrive, read, stream_in_portions
 from tierwise.retail import ORDER_FEED, ORDER_RULES, ORDERS_CLEAN
 from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable
 from tierwise.streaming.ingest import follow_with_quarantine
-from tierwise.streaming.totals import DailyTierRevenue, LiveTierRevenue, RuleMetrics
+from tierwise.streaming.totals import DailyTierRevenue, LiveTierRevenue, RestatedTierRevenue, RuleMetrics
 
 
 def orders_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean three deliveries in two runs, appending each good row once and quarantining the rest."""
     namespace = ScratchNamespace(spark, "orders")
     clean, quarantine = AppendTable(namespace, ORDERS_CLEAN), AppendTable(namespace, "orders_quarantine")
-    for arrived in (["orders_source"], ["orders_source", "orders_source_next", "orders_source_bad"]):
-        orders = retail.priced_orders(stream_so_far(spark, data_dir, *arrived))
+    for deliveries in (["orders_source"], ["orders_source_next", "orders_source_bad"]):
+        orders = retail.priced_orders(arrive(namespace, "inbox", read(spark, data_dir, *deliveries)))
         follow_with_quarantine(clean, quarantine, orders, ORDER_RULES)
     return clean.read()
 
@@ -57,9 +58,11 @@ RULE_METRICS_STREAM_SQL = " UNION ALL ".join(
 def tier_revenue_live_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the totals per tier current while orders and customer changes both stream in."""
     totals = LiveTierRevenue(ScratchNamespace(spark, "live"), "tier_revenue")
-    orders, changes = ["orders_source", "orders_source_next"], ["customers_cdf", "customers_cdf_next"]
-    for arrived_orders, arrived_changes in ((orders[:1], changes[:1]), (orders, changes[:1]), (orders, changes)):
-        totals.follow(stream_so_far(spark, data_dir, *arrived_orders), stream_so_far(spark, data_dir, *arrived_changes))
+    orders = arrive(totals.namespace, "orders", read(spark, data_dir, "orders_source"))
+    changes = arrive(totals.namespace, "changes", read(spark, data_dir, "customers_cdf"))
+    totals.follow(orders, changes)
+    totals.follow(arrive(totals.namespace, "orders", read(spark, data_dir, "orders_source_next")), changes)
+    totals.follow(orders, arrive(totals.namespace, "changes", read(spark, data_dir, "customers_cdf_next")))
     return totals.read().select("tier", "order_count", "revenue")
 
 
@@ -77,3 +80,19 @@ def daily_tier_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_TIER_REVENUE_STREAM_SQL = f"""
     SELECT CAST(ordered_at AS DATE) AS order_day, tier_at_order, {sql.TOTALS}
     FROM {sql.ORDERS_AT_ORDER_TIME} GROUP BY ALL"""
+
+
+def daily_tier_revenue_restated_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same daily revenue while account changes stream in too, so that late ones restate past days."""
+    totals = RestatedTierRevenue(ScratchNamespace(spark, "restated"), "daily_tier_revenue")
+    tables = {name: read(spark, data_dir, name) for name in ("order_events", "customer_events")}
+    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "arrived_at")
+    orders, changes = (rows.select(second.alias("second")) for rows in tables.values())
+    thirds = orders.union(changes).approxQuantile("second", [1 / 3, 2 / 3], relativeError=0.01)
+    wave = sum((F.when(second > cut, 1).otherwise(0) for cut in thirds), F.lit(0))
+    for number in range(len(thirds) + 1):
+        totals.follow(*(arrive(totals.namespace, name, rows.where(wave == number)) for name, rows in tables.items()))
+    return totals.read().select("order_day", "tier_at_order", "order_count", "revenue")
+
+
+DAILY_TIER_REVENUE_RESTATED_STREAM_SQL = DAILY_TIER_REVENUE_STREAM_SQL

@@ -11,7 +11,7 @@ from tierwise.sources import order_files
 from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import HistoryTable
-from tierwise.streaming.ingest import follow_messages, follow_order_files
+from tierwise.streaming.ingest import LoadManifest, follow_messages, follow_order_files
 
 _PARSED_LINES = r"""(
     SELECT *, is_data AND len(fields) = 4 AND (fields[1] = '' OR order_id IS NOT NULL)
@@ -57,11 +57,11 @@ def order_files_stream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order files arriving in two waves, holding back those with a bad quantity; return the manifest."""
     namespace = ScratchNamespace(spark, "files")
     folder = f"{namespace.folder}/inbox"
-    loaded, manifest = AppendTable(namespace, "orders_loaded"), AppendTable(namespace, "load_manifest")
+    loaded, manifest = AppendTable(namespace, "orders_loaded"), LoadManifest(namespace, "load_manifest")
     arrives_first = in_key_sample("file_name", 1 / 2)
     for wave in (arrives_first, ~arrives_first):
         order_files.write_lines(read(spark, data_dir, "order_files").where(wave), folder)
-        follow_order_files(loaded, manifest, order_files.stream_lines(spark, folder), ORDER_RULES)
+        follow_order_files(loaded, manifest, folder, ORDER_RULES)
     return manifest.read().withColumnRenamed("failing_lines", "bad_quantity_lines")
 
 

@@ -1,30 +1,35 @@
 """Set up, refresh, test, repair and tear down the retail tables."""
 
+import uuid
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise import retail
-from tierwise.plans.assertions import check_tables
+from tierwise.functions.counts import as_bigint
+from tierwise.functions.money import from_cents, to_cents
+from tierwise.plans import faults
+from tierwise.plans.assertions import check_tables, check_values
+from tierwise.plans.drills import PlannedCrash, TornDeliveryNamespace
 from tierwise.plans.mocks import load_mock_sources
 from tierwise.plans.refresh import WITHOUT_FAIL_RULE, deliver, load_sources, refresh, set_aside_failing_orders
+from tierwise.plans.relocation import copy_tables
 from tierwise.plans.update import update_log
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import read, retail_sources, source
-from tierwise.queries.results import gold_table, labelled, published
+from tierwise.queries.results import gold_table, labelled, published, stored_table
 from tierwise.reports.revenue import sorted_by_tier
 from tierwise.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW
-from tierwise.session import cut_lineage, side_by_side
+from tierwise.session import cut_lineage, shared_folder, side_by_side
 from tierwise.sources.tables import literal_rows
-from tierwise.storage.namespace import Namespace, ScratchNamespace
+from tierwise.storage.namespace import Namespace, ScratchNamespace, drop_namespace
 
 MOCK_SHARE = 1 / 20
 
-_CLEAN_COLUMNS = "order_id bigint, customer_id string, quantity int, unit_price double, line_total double"
 _ORDER_DELIVERIES = ("orders_source", "orders_source_bad", "orders_source_next")
-_DOUBLE_COUNTING = replace(WITHOUT_FAIL_RULE, curate=retail.revenue_by_every_version)
+_DOUBLE_COUNTING = faults.every_version_matched(WITHOUT_FAIL_RULE)
 
 
 def retail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def orders_clean_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the chain from source to clean orders under the rules, and return the stored clean table."""
     namespace = ScratchNamespace(spark, "cleaning")
     status = refresh(namespace, retail_sources(data_dir), {ORDERS_RAW, ORDERS_CLEAN})
-    return published(namespace, status, ORDERS_CLEAN, _CLEAN_COLUMNS)
+    return published(namespace, status, ORDERS_CLEAN)
 
 
 ORDERS_CLEAN_REFRESH_SQL = f"SELECT * FROM {sql.clean()} WHERE {sql.passes_fail_rule()}"
@@ -110,9 +115,6 @@ def refresh_stop_on_bad_quantity(spark: SparkSession, data_dir: str) -> DataFram
     """The status and the stored totals after a good refresh, and after one that a bad delivery stops."""
     namespace = _set_up(ScratchNamespace(spark, "stop"), data_dir)
 
-    def stored_total(table: str, total: Column) -> int:
-        return (namespace.read(table).agg(total).first()[0] or 0) if namespace.exists(table) else 0
-
     def run(run_no: int) -> tuple:
         status = refresh(namespace)
         return (
@@ -122,12 +124,12 @@ def refresh_stop_on_bad_quantity(spark: SparkSession, data_dir: str) -> DataFram
             ",".join(status.failed_rules) or None,
             status.error_class,
             status.error_message,
-            stored_total(ORDERS_CLEAN, F.count("*")),
-            stored_total(ORDERS_CURATED, F.sum("order_count")),
+            stored_table(namespace, ORDERS_CLEAN).count(),
+            stored_table(namespace, ORDERS_CURATED).agg(F.sum("order_count")).first()[0] or 0,
         )
 
     first = run(1)
-    deliver(namespace, orders=read(spark, data_dir, "orders_source_bad"))
+    deliver(namespace, orders=read(spark, data_dir, "orders_source_bad")).raise_on_failure()
     return literal_rows(
         spark,
         [first, run(2)],
@@ -204,7 +206,7 @@ def curated_fanout_fix_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, sources = ScratchNamespace(spark, "fanout"), retail_sources(data_dir)
     wrong = gold_table(namespace, refresh(namespace, sources, definitions=_DOUBLE_COUNTING))
     right = gold_table(namespace, refresh(namespace, sources, {ORDERS_CURATED}))
-    return labelled("run_no", {1: wrong, 2: right})
+    return labelled("run_no", {1: wrong.withColumn("order_count", as_bigint("order_count")), 2: right})
 
 
 CURATED_FANOUT_FIX_RERUN_SQL = f"""
@@ -254,6 +256,96 @@ TABLE_ASSERTIONS_CATCH_FANOUT_SQL = f"""
     UNION ALL SELECT 2, * FROM checks"""
 
 
+def table_value_assertions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the value checks find wrong under the sound definitions, and under each of four faulty ones."""
+    sources, sound = retail_sources(data_dir), WITHOUT_FAIL_RULE
+    trials = {
+        "none": sound,
+        "doubled": faults.doubled_orders(sound),
+        "zeroed": faults.zeroed_totals(sound),
+        "stale": faults.stale_customers(sound, sources.changes.read(spark)),
+        "fanout": faults.every_version_matched(sound),
+    }
+
+    def findings(fault: str) -> DataFrame:
+        with ScratchNamespace(spark, fault) as namespace:
+            refresh(namespace, sources, definitions=trials[fault]).raise_on_failure()
+            return check_values(namespace, sources).select("check_name", "violations")
+
+    return labelled("fault", dict(zip(trials, side_by_side(spark, *[partial(findings, fault) for fault in trials]))))
+
+
+TABLE_VALUE_ASSERTIONS_SQL = f"""
+    WITH clean AS {sql.clean()}, versions AS {sql.history()}, latest AS (FROM versions WHERE __END_AT IS NULL),
+    stale AS (
+        FROM versions SEMI JOIN latest USING (customer_id)
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY __START_AT) = 1),
+    attributed AS (SELECT tier, line_total FROM clean LEFT JOIN latest USING (customer_id)),
+    faults AS (SELECT unnest(['none', 'doubled', 'zeroed', 'stale', 'fanout']) AS fault),
+    gold AS (
+        SELECT fault, tier, {sql.TOTALS} FROM (
+            SELECT unnest(['none', 'doubled', 'doubled']) AS fault, * FROM attributed
+            UNION ALL SELECT 'zeroed', tier, 0 FROM attributed
+            UNION ALL SELECT 'stale', tier, line_total FROM clean LEFT JOIN stale USING (customer_id)
+            UNION ALL SELECT 'fanout', tier, line_total FROM clean LEFT JOIN versions USING (customer_id))
+        GROUP BY fault, tier),
+    sound AS (SELECT faults.fault, gold.* EXCLUDE (fault) FROM faults, gold WHERE gold.fault = 'none'),
+    tiers AS (
+        SELECT coalesce(gold.fault, sound.fault) AS fault,
+               abs(coalesce(gold.order_count, 0) - coalesce(sound.order_count, 0)) AS orders,
+               gold.fault IS NULL OR sound.fault IS NULL OR gold.revenue IS DISTINCT FROM sound.revenue AS differs
+        FROM gold FULL JOIN sound ON gold.fault = sound.fault AND gold.tier IS NOT DISTINCT FROM sound.tier)
+    SELECT fault, check_name, CAST(sum(violations) AS BIGINT) AS violations FROM (
+        SELECT fault, unnest(['clean_rows', 'current_row', 'current_tier', 'revenue']) AS check_name, 0 AS violations
+        FROM faults
+        UNION ALL SELECT 'doubled', 'clean_rows', 1 FROM clean
+        UNION ALL SELECT 'zeroed', 'clean_rows', 2 FROM clean WHERE line_total IS DISTINCT FROM 0
+        UNION ALL SELECT 'stale', 'current_row', 1 FROM stale JOIN latest USING (customer_id)
+                  WHERE (stale.tier, stale.city) IS DISTINCT FROM (latest.tier, latest.city)
+        UNION ALL SELECT fault, 'current_tier', orders FROM tiers
+        UNION ALL SELECT fault, 'revenue', 1 FROM tiers WHERE differs)
+    GROUP BY fault, check_name"""
+
+
+def delivery_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored totals after a first delivery, and after a second one fails half way, is retried and is resent."""
+    namespace = TornDeliveryNamespace(spark, "deliveries")
+
+    def attempt(attempt_no: int, suffix: str) -> tuple:
+        namespace.is_armed = attempt_no == 2
+        tables = [read(spark, data_dir, table + suffix) for table in retail.SOURCE_TABLES]
+        status = deliver(namespace, *tables, delivery_id=f"delivery{suffix}")
+        if status.error_class != PlannedCrash.__name__:
+            status.raise_on_failure()
+        outcome = "failed" if not status.is_success else "loaded" if status.published else "skipped"
+        refresh(namespace, definitions=WITHOUT_FAIL_RULE).raise_on_failure()
+        sizes = [namespace.read(table).count() for table in (*retail.SOURCE_TABLES, CUSTOMERS_HISTORY)]
+        totals = F.zeroifnull(F.sum("order_count")), from_cents(F.sum(to_cents("revenue")))
+        return attempt_no, outcome, *sizes, *namespace.read(ORDERS_CURATED).agg(*totals).first()
+
+    return literal_rows(
+        spark,
+        [attempt(1, ""), *(attempt(attempt_no, "_next") for attempt_no in (2, 3, 4))],
+        "attempt_no int, outcome string, source_orders bigint, source_changes bigint, versions bigint, "
+        "curated_orders bigint, revenue double",
+    )
+
+
+DELIVERY_LOAD_ONCE_SQL = " UNION ALL ".join(
+    f"""SELECT {attempt_no} AS attempt_no, '{outcome}' AS outcome, (SELECT count(*) FROM {orders}) AS source_orders,
+               (SELECT count(*) FROM {changes}) AS source_changes,
+               (SELECT count(*) FROM {sql.history(changes)}) AS versions,
+               count(*) AS curated_orders, {sql.REVENUE} AS revenue
+        FROM {sql.clean(orders)}"""
+    for attempt_no, outcome, orders, changes in (
+        (1, "loaded", "orders_source", "customers_cdf"),
+        (2, "failed", "orders_source", "customers_cdf"),
+        (3, "loaded", sql.ALL_ORDERS, sql.ALL_CHANGES),
+        (4, "skipped", sql.ALL_ORDERS, sql.ALL_CHANGES),
+    )
+)
+
+
 def rule_results_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the clean orders from each delivery in turn, and read the rule counts back from the update log."""
     namespace = ScratchNamespace(spark, "deliveries")
@@ -301,13 +393,47 @@ TEARDOWN_AND_REBUILD_SQL = f"""
     UNION ALL SELECT 'orders_curated', false, count(*) FROM {sql.curated()}"""
 
 
+def namespace_move_and_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all tables to another named namespace, drop the old one, and carry on there with the next deliveries."""
+    root, name = shared_folder(spark), f"shop_{uuid.uuid4().hex}"
+    old, new = _set_up(Namespace(spark, name, root), data_dir), Namespace(spark, f"{name}_moved", root)
+    refresh(old, definitions=WITHOUT_FAIL_RULE).raise_on_failure()
+    copy_tables(old, new)
+    drop_namespace(spark, name, root)
+    drop_namespace(spark, name, root)
+    tables = retail.SOURCE_TABLES + retail.BUILT_TABLES
+    left_behind = [spark.catalog.tableExists(old.qualified(table)) or old.files.exists(old.folder) for table in tables]
+    moved_rows = [new.read(table).count() for table in tables]
+
+    _deliver_next(new, data_dir)
+    refresh(new, definitions=WITHOUT_FAIL_RULE).raise_on_failure()
+    rows = zip(tables, left_behind, moved_rows, [new.read(table).count() for table in tables])
+    drop_namespace(spark, new.name, root)
+    return literal_rows(spark, rows, "table_name string, left_behind boolean, moved_rows bigint, final_rows bigint")
+
+
+def _table_contents(orders: str, changes: str) -> tuple[str, ...]:
+    return orders, changes, orders, sql.clean(orders), sql.history(changes), sql.curated(orders, changes)
+
+
+NAMESPACE_MOVE_AND_RETIRE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, false AS left_behind,
+               (SELECT count(*) FROM {moved}) AS moved_rows, (SELECT count(*) FROM {final}) AS final_rows"""
+    for table, moved, final in zip(
+        retail.SOURCE_TABLES + retail.BUILT_TABLES,
+        _table_contents(*retail.SOURCE_TABLES),
+        _table_contents(sql.ALL_ORDERS, sql.ALL_CHANGES),
+    )
+)
+
+
 def mock_source_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut mock sources from one customer in twenty, and list all customers with their row counts."""
     orders, changes = read(spark, data_dir, "orders_source"), read(spark, data_dir, "customers_cdf")
     return load_mock_sources(ScratchNamespace(spark, "mock"), orders, changes, MOCK_SHARE)
 
 
-def _set_up(namespace: ScratchNamespace, data_dir: str) -> ScratchNamespace:
+def _set_up(namespace: Namespace, data_dir: str) -> Namespace:
     namespace.create()
     load_sources(namespace, *[read(namespace.spark, data_dir, table) for table in retail.SOURCE_TABLES])
     return namespace
@@ -320,7 +446,8 @@ def _link_sources(namespace: Namespace, data_dir: str) -> None:
 
 
 def _deliver_next(namespace: Namespace, data_dir: str) -> None:
-    deliver(namespace, *[read(namespace.spark, data_dir, f"{table}_next") for table in retail.SOURCE_TABLES])
+    tables = [read(namespace.spark, data_dir, f"{table}_next") for table in retail.SOURCE_TABLES]
+    deliver(namespace, *tables, delivery_id="next").raise_on_failure()
 
 
 def _built_without_fail_rule(spark: SparkSession, data_dir: str) -> Namespace:

@@ -7,20 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.plans.update import UpdateStatus
-from tierwise.retail import ORDERS_CURATED
+from tierwise.retail import ORDERS_CURATED, TABLE_COLUMNS
 from tierwise.sources.tables import literal_rows
 from tierwise.storage.namespace import Namespace
 
 
-def published(namespace: Namespace, status: UpdateStatus, table: str, columns: str) -> DataFrame:
+def published(namespace: Namespace, status: UpdateStatus, table: str, columns: str | None = None) -> DataFrame:
     """What an update stored as ``table``: no rows if a rule stopped it. Any other failure is raised."""
     status.raise_unless_stopped_by_rule()
-    return namespace.read(table) if status.is_success else literal_rows(namespace.spark, [], columns)
+    if status.is_success:
+        return namespace.read(table)
+    return literal_rows(namespace.spark, [], columns or TABLE_COLUMNS[table])
+
+
+def stored_table(namespace: Namespace, table: str) -> DataFrame:
+    """A retail table as it is stored; no rows if no update has got as far as writing it."""
+    if namespace.exists(table):
+        return namespace.read(table)
+    return literal_rows(namespace.spark, [], TABLE_COLUMNS[table])
 
 
 def gold_table(namespace: Namespace, status: UpdateStatus) -> DataFrame:
     """The ``orders_curated`` that a refresh published; no rows if a rule stopped it."""
-    return published(namespace, status, ORDERS_CURATED, "tier string, order_count bigint, revenue double")
+    return published(namespace, status, ORDERS_CURATED)
 
 
 def labelled(column: str, frames: Mapping[int | str, DataFrame]) -> DataFrame:

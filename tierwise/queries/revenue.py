@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise import retail
+from tierwise.functions.counts import as_bigint
 from tierwise.operators import changes
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import account_history, clean_orders, current_customers, current_tiers, read
@@ -78,12 +79,13 @@ TOP_CUSTOMERS_PER_TIER_SQL = f"""
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile orders and revenue from source to gold, and size the double counting of a careless join."""
     buyers = cut_lineage(retail.customer_totals(clean_orders(spark, data_dir)))
-    return reports.attribution_audit(
+    audit = reports.attribution_audit(
         source=read(spark, data_dir, "orders_source"),
         buyers=buyers,
         version_counts=event_accounting(read(spark, data_dir, "customers_cdf")),
         curated=retail.revenue_by_tier(buyers, current_tiers(spark, data_dir)),
     )
+    return audit.withColumn("attributed_all_versions", as_bigint("attributed_all_versions"))
 
 
 ATTRIBUTION_AUDIT_SQL = f"""
@@ -103,7 +105,8 @@ ATTRIBUTION_AUDIT_SQL = f"""
 def fanout_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred customers whose many versions would cause the most double counting."""
     version_counts = event_accounting(read(spark, data_dir, "customers_cdf"))
-    return reports.worst_fanouts(clean_orders(spark, data_dir), version_counts, TOP_FANOUTS)
+    worst = reports.worst_fanouts(clean_orders(spark, data_dir), version_counts, TOP_FANOUTS)
+    return worst.withColumn("excess_rows", as_bigint("excess_rows"))
 
 
 FANOUT_TOP_CUSTOMERS_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise import retail
-from tierwise.functions.counts import as_bigint, pair_count
+from tierwise.functions.counts import pair_count
 from tierwise.functions.money import from_cents
 from tierwise.operators.changes import DELETED, open_versions
 from tierwise.operators.lookup import lookup
@@ -119,7 +119,7 @@ def attribution_audit(
         F.expr("source_orders - clean_orders AS dropped_orders"),
         "clean_orders",
         "attributed_current",
-        as_bigint(F.col("pairs")).alias("attributed_all_versions"),
+        F.col("pairs").alias("attributed_all_versions"),
         "clean_revenue",
         "all_versions_revenue",
         F.expr("pairs > clean_orders AS has_fanout"),
@@ -137,7 +137,7 @@ def worst_fanouts(clean: DataFrame, version_counts: DataFrame, places: int) -> D
         F.row_number().over(Window.orderBy(*order)).alias("fanout_rank"),
         "order_count",
         "versions",
-        as_bigint(F.col("excess")).alias("excess_rows"),
+        F.col("excess").alias("excess_rows"),
     )
 
 

@@ -8,7 +8,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.counts import as_bigint, pair_count
+from tierwise.functions.counts import pair_count
 from tierwise.functions.money import from_cents, line_total, to_cents
 from tierwise.operators.changes import END, START, ChangeFeed, open_versions
 from tierwise.operators.rules import Policy, Rule, having, passing
@@ -24,6 +24,12 @@ ORDERS_CURATED = "orders_curated"
 SOURCE_TABLES = (ORDERS_SOURCE, CUSTOMERS_CDF)
 BUILT_TABLES = (ORDERS_RAW, ORDERS_CLEAN, CUSTOMERS_HISTORY, ORDERS_CURATED)
 
+TABLE_COLUMNS = {
+    ORDERS_CLEAN: "order_id bigint, customer_id string, quantity int, unit_price double, line_total double",
+    CUSTOMERS_HISTORY: f"customer_id string, tier string, city string, {START} bigint, {END} bigint",
+    ORDERS_CURATED: "tier string, order_count bigint, revenue double",
+}
+
 # The declared columns of orders_clean, and the rules that its rows must satisfy.
 CLEAN_COLUMNS = ("order_id", "customer_id", "quantity", "unit_price", "line_total")
 ORDER_RULES = (
@@ -104,12 +110,12 @@ def revenue_by_every_version(clean: DataFrame, history: DataFrame) -> DataFrame:
     """The *wrong* gold table, in which an order counts once per version of its customer.
 
     It is what a join gives that forgets to keep only open versions, and serves to size that mistake
-    and to prove that the checks catch it. The pairs are multiplied out, never built.
+    and to prove that the checks catch it. The pairs are multiplied out, never built, and counted as decimals.
     """
     versions = history.groupBy("customer_id", "tier").agg(F.count("*").alias("versions"))
     buyers = customer_totals(clean).join(versions, "customer_id", "left")
     pairs, revenue = totals_per_version()
-    return buyers.groupBy("tier").agg(as_bigint(pairs).alias("order_count"), revenue.alias("revenue"))
+    return buyers.groupBy("tier").agg(pairs.alias("order_count"), revenue.alias("revenue"))
 
 
 def totals_per_version() -> tuple[Column, Column]:

@@ -1,44 +1,66 @@
 """Orders that land in a folder as comma-separated files without quoting.
 
-A delivered file is either a plain file, or a folder ``file_name=<name>`` of parts, which lets many
-tasks write one large file. Files are read as lines and split here rather than by Spark's CSV reader,
-which accepts misspelled numbers and judges a line by the columns a query happens to select.
+A delivered file is either a plain file, or a folder ``parts_of=<digest>``, which lets many tasks
+write one large file. Any name fits such a folder, because the name itself is a row of the table
+``_names`` in the landing folder.
+
+Files are read as lines and split here rather than by Spark's CSV reader, which accepts misspelled
+numbers and judges a line by the columns a query happens to select.
 """
 
+import uuid
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from tierwise.functions.numbers import number_fault, parse_number
+from tierwise.operators.lookup import lookup
 from tierwise.sources.schemas import ORDER_FILE_FIELDS
 from tierwise.sources.tables import file_stream_reader
+from tierwise.storage.files import Files
 
-_PARTS_PREFIX = "file_name="
+_PARTS_OF = "parts_of"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line under ``folder``, as ``file_name`` and ``line_text``."""
-    return _named_lines(spark.read.option("recursiveFileLookup", True).text(folder))
+    lines = _with_origin(spark.read.option("recursiveFileLookup", True).text(folder))
+    return with_file_name(lines, folder).select("file_name", "line_text")
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The new lines, as ``origin`` and ``line_text``. One portion takes all, so no file is torn apart."""
+    return _with_origin(file_stream_reader(spark).option("recursiveFileLookup", True).text(folder))
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_portion: int | None = None) -> DataFrame:
-    """The lines of each new file. Leave ``files_per_portion`` unset if files come in parts."""
-    reader = file_stream_reader(spark, files_per_portion)
-    return _named_lines(reader.option("recursiveFileLookup", True).text(folder))
+def with_file_name(rows: DataFrame, folder: str) -> DataFrame:
+    """Add the ``file_name`` of each ``origin``, which tells delivered files apart even if their names are equal."""
+    spark, last_part = rows.sparkSession, F.substring_index("origin", "/", -1)
+    # Decoding is too slow to run on every line of a file whose name needs none.
+    decoded = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
+    own_name = F.when(last_part.contains("%"), decoded).otherwise(last_part)
+    if not Files(spark, folder).exists(f"{folder}/_names"):
+        return rows.withColumn("file_name", own_name)
+    names = spark.read.schema("origin string, file_name string").parquet(f"{folder}/_names/all")
+    return lookup(rows, names, ["origin"]).withColumn("file_name", F.coalesce("file_name", own_name))
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Deliver archived lines to a landing folder, each file as a folder of parts."""
-    text = F.col("line_text")
+    """Deliver archived lines to a landing folder, each file as a folder of parts. All of them appear at once."""
+    wave, text = uuid.uuid4().hex, F.col("line_text")
+    origin = F.md5(F.concat(F.lit(wave), "file_name"))
+    names = lines.select("file_name").distinct().withColumn("origin", origin)
+    names.write.mode("append").parquet(f"{folder}/_names/all")
     # Readers strip a byte order mark at the start of a part; an empty line before it protects it.
     protected = F.when(text.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), text)).otherwise(text)
-    parts = lines.select(F.url_encode("file_name").alias("file_name"), protected.alias("value"))
+    parts = lines.select(origin.alias(_PARTS_OF), protected.alias("value"))
     # Rebalancing gives a small file one part, however its lines were scattered, and splits a large one.
-    parts.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(folder)
+    parts.hint("rebalance", _PARTS_OF).write.partitionBy(_PARTS_OF).text(f"{folder}/_{wave}")
+    Files(lines.sparkSession, folder).rename(f"{folder}/_{wave}", f"{folder}/{wave}")
 
 
 def parse_lines(lines: DataFrame, schema: StructType = ORDER_FILE_FIELDS) -> DataFrame:
@@ -84,18 +106,9 @@ def _split(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.select("*", is_data.alias("is_data"), fields.alias("fields"))
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    # Both are part of a URI. The folder was also encoded by write_lines and by Spark's partitioning.
-    folder_name = _decoded(F.substr(folder, F.lit(len(_PARTS_PREFIX) + 1)), times=3)
-    own_name = _decoded(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")), times=1)
-    file_name = F.when(folder.startswith(_PARTS_PREFIX), folder_name).otherwise(own_name)
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
-
-
-def _decoded(name: Column, times: int) -> Column:
-    """Undo URL encoding, which is too slow to run on every line of a file whose name has none."""
-    decoded = name
-    for _ in range(times):
-        decoded = F.url_decode(decoded)
-    return F.when(name.contains("%") | name.contains("+"), decoded).otherwise(name)
+def _with_origin(text: DataFrame) -> DataFrame:
+    """The origin is the digest of a folder of parts, or the URI of a plain file."""
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    origin = F.when(folder.startswith(f"{_PARTS_OF}="), F.substring_index(folder, "=", -1)).otherwise(path)
+    return text.select(origin.alias("origin"), F.col("value").alias("line_text"))

@@ -1,5 +1,6 @@
-"""Sources that can be read whole or as a stream, always under a declared schema."""
+"""Sources that can be read under a declared schema, whole or as a stream, or just as they are."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -13,14 +14,43 @@ from pyspark.sql.types import StructType
 from tierwise.errors import UpdateError
 from tierwise.session import fresh_table
 from tierwise.storage.files import Files
+from tierwise.storage.namespace import Namespace
 
 # By default a file stream skips files a week older than the newest one; here nothing is too late.
 _ANY_AGE = "36500d"
 
+# A stream that is stopped during a large first load repeats at most so much of it.
+MAX_PORTION_BYTES = 256 * 2**30
+
+
+class Source(ABC):
+    """Rows that have at least the columns of ``schema``."""
+
+    schema: StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The declared columns in their declared types."""
+        return conform(self.read_as_is(spark), self.schema)
+
+    @abstractmethod
+    def read_as_is(self, spark: SparkSession) -> DataFrame:
+        """All columns in their own types."""
+
+    @abstractmethod
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """A stream whose portions ``rows_of`` turns into rows with the declared columns."""
+
+    def rows_of(self, portion: DataFrame) -> DataFrame:
+        return portion
+
+    def checked(self, spark: SparkSession) -> DataFrame:
+        """``read_as_is``, but raise if declared columns are absent, which reading would silently fill with nulls."""
+        return require_columns(self.read_as_is(spark), self.schema)
+
 
 @dataclass(frozen=True)
-class ParquetSource:
-    """A Parquet file or folder. A stream takes ``files_per_portion`` at a time, by default all."""
+class ParquetSource(Source):
+    """A Parquet file or folder. A portion of its stream has ``files_per_portion``, or is bounded by bytes."""
 
     path: str
     schema: StructType
@@ -29,18 +59,18 @@ class ParquetSource:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream_reader(spark, self.files_per_portion)
-        return reader.schema(self.schema).parquet(self.streamable_path(spark))
-
-    def require_columns(self, spark: SparkSession) -> None:
-        """Raise if the data lacks declared columns, which reading would silently fill with nulls."""
+    def read_as_is(self, spark: SparkSession) -> DataFrame:
+        """With all columns of all files, in their own types. An empty folder has the declared ones."""
         try:
-            _require_columns(self.path, self.schema, spark.read.parquet(self.path))
+            return spark.read.parquet(self.path, mergeSchema=True)
         except AnalysisException as error:
-            is_empty_folder = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-            if not is_empty_folder:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
+            return self.read(spark)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = _portion_reader(spark, self.files_per_portion)
+        return reader.schema(self.schema).parquet(self.streamable_path(spark))
 
     def streamable_path(self, spark: SparkSession) -> str:
         """A file stream takes a folder or a pattern, so a lone file is spelled as a pattern."""
@@ -49,29 +79,60 @@ class ParquetSource:
 
 
 @dataclass(frozen=True)
-class TableSource:
+class TableSource(Source):
     """A catalog table, by its short or qualified name, cast to the declared schema."""
 
     name: str
     schema: StructType
     files_per_portion: int | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return conform(fresh_table(spark, self.name), self.schema)
+    def read_as_is(self, spark: SparkSession) -> DataFrame:
+        return fresh_table(spark, self.name)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        return conform(_portion_reader(spark, self.files_per_portion).table(self.name), self.schema)
+
+
+@dataclass(frozen=True)
+class DeliverySource(Source):
+    """A table of a namespace, streamed one whole delivery per portion in the order of their loading.
+
+    Spark cuts portions by files, and a delivery has many. So the stream runs over one small
+    ticket per delivery, which names its files. Changing to or from this source needs a full refresh.
+    """
+
+    namespace: Namespace
+    table: str
+    schema: StructType
+
+    def read_as_is(self, spark: SparkSession) -> DataFrame:
+        return self.namespace.read(self.table)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return conform(file_stream_reader(spark, self.files_per_portion).table(self.name), self.schema)
+        edition, files = self.namespace.editions(self.table)[-1], self.namespace.files
+        location = self.namespace.location(edition)
+        tickets = f"{self.namespace.folder}/tickets/{self.table}/{edition.number}"
+        for number, folder in enumerate(["", *(f"/{name}" for name in self.namespace.additions(self.table))], 1):
+            if not files.exists(ticket := f"{tickets}/{number}"):
+                files.create_text(ticket, f"{location}{folder}/*.parquet")
+                # A file stream takes files in the order of their age.
+                files.set_modified(ticket, number)
+        return _portion_reader(spark, files_per_portion=1).text(tickets)
 
-    def require_columns(self, spark: SparkSession) -> None:
-        _require_columns(self.name, self.schema, spark.read.table(self.name))
+    def rows_of(self, portion: DataFrame) -> DataFrame:
+        return ParquetSource(portion.first().value, self.schema).read(portion.sparkSession)
 
 
-Source = ParquetSource | TableSource
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes all new files in one portion."""
+    return spark.readStream.option("maxFileAge", _ANY_AGE)
 
 
-def file_stream_reader(spark: SparkSession, files_per_portion: int | None = None) -> DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_portion) if files_per_portion else reader
+def _portion_reader(spark: SparkSession, files_per_portion: int | None) -> DataStreamReader:
+    reader = file_stream_reader(spark)
+    if files_per_portion:
+        return reader.option("maxFilesPerTrigger", files_per_portion)
+    return reader.option("maxBytesPerTrigger", MAX_PORTION_BYTES)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -87,7 +148,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def _require_columns(source: str, schema: StructType, rows: DataFrame) -> None:
+def require_columns(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {name.lower() for name in rows.columns}
     if missing := [name for name in schema.names if name.lower() not in present]:
-        raise UpdateError("SOURCE_COLUMN_MISSING", f"{source} lacks the columns {', '.join(missing)}.")
+        raise UpdateError("SOURCE_COLUMN_MISSING", f"A source has the columns {rows.columns}, but not {missing}.")
+    return rows

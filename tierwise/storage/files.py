@@ -57,5 +57,11 @@ class Files:
             stream.write(contents)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        self.rename(draft.toString(), path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
+    def set_modified(self, path: str, seconds_since_1970: int) -> None:
+        self._system.setTimes(self._path(path), 1000 * seconds_since_1970, -1)

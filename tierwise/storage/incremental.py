@@ -6,14 +6,18 @@ published state as before.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 from dataclasses import replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.errors import UpdateError
-from tierwise.operators.lookup import lookup
+from tierwise.operators.lookup import lookup, within_key_range
+from tierwise.session import shuffle_partitions
 from tierwise.storage.namespace import EDITION, Edition, Namespace, column_ddl
 
 # Revisions make reading dearer, but a fold rewrites the table. So it waits until they are sizeable
@@ -22,6 +26,10 @@ MIN_FOLD_BYTES = 128 * 2**20
 MIN_PART_BYTES = 8 * 2**20
 MAX_UNFOLDED_PORTIONS = 256
 
+STAND_IN_SUFFIX = "__rebuild"
+
+_AGE = "__AGE"
+
 
 class StreamTable:
     """A table that knows which portions of its stream it holds, and where that stream's progress lies."""
@@ -36,8 +44,8 @@ class StreamTable:
     @property
     def last_portion(self) -> int | None:
         """The newest portion that the table reflects; None if the stream starts from nothing."""
-        editions = self.namespace.editions(self.name)
-        return editions[-1].portion if editions and editions[-1].generation == self._generation() else None
+        newest = self._continued_edition()
+        return newest.portion if newest else None
 
     def holds(self, portion: int) -> bool:
         last_portion = self.last_portion
@@ -46,32 +54,43 @@ class StreamTable:
     @property
     def progress_folder(self) -> str:
         """The checkpoint of the stream."""
-        return self._progress_folder(self._generation())
+        return f"{self.namespace.folder}/{self._progress()}"
 
     def start_over(self) -> None:
         """Have the stream rebuild the table from its beginning. Until then the table stays readable."""
-        self.namespace.files.create_folder(self._progress_folder(self._generation() + 1))
+        self.namespace.files.create_folder(f"{self.namespace.folder}/{self._own_progress(self._generation() + 1)}")
 
     def overwrite(self, rows: DataFrame, portion: int) -> None:
         """Replace all contents with ``rows``, which reflect the stream up to ``portion``."""
-        self._publish(self.namespace.stage(self.name, rows), portion)
+        self._publish(self._stage(rows), portion)
+
+    def _stage(self, rows: DataFrame, continuing: Edition | None = None) -> Edition:
+        return self.namespace.stage(self.name, rows)
 
-    def _publish(self, edition: Edition, portion: int) -> None:
-        view, generation = self._view(edition), self._generation()
-        self.namespace.publish(replace(edition, view=view, portion=portion, generation=generation))
+    def _publish(self, edition: Edition, portion: int, progress: str | None = None) -> None:
+        view, generation, progress = self._view(edition), self._generation(), progress or self._progress()
+        self.namespace.publish(replace(edition, view=view, portion=portion, generation=generation, progress=progress))
 
     def _view(self, edition: Edition) -> str | None:
         return None
 
+    def _continued_edition(self) -> Edition | None:
+        editions = self.namespace.editions(self.name)
+        return editions[-1] if editions and editions[-1].generation == self._generation() else None
+
     def _generation(self) -> int:
         editions = self.namespace.editions(self.name)
         generation = (editions[-1].generation or 0) if editions else 0
-        while self.namespace.files.exists(self._progress_folder(generation + 1)):
+        while self.namespace.files.exists(f"{self.namespace.folder}/{self._own_progress(generation + 1)}"):
             generation += 1
         return generation
 
-    def _progress_folder(self, generation: int) -> str:
-        return f"{self.namespace.folder}/progress/{self.name}/{generation}"
+    def _progress(self) -> str:
+        newest = self._continued_edition()
+        return newest.progress if newest and newest.progress else self._own_progress(self._generation())
+
+    def _own_progress(self, generation: int) -> str:
+        return f"progress/{self.name}/{generation}"
 
 
 class TotalsTable(StreamTable, ABC):
@@ -102,30 +121,40 @@ class AppendTable(StreamTable):
             newest = self.namespace.editions(self.name)[-1]
             if newest.columns != column_ddl(rows):
                 raise UpdateError("LAYOUT_CHANGED", f"{self.name} has other columns; its stream must start over.")
-            self._publish(replace(self.namespace.stage(self.name, rows), base=newest.base), portion)
+            self._publish(replace(self._stage(rows, newest), base=newest.base), portion)
 
     def _view(self, edition: Edition) -> str:
-        return f"SELECT * EXCEPT ({EDITION}) FROM {self._parts(edition.base, edition.number)}"
+        return f"SELECT * EXCEPT ({EDITION}) FROM {self._parts(edition.base, edition)}"
 
-    def _parts(self, first: int, last: int) -> str:
-        return f"(SELECT * FROM {self.namespace.parts_table(self.name)} WHERE {EDITION} BETWEEN {first} AND {last})"
+    def _parts(self, first: int, last: Edition) -> str:
+        return f"(SELECT * FROM {self.namespace.parts_table(last)} WHERE {EDITION} BETWEEN {first} AND {last.number})"
 
 
 class MergeTable(AppendTable):
     """A table with one row per ``keys``, to which each portion adds only the rows it changes.
 
-    The first part is the base, and a row in a later one supersedes the earlier rows of its key.
-    Readers of the table get the rows that are not superseded and satisfy ``visible``, without the
-    ``hidden`` columns; that is how delete markers stay stored but unseen. Keys are never null.
+    The first part is the base, and a row in a later one supersedes the earlier rows of its key. All
+    parts are bucketed alike by the keys, so readers leave those rows out without a shuffle. Files
+    are sorted by ``order``, by default the keys, so that Parquet's statistics let a scan skip rows.
+
+    Readers get the rows that satisfy ``visible``, without the ``hidden`` columns; that is how delete
+    markers stay stored but unseen. Keys are never null.
     """
 
     def __init__(
-        self, namespace: Namespace, name: str, keys: Sequence[str], visible: str = "true", hidden: Sequence[str] = ()
+        self,
+        namespace: Namespace,
+        name: str,
+        keys: Sequence[str],
+        visible: str = "true",
+        hidden: Sequence[str] = (),
+        order: Sequence[str] = (),
     ):
         super().__init__(namespace, name)
         self._keys = list(keys)
         self._visible = visible
         self._hidden = list(hidden)
+        self._order = list(order or keys)
 
     def add(self, rows: DataFrame, portion: int) -> None:
         """Insert or replace the given rows, at most one per key."""
@@ -136,37 +165,74 @@ class MergeTable(AppendTable):
     def revisions(self) -> DataFrame:
         """All stored rows with their ``__EDITION``, superseded and unseen ones included."""
         newest = self.namespace.editions(self.name)[-1]
-        return self.namespace.spark.sql(self._parts(newest.base, newest.number))
+        return self.namespace.spark.sql(self._parts(newest.base, newest))
 
-    def revisions_for(self, rows: DataFrame) -> DataFrame:
-        """The revisions of the keys that occur in ``rows``."""
-        return lookup(self.revisions(), rows.select(self._keys).distinct(), self._keys, "left_semi")
+    def in_force(self) -> DataFrame:
+        """All rows that no later one supersedes, unseen ones included."""
+        return self.namespace.spark.sql(f"FROM {self._in_force(self.namespace.editions(self.name)[-1])}").drop(EDITION)
 
-    def in_force(self, revisions: DataFrame) -> DataFrame:
-        """Those of some ``revisions`` that no later one supersedes."""
-        newest = self.namespace.editions(self.name)[-1]
-        if newest.number > newest.base:
-            newer = self.namespace.spark.sql(self._parts(newest.base + 1, newest.number))
-            revisions = revisions.alias("stored").join(newer.alias("newer"), F.expr(self._supersedes()), "left_anti")
-        return revisions.drop(EDITION)
+    def revisions_for(
+        self, wanted: DataFrame, keys: Sequence[str], among: str = "true", where: str = "true"
+    ) -> DataFrame:
+        """The revisions whose ``keys`` have a row in ``wanted``, joined to that one row. No others are shuffled.
+
+        ``among`` is a condition for the scan, and ``where`` one for the join.
+        """
+        return lookup(within_key_range(self.revisions().where(among), wanted, keys), wanted, keys, "inner", where)
+
+    def rows_for(self, wanted: DataFrame, keys: Sequence[str], among: str = "true", where: str = "true") -> DataFrame:
+        """Those of ``revisions_for`` that are in force. The conditions must pass what supersedes a row they pass."""
+        return newest_revisions(self.revisions_for(wanted, keys, among, where), self._keys)
 
     def fold(self) -> None:
-        """Rewrite the table as one base without superseded rows."""
+        """Rewrite the table as one base without superseded rows, in as many buckets as a shuffle now has."""
         if (portion := self.last_portion) is not None:
-            self.overwrite(self.in_force(self.revisions()), portion)
+            self.overwrite(self.in_force(), portion)
+
+    @contextmanager
+    def catching_up(self, from_start: bool = False) -> Iterator[Self]:
+        """The table that a run of the stream should write to.
+
+        If the stream has to start over, that is a stand-in. Its rows and progress replace this
+        table's only once the run has ended well; until then, and if it fails, both stay as they are.
+        """
+        if not self.namespace.editions(self.name):
+            if from_start:
+                self.start_over()
+        elif from_start or self.last_portion is None:
+            stand_in = copy(self)
+            stand_in.name = self.name + STAND_IN_SUFFIX
+            stand_in.start_over()
+            yield stand_in
+            rows, portion = stand_in.in_force(), stand_in.last_portion
+            self._publish(self._stage(rows), portion, stand_in._progress())
+            stand_in.overwrite(rows.limit(0), portion)
+            return
+        yield self
+
+    def _stage(self, rows: DataFrame, continuing: Edition | None = None) -> Edition:
+        buckets = continuing.buckets if continuing else shuffle_partitions(self.namespace.spark)
+        return self.namespace.stage(self.name, rows, buckets, self._keys, self._order)
 
     def _is_due_for_fold(self) -> bool:
         base, *later = self.namespace.editions(self.name)
         revised_bytes = sum(max(part.size, MIN_PART_BYTES) for part in later)
         return revised_bytes >= max(MIN_FOLD_BYTES, base.size / 4) or len(later) >= MAX_UNFOLDED_PORTIONS
 
-    def _supersedes(self) -> str:
-        same_key = [f"stored.`{key}` = newer.`{key}`" for key in self._keys]
-        return " AND ".join([*same_key, f"stored.{EDITION} < newer.{EDITION}"])
+    def _in_force(self, edition: Edition) -> str:
+        rows = f"{self._parts(edition.base, edition)} stored"
+        if edition.number == edition.base:
+            return rows
+        same_key = " AND ".join(f"stored.`{key}` = newer.`{key}`" for key in self._keys)
+        newer = self._parts(edition.base + 1, edition)
+        return f"{rows} LEFT ANTI JOIN {newer} newer ON {same_key} AND stored.{EDITION} < newer.{EDITION}"
 
     def _view(self, edition: Edition) -> str:
-        rows = f"{self._parts(edition.base, edition.number)} stored"
-        if edition.number > edition.base:
-            rows += f" LEFT ANTI JOIN {self._parts(edition.base + 1, edition.number)} newer ON {self._supersedes()}"
         hidden = ", ".join(f"`{column}`" for column in [*self._hidden, EDITION])
-        return f"SELECT * EXCEPT ({hidden}) FROM {rows} WHERE {self._visible}"
+        return f"SELECT * EXCEPT ({hidden}) FROM {self._in_force(edition)} WHERE {self._visible}"
+
+
+def newest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of some revisions, the last written for each key. A key has at most one per part."""
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(EDITION)))
+    return revisions.withColumn(_AGE, age).where(f"{_AGE} = 1").drop(_AGE, EDITION)

@@ -11,7 +11,9 @@ catalog did not outlive the session. Each table must have one writer at a time.
 import json
 import re
 import uuid
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import count
 from typing import ClassVar, Self
 from urllib.parse import unquote
 
@@ -20,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tierwise.errors import UpdateError
 from tierwise.functions.text import sql_literal
-from tierwise.session import fresh_table, shared_folder
+from tierwise.session import SHARED_FOLDER_SETTING, fresh_table, shared_folder
 from tierwise.storage.files import Files
 
 # The partition column of a table that is kept in parts: the number of the edition that wrote a row.
@@ -29,6 +31,11 @@ EDITION = "__EDITION"
 _TABLE_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _NAMESPACE_NAME = re.compile(r"([A-Za-z]\w*\.)?[A-Za-z]\w*", re.ASCII)
 
+# This file marks the folder of a dropped namespace whose data is left to a retention job.
+_RETIRED = "_RETIRED"
+# The namespace folders that this process has created. It deletes no others.
+_own_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Edition:
@@ -41,6 +48,9 @@ class Edition:
         view: For a table that is kept in parts, the query over them that its readers get.
         portion: The newest portion of the table's stream that the table now reflects.
         generation: How often that stream had been told to start over.
+        progress: Where in the namespace that stream's checkpoint lies.
+        buckets: Into how many buckets the rows are dealt by their ``bucket_keys``; 0 if they are not.
+        addition: The subfolder, if the rows are only added to those that ``folder_name`` holds already.
     """
 
     table: str
@@ -52,34 +62,38 @@ class Edition:
     view: str | None = None
     portion: int | None = None
     generation: int | None = None
+    progress: str | None = None
+    buckets: int = 0
+    bucket_keys: Sequence[str] = ()
+    addition: str | None = None
 
 
 class Namespace:
     """The tables that belong together. Opening creates it if it is absent, and is safe to repeat.
 
     ``name`` is a database, optionally with its catalog. The data lies under ``root``, by default
-    the session's shared folder. With ``must_exist``, an absent namespace is an error instead.
+    ``spark.checkpoint.dir`` or else the warehouse. With ``must_exist``, an absent namespace is an error.
     """
 
     def __init__(self, spark: SparkSession, name: str, root: str | None = None, must_exist: bool = False):
-        if not _NAMESPACE_NAME.fullmatch(name):
-            raise ValueError(f"A namespace needs a name of letters, digits and underscores, not {name!r}.")
-        root = root or shared_folder(spark)
         self.spark = spark
         self.name = name.lower()
-        self.files = Files(spark, root)
-        self.folder = self.files.absolute(f"{root}/{self.name.removeprefix('spark_catalog.')}.db")
+        self.folder = _folder_of(spark, name, root)
+        self.files = Files(spark, self.folder)
         self._published: dict[str, list[Edition]] = {}
         if must_exist and not self.files.exists(self.folder):
-            raise ValueError(f"There is no namespace {name} under {root}.")
+            raise ValueError(f"There is no namespace {name} at {self.folder}.")
         self.create()
 
     def create(self) -> None:
         """Create the database if it is absent, and register the tables its folder holds."""
+        is_new = not self.files.exists(self.folder)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {sql_literal(self.folder)}")
         location = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
         if self.files.absolute(location) != self.folder:
             raise ValueError(f"The database {self.name} already lies at {location}, not at {self.folder}.")
+        if is_new:
+            _own_folders.add(self.folder)
         for table in self.tables():
             self.editions(table)
 
@@ -105,27 +119,62 @@ class Namespace:
         self.publish(self.stage(table, rows))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add a delivery to a source table, creating the table if it is absent."""
-        if self.editions(table):
-            rows.select(self.read(table).columns).write.insertInto(self.qualified(table))
-        else:
-            self.replace(table, rows)
+        """Add rows to a table that no stream keeps, all at once, creating the table if it is absent."""
+        self.show_addition(self.stage_addition(table, rows))
+
+    def stage_addition(self, table: str, rows: DataFrame) -> Edition:
+        """Write further rows for a table to a subfolder that readers and streams pass over.
+
+        Columns match by name. Rows with new columns or wider types make a wider copy of the whole table instead.
+        """
+        if not self.editions(table):
+            return self.stage(table, rows)
+        newest, stored = self.editions(table)[-1], self.read(table)
+        aligned = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        if newest.view or column_ddl(aligned) != newest.columns:
+            return self.stage(table, stored.unionByName(rows, allowMissingColumns=True))
+        addition = f"added-{len(self.additions(table)) + 1:010d}-{uuid.uuid4().hex}"
+        aligned.write.parquet(f"{self.location(newest)}/_{addition}")
+        return replace(newest, addition=addition)
+
+    def show_addition(self, edition: Edition) -> None:
+        """Show what ``stage_addition`` wrote, unless that has been done."""
+        if edition.addition is None:
+            if not self.files.exists(self._note(edition.table, edition.number)):
+                self.publish(edition)
+        elif self.files.exists(hidden := f"{self.location(edition)}/_{edition.addition}"):
+            self.files.rename(hidden, f"{self.location(edition)}/{edition.addition}")
+            self.spark.catalog.refreshTable(self.qualified(edition.table))
+
+    def additions(self, table: str) -> list[str]:
+        """The subfolders that were added to a table since it was last replaced, oldest first."""
+        return self.files.names(f"{self.location(self.editions(table)[-1])}/added-*")
 
     def link(self, table: str, path: str, schema: StructType) -> None:
         """Give Parquet data that lies elsewhere a name here. It is not copied, and never written to."""
         location = sql_literal(Files(self.spark, path).absolute(path))
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
-    def stage(self, table: str, rows: DataFrame) -> Edition:
-        """Write new contents for a table without showing them to its readers."""
+    def stage(
+        self, table: str, rows: DataFrame, buckets: int = 0, keys: Sequence[str] = (), order: Sequence[str] = ()
+    ) -> Edition:
+        """Write new contents for a table without showing them to its readers; if wanted, in sorted ``buckets``."""
         published = self.editions(table)
         if not published and self.spark.catalog.tableExists(self.qualified(table)):
             raise _foreign_table(self.qualified(table))
         number = published[-1].number + 1 if published else 1
         folder_name = f"{number:010d}-{uuid.uuid4().hex}"
         location = f"{self._table_folder(table)}/{folder_name}"
-        rows.write.parquet(location)
-        return Edition(table, folder_name, column_ddl(rows), self.files.size(location), number, base=number)
+        if buckets:
+            # Spark writes buckets only for a catalog table. Dropping an external one leaves its files.
+            draft = self.qualified(f"draft_{uuid.uuid4().hex}")
+            writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*order)
+            writer.saveAsTable(draft, "parquet", path=location)
+            self.spark.sql(f"DROP TABLE {draft}")
+        else:
+            rows.write.parquet(location)
+        size = self.files.size(location)
+        return Edition(table, folder_name, column_ddl(rows), size, number, number, buckets=buckets, bucket_keys=keys)
 
     def read_staged(self, edition: Edition) -> DataFrame:
         return self.spark.read.schema(edition.columns).parquet(self.location(edition))
@@ -159,9 +208,9 @@ class Namespace:
     def location(self, edition: Edition) -> str:
         return f"{self._table_folder(edition.table)}/{edition.folder_name}"
 
-    def parts_table(self, table: str) -> str:
-        """The partitioned table behind the view of a table that is kept in parts."""
-        return self.qualified(f"{table}__parts")
+    def parts_table(self, edition: Edition) -> str:
+        """The partitioned table behind the view of a table that is kept in parts; one for each bucket count."""
+        return self.qualified(f"{edition.table}__parts{edition.buckets or ''}")
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced and rejected writes, for a retention job to remove once nobody reads them."""
@@ -189,11 +238,14 @@ class Namespace:
         name = self.qualified(newest.table)
         if newest.view is None:
             location = f"LOCATION {sql_literal(self.location(newest))}"
-            if not self._declare(name, newest.columns, location):
+            if not self._declare(name, newest.columns, f"OPTIONS (recursiveFileLookup true) {location}"):
                 self.spark.sql(f"ALTER TABLE {name} SET {location}")
             return
-        parts, folder = self.parts_table(newest.table), sql_literal(self._table_folder(newest.table))
-        self._declare(parts, f"{newest.columns}, `{EDITION}` bigint", f"PARTITIONED BY ({EDITION}) LOCATION {folder}")
+        parts, folder = self.parts_table(newest), sql_literal(self._table_folder(newest.table))
+        layout = f"PARTITIONED BY ({EDITION}) LOCATION {folder}"
+        if newest.buckets:
+            layout += f" CLUSTERED BY (`{'`, `'.join(newest.bucket_keys)}`) INTO {newest.buckets} BUCKETS"
+        self._declare(parts, f"{newest.columns}, `{EDITION}` bigint", layout)
         partitions = " ".join(
             f"PARTITION ({EDITION} = {part.number}) LOCATION {sql_literal(self.location(part))}" for part in editions
         )
@@ -216,14 +268,13 @@ class Namespace:
 class ScratchNamespace(Namespace):
     """An isolated namespace under a name of its own, for one trial, test or report.
 
-    It is the only kind that can be dropped from here, because everything in it was made by this
-    run. As a context manager it drops itself on exit.
+    It lies in the shared folder. As a context manager it drops itself on exit.
     """
 
     _standing: ClassVar[set["ScratchNamespace"]] = set()
 
     def __init__(self, spark: SparkSession, purpose: str = "scratch"):
-        super().__init__(spark, f"{purpose}_{uuid.uuid4().hex}")
+        super().__init__(spark, f"{purpose}_{uuid.uuid4().hex}", shared_folder(spark))
 
     def create(self) -> None:
         super().create()
@@ -232,6 +283,7 @@ class ScratchNamespace(Namespace):
     def drop(self) -> None:
         """Remove the database with its tables, their data and all stream progress. Safe to repeat."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")
+        _own_folders.discard(self.folder)
         self._published.clear()
         self._standing.discard(self)
 
@@ -248,6 +300,43 @@ class ScratchNamespace(Namespace):
         self.drop()
 
 
+def drop_namespace(spark: SparkSession, name: str, root: str | None = None) -> str | None:
+    """Remove a namespace with its tables and stream progress, so that its name starts clean. Safe to repeat.
+
+    Its folder is deleted only if this process created it. An older one is marked as retired, is
+    never opened again, and is returned for a retention job to delete.
+    """
+    folder = _folder_of(spark, name, root)
+    if not Files(spark, folder).exists(folder):
+        return None
+    namespace = Namespace(spark, name, root)
+    for table in spark.catalog.listTables(namespace.name):
+        if table.tableType == "MANAGED":
+            raise _foreign_table(f"{namespace.name}.{table.name}")
+    is_own = folder in _own_folders
+    if not is_own:
+        # Spark deletes the folder of a database that it drops, so it is given an empty one first.
+        namespace.files.create_folder(empty := f"{folder}/_{uuid.uuid4().hex}")
+        spark.sql(f"ALTER DATABASE {namespace.name} SET LOCATION {sql_literal(empty)}")
+    spark.sql(f"DROP DATABASE {namespace.name} CASCADE")
+    _own_folders.discard(folder)
+    if is_own:
+        return None
+    namespace.files.create_text(f"{folder}/{_RETIRED}", "")
+    return folder
+
+
+def _folder_of(spark: SparkSession, name: str, root: str | None) -> str:
+    """The first folder for this name that is not retired."""
+    if not _NAMESPACE_NAME.fullmatch(name):
+        raise ValueError(f"A namespace needs a name of letters, digits and underscores, not {name!r}.")
+    root = root or spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    files = Files(spark, root)
+    first = files.absolute(f"{root}/{name.lower().removeprefix('spark_catalog.')}.db")
+    folders = (f"{first}.{successor}" if successor else first for successor in count())
+    return next(folder for folder in folders if not files.exists(f"{folder}/{_RETIRED}"))
+
+
 def column_ddl(rows: DataFrame) -> str:
     """The columns as Parquet gives them back: by name and type, all nullable."""
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)

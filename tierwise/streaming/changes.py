@@ -1,37 +1,58 @@
 """Stored tables that follow a change feed: the full history, or only the current rows."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierwise.operators import changes
-from tierwise.operators.changes import DELETED, START, ChangeFeed
-from tierwise.operators.sizing import reusable
-from tierwise.operators.temporal import versions_reaching
+from tierwise.operators.changes import DELETED, END, START, ChangeFeed
+from tierwise.operators.sizing import is_small
 from tierwise.session import cut_lineage
-from tierwise.storage.incremental import MergeTable
-from tierwise.storage.namespace import Namespace
+from tierwise.storage.incremental import MergeTable, newest_revisions
+from tierwise.storage.namespace import EDITION, Namespace
 from tierwise.streaming.runner import BEFORE_STREAM, run_stream
 
-_IS_LIVE = f"NOT {DELETED}"
+_EARLIEST = "__EARLIEST"
 
 
-class HistoryTable(MergeTable):
-    """Every version of every key, with ``__START_AT`` and ``__END_AT``.
+class FeedTable(MergeTable, ABC):
+    """A table of the steps of a change feed, in which deletes are stored but not shown."""
 
-    A portion scans the table once, sorts only the stored versions that its events can reach, and
-    writes only the rows that they change. There is no watermark: an event is put in its place
-    however late it comes.
-    """
-
-    def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
-        super().__init__(namespace, name, [*feed.keys, START], _IS_LIVE, feed.hidden)
+    def __init__(
+        self, namespace: Namespace, name: str, feed: ChangeFeed, keys: Sequence[str], order: Sequence[str] = ()
+    ):
+        super().__init__(namespace, name, keys, f"NOT {DELETED}", feed.hidden, order)
         self.feed = feed
 
     def follow(self, events: DataFrame) -> list[int]:
         """Merge what is new in a stream of events, continuing where the last run stopped."""
-        return run_stream(self, events, self.merge)
+        with self.catching_up() as table:
+            return run_stream(table, events, table.merge)
 
+    @abstractmethod
     def merge(self, events: DataFrame, portion: int) -> None:
         """Merge one portion of events, unless the table holds that portion already."""
+
+    def adopt(self, steps: DataFrame, events: DataFrame) -> None:
+        """Start from ``steps`` that reflect all ``events`` so far, which are noted as consumed without being read."""
+        self.overwrite(steps, BEFORE_STREAM)
+        run_stream(self, events, lambda _, portion: self.add(steps.limit(0), portion))
+
+
+class HistoryTable(FeedTable):
+    """Every version of every key, with ``__START_AT`` and ``__END_AT``.
+
+    A portion sorts only the stored versions that its events can reach, and writes only the rows that
+    they change. Open versions lie first in every file, so events that come in order skip the closed
+    ones. There is no watermark: an event is put in its place however late it comes.
+    """
+
+    def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
+        super().__init__(namespace, name, feed, [*feed.keys, START], order=[END, *feed.keys])
+
+    def merge(self, events: DataFrame, portion: int) -> None:
         if self.last_portion is None:
             revised = changes.timeline(events, self.feed)
         else:
@@ -54,28 +75,36 @@ class HistoryTable(MergeTable):
         self.overwrite(changes.timeline(events, self.feed), BEFORE_STREAM if portion is None else portion)
 
     def _reached_by(self, events: DataFrame) -> DataFrame:
-        reached = versions_reaching(self.revisions(), events, self.feed.keys, self.feed.sequence)
-        return reusable(self.in_force(reached))
-
-
-class CurrentTable(MergeTable):
+        """The stored steps of the events' keys that do not end before the earliest event of their key."""
+        keys, ends_later = self.feed.keys, f"{END} > {_EARLIEST}"
+        earliest = events.groupBy(*keys).agg(F.min(self.feed.sequence).alias(_EARLIEST))
+        if is_small(self.revisions()):
+            return self.rows_for(earliest, keys).where(f"{END} IS NULL OR {ends_later}").drop(_EARLIEST)
+
+        # Whatever closes a step writes a later open one, so the open step written last is in force.
+        reached = cut_lineage(newest_revisions(self.revisions_for(earliest, keys, among=f"{END} IS NULL"), keys))
+        late = reached.where(f"{_EARLIEST} < {START}").select(*keys, _EARLIEST)
+        if not late.isEmpty():
+            # A revision may end earlier than the row that it supersedes, so all of them are needed.
+            is_needed = f"{ends_later} OR {EDITION} > {self.namespace.editions(self.name)[0].number}"
+            closed = self.rows_for(late, keys, among=f"{END} IS NOT NULL", where=is_needed).where(ends_later)
+            reached = reached.unionByName(cut_lineage(closed))
+        return reached.drop(_EARLIEST)
+
+
+class CurrentTable(FeedTable):
     """One row per live key, with the sequence value of its event as ``__START_AT``.
 
     A deleted key keeps an unseen marker, so that a late event cannot bring it back.
     """
 
     def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
-        super().__init__(namespace, name, feed.keys, _IS_LIVE, feed.hidden)
-        self.feed = feed
-
-    def follow(self, events: DataFrame) -> list[int]:
-        """Upsert what is new in a stream of events, continuing where the last run stopped."""
-        return run_stream(self, events, self.merge)
+        super().__init__(namespace, name, feed, feed.keys)
 
     def merge(self, events: DataFrame, portion: int) -> None:
-        """Upsert one portion of events, unless the table holds that portion already."""
         if self.last_portion is None:
             revised = changes.latest_steps(events, self.feed)
         else:
-            revised = changes.superseding_steps(self.revisions_for(events), events, self.feed)
+            stored = self.revisions_for(events.select(*self.feed.keys).distinct(), self.feed.keys)
+            revised = changes.superseding_steps(stored, events, self.feed)
         self.add(revised, portion)

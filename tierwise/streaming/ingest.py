@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.lookup import lookup
 from tierwise.operators.rules import Policy, Rule, all_hold, having, passing, violating
 from tierwise.session import cut_lineage
 from tierwise.sources.change_messages import parse_messages
-from tierwise.sources.order_files import parse_lines
+from tierwise.sources.order_files import parse_lines, stream_lines, with_file_name
 from tierwise.sources.schemas import CUSTOMER_CHANGES, ORDER_FILE_FIELDS
-from tierwise.storage.incremental import AppendTable
+from tierwise.storage.incremental import AppendTable, MergeTable
+from tierwise.storage.namespace import Namespace
 from tierwise.streaming.changes import HistoryTable
 from tierwise.streaming.runner import run_stream
 
@@ -42,32 +43,41 @@ def follow_messages(history: HistoryTable, quarantine: AppendTable, messages: Da
     return run_stream(history, messages, write, companions=[quarantine])
 
 
-def follow_order_files(table: AppendTable, manifest: AppendTable, lines: DataFrame, rules: Sequence[Rule]) -> list[int]:
-    """Load each arriving file whole or not at all, and note it in ``manifest``.
+class LoadManifest(MergeTable):
+    """One row per file name: the delivery of it that was loaded, or else the last one that was held back."""
 
-    A file with a well-formed line that violates a fail rule is held back. Of the other files, the
-    well-formed lines that pass the drop rules are appended to ``table``. A name that the manifest
-    already lists is never loaded again.
+    def __init__(self, namespace: Namespace, name: str):
+        super().__init__(namespace, name, ["file_name"])
+
+
+def follow_order_files(table: AppendTable, manifest: LoadManifest, folder: str, rules: Sequence[Rule]) -> list[int]:
+    """Load each file that arrives in ``folder`` whole or not at all, and note it in ``manifest``.
+
+    A file with a well-formed line that violates a fail rule is held back, and may come again,
+    corrected, in another subfolder. Of the other files, the well-formed lines that pass the drop
+    rules are appended to ``table``. A name is loaded only once, even if it arrives twice together.
     """
     is_loadable = F.col("is_well_formed") & all_hold(having(rules, Policy.DROP))
     is_failing = F.col("is_well_formed") & ~all_hold(having(rules, Policy.FAIL))
+    choice = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("accepted"), "origin"))
 
-    def write(portion_lines: DataFrame, portion: int) -> None:
-        entries = _manifest_entries(parse_lines(portion_lines), is_loadable, is_failing)
+    def write(lines: DataFrame, portion: int) -> None:
+        entries = with_file_name(cut_lineage(_manifest_entries(parse_lines(lines), is_loadable, is_failing)), folder)
+        entries = entries.withColumn("choice", choice).where("choice = 1").drop("choice")
         if manifest.last_portion is not None:
-            entries = entries.join(manifest.read(), "file_name", "left_anti")
+            entries = entries.join(manifest.read().where("accepted"), "file_name", "left_anti")
         entries = cut_lineage(entries)
 
-        accepted = lookup(portion_lines, entries.where("accepted").select("file_name"), ["file_name"], "left_semi")
+        accepted = lookup(lines, entries.where("accepted").select("origin", "file_name"), ["origin"], "inner")
         table.add(parse_lines(accepted).where(is_loadable).select("file_name", *ORDER_FILE_FIELDS.names), portion)
-        manifest.add(entries, portion)
+        manifest.add(entries.selectExpr("file_name", "* EXCEPT (file_name, origin)"), portion)
 
-    return run_stream(manifest, lines, write, companions=[table])
+    return run_stream(manifest, stream_lines(table.namespace.spark, folder), write, companions=[table])
 
 
 def _manifest_entries(parsed_lines: DataFrame, is_loadable: Column, is_failing: Column) -> DataFrame:
     accepted = F.count_if(is_failing) == 0
-    return parsed_lines.groupBy("file_name").agg(
+    return parsed_lines.groupBy("origin").agg(
         F.count_if("is_data").alias("data_lines"),
         F.count_if(F.expr("is_data AND NOT is_well_formed")).alias("malformed_lines"),
         F.count_if(is_failing).alias("failing_lines"),

@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise import retail
-from tierwise.operators.changes import DELETED, START
+from tierwise.operators.changes import DELETED, END, START
 from tierwise.operators.rules import Rule, violations_by
 from tierwise.operators.sizing import reusable
-from tierwise.operators.temporal import versions_reaching
+from tierwise.operators.temporal import as_of, versions_reaching
 from tierwise.session import cut_lineage
 from tierwise.storage.incremental import MergeTable, TotalsTable
 from tierwise.storage.namespace import Namespace
+from tierwise.streaming.changes import HistoryTable
 from tierwise.streaming.runner import run_stream
 
+# What orders add to a total that they may leave again.
+_ORDER_SUMS = ("order_count", "totalled_orders", "cents")
+
 
 class RuleMetrics(TotalsTable):
     """Checked rows, violations and their rate, per rule and day of ``arrived_at``."""
@@ -54,6 +58,56 @@ class DailyTierRevenue(TotalsTable):
         return increments.groupBy("order_day", "tier_at_order").agg(*retail.totals(), *_sums("cents"))
 
 
+class RestatedTierRevenue(TotalsTable):
+    """Orders and revenue per order day and tier held at order time, while the account changes stream in too.
+
+    Side tables hold the account history, and the counted orders with the tier they count under. A
+    portion attributes its own orders and the stored ones that its changes can reach, and moves those
+    whose tier is now another. So a late change, delete or winning tie restates past days.
+    """
+
+    _ACCOUNT = retail.ACCOUNT_FEED.keys
+
+    def __init__(self, namespace: Namespace, name: str):
+        super().__init__(namespace, name)
+        self.accounts = HistoryTable(namespace, f"{name}_accounts", retail.ACCOUNT_FEED)
+        self._counted = MergeTable(namespace, f"{name}_orders", [*self._ACCOUNT, "ordered_at", "portion"])
+
+    def follow(self, orders: DataFrame, events: DataFrame) -> list[int]:
+        """Take in what is new in both streams. They share one query, and so one record of progress."""
+        lines = _summable(orders).select(F.struct(*self._ACCOUNT, "ordered_at", *_ORDER_SUMS).alias("line"))
+        both = lines.unionByName(events.select(F.struct("*").alias("event")), allowMissingColumns=True)
+        return run_stream(self._counted, both, self._write, companions=[self.accounts, self])
+
+    def add_up(self, increments: DataFrame) -> DataFrame:
+        return _add_up_signed(increments, "order_day", "tier_at_order")
+
+    def _write(self, news: DataFrame, portion: int) -> None:
+        lines, events = (news.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("line", "event"))
+        self.accounts.merge(events, portion)
+        orders = reusable(self._orders_to_attribute(lines, events, portion))
+        versions = reusable(versions_reaching(self.accounts.read().drop("city"), orders, self._ACCOUNT, "ordered_at"))
+        attributed = as_of(orders, versions, self._ACCOUNT, "ordered_at", "portion").drop(START, END)
+        changed = cut_lineage(attributed.where(f"portion = {portion} OR NOT tier <=> old_tier"))
+
+        day = "date(ordered_at) AS order_day"
+        taken_out = changed.where(f"portion != {portion}").selectExpr(day, "old_tier AS tier_at_order", *_signed(-1))
+        # The orders go last: if the job dies between the writes, the replay needs their old tiers.
+        self.add(changed.selectExpr(day, "tier AS tier_at_order", *_signed(1)).unionByName(taken_out), portion)
+        # An order without an account or a time has the null tier for good.
+        self._counted.add(changed.drop("old_tier").dropna(subset=[*self._ACCOUNT, "ordered_at"]), portion)
+
+    def _orders_to_attribute(self, lines: DataFrame, events: DataFrame, portion: int) -> DataFrame:
+        """The new orders, added up per account and instant, and the stored ones not before a change of theirs."""
+        new = lines.groupBy(*self._ACCOUNT, "ordered_at").agg(*_sums(*_ORDER_SUMS))
+        new = new.selectExpr("*", f"{portion}L AS portion", "string(NULL) AS old_tier")
+        if self._counted.last_portion is None:
+            return new
+        earliest = events.groupBy(*self._ACCOUNT).agg(F.min("changed_at").alias("earliest"))
+        reached = self._counted.rows_for(earliest, self._ACCOUNT, where="ordered_at >= earliest")
+        return new.unionByName(reached.drop("earliest").withColumnRenamed("tier", "old_tier"))
+
+
 class LiveTierRevenue(TotalsTable):
     """Orders and revenue per current tier, kept from a stream of orders and one of customer changes.
 
@@ -63,7 +117,6 @@ class LiveTierRevenue(TotalsTable):
     """
 
     _STEP = (START, DELETED, "tier")
-    _SUMS = ("order_count", "totalled_orders", "cents")
 
     def __init__(self, namespace: Namespace, name: str):
         super().__init__(namespace, name)
@@ -71,17 +124,13 @@ class LiveTierRevenue(TotalsTable):
 
     def follow(self, orders: DataFrame, events: DataFrame) -> list[int]:
         """Take in what is new in both streams. They share one query, and so one record of progress."""
-        lines = retail.countable(retail.clean_orders(orders)).selectExpr(
-            "customer_id", "order_count", "bigint(cents IS NOT NULL) AS totalled_orders", "cents"
-        )
+        lines = _summable(orders).select("customer_id", *_ORDER_SUMS)
         steps = retail.CUSTOMER_FEED.steps(events).select("customer_id", *self._STEP)
         both = lines.unionByName(steps, allowMissingColumns=True)
         return run_stream(self._customers, both, self._write, companions=[self])
 
     def add_up(self, increments: DataFrame) -> DataFrame:
-        tiers = increments.groupBy("tier").agg(*retail.totals(), *_sums("totalled_orders", "cents"))
-        # Once all priced orders have left a tier its cents add up to 0, but its revenue is unknown.
-        return tiers.where("order_count > 0").withColumn("revenue", F.expr("if(totalled_orders > 0, revenue, NULL)"))
+        return _add_up_signed(increments, "tier")
 
     def _write(self, news: DataFrame, portion: int) -> None:
         touched = cut_lineage(self._before_and_after(news))
@@ -92,19 +141,33 @@ class LiveTierRevenue(TotalsTable):
     def _before_and_after(self, news: DataFrame) -> DataFrame:
         """The state of each customer in ``news``; ``before`` is null for one that was not stored."""
         # Picking the latest step sorts its input, so each customer's orders are first added up by hash.
-        rows = news.groupBy("customer_id", *self._STEP).agg(*_sums(*self._SUMS))
+        rows = news.groupBy("customer_id", *self._STEP).agg(*_sums(*_ORDER_SUMS))
         step = F.struct(*self._STEP).alias("step")
-        rows = rows.select("customer_id", step, *self._SUMS, F.lit(False).alias("is_stored"))
+        rows = rows.select("customer_id", step, *_ORDER_SUMS, F.lit(False).alias("is_stored"))
         if self._customers.last_portion is not None:
-            stored = self._customers.in_force(self._customers.revisions_for(news))
+            stored = self._customers.rows_for(news.select("customer_id").distinct(), ["customer_id"])
             rows = rows.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        before = F.first(F.when(F.col("is_stored"), F.struct("step", *self._SUMS)), ignorenulls=True)
-        after = F.struct(F.max("step").alias("step"), *_sums(*self._SUMS))
+        before = F.first(F.when(F.col("is_stored"), F.struct("step", *_ORDER_SUMS)), ignorenulls=True)
+        after = F.struct(F.max("step").alias("step"), *_sums(*_ORDER_SUMS))
         return rows.groupBy("customer_id").agg(before.alias("before"), after.alias("after"))
 
     def _shares(self, touched: DataFrame, state: str, sign: int) -> DataFrame:
-        signed = [f"{name} * {sign} AS {name}" for name in self._SUMS]
-        return touched.select(f"{state}.*").selectExpr(f"if(step.{DELETED}, NULL, step.tier) AS tier", *signed)
+        return touched.select(f"{state}.*").selectExpr(f"if(step.{DELETED}, NULL, step.tier) AS tier", *_signed(sign))
+
+
+def _summable(orders: DataFrame) -> DataFrame:
+    countable = retail.countable(retail.clean_orders(orders))
+    return countable.withColumn("totalled_orders", F.isnotnull("cents").cast("long"))
+
+
+def _signed(sign: int) -> list[str]:
+    return [f"{name} * {sign} AS {name}" for name in _ORDER_SUMS]
+
+
+def _add_up_signed(increments: DataFrame, *group: str) -> DataFrame:
+    totals = increments.groupBy(*group).agg(*retail.totals(), *_sums("totalled_orders", "cents"))
+    # Once all priced orders have left a group its cents add up to 0, but its revenue is unknown.
+    return totals.where("order_count > 0").withColumn("revenue", F.expr("if(totalled_orders > 0, revenue, NULL)"))
 
 
 def _sums(*names: str) -> list[Column]:
