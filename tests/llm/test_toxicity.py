@@ -4,8 +4,8 @@ from random import Random
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_rows
-from tierwise.llm.text_cnn import TextCNN
+from tests.support import assert_rows, plan_of
+from tierwise.llm import toxicity
 from tierwise.llm.toxicity import calibrated_line, calibrated_thresholds, train_toxicity_model
 
 # Insults made up for the test. The last one is harmless unless its words meet in this order.
@@ -54,6 +54,10 @@ def test_a_score_depends_on_its_own_text_alone(spark, model, any_size):
     assert_rows(model.accepted(docs), docs.where("NOT text <=> 'grumblewort'"))
 
 
+def test_filtering_scores_each_text_once(spark, model):
+    assert plan_of(model.accepted(documents(spark, [(1, "a", "en")]))).count("EvalPython") == 1
+
+
 def test_calibration_gives_scores_the_rate_of_their_labels(spark):
     rows = [(0.0, 0), (0.0, 1)] * 1000 + [(-1.0, 0)] * 1800 + [(-1.0, 1)] * 200
     line = calibrated_line(spark.createDataFrame(rows, "log_odds double, toxic int"))
@@ -67,8 +71,13 @@ def test_each_language_gets_the_threshold_that_parts_its_labels(spark):
 
 
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
-    samples = []
-    monkeypatch.setattr(TextCNN, "_descend", lambda self, examples, labels, random: samples.append(labels.tolist()))
+    samples, sampled_texts = [], toxicity._sampled_texts
+
+    def noting_labels(*arguments):
+        samples.append([row.toxic for row in sampled_texts(*arguments).collect()])
+        return sampled_texts(*arguments)
+
+    monkeypatch.setattr(toxicity, "_sampled_texts", noting_labels)
     docs = documents(spark, [(n, f"{n:0100}", "en") for n in range(400)])
     for bounds in ({"max_texts": 40}, {"max_bytes": 4000}):
         train_toxicity_model(docs, labels(spark, [(n, n % 2) for n in range(400)]), **bounds)

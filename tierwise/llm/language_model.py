@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tierwise.llm.descent import Adam
 from tierwise.llm.log_bilinear import CONTEXT, GROUP_EXAMPLES, SYMBOLS, LogBilinear
-from tierwise.llm.tasks import Batches, bounds_of, bytes_and_bounds, map_texts, ranges
+from tierwise.llm.tasks import CHUNK_BYTES, Batches, bounds_of, bytes_and_bounds, map_texts, ranges
 from tierwise.llm.words import Words, scrambled
 from tierwise.session import cut_lineage
 
@@ -37,7 +37,7 @@ _OWN_CLASSES = _END = 127
 _ENDINGS = SYMBOLS - _END - 1
 
 _MAX_BROADCAST_WORD_BYTES = 64
-_CHUNKS_COUNTED_TOGETHER = 8
+_CHUNKS_COUNTED_TOGETHER = 16
 _STEP_EXAMPLES = 64 * GROUP_EXAMPLES
 _LEARNING_RATE = 0.01
 
@@ -75,7 +75,7 @@ class LanguageModel:
         common = docs.sparkSession.sparkContext.broadcast(vocabulary.common)
         task = partial(_score_texts, self.parameters, common, vocabulary.class_counts, vocabulary.texts)
         schema = "doc_id long, n_tokens long, known long, log_counts double, log_classes double, rare array<binary>"
-        scored = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), task, schema)
+        scored = map_texts(docs.select(F.col("doc_id").cast("long"), "text"), task, schema, 2 * CHUNK_BYTES)
         scored = cut_lineage(scored.withColumn("row_id", F.monotonically_increasing_id()))
 
         rare = scored.select("row_id", F.explode("rare").alias("word")).join(vocabulary.counts, "word")

@@ -21,7 +21,7 @@ from tierwise.storage.files import Files
 Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of times the bytes of the texts, so texts are handled in chunks.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -49,7 +49,9 @@ def map_texts(
     ship_library(rows.sparkSession)
 
     def in_chunks(batches: Batches) -> Batches:
-        return task(batch[part] for batch in batches for part in text_chunks(batch["text"], chunk_bytes))
+        yield from task(batch[part] for batch in batches for part in text_chunks(batch["text"], chunk_bytes))
+        # The worker lives on, and its next task may need the memory for NumPy rather than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(in_chunks, schema)
 

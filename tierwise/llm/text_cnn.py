@@ -6,6 +6,7 @@ slide over the vectors, each keeps its strongest response in the text, and a log
 those. A text is thus judged by its worst passages, however long it is.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -78,6 +79,15 @@ class TextCNN:
         model.bias[:] += _log_odds(prior)
         return replace(model, table=model.table.astype(np.float16))
 
+    def to_bytes(self) -> bytes:
+        """Most rows of the table stay zero, so this is far smaller than the model in memory."""
+        np.savez_compressed(archive := io.BytesIO(), **vars(self))
+        return archive.getvalue()
+
+    @classmethod
+    def from_bytes(cls, archive: bytes) -> Self:
+        return cls(**np.load(io.BytesIO(archive)))
+
     def log_odds(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, those of label 1."""
         rows, bounds = _table_rows(texts)
@@ -180,7 +190,7 @@ def _telling_phrases(
     examples: Sequence[np.ndarray], labels: np.ndarray, of_words: np.ndarray, width: int
 ) -> list[np.ndarray]:
     """The table rows of the phrases that have twice the association of any of their words, the strongest first."""
-    hashed = [window_hashes(rows[:, 0].astype(np.uint64), width) % _PADDING for rows in examples]
+    hashed = [(window_hashes(rows[:, 0].astype(np.uint64), width) % _PADDING).astype(np.int32) for rows in examples]
     of_phrases, best = _association(_texts_with(hashed, labels), labels), {}
     for text in np.flatnonzero(labels):
         rows, phrases = examples[text], hashed[text]

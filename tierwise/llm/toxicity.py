@@ -4,18 +4,19 @@ The classifier is fitted on a bounded sample of labelled texts. One in ``_CALIBR
 labelled texts is kept from it, and all of those calibrate its scores and decide the thresholds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.descent import sigmoid
 from tierwise.llm.frames import carried, restored
-from tierwise.llm.tasks import ship_library, text_chunks
+from tierwise.llm.tasks import Batches, ship_library, text_chunks
 from tierwise.llm.text_cnn import TextCNN
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
@@ -32,9 +33,9 @@ _ERRORS_PER_FULL_MOVE = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The broadcast classifier, of fixed size; the line that corrects its log odds; and rows (lang, threshold)."""
+    """A ``TextCNN``, of bounded size; the line that corrects its log odds; and rows (lang, threshold)."""
 
-    classifier: Broadcast
+    classifier: bytes
     correction: tuple[float, float]
     thresholds: DataFrame
 
@@ -63,8 +64,7 @@ def train_toxicity_model(
     of which up to a quarter are toxic. Null labels are ignored, and toxic wins among labels that
     disagree. Without any label, nothing is rejected.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
+    ship_library(docs.sparkSession)
     toxic = F.col("toxic").cast("int")
     labels = labels.where(toxic.isin(0, 1)).groupBy(F.col("doc_id").cast("long")).agg(F.max(toxic).alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("long"), "lang", "text", F.xxhash64(F.lit(seed), "text").alias("digest"))
@@ -76,14 +76,16 @@ def train_toxicity_model(
     sample = _sampled_texts(texts, offered, max_texts, max_bytes)
     total, toxic_total = offered.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     prior = (toxic_total + 0.1) / (total + 1)
-    classifier = TextCNN.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, seed)
+    fit = partial(_fit, prior, seed)
+    # For an empty sample Spark runs no task.
+    fitted = sample.repartition(1).mapInArrow(fit, "classifier binary").toArrow() or next(fit(iter([])))
+    classifier = fitted["classifier"][0].as_py()
 
-    shared = spark.sparkContext.broadcast(classifier)
     kept_back = lookup(texts.where(is_kept_back), labels, ["doc_id"], "inner")
-    kept_back = cut_lineage(kept_back.select("lang", "toxic", _log_odds(shared).alias("log_odds")))
+    kept_back = cut_lineage(kept_back.select("lang", "toxic", _log_odds(classifier).alias("log_odds")))
     correction = calibrated_line(kept_back)
     thresholds = calibrated_thresholds(kept_back.withColumn("score", _score(F.col("log_odds"), correction)))
-    return ToxicityModel(shared, correction, cut_lineage(thresholds))
+    return ToxicityModel(classifier, correction, cut_lineage(thresholds))
 
 
 def calibrated_line(scored: DataFrame) -> tuple[float, float]:
@@ -118,7 +120,7 @@ def calibrated_thresholds(scored: DataFrame) -> DataFrame:
     return errors.groupBy("lang").agg(F.min_by("threshold", F.struct(cost, "threshold")).alias("threshold"))
 
 
-def _sampled_texts(texts: DataFrame, offered: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
+def _sampled_texts(texts: DataFrame, offered: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Whole texts with their label. They are chosen by size first, so that no more than the bound is fetched."""
     chosen = []
     for toxic, share in ((1, 0.25), (0, 0.75)):
@@ -127,7 +129,15 @@ def _sampled_texts(texts: DataFrame, offered: DataFrame, max_texts: int, max_byt
         chosen += [row for row, size in zip(rows, accumulate(row.size for row in rows)) if size <= max_bytes * share]
     wanted = F.broadcast(literal_rows(texts.sparkSession, chosen, offered.schema))
     found = texts.join(wanted, "digest").where(F.zeroifnull(F.octet_length("text")) == F.col("size"))
-    return found.select("digest", _readable_text().alias("text"), "toxic").distinct().toArrow().sort_by("digest")
+    return found.select("digest", _readable_text().alias("text"), "toxic").distinct()
+
+
+def _fit(prior: float, seed: int, batches: Batches) -> Batches:
+    """In the order of the digests, so that the classifier does not depend on how the corpus is partitioned."""
+    schema = pa.schema({"digest": pa.int64(), "text": pa.string(), "toxic": pa.int32()})
+    sample = pa.Table.from_batches((batch.cast(schema) for batch in batches), schema).sort_by("digest")
+    texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+    yield pa.record_batch({"classifier": [TextCNN.fit(texts, labels, prior, seed).to_bytes()]})
 
 
 def _score(log_odds: Column, correction: tuple[float, float]) -> Column:
@@ -135,13 +145,15 @@ def _score(log_odds: Column, correction: tuple[float, float]) -> Column:
     return 1 / (1 + F.exp(-(slope * log_odds + intercept)))
 
 
-def _log_odds(classifier: Broadcast) -> Column:
+def _log_odds(classifier: bytes) -> Column:
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        scores = [classifier.value.log_odds(texts[chunk]) for chunk in text_chunks(texts)]
-        return pa.array(np.concatenate([[], *scores]))
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = TextCNN.from_bytes(classifier)
+        for texts in batches:
+            yield pa.array(np.concatenate([[], *(model.log_odds(texts[chunk]) for chunk in text_chunks(texts))]))
 
-    return toxicity(_readable_text())
+    # Unless it is marked so, Spark copies the function into filters and scores every text twice.
+    return toxicity.asNondeterministic()(_readable_text())
 
 
 def _readable_text() -> Column:
