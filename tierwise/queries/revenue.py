@@ -9,7 +9,7 @@ from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import account_history, clean_orders, current_customers, current_tiers, read
 from tierwise.reports import revenue as reports
 from tierwise.reports.feed import event_accounting
-from tierwise.session import cut_lineage
+from tierwise.session import cut_lineage, side_by_side
 
 TOP_BUYERS = 10
 TOP_FANOUTS = 100
@@ -78,13 +78,13 @@ TOP_CUSTOMERS_PER_TIER_SQL = f"""
 
 def attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile orders and revenue from source to gold, and size the double counting of a careless join."""
-    buyers = cut_lineage(retail.customer_totals(clean_orders(spark, data_dir)))
-    audit = reports.attribution_audit(
-        source=read(spark, data_dir, "orders_source"),
-        buyers=buyers,
-        version_counts=event_accounting(read(spark, data_dir, "customers_cdf")),
-        curated=retail.revenue_by_tier(buyers, current_tiers(spark, data_dir)),
+    buyers, customers = side_by_side(
+        spark,
+        lambda: cut_lineage(retail.customer_totals(clean_orders(spark, data_dir))),
+        lambda: cut_lineage(reports.versions_and_current_tier(read(spark, data_dir, "customers_cdf"))),
     )
+    source, curated = read(spark, data_dir, "orders_source"), retail.revenue_by_tier(buyers, customers)
+    audit = reports.attribution_audit(source, buyers, customers, curated)
     return audit.withColumn("attributed_all_versions", as_bigint("attributed_all_versions"))
 
 

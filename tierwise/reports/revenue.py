@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierwise import retail
 from tierwise.functions.counts import pair_count
 from tierwise.functions.money import from_cents
-from tierwise.operators.changes import DELETED, open_versions
+from tierwise.operators.changes import DELETED, START, counted_steps, open_versions
 from tierwise.operators.lookup import lookup
 from tierwise.operators.ordered import number_rows
 
@@ -94,6 +94,14 @@ def tier_restatement(clean: DataFrame, account_history: DataFrame) -> DataFrame:
     return per_account.join(now, keys, "left").groupBy("tier_at_order", "current_tier").agg(*retail.totals())
 
 
+def versions_and_current_tier(events: DataFrame) -> DataFrame:
+    """Per customer the number of ``versions`` and the ``tier`` held now, from one pass over the feed."""
+    steps = counted_steps(events.drop("city"), retail.CUSTOMER_FEED)
+    return steps.groupBy("customer_id").agg(
+        F.count_if(~F.col(DELETED)).alias("versions"), F.expr(f"max_by(if({DELETED}, NULL, tier), {START}) AS tier")
+    )
+
+
 def attribution_audit(
     source: DataFrame, buyers: DataFrame, version_counts: DataFrame, curated: DataFrame
 ) -> DataFrame:
