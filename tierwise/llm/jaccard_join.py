@@ -157,7 +157,8 @@ def _homes(nodes: DataFrame) -> DataFrame:
 
 def _parts_needed(forest: Forest) -> Column:
     """Into how many parts a group of originals is dealt, so that each fits one side of a tile."""
-    return F.ceil(F.greatest(F.count("*") / forest.tile_rows, F.sum("size") / forest.tile_shingles)).alias("parts")
+    by_shingles = F.sum(F.least("size", F.lit(forest.tile_shingles))) / forest.tile_shingles
+    return F.ceil(F.greatest(F.count("*") / forest.tile_rows, by_shingles)).alias("parts")
 
 
 def _with_cells(members: DataFrame, forest: Forest) -> DataFrame:

@@ -46,6 +46,8 @@ def repeated_walks(texts: DataFrame, k: int, mark_bits: int) -> DataFrame:
     def glue_bucket(bundles: pa.Table) -> pa.Table:
         return pa.table(list(_glued(received(bundles, len(_WALK)))), _WALK)
 
+    # What a task sends depends on its chunks, so a retry must meet the texts in the same order.
+    texts = texts.sortWithinPartitions("doc_id")
     sent = map_texts(texts, partial(_send_edges, k, mark_bits, router), BUNDLES, _TEXT_BYTES_PER_BUCKET)
     by_document = router.deliver(router.deliver(sent).applyInArrow(match_bucket, BUNDLES))
     return by_document.applyInArrow(glue_bucket, ", ".join(f"{name} long" for name in _WALK))

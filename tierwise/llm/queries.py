@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators over a folder with ``documents``, ``labels`` and ``embeddings``.
 
-Each returns one digest row per input row, piece or match. Where DuckDB can state the result, or
-its exact columns, the SQL stands beside the query.
+Each returns one digest row per input row, piece or match. Where DuckDB can state the result, the
+SQL stands beside the query.
 """
 
 from pyspark.sql import DataFrame, SparkSession
