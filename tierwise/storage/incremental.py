@@ -182,7 +182,7 @@ class MergeTable(AppendTable):
 
     def rows_for(self, wanted: DataFrame, keys: Sequence[str], among: str = "true", where: str = "true") -> DataFrame:
         """Those of ``revisions_for`` that are in force. The conditions must pass what supersedes a row they pass."""
-        return newest_revisions(self.revisions_for(wanted, keys, among, where), self._keys)
+        return self._newest(self.revisions_for(wanted, keys, among, where), self._keys)
 
     def fold(self) -> None:
         """Rewrite the table as one base without superseded rows, in as many buckets as a shuffle now has."""
@@ -214,6 +214,13 @@ class MergeTable(AppendTable):
         buckets = continuing.buckets if continuing else shuffle_partitions(self.namespace.spark)
         return self.namespace.stage(self.name, rows, buckets, self._keys, self._order)
 
+    def _newest(self, revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Of some revisions, the last written for each value of ``keys``, which has at most one per part."""
+        if len(self.namespace.editions(self.name)) > 1:
+            age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(EDITION)))
+            revisions = revisions.withColumn(_AGE, age).where(f"{_AGE} = 1")
+        return revisions.drop(_AGE, EDITION)
+
     def _is_due_for_fold(self) -> bool:
         base, *later = self.namespace.editions(self.name)
         revised_bytes = sum(max(part.size, MIN_PART_BYTES) for part in later)
@@ -230,9 +237,3 @@ class MergeTable(AppendTable):
     def _view(self, edition: Edition) -> str:
         hidden = ", ".join(f"`{column}`" for column in [*self._hidden, EDITION])
         return f"SELECT * EXCEPT ({hidden}) FROM {self._in_force(edition)} WHERE {self._visible}"
-
-
-def newest_revisions(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of some revisions, the last written for each key. A key has at most one per part."""
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(EDITION)))
-    return revisions.withColumn(_AGE, age).where(f"{_AGE} = 1").drop(_AGE, EDITION)

@@ -10,7 +10,7 @@ from tierwise.operators import changes
 from tierwise.operators.changes import DELETED, END, START, ChangeFeed
 from tierwise.operators.sizing import is_small
 from tierwise.session import cut_lineage
-from tierwise.storage.incremental import MergeTable, newest_revisions
+from tierwise.storage.incremental import MergeTable
 from tierwise.storage.namespace import EDITION, Namespace
 from tierwise.streaming.runner import BEFORE_STREAM, run_stream
 
@@ -82,7 +82,7 @@ class HistoryTable(FeedTable):
             return self.rows_for(earliest, keys).where(f"{END} IS NULL OR {ends_later}").drop(_EARLIEST)
 
         # Whatever closes a step writes a later open one, so the open step written last is in force.
-        reached = cut_lineage(newest_revisions(self.revisions_for(earliest, keys, among=f"{END} IS NULL"), keys))
+        reached = cut_lineage(self._newest(self.revisions_for(earliest, keys, among=f"{END} IS NULL"), keys))
         late = reached.where(f"{_EARLIEST} < {START}").select(*keys, _EARLIEST)
         if not late.isEmpty():
             # A revision may end earlier than the row that it supersedes, so all of them are needed.
