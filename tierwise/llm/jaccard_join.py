@@ -10,7 +10,7 @@
    has and just enough of them to connect it, so pairs never become rows.
 
 In a crowded cell, the originals near its centre are provably linked to each other and are not
-compared at all. A huge group of near copies thus costs time in proportion to its size.
+compared at all. A huge tight group of near copies thus costs time in proportion to its size.
 """
 
 from dataclasses import dataclass
@@ -86,7 +86,7 @@ def jaccard_join(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     counts = links.groupBy(F.col("doc_id").alias("original")).agg(F.sum("links").alias("links"))
     roots = component_roots(links.selectExpr("doc_id AS node", "connected_to AS other"))
     linked = counts.join(roots.withColumnRenamed("node", "original"), "original", "left")
-    return documents.join(linked, "original", "left").selectExpr(
+    return join_back(documents, linked, "original", "left").selectExpr(
         "doc_id", "coalesce(root, original) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
     )
 
