@@ -29,7 +29,9 @@ ODD_TEXTS = [
 ]
 
 # Names that operators use for results or for their own work.
-_CLASHING_NAMES = "row SIZE slice rank score copies shard slot n_words spans stratum chance home ids a.b".split()
+_CLASHING_NAMES = """
+    row SIZE slice rank score copies shard slot n_words spans stratum chance home ids a.b
+    held_out predicted threshold others weight place levels terms block count""".split()
 
 
 def prose(random: Random, words: int, vocabulary: int = 5000) -> str:

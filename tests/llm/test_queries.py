@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 
 import duckdb
@@ -136,11 +137,37 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts):
     assert results[5].agg(F.sum("length")).first()[0] == tokens
 
 
-@pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]], ids=["empty", "odd"])
-def test_pipeline_runs_on_awkward_tables(spark, tmp_path, rows):
-    docs = with_clashing_columns(documents(spark, rows)).withColumn("n_chars", F.lit(None).cast("long"))
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    docs.select("doc_id", F.lit(None).cast("int").alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    # Documents 1 and 2 have no words, like document 0.
-    assert packed == {doc_id for doc_id, _ in rows} - {1, 2}
+@pytest.fixture(scope="module", params=[[], [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id")]], ids=["empty", "odd"])
+def awkward(request, spark, tmp_path_factory) -> tuple[list, str]:
+    """Documents, and a folder of tables made from them in which every other column is null or has a clashing name."""
+    folder, docs = tmp_path_factory.mktemp("awkward"), documents(spark, request.param)
+    tables = {
+        "documents": docs.selectExpr("*", "bigint(NULL) AS n_chars"),
+        "labels": docs.selectExpr("doc_id", "int(NULL) AS toxic"),
+        "embeddings": docs.selectExpr("doc_id AS vec_id", "array(float(doc_id + 1)) AS embedding"),
+    }
+    for name, rows in tables.items():
+        with_clashing_columns(rows).write.parquet(str(folder / f"{name}.parquet"))
+    return request.param, str(folder)
+
+
+def test_queries_and_pipeline_run_on_awkward_tables(spark, awkward):
+    rows, folder = awkward
+    ids = [doc_id for doc_id, _ in rows]
+    ids_of = {
+        # Documents 1 and 2 have no words, like document 0.
+        corpus_pipeline.run: set(ids) - {1, 2},
+        queries.near_duplicate_classes: set(ids) - {None},
+        queries.approximate_neighbours: set(ids) & {0},
+        queries.exact_top_matches: set(ids) & {0},
+        queries.source_mix: set(ids),
+        queries.language_model_scores: set(ids),
+        queries.toxicity_scores: set(ids),
+        queries.stratified_shards: set(ids),
+        queries.repeated_span_removal: set(ids),
+        queries.token_record_round_trip: set(ids),
+        queries.packed_sequences: set(ids),
+    }
+    with ThreadPoolExecutor(4) as pool:
+        found = pool.map(lambda query: {row[0] for row in query(spark, folder).collect()}, ids_of)
+    assert dict(zip(ids_of, found)) == ids_of
