@@ -47,7 +47,7 @@ def test_from_setup_through_a_bad_delivery_to_its_repair(spark, data_root, shop,
     gold = spark.table(f"{shop}.orders_curated")
     assert_matches_sql(gold, data_root / "sf0.001", refreshes.REFRESH_AFTER_REPAIR_SQL)
     assert "order_count" in run("show", "orders_curated")[1]
-    assert sum("is_success" in line for line in run("log")) == 5
+    assert sum("is_success" in line for line in run("log")) == 6
     assert sum("/orders_clean/" in folder for folder in run("unused")) == 2
 
     run("copy", f"{shop}_moved")

@@ -236,6 +236,7 @@ def test_retried_delivery_adds_its_rows_once(spark):
         shop.is_armed = True
         assert (deliver(shop, *tables, "monday").error_class, source_sizes(shop)) == ("PlannedCrash", [8, 6])
         assert (deliver(shop, *tables, "monday").is_success, source_sizes(shop)) == (True, [16, 12])
+        assert ["/_added-" in folder for folder in shop.unused_folders()] == [True]
         reopened = Namespace(spark, shop.name, shared_folder(spark))
         assert (deliver(reopened, *tables, "monday").published, source_sizes(shop)) == ((), [16, 12])
         assert (deliver(reopened, *tables, "tuesday").is_success, source_sizes(shop)) == (True, [24, 18])
@@ -265,6 +266,7 @@ def test_finer_prices_and_new_columns_reach_the_raw_table(spark, shop):
     assert_rows(raw, [(Decimal("2.5"), None), (Decimal("2.5"), None), (Decimal("0.00125"), "app")])
     assert_rows(shop.read(ORDERS_CLEAN).where("order_id = 7"), [(7, "bob", 1000, 0.00125, 1.25)])
     assert_rows(check_tables(shop).where("NOT passed"), [])
+    assert deliver(shop, wider.withColumn("shop", wider.order_id)).error_class == "LAYOUT_CHANGED"
 
 
 def test_events_set_aside_are_passed_over_but_new_failures_stop(spark, namespace):

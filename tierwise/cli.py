@@ -72,8 +72,7 @@ def repair(spark: SparkSession, options: Options) -> bool:
     """Set aside the source orders and change events that stop an update."""
     namespace, definitions = _namespace(spark, options), _definitions(spark, options)
     jobs.set_aside_failing_orders(namespace, definitions)
-    jobs.set_aside_failing_events(namespace, definitions)
-    return True
+    return _report(jobs.set_aside_failing_events(namespace, definitions))
 
 
 def copy(spark: SparkSession, options: Options) -> bool:

@@ -18,7 +18,9 @@ def versions_reaching(history: DataFrame, rows: DataFrame, keys: Sequence[str],
     For rows that arrive in order this is only the open version of each key, however long its past.
     """
     earliest = rows.groupBy(*keys).agg(F.min(at).alias(_AT))
-    return lookup(history, earliest, keys, "left_semi", where=f"{END} IS NULL OR {END} > {_AT}")
+    # This filter reaches the scan, which can then skip the long-closed versions of files sorted by their end.
+    recent = history.where(F.isnull(END) | (F.col(END) > rows.agg(F.min(at)).scalar()))
+    return lookup(recent, earliest, keys, "left_semi", where=f"{END} IS NULL OR {END} > {_AT}")
 
 
 def as_of(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: str, fact_id: str) -> DataFrame:

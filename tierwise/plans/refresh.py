@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierwise import retail
 from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
-from tierwise.operators.rules import Policy, Rule, all_hold, configured_rules, having, violating
+from tierwise.operators.rules import Policy, Rule, all_hold, configured_rules, having, violating, with_policy
 from tierwise.plans.update import Update, UpdateStatus, run_update
 from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
 from tierwise.session import side_by_side
@@ -178,14 +178,18 @@ def set_aside_failing_orders(namespace: Namespace, definitions: Definitions = ST
     namespace.publish(remaining)
 
 
-def set_aside_failing_events(namespace: Namespace, definitions: Definitions = STANDARD) -> None:
+def set_aside_failing_events(namespace: Namespace, definitions: Definitions = STANDARD) -> UpdateStatus:
     """List the events of the feed that violate a fail rule in ``changes_set_aside``, unchanged and with repeats.
 
     The feed stays as it is, so the stream keeps its progress. It passes over the listed events,
-    and is still stopped by any other that fails.
+    and is still stopped by any other that fails. The status counts the listed ones under every rule.
     """
-    complete_last_delivery(namespace)
-    namespace.replace(CHANGES_SET_ASIDE, namespace.read(CUSTOMERS_CDF).where(_event_fails(definitions)))
+
+    def work(update: Update) -> None:
+        failing = update.read(CUSTOMERS_CDF).where(_event_fails(definitions))
+        update.stage(CHANGES_SET_ASIDE, failing, with_policy(definitions.event_rules, Policy.WARN))
+
+    return run_update(namespace, work)
 
 
 def without_events_set_aside(namespace: Namespace, events: DataFrame, definitions: Definitions) -> DataFrame:

@@ -77,7 +77,7 @@ def change_feed_stop_and_repair(spark: SparkSession, data_dir: str) -> DataFrame
         return stored_table(namespace, CUSTOMERS_HISTORY)
 
     stopped = history_after_run()
-    set_aside_failing_events(namespace, definitions)
+    set_aside_failing_events(namespace, definitions).raise_on_failure()
     return labelled("run_no", {1: stopped, 2: history_after_run()})
 
 

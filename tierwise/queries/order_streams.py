@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise import retail
+from tierwise.operators.changes import END, history
 from tierwise.queries import sql_parts as sql
-from tierwise.queries.inputs import account_history, arrive, read, stream_in_portions
-from tierwise.retail import ORDER_FEED, ORDER_RULES, ORDERS_CLEAN
+from tierwise.queries.inputs import arrive, read, stream_in_portions
+from tierwise.retail import ACCOUNT_FEED, ORDER_FEED, ORDER_RULES, ORDERS_CLEAN
 from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable
@@ -73,7 +74,9 @@ def daily_tier_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the tier held at order time, correcting past days when late orders arrive."""
     totals = DailyTierRevenue(ScratchNamespace(spark, "daily"), "daily_tier_revenue")
     orders = stream_in_portions(totals.namespace, data_dir, "order_events")
-    totals.follow(orders, account_history(spark, data_dir, without=["city"]))
+    versions = history(read(spark, data_dir, "customer_events").drop("city"), ACCOUNT_FEED)
+    totals.namespace.replace("account_history", versions.sortWithinPartitions(END))
+    totals.follow(orders, totals.namespace.read("account_history"))
     return totals.read().drop("cents")
 
 

@@ -2,7 +2,8 @@
 
 A delivered file is either a plain file, or a folder ``parts_of=<digest>``, which lets many tasks
 write one large file. Any name fits such a folder, because the name itself is a row of the table
-``_names`` in the landing folder.
+``_names`` in the landing folder. A plain file counts as still under way, and is passed over, while
+its name begins with ``_`` or ``.`` or ends in ``._COPYING_``.
 
 Files are read as lines and split here rather than by Spark's CSV reader, which accepts misspelled
 numbers and judges a line by the columns a query happens to select.

@@ -12,7 +12,7 @@ from copy import copy
 from dataclasses import replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.errors import UpdateError
@@ -172,7 +172,7 @@ class MergeTable(AppendTable):
         return self.namespace.spark.sql(f"FROM {self._in_force(self.namespace.editions(self.name)[-1])}").drop(EDITION)
 
     def revisions_for(
-        self, wanted: DataFrame, keys: Sequence[str], among: str = "true", where: str = "true"
+        self, wanted: DataFrame, keys: Sequence[str], among: Column | str = "true", where: str = "true"
     ) -> DataFrame:
         """The revisions whose ``keys`` have a row in ``wanted``, joined to that one row. No others are shuffled.
 
@@ -180,7 +180,9 @@ class MergeTable(AppendTable):
         """
         return lookup(within_key_range(self.revisions().where(among), wanted, keys), wanted, keys, "inner", where)
 
-    def rows_for(self, wanted: DataFrame, keys: Sequence[str], among: str = "true", where: str = "true") -> DataFrame:
+    def rows_for(
+        self, wanted: DataFrame, keys: Sequence[str], among: Column | str = "true", where: str = "true"
+    ) -> DataFrame:
         """Those of ``revisions_for`` that are in force. The conditions must pass what supersedes a row they pass."""
         return self._newest(self.revisions_for(wanted, keys, among, where), self._keys)
 

@@ -131,6 +131,9 @@ class Namespace:
             return self.stage(table, rows)
         newest, stored = self.editions(table)[-1], self.read(table)
         aligned = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        texts = {name.lower() for side in (stored, rows) for name, kind in side.dtypes if kind == "string"}
+        if parsed := [name for name, kind in aligned.dtypes if name.lower() in texts and kind != "string"]:
+            raise UpdateError("LAYOUT_CHANGED", f"In {table}, text would become another type: {', '.join(parsed)}.")
         if newest.view or column_ddl(aligned) != newest.columns:
             return self.stage(table, stored.unionByName(rows, allowMissingColumns=True))
         addition = f"added-{len(self.additions(table)) + 1:010d}-{uuid.uuid4().hex}"
@@ -221,6 +224,9 @@ class Namespace:
                 # A higher number may belong to an update that is still running.
                 if name not in in_use and int(name.partition("-")[0]) <= parts[-1].number:
                     unused.append(f"{folder}/{name}")
+            location, shown = self.location(parts[-1]), len(self.additions(parts[-1].table))
+            hidden = self.files.names(f"{location}/_added-*")
+            unused += [f"{location}/{name}" for name in hidden if int(name.split("-")[1]) <= shown]
         return unused
 
     def _table_folder(self, table: str) -> str:

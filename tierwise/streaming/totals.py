@@ -71,7 +71,8 @@ class RestatedTierRevenue(TotalsTable):
     def __init__(self, namespace: Namespace, name: str):
         super().__init__(namespace, name)
         self.accounts = HistoryTable(namespace, f"{name}_accounts", retail.ACCOUNT_FEED)
-        self._counted = MergeTable(namespace, f"{name}_orders", [*self._ACCOUNT, "ordered_at", "portion"])
+        keys = [*self._ACCOUNT, "ordered_at", "portion"]
+        self._counted = MergeTable(namespace, f"{name}_orders", keys, order=["ordered_at"])
 
     def follow(self, orders: DataFrame, events: DataFrame) -> list[int]:
         """Take in what is new in both streams. They share one query, and so one record of progress."""
@@ -104,7 +105,8 @@ class RestatedTierRevenue(TotalsTable):
         if self._counted.last_portion is None:
             return new
         earliest = events.groupBy(*self._ACCOUNT).agg(F.min("changed_at").alias("earliest"))
-        reached = self._counted.rows_for(earliest, self._ACCOUNT, where="ordered_at >= earliest")
+        is_recent = F.col("ordered_at") >= events.agg(F.min("changed_at")).scalar()
+        reached = self._counted.rows_for(earliest, self._ACCOUNT, is_recent, where="ordered_at >= earliest")
         return new.unionByName(reached.drop("earliest").withColumnRenamed("tier", "old_tier"))
 
 
