@@ -1,11 +1,14 @@
 import math
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, plan_of
 from tierwise.llm import toxicity
+from tierwise.llm.text_cnn import TextCNN
 from tierwise.llm.toxicity import calibrated_line, calibrated_thresholds, train_toxicity_model
 
 # Insults made up for the test. The last one is harmless unless its words meet in this order.
@@ -84,6 +87,13 @@ def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     assert [(len(sample), sum(sample)) for sample in samples] == [(40, 10)] * 2
 
 
+def test_a_few_very_long_texts_can_be_learned_from():
+    filler = prose(Random(9), 400_000, 300)
+    texts = pa.array([filler, f"{filler} grumblewort"] + ["w1 w2", "w1 grumblewort"] * 200)
+    harmless, toxic = TextCNN.fit(texts, np.arange(len(texts)) % 2, prior=0.5).log_odds(texts[:2])
+    assert harmless < 0 < toxic
+
+
 def test_without_labels_or_documents_nothing_is_rejected(spark):
     docs, empty = documents(spark, enumerate(ODD_TEXTS)), documents(spark, [])
     assert_rows(train_toxicity_model(docs, labels(spark, [])).accepted(docs), docs)

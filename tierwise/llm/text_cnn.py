@@ -35,7 +35,8 @@ _PADDING = 2**_TABLE_BITS
 
 _WINDOWS_AT_ONCE = 8192
 _STEP_TEXTS = 32
-_EPOCHS, _MIN_STEPS = 3, 300
+# A small sample gets more epochs, until training has seen enough texts or words.
+_EPOCHS, _ENOUGH_TEXTS, _ENOUGH_WORDS = 3, 9600, 10_000_000
 _RATE, _TABLE_RATE = 0.02, 0.5
 # Training hides some words each time, so that not only the most telling word of a text is learned.
 _HIDDEN_SHARE = 0.2
@@ -90,14 +91,22 @@ class TextCNN:
 
     def log_odds(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, those of label 1."""
-        rows, bounds = _table_rows(texts)
-        strongest = np.full((len(texts), len(self.filters)), -np.inf)
+        return self._pooled(*_table_rows(texts))[0].astype(float) @ self.weights + self.bias
+
+    def _pooled(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each filter's strongest response to each text, rectified, and where its window starts."""
+        numbers = np.arange(len(self.filters))
+        strongest = np.full((len(bounds) - 1, len(numbers)), -np.inf, np.float32)
+        peaks = np.zeros(strongest.shape, int)
         for start in range(0, len(rows) - _SPAN + 1, _WINDOWS_AT_ONCE):
             responses = self.filters @ self._windows(rows[start : start + _WINDOWS_AT_ONCE + _SPAN - 1]).T
             first, last = np.searchsorted(bounds, [start, start + responses.shape[1] - 1], "right") - 1
-            pooled = np.maximum.reduceat(responses, np.maximum(bounds[first : last + 1] - start, 0), axis=1)
-            np.maximum(strongest[first : last + 1], pooled.T, out=strongest[first : last + 1])
-        return np.maximum(strongest + self.filter_biases, 0) @ self.weights + self.bias
+            for text, (begin, end) in enumerate(pairwise(np.maximum(bounds[first : last + 2] - start, 0)), first):
+                places = begin + responses[:, begin:end].argmax(axis=1)
+                found = responses[numbers, places]
+                np.copyto(peaks[text], start + places, where=found > strongest[text])
+                np.maximum(strongest[text], found, out=strongest[text])
+        return np.maximum(strongest + self.filter_biases, 0), peaks
 
     def _windows(self, rows: np.ndarray) -> np.ndarray:
         """The vectors of ``_SPAN`` words side by side, from each position; zero from the padding."""
@@ -132,23 +141,22 @@ class TextCNN:
 
     def _descend(self, examples: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
         optimisers = [Adam(part) for part in (self.filters, self.filter_biases, self.weights, self.bias)]
-        epochs = max(_EPOCHS, _MIN_STEPS * _STEP_TEXTS // len(examples))
+        epochs = max(_EPOCHS, min(_ENOUGH_TEXTS // len(examples), _ENOUGH_WORDS // sum(map(len, examples))))
         order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
         for done in range(0, len(order), _STEP_TEXTS):
             chosen, share_left = order[done : done + _STEP_TEXTS], 1 - done / len(order)
             rows = np.concatenate([examples[text] for text in chosen])
             bounds = bounds_of([len(examples[text]) for text in chosen])
             rows[random.random(len(rows)) < _HIDDEN_SHARE] = _PADDING
-            windows = self._windows(rows)
-            responses = self.filters @ windows.T
-            peaks = np.array([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
-            pooled = np.maximum(responses[np.arange(len(responses)), peaks] + self.filter_biases, 0)
+            pooled, peaks = self._pooled(rows, bounds)
+            peak_rows = rows[peaks[..., None] + np.arange(_SPAN)]
+            windows = self._windows(peak_rows.reshape(-1, rows.shape[1]))[::_SPAN].reshape(*peaks.shape, -1)
 
             errors = (sigmoid(pooled @ self.weights + self.bias) - labels[chosen]) / len(chosen)
             by_pooled = np.outer(errors, self.weights) * (pooled > 0)
-            by_filters = np.einsum("tf,tfw->fw", by_pooled, windows[peaks]) * _WITHIN_WIDTH
+            by_filters = np.einsum("tf,tfw->fw", by_pooled, windows) * _WITHIN_WIDTH
             by_vectors = (by_pooled[..., None] * self.filters).reshape(*peaks.shape, _SPAN, 1, _DIMENSIONS)
-            np.subtract.at(self.table, rows[peaks[..., None] + np.arange(_SPAN)], _TABLE_RATE * share_left * by_vectors)
+            np.subtract.at(self.table, peak_rows, _TABLE_RATE * share_left * by_vectors)
             self.table[_PADDING] = 0
             gradients = by_filters, by_pooled.sum(axis=0), errors @ pooled, errors.sum()
             for optimiser, gradient in zip(optimisers, gradients):
