@@ -37,6 +37,6 @@ def copy_tables(old: Namespace, new: Namespace, definitions: Definitions = STAND
         return original.dtypes != copy.dtypes or count_differences(original, copy) > 0
 
     tables = [*plain, CUSTOMERS_HISTORY]
-    verdicts = side_by_side(new.spark, *(partial(differs, table) for table in tables))
-    if unequal := [table for table, is_unequal in zip(tables, verdicts) if is_unequal]:
+    findings = side_by_side(new.spark, *(partial(differs, table) for table in tables))
+    if unequal := [table for table, is_unequal in zip(tables, findings) if is_unequal]:
         raise UpdateError("COPY_DIFFERS", f"Not equal in {old.name} and {new.name}: {', '.join(unequal)}.")
