@@ -27,7 +27,7 @@ from tierwise.session import cut_lineage
 _STRETCH_EDGES = 1024
 
 
-def remove_repeated_spans(docs: DataFrame, k: int = 20, mark_bits: int = 40) -> DataFrame:
+def remove_repeated_spans(docs: DataFrame, k: int = 20, mark_bits: int = 32) -> DataFrame:
     """Cut from ``text`` each word in a window of ``k`` words that also starts earlier; add ``n_words``, ``n_removed``.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged
