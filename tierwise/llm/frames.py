@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share. They use built-in expressions only."""
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -11,6 +12,7 @@ from tierwise.session import cut_lineage, shuffle_partitions
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+SLICES = ("band", "slice")
 _SLICES_PER_PARTITION = 8
 _FRACTION_BITS = 53
 
@@ -58,9 +60,11 @@ def join_back(rows: DataFrame, per_key: DataFrame, keys: str | list[str], how: s
     return rows.join(cut_lineage(per_key).hint("merge"), keys, how)
 
 
-def slice_of(rows: DataFrame, fraction: str) -> Column:
-    """Cut an evenly spread column in [0, 1] into enough slices to fill all shuffle partitions."""
-    return F.floor(F.col(fraction) * (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+def with_slices(rows: DataFrame, fraction: str) -> DataFrame:
+    """Add the ``SLICES`` of an evenly spread column in [0, 1]: enough to fill all partitions, in a few bands."""
+    bands = math.isqrt(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    rows = rows.withColumn("slice", F.floor(F.col(fraction) * bands**2))
+    return rows.withColumn("band", F.expr(f"slice div {bands}"))
 
 
 def with_total_before(
@@ -76,7 +80,8 @@ def with_total_before(
     within_slice = F.coalesce(F.sum(value).over(earlier), F.lit(0))
     if not slices:
         return rows.withColumn(name, within_slice)
-    totals, before_slice = rows.groupBy(*keys).agg(F.sum(value).alias("slice_total")), f"before_{slices[-1]}"
+    before_slice = f"before_{slices[-1]}"
+    totals = cut_lineage(rows.groupBy(*keys).agg(F.sum(value).alias("slice_total")))
     totals = with_total_before(totals, before_slice, F.col("slice_total"), groups, slices[:-1], slices[-1:])
     joined = rows.join(totals.drop("slice_total").hint("merge"), keys)
     return joined.withColumn(name, F.col(before_slice) + within_slice).drop(before_slice)

@@ -9,7 +9,7 @@ adding up as independent draws would.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import carried, draw, restored, slice_of, with_total_before, word_count
+from tierwise.llm.frames import SLICES, carried, draw, restored, with_slices, with_total_before, word_count
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
@@ -40,9 +40,9 @@ def plan_mix(
     rows = carried(docs, stratum=_stratum(), doc_id=F.col("doc_id"), size=size, chance=draw(seed, "doc_id"))
     rows = lookup(rows, _source_targets(rows, weights, total_share, max_repeats), ["stratum"], "inner")
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
-    rows = rows.withColumns({"size_class": F.coalesce(size_class, F.lit(0)), "slice": slice_of(rows, "chance")})
+    rows = with_slices(rows, "chance").withColumn("size_class", F.zeroifnull(size_class))
     rows = with_total_before(
-        rows, "before", F.col("expected"), ["stratum"], ["size_class", "slice"], ["chance", "doc_id", "size"]
+        rows, "before", F.col("expected"), ["stratum"], ["size_class", *SLICES], ["chance", "doc_id", "size"]
     )
     start = F.col("before") + draw(seed, "stratum").cast(_EXACT)
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")

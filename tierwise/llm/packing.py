@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierwise.llm.frames import draw, slice_of, with_total_before
+from tierwise.llm.frames import SLICES, draw, with_slices, with_total_before
 from tierwise.llm.pack_plan import Pattern, plan_packs
 from tierwise.llm.tasks import CHUNK_BYTES, Batches, binary_array, map_texts, ranges
 from tierwise.llm.tokens import Encoding
@@ -52,9 +52,9 @@ def pack_documents(
         histogram[grade] = count
     patterns = plan_packs(histogram, int(max_gap_share * grades))
 
-    graded = graded.withColumn("slice", slice_of(graded, "chance"))
-    ranked = with_total_before(graded, "rank", F.lit(1), ["grade"], ["slice"], ["chance", "doc_id", "start", "length"])
-    ranked = cut_lineage(ranked.select("piece", "length", "grade", "rank", "slice", "chance"))
+    graded = with_slices(graded, "chance")
+    ranked = with_total_before(graded, "rank", F.lit(1), ["grade"], SLICES, ["chance", "doc_id", "start", "length"])
+    ranked = cut_lineage(ranked.select("piece", "length", "grade", "rank", *SLICES, "chance"))
     slots = F.broadcast(_slots(spark, patterns))
     has_slot = F.expr("grade = slot_grade AND rank >= first_rank AND rank < end_rank")
     planned = _planned_places(ranked.join(slots, has_slot))
@@ -126,7 +126,7 @@ def _planned_places(slotted: DataFrame) -> DataFrame:
 
 
 def _places_end_to_end(unplanned: DataFrame, first_sequence: int, window: int) -> DataFrame:
-    laid = with_total_before(unplanned, "begin", F.col("length"), [], ["slice"], ["chance", "grade", "rank"])
+    laid = with_total_before(unplanned, "begin", F.col("length"), [], SLICES, ["chance", "grade", "rank"])
     numbers = F.expr(f"explode(sequence(begin div {window}, (begin + length - 1) div {window}))")
     part_begin = f"greatest(begin, number * {window})"
     return laid.withColumn("number", numbers).selectExpr(

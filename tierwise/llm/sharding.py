@@ -8,7 +8,7 @@ therefore every shard and every prefix of a shard, has the mixture of the whole.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import carried, draw, restored, slice_of, with_total_before
+from tierwise.llm.frames import SLICES, carried, draw, restored, with_slices, with_total_before
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
@@ -25,12 +25,12 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     strata = cut_lineage(rows.groupBy("stratum").agg(F.count("*").alias("stratum_rows")))
     total = strata.agg(F.sum("stratum_rows")).first()[0] or 1
 
-    rows = lookup(rows, strata, ["stratum"], "inner").withColumn("slice", slice_of(rows, "chance"))
-    rows = with_total_before(rows, "rank", F.lit(1), ["stratum"], ["slice"], ["chance", "doc_id"])
+    rows = with_slices(lookup(rows, strata, ["stratum"], "inner"), "chance")
+    rows = with_total_before(rows, "rank", F.lit(1), ["stratum"], SLICES, ["chance", "doc_id"])
     # Each source has a phase of its own, or all sources of one row would meet in the middle.
     fraction = (F.col("rank") + draw(seed, "stratum")) / F.col("stratum_rows")
-    rows = rows.withColumn("fraction", fraction).withColumn("slice", slice_of(rows, "fraction"))
-    rows = with_total_before(rows, "position", F.lit(1), [], ["slice"], ["fraction", "stratum"])
+    rows = with_slices(rows.withColumn("fraction", fraction), "fraction")
+    rows = with_total_before(rows, "position", F.lit(1), [], SLICES, ["fraction", "stratum"])
 
     rows = rows.withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
     rows = rows.withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
