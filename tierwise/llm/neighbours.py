@@ -21,6 +21,7 @@ from tierwise.llm.tasks import ranges
 from tierwise.llm.tiles import highest, is_finite, search_in_tiles
 
 _HASH_BITS = 32
+_GROWTH_PER_SCORING = 3
 
 
 def nearest_neighbours(
@@ -29,7 +30,7 @@ def nearest_neighbours(
     k: int,
     recall: float = 0.9,
     trees: int = 96,
-    shard_rows: int = 16_384,
+    shard_rows: int = 32_768,
     block_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
@@ -77,30 +78,36 @@ class PrefixForest:
         prefixes = strings[:, None] >> dropped_bits
         starts = np.searchsorted(self._strings, prefixes << dropped_bits).T
         ends = np.searchsorted(self._strings, (prefixes + 1) << dropped_bits).T
-        longest_match = np.flatnonzero((ends > starts).any(axis=1))[0]
+        leaves = (ends - starts).sum(axis=1).tolist()
+        longest_match = np.flatnonzero(leaves)[0]
 
         is_met, scores, best = barred.copy(), np.empty(len(barred)), np.empty(0)
         start = end = starts[longest_match]
+        scored_leaves, last_level = 0, _HASH_BITS
         for level in range(longest_match, _HASH_BITS + 1):
-            gained = ranges(np.append(starts[level], end), np.append(start - starts[level], ends[level] - end))
-            start, end, was_met = starts[level], ends[level], is_met.copy()
-            is_met[self._rows[gained]] = True
-            new = np.flatnonzero(is_met & ~was_met)
-            # Unlike a matrix product, this rounds every row alike, so that equal vectors tie.
-            scores[new] = np.einsum("rd,d->r", self._vectors.take(new, axis=0), query)
-            best = np.sort(np.append(best, scores[new]))[-k:]
-            if len(best) == k and self._chance_met(query, best[0], _HASH_BITS - level) >= recall:
+            # Levels that gain few leaves are scored together with a later one.
+            if level == last_level or leaves[level] >= _GROWTH_PER_SCORING * scored_leaves:
+                gained = ranges(np.append(starts[level], end), np.append(start - starts[level], ends[level] - end))
+                start, end, scored_leaves, was_met = starts[level], ends[level], leaves[level], is_met.copy()
+                is_met[self._rows[gained]] = True
+                new = np.flatnonzero(is_met & ~was_met)
+                # Unlike a matrix product, this rounds every row alike, so that equal vectors tie.
+                scores[new] = np.einsum("rd,d->r", self._vectors.take(new, axis=0), query)
+                best = np.sort(np.append(best, scores[new]))[-k:]
+                if len(best) == k:
+                    last_level = _HASH_BITS - self._sufficient_prefix(query, best[0], recall)
+            if level >= last_level:
                 break
         met = np.flatnonzero(is_met & ~barred)
         return met, scores[met]
 
-    def _chance_met(self, query: np.ndarray, score: float, prefix_bits: int) -> float:
-        """The least probability that a row with at least this score shares such a prefix in some tree."""
+    def _sufficient_prefix(self, query: np.ndarray, score: float, recall: float) -> int:
+        """The longest prefix that a row with at least this score shares in some tree with probability ``recall``."""
         norms = math.sqrt(query @ query) * self._norm_range[int(score > 0)]
         if not 0 < norms < math.inf:
-            return 0.0
+            return 0
         same_bit = 1 - math.acos(max(-1.0, min(1.0, score / norms))) / math.pi
-        return 1 - (1 - same_bit**prefix_bits) ** len(self._planes)
+        return np.count_nonzero((1 - same_bit ** np.arange(1, _HASH_BITS + 1)) ** len(self._planes) < 1 - recall)
 
 
 def _search_tile(
