@@ -162,7 +162,7 @@ def _parts_needed(forest: Forest) -> Column:
 
 
 def _with_cells(members: DataFrame, forest: Forest) -> DataFrame:
-    """Add the ``cell``: the home, and whether the original lies in the core of a crowded home."""
+    """Add the ``cell``: the home, whether the original lies in the core of a crowded one, and the number of parts."""
 
     def centre_of(sample: pa.Table) -> pa.Table:
         centre = shingles.majority(shingles.shingle_sets(sample["text"].combine_chunks(), forest.width))
@@ -175,31 +175,33 @@ def _with_cells(members: DataFrame, forest: Forest) -> DataFrame:
         return part.select(["doc_id"]).filter(pa.array(is_core, pa.bool_()))
 
     crowded = join_back(members, members.groupBy("home").agg(_parts_needed(forest)).where("parts > 1"), "home")
-    crowded = cut_lineage(crowded.select("doc_id", "text", "home", "parts", _part().alias("part")))
+    crowded = cut_lineage(crowded.select("doc_id", "text", "home", "parts", _part("parts")))
     place = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("doc_id")))
     samples = crowded.withColumn("place", place).where(F.col("place") <= _CENTRE_SAMPLE)
     centres = samples.groupBy("home").applyInArrow(centre_of, "home long, parts long, centre binary")
     centres = centres.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     core = crowded.groupBy("home", "part").cogroup(centres.groupBy("home", "part")).applyInArrow(core_of, "doc_id long")
     marked = members.join(core.withColumn("is_core", F.lit(True)), "doc_id", "left").fillna({"is_core": False})
-    return cut_lineage(marked.withColumn("cell", F.struct("home", "is_core")).drop("home", "is_core"))
+    marked = cut_lineage(marked)
+    marked = join_back(marked, marked.groupBy("home", "is_core").agg(_parts_needed(forest)), ["home", "is_core"])
+    return marked.select("doc_id", "copies", "text", F.struct("home", "is_core", "parts").alias("cell"))
 
 
-def _part() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), "parts")
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts).alias("part")
 
 
 def _verified_links(members: DataFrame, nodes: DataFrame, forest: Forest) -> DataFrame:
-    """Compare the cells that share a node. Two originals meet in at most one tile, so links can be added up."""
-    cells = members.groupBy("cell").agg(_parts_needed(forest))
-    touched = nodes.join(members.select("doc_id", "cell"), "doc_id").select("node", "cell").distinct()
-    neighbours = touched.join(touched.withColumnRenamed("cell", "other_cell"), "node").drop("node").distinct()
-    neighbours = neighbours.where("cell != other_cell OR NOT cell.is_core")
-    others = cells.selectExpr("cell AS other_cell", "explode(sequence(0L, parts - 1)) AS other_part")
-    visits = join_back(members, neighbours.join(others, "other_cell").join(cells, "cell"), "cell")
-
-    own = F.struct("cell", _part().alias("part"))
-    other = F.struct(F.col("other_cell").alias("cell"), F.col("other_part").alias("part"))
+    """Compare each original with the cells that it shares a node with. A tile is a part of one against one of another.
+
+    Two originals meet in at most one tile, so their links can be added up.
+    """
+    leaves = cut_lineage(nodes.join(members.select("doc_id", "cell"), "doc_id"))
+    met = join_back(leaves, leaves.selectExpr("node", "cell AS other_cell").distinct(), "node")
+    met = met.where("cell != other_cell OR NOT cell.is_core").select("doc_id", "other_cell").distinct()
+    visits = members.join(met, "doc_id").withColumn("part", F.expr("explode(sequence(0L, other_cell.parts - 1))"))
+
+    own, other = F.struct("cell", _part("cell.parts")), F.struct(F.col("other_cell").alias("cell"), "part")
     tiles = visits.select(
         F.least(own, other).alias("first_side"),
         F.greatest(own, other).alias("second_side"),
