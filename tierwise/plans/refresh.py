@@ -17,7 +17,7 @@ from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDE
 from tierwise.session import side_by_side
 from tierwise.sources import schemas
 from tierwise.sources.tables import Source, TableSource, conform, require_columns
-from tierwise.storage.deliveries import complete_last_delivery
+from tierwise.storage.deliveries import complete_last_delivery, forget_delivery_ids
 from tierwise.storage.incremental import StreamTable
 from tierwise.storage.namespace import Namespace
 from tierwise.streaming.changes import HistoryTable
@@ -92,7 +92,8 @@ WITHOUT_FAIL_RULE = Definitions(order_rules=retail.DROP_RULES)
 def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) -> None:
     """Create or replace both source tables of a namespace. Orders keep all their columns and types.
 
-    A history of the replaced feed cannot be continued, so the next refresh builds it anew.
+    A history of the replaced feed cannot be continued, so the next refresh builds it anew. Earlier
+    deliveries go with the replaced tables, and their ids can be loaded again.
     """
     complete_last_delivery(namespace)
     writes = [partial(namespace.stage, table, rows) for table, rows in _as_sources(orders, changes).items()]
@@ -100,6 +101,7 @@ def load_sources(namespace: Namespace, orders: DataFrame, changes: DataFrame) ->
     StreamTable(namespace, CUSTOMERS_HISTORY).start_over()
     for edition in staged:
         namespace.publish(edition)
+    forget_delivery_ids(namespace)
 
 
 def deliver(

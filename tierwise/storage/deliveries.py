@@ -17,18 +17,18 @@ from tierwise.session import side_by_side
 from tierwise.storage.namespace import Edition, Namespace
 
 NOTES_FOLDER = "deliveries"
+# A note is named by its number and the digest of its id. One named so instead voids all before it.
+_RESET = "reset"
 
 
 def load_once(namespace: Namespace, delivery_id: str, tables: Mapping[str, DataFrame]) -> bool:
     """Append to each table its rows, unless this id was loaded before, and say whether that was done now."""
     complete_last_delivery(namespace)
-    folder, digest = f"{namespace.folder}/{NOTES_FOLDER}", sha256(delivery_id.encode()).hexdigest()
-    if namespace.files.names(f"{folder}/*-{digest}.json"):
+    digest = sha256(delivery_id.encode()).hexdigest()
+    if _last_note(namespace, digest) > _last_note(namespace, _RESET):
         return False
     staged = side_by_side(namespace.spark, *(partial(namespace.stage_addition, *table) for table in tables.items()))
-    number = int((_last_note(namespace) or "0").partition("-")[0]) + 1
-    note = {"delivery_id": delivery_id, "editions": [asdict(edition) for edition in staged]}
-    namespace.files.create_text(f"{folder}/{number:010d}-{digest}.json", json.dumps(note))
+    _add_note(namespace, digest, {"delivery_id": delivery_id, "editions": [asdict(edition) for edition in staged]})
     complete_last_delivery(namespace)
     return True
 
@@ -40,6 +40,12 @@ def complete_last_delivery(namespace: Namespace) -> None:
             namespace.show_addition(Edition(**edition))
 
 
+def forget_delivery_ids(namespace: Namespace) -> None:
+    """Let every earlier delivery be loaded again, because the tables that held it have been replaced."""
+    if _last_note(namespace):
+        _add_note(namespace, _RESET, {"editions": []})
+
+
 def inherit_delivery_ids(heir: Namespace, origin: Namespace) -> None:
     """Let a namespace that holds a copy of another's tables know the deliveries in them."""
     for name in origin.files.names(f"{origin.folder}/{NOTES_FOLDER}/*.json"):
@@ -48,5 +54,11 @@ def inherit_delivery_ids(heir: Namespace, origin: Namespace) -> None:
             heir.files.create_text(path, json.dumps(note | {"editions": []}))
 
 
-def _last_note(namespace: Namespace) -> str | None:
-    return namespace.files.last_name(f"{namespace.folder}/{NOTES_FOLDER}/*.json")
+def _add_note(namespace: Namespace, subject: str, note: dict) -> None:
+    number = int(_last_note(namespace).partition("-")[0] or 0) + 1
+    namespace.files.create_text(f"{namespace.folder}/{NOTES_FOLDER}/{number:010d}-{subject}.json", json.dumps(note))
+
+
+def _last_note(namespace: Namespace, subject: str = "*") -> str:
+    """The name of the newest note on this subject; empty if there is none."""
+    return namespace.files.last_name(f"{namespace.folder}/{NOTES_FOLDER}/*-{subject}.json") or ""
