@@ -51,6 +51,12 @@ def test_odd_and_repeated_rows_are_copied_unchanged(spark):
     assert_rows(sizes, [(text, len(words_of(text)), "mine") for _, text, *_ in rows])
 
 
+def test_rows_that_share_an_id_or_lack_one_are_sampled_alike_in_any_order_of_arrival(spark):
+    rows = [(doc_id, f"text {n}", "en", "a") for doc_id in (None, 7) for n in range(40)]
+    one, other = (mix_sources(documents(spark, some, 1), weights(spark, {"a": 1}), 0.5) for some in (rows, rows[::-1]))
+    assert_rows(one, other)
+
+
 def test_sources_without_weight_or_words_get_nothing(spark):
     docs = documents(spark, [(1, "a b", "en", "unlisted"), (2, "", "en", "empty"), (3, "a b", "en", "listed")])
     mix = mix_sources(docs, weights(spark, {"empty": 9, "listed": 1, "absent": 9}))

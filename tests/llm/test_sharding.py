@@ -37,6 +37,16 @@ def test_odd_and_repeated_rows_each_get_a_slot(spark):
     assert_rows([(*row[:4], row.rank, row["a.b"]) for row in placed], [(*row, "mine", "mine") for row in rows])
 
 
+def test_rows_that_share_an_id_or_lack_one_are_placed_alike_in_any_order_of_arrival(spark):
+    rows = [(doc_id, f"text {n}", "en", "a") for doc_id in (None, 7) for n in range(40)]
+
+    def placed(arriving):
+        docs = documents(spark, arriving, 1).selectExpr("*", "map('cannot', 'be sorted') AS notes")
+        return assign_shards(docs, 4).drop("notes").collect()
+
+    assert_rows(placed(rows[::-1]), placed(rows))
+
+
 def test_empty_corpus(spark):
     assert assign_shards(documents(spark, []), 4).count() == 0
 

@@ -31,6 +31,12 @@ def carried(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
+def contents_hash() -> Column:
+    """A hash of a ``carried`` row. It ends an order, so that a retried task ranks tied rows as the lost one did."""
+    # Maps can be neither hashed nor sorted, but their text can.
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def restored(rows: DataFrame, *results: str) -> DataFrame:
     """The columns that were ``carried``, followed by the ``results``, which replace any of the same name."""
     if not results:
@@ -68,7 +74,12 @@ def with_slices(rows: DataFrame, fraction: str) -> DataFrame:
 
 
 def with_total_before(
-    rows: DataFrame, name: str, value: Column, groups: Sequence[str], slices: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    groups: Sequence[str],
+    slices: Sequence[str],
+    order: Sequence[Column | str],
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, ordered by ``slices`` and then ``order``.
 

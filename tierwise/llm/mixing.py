@@ -9,7 +9,16 @@ adding up as independent draws would.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import SLICES, carried, draw, restored, with_slices, with_total_before, word_count
+from tierwise.llm.frames import (
+    SLICES,
+    carried,
+    contents_hash,
+    draw,
+    restored,
+    with_slices,
+    with_total_before,
+    word_count,
+)
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
@@ -34,16 +43,16 @@ def plan_mix(
 
     Documents line up by size class, and at random within it, so that the copies of a source come
     near its target in size and not only in number. Null is a source like any other. A source
-    without a positive weight or without any size gets no copies. Repeated rows are sampled one by one.
+    without a positive weight or without any size gets no copies. Repeated rows are sampled one by one;
+    those that share an id, or lack one, line up by a hash of all their columns.
     """
     size = word_count("text") if size is None else F.coalesce(size, F.lit(0)).cast("long")
     rows = carried(docs, stratum=_stratum(), doc_id=F.col("doc_id"), size=size, chance=draw(seed, "doc_id"))
     rows = lookup(rows, _source_targets(rows, weights, total_share, max_repeats), ["stratum"], "inner")
     size_class = F.floor(F.log2(F.col("size") + 1) * _SIZE_CLASSES_PER_DOUBLING)
     rows = with_slices(rows, "chance").withColumn("size_class", F.zeroifnull(size_class))
-    rows = with_total_before(
-        rows, "before", F.col("expected"), ["stratum"], ["size_class", *SLICES], ["chance", "doc_id", "size"]
-    )
+    order = ["chance", "doc_id", "size", contents_hash()]
+    rows = with_total_before(rows, "before", F.col("expected"), ["stratum"], ["size_class", *SLICES], order)
     start = F.col("before") + draw(seed, "stratum").cast(_EXACT)
     copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
     return restored(rows.withColumn("copies", copies), "size", "source_size", "target", "copies")

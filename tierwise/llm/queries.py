@@ -52,7 +52,7 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = read(spark, data_dir, "documents").selectExpr(
         "doc_id", "source", "coalesce(octet_length(text), 0) + 1L AS size", "crc32(coalesce(text, '')) AS text_crc32"
     )
-    return assign_shards(digests, shards=16).selectExpr(
+    return assign_shards(cut_lineage(digests), shards=16).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "source"
     )
 

@@ -8,7 +8,7 @@ therefore every shard and every prefix of a shard, has the mixture of the whole.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.llm.frames import SLICES, carried, draw, restored, with_slices, with_total_before
+from tierwise.llm.frames import SLICES, carried, contents_hash, draw, restored, with_slices, with_total_before
 from tierwise.operators.lookup import lookup
 from tierwise.session import cut_lineage
 
@@ -17,7 +17,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there, gapless from 0. Row counts differ by at most one.
 
     Only ``doc_id`` and ``source`` decide, so equal texts are scattered like all others. Null is a
-    source like any other. Rows with the same id, or none, get slots of their own in either order.
+    source like any other. Rows with the same id, or none, get slots of their own, by a hash of
+    all their columns.
     """
     if shards < 1:
         raise ValueError(f"There must be at least one shard, not {shards}.")
@@ -26,7 +27,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     total = strata.agg(F.sum("stratum_rows")).first()[0] or 1
 
     rows = with_slices(lookup(rows, strata, ["stratum"], "inner"), "chance")
-    rows = with_total_before(rows, "rank", F.lit(1), ["stratum"], SLICES, ["chance", "doc_id"])
+    rows = with_total_before(rows, "rank", F.lit(1), ["stratum"], SLICES, ["chance", "doc_id", contents_hash()])
     # Each source has a phase of its own, or all sources of one row would meet in the middle.
     fraction = (F.col("rank") + draw(seed, "stratum")) / F.col("stratum_rows")
     rows = with_slices(rows.withColumn("fraction", fraction), "fraction")
