@@ -2,8 +2,14 @@
 
 Each stage takes (spark, docs, data folder) and works on all that the one before it kept. All but
 the last return documents with the columns they came with.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/training
 """
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +17,8 @@ from tierwise.llm import recipe
 from tierwise.llm.jaccard_join import drop_near_duplicates
 from tierwise.llm.mixing import mix_sources
 from tierwise.llm.substring_dedup import remove_repeated_spans
-from tierwise.session import stored
+from tierwise.session import build_session, stored
+from tierwise.storage.files import Files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_stages(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's result in ``out_dir`` under its name, and return the rows of each.
+
+    A result gets its name only once it is whole. So a job that was stopped carries on after its
+    last finished stage when it is started again. Other inputs or settings need another ``out_dir``.
+    """
+    files, docs = Files(spark, out_dir), recipe.read(spark, data_dir, "documents")
+    rows = {"documents": docs.count()}
+    for name, stage in STAGES:
+        folder, draft = f"{out_dir}/{name}", f"{out_dir}/_{name}-{uuid.uuid4().hex}"
+        if not files.exists(folder):
+            stage(spark, docs, data_dir).write.parquet(draft, compression="zstd")
+            files.rename(draft, folder)
+        docs = spark.read.parquet(folder)
+        rows[name] = docs.count()
+    return rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets a subfolder per stage; stages that it holds already are not run again")
+    arguments = parser.parse_args()
+    print(json.dumps(write_stages(build_session(), arguments.data_dir, arguments.out_dir)))
+
+
+if __name__ == "__main__":
+    main()
