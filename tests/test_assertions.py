@@ -1,12 +1,19 @@
 """The table checks and the history audit must notice damage, each its own kind."""
 
+import time
+from pathlib import Path
+
 import pytest
 
 from tests.small_shop import loaded
-from tests.support import assert_rows
+from tests.support import assert_rows, changes_frame, orders_frame, plan_of
 from tierwise import retail
-from tierwise.plans.assertions import check_tables
-from tierwise.plans.refresh import Sources, refresh
+from tierwise.operators.compare import count_unmatched, stacked
+from tierwise.operators.sizing import MAX_BROADCAST_BYTES, SMALL_INPUT_BYTES, broadcast_row_bytes
+from tierwise.plans import assertions
+from tierwise.plans.assertions import check_tables, check_values
+from tierwise.plans.refresh import Sources, load_sources, refresh
+from tierwise.queries import refreshes
 from tierwise.reports.history import interval_audit
 from tierwise.retail import CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED
 from tierwise.sources.tables import literal_rows
@@ -76,6 +83,62 @@ def test_checks_count_the_damage(spark, sound, namespace, damage, violations):
     assert {result.check_name: result.violations for result in results if not result.passed} == violations
 
 
+def test_fault_trials_keep_one_copy_of_the_tables_at_a_time(spark, tmp_path, monkeypatch):
+    orders = [(1, "a", 2, "1.50"), (1, "a", 2, "1.50"), (2, "b", 1, None), (None, "b", 1, "3.00")]
+    events = [("a", "Basic", "Ash", "INSERT", 1), ("a", "Top", "Birch", "UPDATE", 2)]
+    orders_frame(spark, orders).write.parquet(f"{tmp_path}/orders_source.parquet")
+    changes_frame(spark, events).write.parquet(f"{tmp_path}/customers_cdf.parquet")
+    others, standing = spark.sql("SHOW DATABASES").count(), []
+
+    def noting_namespaces(*arguments):
+        standing.append(spark.sql("SHOW DATABASES").count() - others)
+        return check_values(*arguments)
+
+    monkeypatch.setattr(refreshes, "check_values", noting_namespaces)
+    found = refreshes.table_value_assertions(spark, str(tmp_path))
+    assert standing == [1] * 5
+    assert_rows(
+        found.where("check_name = 'clean_rows'").drop("check_name"),
+        [("none", 0), ("doubled", 3), ("zeroed", 6), ("stale", 0), ("fanout", 0)],
+    )
+
+
+def test_comparing_rows_is_exact_and_leaves_no_shuffle_files(spark, any_size):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+    shared = [(number, 1.0) for number in range(40)] + [(None, None), (1, float("nan"))]
+    expected = literal_rows(spark, [*shared, (2, 0.0), (50, None), (50, None)], "id int, total double")
+    actual = literal_rows(spark, [*shared, *shared[:20], (2, -0.0)], "id int, total double")
+    files = shuffle_files()
+    assert count_unmatched(stacked(expected, actual), ["id", "total"]) == 22
+    deadline = time.monotonic() + 5
+    while shuffle_files() - files and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - files
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
+def test_orders_of_many_differing_buyers_are_picked_without_a_shuffle(spark, namespace, configure, monkeypatch):
+    orders = orders_frame(spark, [(number, f"c{number}", 1, "1.00") for number in range(60)])
+    load_sources(namespace, orders, changes_frame(spark, []))
+    refresh(namespace).raise_on_failure()
+    namespace.replace(ORDERS_CLEAN, namespace.read(ORDERS_CLEAN).where("order_id >= 25"))
+    plans = []
+
+    def noting_plan(rows, columns):
+        plans.append(plan_of(rows))
+        return count_unmatched(rows, columns)
+
+    monkeypatch.setattr(assertions, "count_unmatched", noting_plan)
+    monkeypatch.setattr(assertions, "_BUYER_BUCKETS", 4)
+    configure(SMALL_INPUT_BYTES.name, "0")
+    configure(MAX_BROADCAST_BYTES.name, str(4 * broadcast_row_bytes(columns=1)))
+    assert check_values(namespace).where("check_name = 'clean_rows'").first().violations == 25
+    assert "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+
+
 def test_audit_counts_gaps_overlaps_and_second_current_rows(spark, any_size):
     spans = {
         "sound": [(1, 2), (2, None)],
