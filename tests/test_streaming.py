@@ -2,13 +2,15 @@
 
 import random
 import shutil
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import count
+from itertools import batched, count
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_rows,
@@ -252,3 +254,43 @@ def test_late_changes_restate_orders_that_were_counted(spark, namespace, with_cr
     late = [(0, "Loser", "UPDATE", first), (3, "Top", "UPDATE", second), (4, None, "DELETE", third)]
     restated = totals_after([], late)
     assert_rows(restated, [(1, "Basic", 1, 1.0), (2, "Top", 1, 2.0), (3, None, 1, None), (None, None, 1, 8.0)])
+
+
+def test_restating_passes_over_a_large_portion_twice_and_keeps_no_working_copy(spark, namespace, as_if_huge):
+    totals, days = RestatedTierRevenue(namespace, "totals"), [datetime(2025, 1, n) for n in (1, 2, 3)]
+    reads, namespaces = spark.sparkContext.accumulator(0), spark.sql("SHOW DATABASES").count()
+    is_read = F.udf(lambda _: reads.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+    for number, (tier, changed_at) in enumerate([("Basic", days[0]), ("Top", days[1])]):
+        orders = [(number, "web", number, "k", 1, Decimal(1), at, at) for at in days]
+        events = [(number, "web", "k", tier, None, "UPDATE", changed_at, days[2])]
+        totals.follow(
+            stream_of(namespace, "orders", literal_rows(spark, orders, schemas.ORDER_EVENTS)).where(is_read("shop")),
+            stream_of(namespace, "events", literal_rows(spark, events, schemas.CUSTOMER_EVENTS)),
+        )
+    counted = totals.read().selectExpr("day(order_day)", "tier_at_order", "order_count", "revenue")
+    assert_rows(counted, [(1, "Basic", 2, 2.0), (2, "Top", 2, 2.0), (3, "Top", 2, 2.0)])
+    assert reads.value == 2 * 6
+    assert spark.sql("SHOW DATABASES").count() == namespaces
+
+
+def test_restated_totals_equal_brute_force_after_every_portion(spark, namespace):
+    totals, chance = RestatedTierRevenue(namespace, "totals"), random.Random(3)
+    days, orders, events = [datetime(2025, 1, n) for n in range(1, 10)], [], []
+
+    def tier_at(customer, at):
+        earlier = [event for event in events if event[2] == customer and event[6] <= at]
+        last = max(earlier, key=lambda event: (event[6], event[0]), default=None)
+        return last[3] if last and last[5] != "DELETE" else None
+
+    for ids in batched(chance.sample(range(60), 60), 20):
+        for n in ids:
+            orders.append((n, "web", n, chance.choice("abcd"), 1, Decimal(1), chance.choice(days), days[-1]))
+            state = chance.choice(["Basic", "Plus", "Top"]), None, chance.choice(["UPDATE", "UPDATE", "DELETE"])
+            events.append((n, "web", chance.choice("abc"), *state, chance.choice(days), days[-1]))
+        totals.follow(
+            stream_of(namespace, "orders", literal_rows(spark, orders[-20:], schemas.ORDER_EVENTS)),
+            stream_of(namespace, "events", literal_rows(spark, events[-20:], schemas.CUSTOMER_EVENTS)),
+        )
+        counts = Counter((order[6].date(), tier_at(order[3], order[6])) for order in orders)
+        stored = totals.read().select("order_day", "tier_at_order", "order_count")
+        assert_rows(stored, [(*group, size) for group, size in counts.items()])

@@ -3,6 +3,7 @@
 Sizes and settings decide only how work is divided, never which rows come out.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -38,9 +39,9 @@ def is_small(rows: DataFrame) -> bool:
     return size < SMALL_INPUT_BYTES.of(rows)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
+def reusable(rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = cut_lineage) -> DataFrame:
     """``rows`` for an operator that reads a large input several times and a small one once."""
-    return rows if is_small(rows) else cut_lineage(rows)
+    return rows if is_small(rows) else keep(rows)
 
 
 def broadcast_limit(rows: DataFrame) -> int:

@@ -1,6 +1,8 @@
 """Keep order tables and totals up to date while orders stream in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwise import retail
@@ -8,6 +10,7 @@ from tierwise.operators.changes import END, history
 from tierwise.queries import sql_parts as sql
 from tierwise.queries.inputs import arrive, read, stream_in_portions
 from tierwise.retail import ACCOUNT_FEED, ORDER_FEED, ORDER_RULES, ORDERS_CLEAN
+from tierwise.session import side_by_side
 from tierwise.storage.incremental import AppendTable
 from tierwise.storage.namespace import ScratchNamespace
 from tierwise.streaming.changes import CurrentTable
@@ -89,13 +92,21 @@ def daily_tier_revenue_restated_stream(spark: SparkSession, data_dir: str) -> Da
     """The same daily revenue while account changes stream in too, so that late ones restate past days."""
     totals = RestatedTierRevenue(ScratchNamespace(spark, "restated"), "daily_tier_revenue")
     tables = {name: read(spark, data_dir, name) for name in ("order_events", "customer_events")}
-    second = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "arrived_at")
-    orders, changes = (rows.select(second.alias("second")) for rows in tables.values())
-    thirds = orders.union(changes).approxQuantile("second", [1 / 3, 2 / 3], relativeError=0.01)
-    wave = sum((F.when(second > cut, 1).otherwise(0) for cut in thirds), F.lit(0))
-    for number in range(len(thirds) + 1):
-        totals.follow(*(arrive(totals.namespace, name, rows.where(wave == number)) for name, rows in tables.items()))
+    for wave in _thirds_by_arrival(*tables.values()):
+        arrivals = [partial(arrive, totals.namespace, name, rows.where(wave)) for name, rows in tables.items()]
+        totals.follow(*side_by_side(spark, *arrivals))
     return totals.read().select("order_day", "tier_at_order", "order_count", "revenue")
 
 
 DAILY_TIER_REVENUE_RESTATED_STREAM_SQL = DAILY_TIER_REVENUE_STREAM_SQL
+
+
+def _thirds_by_arrival(orders: DataFrame, changes: DataFrame) -> list[Column]:
+    """Conditions that part the rows into waves. They are plain ranges, by which a scan skips the other waves."""
+    epoch, arrived_at = F.lit("1970-01-01").cast("timestamp_ntz"), F.col("arrived_at")
+    second = F.timestamp_diff("SECOND", epoch, arrived_at).alias("second")
+    thirds = orders.select(second).union(changes.select(second)).approxQuantile("second", [1 / 3, 2 / 3], 0.01)
+    if not thirds:
+        return [F.lit(True)]
+    early, late = (epoch + F.expr(f"INTERVAL '{int(cut) + 1}' SECOND") for cut in thirds)
+    return [arrived_at.isNull() | (arrived_at < early), (arrived_at >= early) & (arrived_at < late), arrived_at >= late]

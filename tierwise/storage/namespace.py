@@ -286,6 +286,13 @@ class ScratchNamespace(Namespace):
         super().create()
         self._standing.add(self)
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, as Parquet that lasts as long as the namespace. A pass reads only its columns."""
+        folder = f"{self.folder}/kept/{uuid.uuid4().hex}"
+        # For files that are soon gone, dictionaries cost more time than they save.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def drop(self) -> None:
         """Remove the database with its tables, their data and all stream progress. Safe to repeat."""
         self.spark.sql(f"DROP DATABASE IF EXISTS {self.name} CASCADE")

@@ -10,14 +10,16 @@ from tierwise.operators.changes import DELETED, END, START
 from tierwise.operators.rules import Rule, violations_by
 from tierwise.operators.sizing import reusable
 from tierwise.operators.temporal import as_of, versions_reaching
-from tierwise.session import cut_lineage
+from tierwise.session import cut_lineage, side_by_side
 from tierwise.storage.incremental import MergeTable, TotalsTable
-from tierwise.storage.namespace import Namespace
+from tierwise.storage.namespace import EDITION, Namespace, ScratchNamespace
 from tierwise.streaming.changes import HistoryTable
 from tierwise.streaming.runner import run_stream
 
 # What orders add to a total that they may leave again.
 _ORDER_SUMS = ("order_count", "totalled_orders", "cents")
+# Few enough to broadcast however many accounts order in a portion.
+_ACCOUNT_BUCKETS = 2**18
 
 
 class RuleMetrics(TotalsTable):
@@ -84,13 +86,36 @@ class RestatedTierRevenue(TotalsTable):
         return _add_up_signed(increments, "order_day", "tier_at_order")
 
     def _write(self, news: DataFrame, portion: int) -> None:
-        lines, events = (news.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("line", "event"))
-        self.accounts.merge(events, portion)
-        orders = reusable(self._orders_to_attribute(lines, events, portion))
-        versions = reusable(versions_reaching(self.accounts.read().drop("city"), orders, self._ACCOUNT, "ordered_at"))
-        attributed = as_of(orders, versions, self._ACCOUNT, "ordered_at", "portion").drop(START, END)
-        changed = cut_lineage(attributed.where(f"portion = {portion} OR NOT tier <=> old_tier"))
+        with ScratchNamespace(self.namespace.spark, "portion") as scratch:
+            self._count(scratch.keep(self._new_and_moved_orders(news, portion, scratch)), portion)
 
+    def _new_and_moved_orders(self, news: DataFrame, portion: int, scratch: ScratchNamespace) -> DataFrame:
+        """Merge the portion's changes, and return its own orders and the stored ones whose tier is now another."""
+        lines, events = (news.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("line", "event"))
+        # Every pass over a portion reads all columns of both streams, and the changes are passed over often.
+        events = reusable(events, scratch.keep)
+        _, orders = side_by_side(
+            scratch.spark,
+            lambda: self.accounts.merge(events, portion),
+            lambda: reusable(self._orders_to_attribute(lines, events, portion), scratch.keep),
+        )
+        versions = reusable(self._steps_reaching(orders), scratch.keep)
+        attributed = as_of(orders, versions, self._ACCOUNT, "ordered_at", "portion").drop(START, END, EDITION)
+        return attributed.where(f"portion = {portion} OR NOT tier <=> old_tier")
+
+    def _steps_reaching(self, orders: DataFrame) -> DataFrame:
+        """At least the stored steps that decide the orders' tiers; a delete has the null tier.
+
+        Superseded ones need no join to leave them out: of steps with one start, ``as_of`` takes the
+        greatest, and with the edition as the first column that is the one in force.
+        """
+        tier = f"if({DELETED}, NULL, tier) AS tier"
+        steps = self.accounts.revisions().selectExpr(*self._ACCOUNT, EDITION, START, END, tier)
+        bucket = F.pmod(F.xxhash64(*self._ACCOUNT), F.lit(_ACCOUNT_BUCKETS))
+        steps, orders = (rows.withColumn("bucket", bucket) for rows in (steps, orders))
+        return versions_reaching(steps, orders, ["bucket"], "ordered_at").drop("bucket")
+
+    def _count(self, changed: DataFrame, portion: int) -> None:
         day = "date(ordered_at) AS order_day"
         taken_out = changed.where(f"portion != {portion}").selectExpr(day, "old_tier AS tier_at_order", *_signed(-1))
         # The orders go last: if the job dies between the writes, the replay needs their old tiers.
