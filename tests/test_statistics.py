@@ -2,19 +2,38 @@
 
 import math
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, changes_frame, orders_frame, plan_of
 from tierwise.functions.money import from_cents, to_cents
 from tierwise.operators import statistics
 from tierwise.operators.compare import count_differences
+from tierwise.queries.refreshes import source_setup
 from tierwise.sources.tables import literal_rows
 
 
+def test_row_counts_are_exact_with_nulls_and_a_very_frequent_row(spark, any_size):
+    values = [("a", None)] * 60 + [(None, "a"), (None, None), (None, None), ("", ""), ("A", None)]
+    rows = literal_rows(spark, values, "name string, count string")
+    assert_rows(statistics.row_counts(rows), [(65, 5)])
+    assert_rows(statistics.row_counts(rows.limit(0)), [(0, 0)])
+
+
+def test_setup_tells_rows_apart_only_after_dealing_them_to_enough_tasks(spark, tmp_path, configure):
+    orders = orders_frame(spark, [(number % 90, "a", 1, None) for number in range(100)])
+    orders.write.parquet(f"{tmp_path}/orders_source.parquet")
+    changes_frame(spark, []).write.parquet(f"{tmp_path}/customers_cdf.parquet")
+    configure("spark.tierwise.maxDistinctRows", "5")
+    described = source_setup(spark, str(tmp_path))
+    assert re.search(r"Exchange hashpartitioning\(order_id.*, 20\).*\n.*FileScan", plan_of(described))
+    assert_rows(described.drop("column_names"), [("orders_source", 100, 90), ("customers_cdf", 0, 0)])
+
+
 def test_profile_counts_empty_text_as_a_value(spark):
     rows = literal_rows(spark, [("", None), ("", None), ("a", None), (None, None)], "name string, size int")
     assert_rows(statistics.column_profile(rows), [("name", 4, 1, 2, 2), ("size", 4, 4, 0, 0)])

@@ -9,6 +9,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierwise.operators.sizing import Setting
+from tierwise.operators.skew import find_hot_keys
+from tierwise.session import shuffle_partitions
+
+# A task that tells whole rows apart gets about so many of them at most.
+MAX_DISTINCT_ROWS = Setting("spark.tierwise.maxDistinctRows", 500_000)
+
+_COPIES = "__COPIES"
+
 _DIGITS_PER_PASS = 5
 _MAX_DIGITS = 18
 
@@ -20,6 +29,20 @@ _SKETCHES_PER_MERGE = 512
 _HASH_RANGE = 2**64
 
 
+def row_counts(rows: DataFrame) -> DataFrame:
+    """One row with the exact ``row_count`` and ``distinct_rows``; nulls equal each other.
+
+    Combining rows before the shuffle would hold nearly a whole input split in memory, since few
+    repeat. So only very frequent rows are combined, and the others are dealt to as many tasks as they need.
+    """
+    hot, copies = find_hot_keys(rows, rows.columns), F.count("*").alias(_COPIES)
+    tasks = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / MAX_DISTINCT_ROWS.of(rows)))
+    groups = rows.where(~hot.contains_row).repartition(tasks, *rows.columns).groupBy(rows.columns).agg(copies)
+    if hot:
+        groups = groups.unionByName(rows.where(hot.contains_row).groupBy(rows.columns).agg(copies))
+    return groups.agg(F.zeroifnull(F.sum(_COPIES)).alias("row_count"), F.count("*").alias("distinct_rows"))
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: rows, nulls, distinct values, and the rows of the commonest value.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tierwise import retail
 from tierwise.functions.counts import as_bigint
 from tierwise.functions.money import from_cents, to_cents
+from tierwise.operators.statistics import row_counts
 from tierwise.plans import faults
 from tierwise.plans.assertions import check_tables, check_values
 from tierwise.plans.drills import PlannedCrash, TornDeliveryNamespace
@@ -49,12 +50,8 @@ def source_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def describe(table: str) -> DataFrame:
         rows = namespace.read(table)
-        return rows.groupBy(rows.columns).count().agg(
-            F.lit(table).alias("table_name"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
-            F.zeroifnull(F.sum("count")).alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-        )
+        names = F.lit(table).alias("table_name"), F.lit(",".join(rows.columns)).alias("column_names")
+        return row_counts(rows).select(*names, "row_count", "distinct_rows")
 
     return reduce(DataFrame.unionByName, map(describe, retail.SOURCE_TABLES))
 
