@@ -1,5 +1,6 @@
 """Comparisons, small frames and brute-force answers that the tests share."""
 
+import uuid
 from collections import Counter, defaultdict
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
@@ -78,6 +79,23 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark):
+    """Once the block has ended: the ``stages`` that its jobs ran, their ``rows_read`` and their ``rows_shuffled``."""
+    context, tag, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        if stage.numCompleteTasks():
+            work.update(stages=1, rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()

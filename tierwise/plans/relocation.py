@@ -3,13 +3,13 @@
 from functools import partial
 
 from tierwise.errors import UpdateError
-from tierwise.operators.compare import count_differences
+from tierwise.operators.compare import checksum_during, count_differences
 from tierwise.plans.refresh import STANDARD, Definitions, Sources, refresh
 from tierwise.retail import CUSTOMERS_HISTORY
 from tierwise.session import side_by_side
 from tierwise.storage.deliveries import inherit_delivery_ids
 from tierwise.storage.incremental import STAND_IN_SUFFIX
-from tierwise.storage.namespace import Namespace
+from tierwise.storage.namespace import Namespace, file_stamp
 from tierwise.streaming.changes import HistoryTable
 
 
@@ -26,7 +26,12 @@ def copy_tables(old: Namespace, new: Namespace, definitions: Definitions = STAND
         raise UpdateError("FOREIGN_TABLE", f"Other streams keep {', '.join(streamed)}; their progress cannot move.")
     refresh(old, tables={CUSTOMERS_HISTORY}, definitions=definitions).raise_on_failure()
 
-    side_by_side(new.spark, *(partial(new.replace, table, old.read(table)) for table in plain))
+    def copy_table(table: str) -> tuple:
+        original = old.read(table)
+        return file_stamp(original), checksum_during(original, partial(new.replace, table))
+
+    # By stamp, not by name: an original that has changed since it was copied is not found here, and is read again.
+    as_copied = dict(side_by_side(new.spark, *(partial(copy_table, table) for table in plain)))
     inherit_delivery_ids(new, old)
     steps = HistoryTable(old, CUSTOMERS_HISTORY, definitions.feed).in_force()
     feed = Sources.in_namespace(new).change_view(new.spark)
@@ -34,7 +39,8 @@ def copy_tables(old: Namespace, new: Namespace, definitions: Definitions = STAND
 
     def differs(table: str) -> bool:
         original, copy = old.read(table), new.read(table)
-        return original.dtypes != copy.dtypes or count_differences(original, copy) > 0
+        expected = as_copied.get(file_stamp(original), original)
+        return original.dtypes != copy.dtypes or count_differences(expected, copy) > 0
 
     tables = [*plain, CUSTOMERS_HISTORY]
     findings = side_by_side(new.spark, *(partial(differs, table) for table in tables))
