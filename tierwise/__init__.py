@@ -4,6 +4,7 @@ from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
 from tierwise.operators.rules import Policy, Rule
 from tierwise.plans.assertions import check_tables, check_values
+from tierwise.plans.builds import Builds
 from tierwise.plans.refresh import Definitions, Sources, deliver, load_sources, refresh
 from tierwise.plans.relocation import copy_tables
 from tierwise.plans.update import Update, UpdateStatus, run_update, update_log, write_checked
@@ -13,6 +14,7 @@ from tierwise.storage.namespace import Namespace, ScratchNamespace, drop_namespa
 from tierwise.streaming.changes import CurrentTable, HistoryTable
 
 __all__ = [
+    "Builds",
     "ChangeFeed",
     "CurrentTable",
     "Definitions",

Do not rebuild a table from unchanged files within one job

Symptom: delivery_load_once recomputed orders_raw, orders_clean and orders_curated after the failed and after the resent delivery, from the very files they had just been built from.
Evidence: On the large input (10 x sf0.1) those two refreshes read 39.3 million of the query's 127.6 million rows and wrote 25.1 million rows that were already stored.
Fix: Refreshes that share an in-memory Builds keep a table whose definition, input files and own files are unchanged, and report its rule counts again. Any change rebuilds it in full, the change stream runs every time, and refresh without builds behaves as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1368 -> 1504 s, shuffle 2.46 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 6.53 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 6465 -> 5053 s, shuffle 18.43 -> 12.59 GB, spill 0.00 -> 0.00 GB, read 67.84 -> 38.05 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1361 -> 1194 s, shuffle 2.51 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 6.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,6 +12,7 @@ from tierwise import retail
 from tierwise.errors import UpdateError
 from tierwise.operators.changes import ChangeFeed
 from tierwise.operators.rules import Policy, Rule, all_hold, configured_rules, having, violating, with_policy
+from tierwise.plans.builds import Builds
 from tierwise.plans.update import Update, UpdateStatus, run_update
 from tierwise.retail import CUSTOMERS_CDF, CUSTOMERS_HISTORY, ORDERS_CLEAN, ORDERS_CURATED, ORDERS_RAW, ORDERS_SOURCE
 from tierwise.session import side_by_side
@@ -125,6 +126,7 @@ def refresh(
     tables: Collection[str] = retail.BUILT_TABLES,
     definitions: Definitions = STANDARD,
     full: bool = False,
+    builds: Builds | None = None,
 ) -> UpdateStatus:
     """Refresh the listed ``tables`` in dependency order, and return a status instead of raising.
 
@@ -133,18 +135,31 @@ def refresh(
     old one if that fails. The other tables are replaced. ``orders_clean`` and ``orders_curated`` are
     published only after everything has been written, so a failure before that leaves both as they
     were. By default the sources are the namespace's own source tables.
+
+    With those default sources, refreshes that share their ``builds`` keep a table whose definition,
+    input files and own files are all as they were, and do not publish it again. A ``full`` one keeps none.
     """
+    may_reuse = builds is not None and sources is None and not full
     spark, sources = namespace.spark, sources or Sources.in_namespace(namespace)
     selected = {table.lower().removeprefix(f"{namespace.name}.") for table in tables}
 
+    def stage(update: Update, table: str, rows: DataFrame, **checks) -> None:
+        upstream = _UPSTREAM.get(table, [ORDERS_SOURCE])
+        # Only the files that the namespace wrote itself are known never to be overwritten.
+        if may_reuse and all(update.is_staged(name) or namespace.editions(name) for name in upstream):
+            builds.stage(update, definitions, table, rows, **checks)
+        else:
+            update.stage(table, rows, **checks)
+
     def refresh_orders(update: Update) -> None:
         if ORDERS_RAW in selected:
-            update.stage(ORDERS_RAW, sources.read_orders(spark))
+            stage(update, ORDERS_RAW, sources.read_orders(spark))
+        if update.is_staged(ORDERS_RAW):
             # Published at once, so that the rows that stop an update can be looked at.
             update.publish(ORDERS_RAW)
         if ORDERS_CLEAN in selected:
             priced = definitions.price(update.read(ORDERS_RAW))
-            update.stage(ORDERS_CLEAN, priced, definitions.order_rules, retail.CLEAN_COLUMNS)
+            stage(update, ORDERS_CLEAN, priced, rules=definitions.order_rules, columns=retail.CLEAN_COLUMNS)
 
     def events_of(portion: DataFrame) -> DataFrame:
         events = without_events_set_aside(namespace, sources.changes.rows_of(portion), definitions)
@@ -159,7 +174,7 @@ def refresh(
         _check_selection(namespace, selected)
         side_by_side(spark, partial(refresh_orders, update), partial(refresh_history, update))
         if ORDERS_CURATED in selected:
-            update.stage(ORDERS_CURATED, definitions.curate(update.read(ORDERS_CLEAN), update.read(CUSTOMERS_HISTORY)))
+            stage(update, ORDERS_CURATED, definitions.curate(update.read(ORDERS_CLEAN), update.read(CUSTOMERS_HISTORY)))
 
     return run_update(namespace, work)
 

@@ -99,6 +99,13 @@ class Update:
         self._judge(results)
         self._staged[table] = edition
 
+    def is_staged(self, table: str) -> bool:
+        return table in self._staged
+
+    def carry_over(self, results: Sequence[RuleResult]) -> None:
+        """Report the rule counts of a table that is up to date, as its last build found them."""
+        self._judge(results)
+
     def screen(self, table: str, rows: DataFrame, rules: Sequence[Rule], rejects: str, columns: Sequence[str]) -> None:
         """Publish the rows that violate a rule of ``table`` as ``rejects``; raise if it is a fail rule."""
 

@@ -13,6 +13,7 @@ from tierwise.functions.money import from_cents, to_cents
 from tierwise.operators.statistics import row_counts
 from tierwise.plans import faults
 from tierwise.plans.assertions import check_tables, check_values
+from tierwise.plans.builds import Builds
 from tierwise.plans.drills import PlannedCrash, TornDeliveryNamespace
 from tierwise.plans.mocks import load_mock_sources
 from tierwise.plans.refresh import WITHOUT_FAIL_RULE, deliver, load_sources, refresh, set_aside_failing_orders
@@ -309,6 +310,7 @@ TABLE_VALUE_ASSERTIONS_SQL = f"""
 def delivery_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored totals after a first delivery, and after a second one fails half way, is retried and is resent."""
     namespace = TornDeliveryNamespace(spark, "deliveries")
+    builds = Builds()
 
     def attempt(attempt_no: int, suffix: str) -> tuple:
         namespace.is_armed = attempt_no == 2
@@ -317,7 +319,7 @@ def delivery_load_once(spark: SparkSession, data_dir: str) -> DataFrame:
         if status.error_class != PlannedCrash.__name__:
             status.raise_on_failure()
         outcome = "failed" if not status.is_success else "loaded" if status.published else "skipped"
-        refresh(namespace, definitions=WITHOUT_FAIL_RULE).raise_on_failure()
+        refresh(namespace, definitions=WITHOUT_FAIL_RULE, builds=builds).raise_on_failure()
         sizes = [namespace.read(table).count() for table in (*retail.SOURCE_TABLES, CUSTOMERS_HISTORY)]
         totals = F.zeroifnull(F.sum("order_count")), from_cents(F.sum(to_cents("revenue")))
         return attempt_no, outcome, *sizes, *namespace.read(ORDERS_CURATED).agg(*totals).first()
