@@ -92,10 +92,20 @@ def current_rows(events: DataFrame, feed: ChangeFeed) -> DataFrame:
     return without_deletes(latest_steps(events, feed), feed)
 
 
-def timeline(events: DataFrame, feed: ChangeFeed) -> DataFrame:
-    """The counted steps, each ending where the next step of its key starts."""
+def sampled_order(events: DataFrame, feed: ChangeFeed) -> KeyOrder | None:
+    """How ``timeline`` is to slice hot keys, from one pass over the events; None if they are too few to need it.
+
+    An event without a place does not stop this pass.
+    """
+    places = events.select(*feed.keys, F.col(feed.sequence).alias(START))
+    order = KeyOrder.measure(places, feed.keys, [START], ties=feed.rank(feed.steps(events))[1:])
+    return None if order.hot.sample is None else order
+
+
+def timeline(events: DataFrame, feed: ChangeFeed, order: KeyOrder | None = None) -> DataFrame:
+    """The counted steps, each ending where the next step of its key starts. A ``sampled_order`` saves a pass."""
     steps = feed.steps(events)
-    return _link(steps, feed, feed.rank(steps))
+    return _link(steps, feed, feed.rank(steps), order)
 
 
 def history(events: DataFrame, feed: ChangeFeed) -> DataFrame:
@@ -166,9 +176,9 @@ def _greatest(steps: DataFrame, group: Sequence[str], rank: Sequence[str]) -> Da
     return winners.select(*group, "winner.*").select(steps.columns)
 
 
-def _link(steps: DataFrame, feed: ChangeFeed, rank: Sequence[str]) -> DataFrame:
+def _link(steps: DataFrame, feed: ChangeFeed, rank: Sequence[str], order: KeyOrder | None = None) -> DataFrame:
     """Settle ties and set ends in one sort: a step followed by one with the same start has lost."""
-    order = KeyOrder.measure(steps, feed.keys, [START], ties=rank[1:])
+    order = order or KeyOrder.measure(steps, feed.keys, [START], ties=rank[1:])
     if order.has_heap:
         steps = _greatest(steps, [*feed.keys, START], rank)
     return order.with_next(steps, END).where(f"NOT ({END} <=> {START})")

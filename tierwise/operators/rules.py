@@ -80,10 +80,20 @@ class RuleMeter:
         """Count in a pass of its own, over the columns that the rules name."""
         return self._results(rows.agg(*self._counters).first().asDict())
 
-    def count_during(self, rows: DataFrame, action: Callable[[DataFrame], Result]) -> tuple[Result, list[RuleResult]]:
-        """Count on the side while ``action`` reads the rows once, so that checking costs no extra pass."""
+    def count_during(
+        self,
+        rows: DataFrame,
+        action: Callable[[DataFrame], Result],
+        has_read: Callable[[Result], bool] = lambda outcome: True,
+    ) -> tuple[Result, list[RuleResult]]:
+        """Count on the side while ``action`` reads the rows once, so that checking costs no extra pass.
+
+        If the action may leave the rows unread, ``has_read`` must tell so from its outcome.
+        """
         observation = Observation()
         outcome = action(rows.observe(observation, *self._counters))
+        if not has_read(outcome):
+            return outcome, self.count(rows)
         try:
             return outcome, self._results(observation.get)
         except (KeyError, Py4JJavaError):

@@ -130,11 +130,17 @@ class Update:
         rebuild is published only once it is complete.
         """
 
+        def kept(events: DataFrame) -> DataFrame:
+            return passing(events, having(rules, Policy.DROP))
+
         def merge(target: FeedTable, portion_rows: DataFrame, portion: int) -> None:
-            events = events_of(portion_rows)
+            events, order = events_of(portion_rows), None
             if rules:
-                self._judge(RuleMeter(table.name, rules).count(events))
-            target.merge(passing(events, having(rules, Policy.DROP)), portion)
+                order, results = RuleMeter(table.name, rules).count_during(
+                    events, lambda judged: target.sampled_order(kept(judged)), has_read=lambda found: found is not None
+                )
+                self._judge(results)
+            target.merge(kept(events), portion, order)
             if target is table:
                 self._published.add(table.name)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwise.operators import changes
 from tierwise.operators.changes import DELETED, END, START, ChangeFeed
+from tierwise.operators.ordered import KeyOrder
 from tierwise.operators.sizing import is_small
 from tierwise.session import cut_lineage
 from tierwise.storage.incremental import MergeTable
@@ -31,9 +32,13 @@ class FeedTable(MergeTable, ABC):
         with self.catching_up() as table:
             return run_stream(table, events, table.merge)
 
+    def sampled_order(self, events: DataFrame) -> KeyOrder | None:
+        """Make ahead the sampling pass with which a merge of these events would begin; None if it has none."""
+        return None
+
     @abstractmethod
-    def merge(self, events: DataFrame, portion: int) -> None:
-        """Merge one portion of events, unless the table holds that portion already."""
+    def merge(self, events: DataFrame, portion: int, order: KeyOrder | None = None) -> None:
+        """Merge one portion of events, by any ``sampled_order``, unless the table holds that portion already."""
 
     def adopt(self, steps: DataFrame, events: DataFrame) -> None:
         """Start from ``steps`` that reflect all ``events`` so far, which are noted as consumed without being read."""
@@ -52,9 +57,13 @@ class HistoryTable(FeedTable):
     def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
         super().__init__(namespace, name, feed, [*feed.keys, START], order=[END, *feed.keys])
 
-    def merge(self, events: DataFrame, portion: int) -> None:
+    def sampled_order(self, events: DataFrame) -> KeyOrder | None:
+        # Later portions are sampled together with the stored steps that they reach.
+        return changes.sampled_order(events, self.feed) if self.last_portion is None else None
+
+    def merge(self, events: DataFrame, portion: int, order: KeyOrder | None = None) -> None:
         if self.last_portion is None:
-            revised = changes.timeline(events, self.feed)
+            revised = changes.timeline(events, self.feed, order)
         else:
             revised = changes.revised_steps(self._reached_by(events), events, self.feed)
         self.add(revised, portion)
@@ -101,7 +110,7 @@ class CurrentTable(FeedTable):
     def __init__(self, namespace: Namespace, name: str, feed: ChangeFeed):
         super().__init__(namespace, name, feed, feed.keys)
 
-    def merge(self, events: DataFrame, portion: int) -> None:
+    def merge(self, events: DataFrame, portion: int, order: KeyOrder | None = None) -> None:
         if self.last_portion is None:
             revised = changes.latest_steps(events, self.feed)
         else:
